@@ -1,0 +1,62 @@
+"""The few file operations that jobs need, on any file system that Hadoop supports."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+_made_in_this_run: set[str] = set()
+
+
+class FileSystem:
+    """The file system that holds ``location``."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def names_in(self, folder: str) -> list[str]:
+        """The names of a folder's direct children; none if the folder is absent."""
+        if not self.exists(folder):
+            return []
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, path: str, text: str) -> None:
+        """Create a small file so that it appears whole or not at all. An existing file is an error."""
+        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists(path) or not self._fs.rename(draft, self._path(path)):
+            self._fs.delete(draft, False)
+            raise FileExistsError(path)
+
+    def new_folder(self, parent: str, label: str) -> str:
+        """Name a folder under ``parent`` that nobody else uses. Only such folders can be discarded."""
+        folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        _made_in_this_run.add(folder)
+        return folder
+
+    def new_temporary_folder(self, parent: str, label: str) -> str:
+        """Create a folder of our own under ``parent`` that goes away when the application ends."""
+        folder = self.new_folder(parent, label)
+        self._fs.mkdirs(self._path(folder))
+        self._fs.deleteOnExit(self._path(folder))
+        return folder
+
+    def discard(self, folder: str) -> None:
+        """Remove a folder if this run made it with ``new_folder``. Any other path is left alone."""
+        if folder in _made_in_this_run:
+            self._fs.delete(self._path(folder), True)
+            _made_in_this_run.discard(folder)

@@ -1,0 +1,102 @@
+"""The business entities that checks, reports and predictions share, defined once over all loads of an extract."""
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starmill import schema
+from starmill.functions.geo import on_globe
+from starmill.operators.dedup import LATEST_LOAD, keep_first
+from starmill.operators.frames import aggregate
+from starmill.operators.joins import lookup
+from starmill.operators.nulls import all_known
+from starmill.plans import cleaning, models
+from starmill.schema import Source
+from starmill.sources.extract import read_source
+
+
+class Entities:
+    """Lazy views with one row per non-null key. Spark computes only the columns that a job goes on to use."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark = spark
+        self._data_dir = data_dir
+
+    def raw(self, source: Source) -> DataFrame:
+        """The source's rows as delivered."""
+        return read_source(self._spark, self._data_dir, source)
+
+    def keyed(self, source: Source) -> DataFrame:
+        """The source's rows that have their whole key."""
+        return self.raw(source).where(all_known(source.key))
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return cleaning.customers(self.keyed(schema.CUSTOMERS))
+
+    @cached_property
+    def sellers(self) -> DataFrame:
+        return cleaning.sellers(self.keyed(schema.SELLERS))
+
+    @cached_property
+    def products(self) -> DataFrame:
+        """Products as first listed, with nothing filled in."""
+        return keep_first(self.keyed(schema.PRODUCTS), schema.PRODUCTS.key)
+
+    @cached_property
+    def translations(self) -> DataFrame:
+        return models.translations(cleaning.categories(self.raw(schema.CATEGORIES)))
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        """Orders as first delivered."""
+        return cleaning.orders(self.keyed(schema.ORDERS))
+
+    @cached_property
+    def dated_orders(self) -> DataFrame:
+        """Those ``orders`` that have a purchase time."""
+        return self.orders.where(models.DATED_ORDER)
+
+    @cached_property
+    def current_orders(self) -> DataFrame:
+        """Orders as their latest load has them."""
+        return cleaning.orders(self.keyed(schema.ORDERS), LATEST_LOAD)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return keep_first(cleaning.order_items(self.keyed(schema.ORDER_ITEMS)), schema.ORDER_ITEMS.key)
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        """The lines of dated orders, with their order's customer, purchase time and hand-over time."""
+        orders = self.dated_orders.selectExpr(
+            "order_id", "customer_id", "order_purchase_timestamp", "order_delivered_carrier_date"
+        )
+        return lookup(self.lines, orders, "order_id", "inner")
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        return cleaning.payments(keep_first(self.keyed(schema.ORDER_PAYMENTS), schema.ORDER_PAYMENTS.key))
+
+    @cached_property
+    def reviews(self) -> DataFrame:
+        """Reviews as first delivered. Missing comments stay null."""
+        source = schema.ORDER_REVIEWS
+        return keep_first(cleaning.type_times(self.keyed(source), source), source.key)
+
+    @cached_property
+    def scored_reviews(self) -> DataFrame:
+        return self.reviews.where("review_score BETWEEN 1 AND 5")
+
+    @cached_property
+    def points(self) -> DataFrame:
+        """Every geolocation row with a prefix and a possible position, as ``zip_code_prefix``, ``lat`` and ``lng``."""
+        points = self.raw(schema.GEOLOCATION).selectExpr(
+            "geolocation_zip_code_prefix AS zip_code_prefix", "geolocation_lat AS lat", "geolocation_lng AS lng"
+        )
+        return points.where(f"zip_code_prefix IS NOT NULL AND {on_globe('lat', 'lng')}")
+
+    @cached_property
+    def zip_positions(self) -> DataFrame:
+        """The mean of each prefix's ``points``."""
+        return aggregate(self.points, ["zip_code_prefix"], lat="avg(lat)", lng="avg(lng)")

@@ -1,0 +1,55 @@
+"""Working space on shared storage, so that intermediate results outlive any executor."""
+
+import tempfile
+import threading
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starmill.filesystem import FileSystem
+from starmill.session import runs_in_one_process
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_application_folders: dict[tuple[str, str], str] = {}
+_lock = threading.RLock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints. Only a local session may do without one."""
+    context = spark.sparkContext
+    with _lock:
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+        if not folder:
+            if not runs_in_one_process(spark):
+                raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+            folder = tempfile.mkdtemp(prefix="starmill-")
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
+        return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder on shared storage that lasts as long as the application."""
+    shared = shared_folder(spark)
+    files = FileSystem(spark, shared)
+    application = (spark.sparkContext.applicationId, shared)
+    with _lock:
+        if application not in _application_folders:
+            _application_folders[application] = files.new_temporary_folder(shared, "starmill")
+    return files.new_folder(_application_folders[application], label)
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into a scratch table.
+
+    Suits large results with several readers: each reads only its columns, and Spark plans joins from the true size.
+    """
+    folder = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a reliable checkpoint. Cheaper than ``materialize`` for narrow aggregates."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()

@@ -1,0 +1,60 @@
+"""Writing Parquet tables and counting their rows in the same pass."""
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from starmill.operators.frames import conform
+from starmill.schema import Columns, ddl
+
+
+@dataclass(frozen=True)
+class Written:
+    """A folder of Parquet files. Without rows, the folder need not exist."""
+
+    folder: str
+    rows: int
+
+
+def read_written(spark: SparkSession, parts: Iterable[Written], columns: Columns) -> DataFrame:
+    """The rows of any number of folders."""
+    folders = [part.folder for part in parts if part.rows]
+    if not folders:
+        return conform(spark.range(0), columns).limit(0)
+    return spark.read.schema(ddl(columns)).parquet(*folders)
+
+
+def write_table(rows: DataFrame, folder: str, /, **measures: str) -> tuple[Written, dict[str, int]]:
+    """Write a new table, and evaluate aggregate ``measures`` over its rows on the way."""
+    observation = Observation()
+    named = [F.expr(f"{measure} AS {name}") for name, measure in {"_rows": "count(*)", **measures}.items()]
+    rows.observe(observation, *named).write.parquet(folder)
+    measured = dict(observation.get)
+    return Written(folder, measured.pop("_rows")), measured
+
+
+def write_split(
+    rows: DataFrame, folder: str, by: str, labels: Sequence[str], order: Sequence[str] = ()
+) -> dict[str, Written]:
+    """Send each row to the subfolder of its label in the column ``by``, computing the rows only once.
+
+    Each file is sorted by the columns in ``order``.
+    """
+    observation = Observation()
+    rows = rows.observe(observation, *(F.expr(f"count_if({by} = '{label}') AS {label}") for label in labels))
+    rows.sortWithinPartitions(by, *order).write.partitionBy(by).parquet(folder)
+    return {label: Written(f"{folder}/{by}={label}", count) for label, count in observation.get.items()}
+
+
+def set_aside(rows: DataFrame, condition: str, folder: str, label: str) -> tuple[DataFrame, DataFrame, Written]:
+    """Store ``rows`` in one pass, those that meet the condition in a table of their own under ``label``.
+
+    Returns the other rows, the rows set aside, and where the latter are.
+    """
+    labelled = rows.selectExpr("*", f"if({condition}, '{label}', 'passed') AS part")
+    parts = write_split(labelled, folder, "part", ["passed", label])
+    columns = dict(rows.dtypes)
+    passed, aside = (read_written(rows.sparkSession, [parts[name]], columns) for name in ("passed", label))
+    return passed, aside, parts[label]

@@ -1,0 +1,237 @@
+"""Publishing changes to several Parquet tables at once.
+
+Written folders are never changed. A numbered JSON file in ``commits/`` lists the folders that make up each table, and
+readers follow the highest number, so they see all of a change or none of it. New rows are added as further folders.
+Changed rows go to *patch* folders that override earlier rows with the same key, so the cost of writing a load depends
+on the load and not on the size of the table.
+"""
+
+import json
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starmill.filesystem import FileSystem
+from starmill.operators.dedup import keep_first
+from starmill.operators.frames import conform, derive, union_all
+from starmill.operators.joins import Probe
+from starmill.schema import Columns
+from starmill.sources.parquet import Written, read_written, write_table
+
+MAX_PARTS = 64
+MAX_PATCHES = 8
+MAX_PATCHED_SHARE = 0.5
+
+
+class ConcurrentChange(RuntimeError):
+    """Another writer committed first."""
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    columns: Columns
+    key: Sequence[str] = ()
+    parts: tuple[Written, ...] = ()
+    patches: tuple[Written, ...] = ()
+
+
+class Snapshot:
+    """The tables at a location as one commit left them: the latest, unless a ``version`` is given."""
+
+    def __init__(self, spark: SparkSession, location: str, version: int | None = None):
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self._files = FileSystem(spark, location)
+        self.version = self._latest_version() if version is None else version
+        self.tables: dict[str, StoredTable] = {}
+        self.notes: dict[str, Any] = {}
+        """Small facts that are committed together with the tables."""
+        if self.version:
+            self._parse(self._files.read_text(self._commit_path(self.version)))
+
+    def read(self, name: str, probe: Probe | None = None) -> DataFrame:
+        """A table's current rows. With a ``probe`` on key columns, rows that cannot match it may be left out."""
+        table = self.tables[name]
+        rows = self._scan(table, table.parts, probe)
+        if not table.patches:
+            return rows
+        untouched = rows.join(self._scan(table, table.patches, probe), list(table.key), "anti")
+        return self._newest_patches(table, probe).unionByName(untouched)
+
+    def read_unpatched(self, name: str, probe: Probe | None = None) -> DataFrame:
+        """The appended rows without later updates: a plain scan, enough for keys and columns that never change."""
+        return self._scan(self.tables[name], self.tables[name].parts, probe)
+
+    def appended_rows(self, name: str) -> int:
+        return _rows(self.tables[name].parts) if name in self.tables else 0
+
+    def unused_folders(self) -> list[str]:
+        """Folders that this snapshot does not need: replaced data, and leftovers of runs that were cut short.
+
+        They are only listed. Whether older snapshots are still being read, or a writer is at work, is for the owner
+        of the location to know.
+        """
+        used = {
+            self._relative(part).split("/")[1] for table in self.tables.values() for part in table.parts + table.patches
+        }
+        data = f"{self.location}/data"
+        return [f"{data}/{name}" for name in self._files.names_in(data) if name not in used]
+
+    def _scan(self, table: StoredTable, parts: Sequence[Written], probe: Probe | None = None) -> DataFrame:
+        rows = read_written(self.spark, parts, table.columns)
+        return probe.narrow(rows, _rows(parts)) if probe else rows
+
+    def _newest_patches(self, table: StoredTable, probe: Probe | None = None) -> DataFrame:
+        patches = [self._scan(table, [patch], probe) for patch in table.patches]
+        if len(patches) == 1:
+            return patches[0]
+        numbered = union_all(derive(patch, _patch=str(number)) for number, patch in enumerate(patches))
+        return keep_first(numbered, table.key, "_patch DESC").drop("_patch")
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.location}/commits/{version:010d}.json"
+
+    def _latest_version(self) -> int:
+        """Commits are numbered without gaps, so the last is found without listing a long history."""
+
+        def absent(version: int) -> bool:
+            return not self._files.exists(self._commit_path(version))
+
+        beyond = 1
+        while not absent(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=absent) - 1
+
+    def _relative(self, part: Written) -> str:
+        return part.folder.removeprefix(f"{self.location}/")
+
+    def _parse(self, text: str) -> None:
+        def located(sizes: dict[str, int]) -> tuple[Written, ...]:
+            return tuple(Written(f"{self.location}/{folder}", rows) for folder, rows in sizes.items())
+
+        commit = json.loads(text)
+        self.notes = commit["notes"]
+        self.tables = {
+            name: StoredTable(table["columns"], table["key"], located(table["parts"]), located(table["patches"]))
+            for name, table in commit["tables"].items()
+        }
+
+    def _format(self) -> str:
+        def listed(parts: Iterable[Written]) -> dict[str, int]:
+            return {self._relative(part): part.rows for part in parts}
+
+        tables = {
+            name: {
+                "columns": table.columns,
+                "key": table.key,
+                "parts": listed(table.parts),
+                "patches": listed(table.patches),
+            }
+            for name, table in self.tables.items()
+        }
+        return json.dumps({"tables": tables, "notes": self.notes}, indent=1)
+
+
+class Transaction(Snapshot):
+    """Changes on top of the latest snapshot, visible to others only after ``commit``.
+
+    As a context manager it commits on success and removes what it wrote on failure. Different tables may be changed
+    from different threads. A location should have one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        self._written: list[str] = []
+        self._truncated: list[Written] = []
+
+    def __enter__(self) -> "Transaction":
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        if error_type:
+            self.abort()
+        else:
+            self.commit()
+
+    def create(self, name: str, columns: Columns, key: Sequence[str] = ()) -> None:
+        """Declare a table. One that already holds rows must have the same columns."""
+        table = self.tables.get(name)
+        if table is None or not table.parts:
+            self.tables[name] = StoredTable(dict(columns), key)
+        elif table.columns != columns:
+            raise ValueError(f"{name} exists with other columns: {table.columns}")
+
+    def new_folder(self, name: str) -> str:
+        """A place to write rows that will be passed to ``add_part`` or ``add_patch``."""
+        folder = self._files.new_folder(f"{self.location}/data", name)
+        self._written.append(folder)
+        return folder
+
+    def append(self, name: str, rows: DataFrame) -> Written:
+        """Add rows, matching columns by name. In a keyed table their keys must be new."""
+        part = self._write(name, rows)
+        self.add_part(name, part)
+        return part
+
+    def upsert(self, name: str, rows: DataFrame) -> Written:
+        """Add rows with distinct keys, each replacing any stored row with its key."""
+        patch = self._write(name, rows)
+        self.add_patch(name, patch)
+        return patch
+
+    def overwrite(self, name: str, rows: DataFrame | Written) -> None:
+        """Replace a table's contents. The new rows may be computed from the old."""
+        part = rows if isinstance(rows, Written) else self._write(name, rows)
+        self.tables[name] = replace(self.tables[name], parts=(part,) if part.rows else (), patches=())
+
+    def truncate(self, name: str) -> None:
+        """Empty a table. Those of its folders that this run wrote are removed after the commit."""
+        table = self.tables[name]
+        self._truncated += table.parts + table.patches
+        self.tables[name] = replace(table, parts=(), patches=())
+
+    def add_part(self, name: str, part: Written) -> None:
+        if not part.rows:
+            self._files.discard(part.folder)
+            return
+        table = self.tables[name]
+        parts = sorted((*table.parts, part), key=lambda written: -written.rows)
+        if len(parts) > MAX_PARTS:
+            parts[MAX_PARTS // 2 :] = [self._write(name, self._scan(table, parts[MAX_PARTS // 2 :]))]
+        self.tables[name] = replace(table, parts=tuple(parts))
+
+    def add_patch(self, name: str, patch: Written) -> None:
+        table = self.tables[name]
+        if not table.parts or not patch.rows:
+            self.add_part(name, patch)
+            return
+        self.tables[name] = table = replace(table, patches=(*table.patches, patch))
+        if _rows(table.patches) > MAX_PATCHED_SHARE * _rows(table.parts):
+            self.overwrite(name, self.read(name))
+        elif len(table.patches) > MAX_PATCHES:
+            self.tables[name] = replace(table, patches=(self._write(name, self._newest_patches(table)),))
+
+    def commit(self) -> None:
+        try:
+            self._files.publish_text(self._commit_path(self.version + 1), self._format())
+        except FileExistsError as taken:
+            self.abort()
+            raise ConcurrentChange(f"{self.location} changed after version {self.version}") from taken
+        self.version += 1
+        for part in self._truncated:
+            self._files.discard(part.folder)
+        self._written, self._truncated = [], []
+
+    def abort(self) -> None:
+        for folder in self._written:
+            self._files.discard(folder)
+
+    def _write(self, name: str, rows: DataFrame) -> Written:
+        return write_table(conform(rows, self.tables[name].columns), self.new_folder(name))[0]
+
+
+def _rows(parts: Iterable[Written]) -> int:
+    return sum(part.rows for part in parts)
