@@ -1,6 +1,10 @@
-"""Scalar and aggregate expressions.
+"""Column expressions made of Spark's built-in functions. They run in the JVM and ignore the session's time zone."""
 
-Each function takes Spark SQL expressions as text (usually column names) and returns one, for use in ``selectExpr``,
-``where``, ``F.expr`` or ``spark.sql``. All are made of built-in functions, run in the JVM and are independent of the
-session's time zone.
-"""
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
+
+
+def as_column(column: ColumnOrName) -> Column:
+    return F.col(column) if isinstance(column, str) else column

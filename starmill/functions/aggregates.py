@@ -1,16 +1,22 @@
 """Aggregate expressions. All of them combine partially before the shuffle."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def first_known(value: str, order: str = "row_seq") -> str:
-    """The earliest non-null value. Unlike SQL's ``first``, it does not depend on how rows are partitioned."""
-    return f"min_by({value}, if({value} IS NULL, NULL, {order}))"
+from starmill.functions import ColumnOrName, as_column
 
 
-def total(amount: str) -> str:
+def first_known(value: ColumnOrName, order: ColumnOrName = "row_seq") -> Column:
+    """The earliest non-null value. Unlike ``first``, it does not depend on how rows are partitioned."""
+    value = as_column(value)
+    return F.min_by(value, F.when(value.isNotNull(), as_column(order)))
+
+
+def total(amount: ColumnOrName) -> Column:
     """The sum of the known amounts, 0 if there is none."""
-    return f"coalesce(sum({amount}), 0)"
+    return F.coalesce(F.sum(amount), F.lit(0))
 
 
-def share(condition: str) -> str:
+def share(condition: Column) -> Column:
     """The share of rows that meet a condition, among those for which it can be decided."""
-    return f"avg(int({condition}))"
+    return F.avg(condition.cast("int"))

@@ -1,17 +1,21 @@
 """Positions given as latitude and longitude in degrees."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from starmill.functions import ColumnOrName, as_column
+
 EARTH_RADIUS_KM = 6371
 
 
-def on_globe(lat: str, lng: str) -> str:
+def on_globe(lat: ColumnOrName, lng: ColumnOrName) -> Column:
     """Whether both coordinates are within their ranges. NaN is outside."""
-    return f"({lat} BETWEEN -90 AND 90 AND {lng} BETWEEN -180 AND 180)"
+    return as_column(lat).between(-90, 90) & as_column(lng).between(-180, 180)
 
 
-def great_circle_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> str:
+def great_circle_km(lat_a: ColumnOrName, lng_a: ColumnOrName, lat_b: ColumnOrName, lng_b: ColumnOrName) -> Column:
     """The haversine distance; null if a coordinate is."""
-    haversine = f"""(
-        pow(sin(radians({lat_b} - {lat_a}) / 2), 2)
-        + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lng_b} - {lng_a}) / 2), 2))"""
+    lat_a, lng_a, lat_b, lng_b = map(F.radians, (lat_a, lng_a, lat_b, lng_b))
+    haversine = F.sin((lat_b - lat_a) / 2) ** 2 + F.cos(lat_a) * F.cos(lat_b) * F.sin((lng_b - lng_a) / 2) ** 2
     # Between antipodes the haversine can come out a hair above 1.
-    return f"({2 * EARTH_RADIUS_KM} * atan2(sqrt({haversine}), sqrt(greatest(1 - {haversine}, 0))))"
+    return 2 * EARTH_RADIUS_KM * F.atan2(F.sqrt(haversine), F.sqrt(F.abs(1 - haversine)))

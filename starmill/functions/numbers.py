@@ -1,5 +1,10 @@
 """Numbers and amounts of money. In the sources NaN means "not known", exactly as null does."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from starmill.functions import ColumnOrName, as_column
+
 WHOLE_NUMBER = r"\A-?\d{1,18}\z"
 DECIMAL_NUMBER = r"\A-?\d{1,18}(?:\.\d+)?\z"
 
@@ -7,20 +12,23 @@ DECIMAL_NUMBER = r"\A-?\d{1,18}(?:\.\d+)?\z"
 LARGEST_AMOUNT = 1e12
 
 
-def parse_whole(text: str) -> str:
+def parse_whole(text: ColumnOrName) -> Column:
     """An optional minus and up to 18 digits; any other text gives null."""
-    return f"CASE WHEN {text} RLIKE r'{WHOLE_NUMBER}' THEN try_cast({text} AS bigint) END"
+    text = as_column(text)
+    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("bigint"))
 
 
-def parse_real(text: str) -> str:
+def parse_real(text: ColumnOrName) -> Column:
     """A whole number with optional decimals; any other text gives null."""
-    return f"CASE WHEN {text} RLIKE r'{DECIMAL_NUMBER}' THEN try_cast({text} AS double) END"
+    text = as_column(text)
+    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
-def nan_to_null(number: str) -> str:
-    return f"nanvl({number}, NULL)"
+def nan_to_null(number: ColumnOrName) -> Column:
+    return F.nanvl(number, F.lit(None))
 
 
-def cents(amount: str) -> str:
+def cents(amount: ColumnOrName) -> Column:
     """An amount in whole cents, halves away from zero. Unknown and corrupt amounts count as 0."""
-    return f"if(abs({amount}) <= {LARGEST_AMOUNT}D, bigint({amount} * 100 + sign({amount}) * 0.5D), 0L)"
+    amount = as_column(amount)
+    return F.when(F.abs(amount) <= LARGEST_AMOUNT, (amount * 100 + F.signum(amount) / 2).cast("bigint")).otherwise(0)

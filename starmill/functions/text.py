@@ -1,59 +1,55 @@
 """Text normalization."""
 
-import re
 import unicodedata
-from collections.abc import Iterable
 from functools import cache
 
-# Unicode white space and the separators U+001C to U+001F; the last of them is U+3000.
-WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def literal(text: str) -> str:
-    """``text`` as a SQL string constant."""
-    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
+from starmill.functions import ColumnOrName, as_column
 
-
-def literals(texts: Iterable[str]) -> str:
-    """Comma-separated SQL string constants."""
-    return ", ".join(map(literal, texts))
+# Unicode white space and the separators U+001C to U+001F; the last of them is U+3000.
+WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
-def trim(text: str) -> str:
-    """Remove every kind of white space from both ends. SQL's own ``trim`` removes only spaces."""
-    return f"btrim({text}, {literal(WHITESPACE)})"
+def trim(text: ColumnOrName) -> Column:
+    """Remove every kind of white space from both ends. Spark's own ``trim`` removes only spaces."""
+    return F.btrim(text, F.lit(WHITESPACE))
 
 
-def trim_lower(text: str) -> str:
-    return f"lower({trim(text)})"
+def trim_lower(text: ColumnOrName) -> Column:
+    return F.lower(trim(text))
 
 
-def trim_upper(text: str) -> str:
-    return f"upper({trim(text)})"
+def trim_upper(text: ColumnOrName) -> Column:
+    return F.upper(trim(text))
 
 
-def ascii_fold(text: str) -> str:
+def ascii_fold(text: ColumnOrName) -> Column:
     """The standard form of a place name: NFKD-normalized, without non-ASCII characters, trimmed and lower-cased.
 
     Spark has no Unicode normalization, but once non-ASCII output is dropped each character folds on its own. So one
     ``translate`` covers accents and width variants, and only text with a ligature or the like is taken apart.
     """
+    text = as_column(text)
     single, multiple = _ascii_forms()
-    entries = "\n".join(f"{character}\t{form}" for character, form in multiple.items())
-    long_forms = rf"str_to_map({literal(entries)}, '\n', '\t')"
-    expanded = f"""
-        CASE WHEN translate({text}, {literal("".join(multiple))}, '') = {text} THEN {text}
-        ELSE array_join(transform(split({text}, ''), c -> coalesce(try_element_at({long_forms}, c), c)), '') END"""
-    translated = f"translate({expanded}, {literal(''.join(single))}, {literal(''.join(single.values()))})"
-    return trim_lower(
-        rf"""CASE WHEN octet_length({text}) = length({text}) THEN {text}
-        ELSE regexp_replace({translated}, r'\P{{ASCII}}+', '') END"""
-    )
-
-
-def words(text: str) -> str:
+    has_no_long_forms = F.translate(text, "".join(multiple), "") == text
+    expanded = F.when(has_no_long_forms, text).otherwise(_replace_characters(text, multiple))
+    translated = F.translate(expanded, "".join(single), "".join(single.values()))
+    is_ascii = F.octet_length(text) == F.length(text)
+    return trim_lower(F.when(is_ascii, text).otherwise(F.regexp_replace(translated, r"\P{ASCII}+", "")))
+
+
+def words(text: ColumnOrName) -> Column:
     """The lower-cased words of a text, in order."""
-    return rf"regexp_extract_all(lower({text}), r'[\p{{L}}\p{{M}}\p{{N}}]+', 0)"
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def _replace_characters(text: Column, replacements: dict[str, str]) -> Column:
+    entries = "\n".join(f"{character}\t{form}" for character, form in replacements.items())
+    forms = F.str_to_map(F.lit(entries), F.lit("\n"), F.lit("\t"))
+    replaced = F.transform(F.split(text, ""), lambda each: F.coalesce(F.try_element_at(forms, each), each))
+    return F.array_join(replaced, "")
 
 
 @cache

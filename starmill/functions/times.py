@@ -1,45 +1,57 @@
 """Reading and comparing times without zone."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from starmill.functions import ColumnOrName, as_column
+
 ISO_TIME = r"\A\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)?\z"
 
-# The whole years that nanosecond timestamps can hold, so that every stored time also fits downstream tools.
+# The whole years that nanosecond timestamps can hold, so that every stored time also fits downstream tools. They
+# bound anything kept per day at some 213,000 entries, and anything kept per month at some 7,000.
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
+SECONDS_PER_HOUR, SECONDS_PER_DAY = 3600, 86400
+
 
-def parse_time(text: str) -> str:
+def parse_time(text: ColumnOrName) -> Column:
     """An ISO date, alone or with a time of any precision down to microseconds. Any other text gives null."""
-    return f"""
-        CASE WHEN {text} >= '{FIRST_YEAR}' AND {text} < '{LAST_YEAR + 1}' AND {text} RLIKE r'{ISO_TIME}'
-        THEN try_cast({text} AS timestamp_ntz) END"""
+    text = as_column(text)
+    readable = text.between(str(FIRST_YEAR), str(LAST_YEAR + 1)) & text.rlike(ISO_TIME)
+    return F.when(readable, text.try_cast("timestamp_ntz"))
 
 
-def whole_days_between(start: str, end: str) -> str:
-    """Elapsed 24-hour days, rounded down: 23 hours give 0 and minus one hour gives -1."""
-    days = f"extract(DAY FROM {end} - {start})"
-    return f"({days} - int({end} - {start} < make_dt_interval({days})))"
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Elapsed seconds, as an exact decimal."""
+    return (as_column(end) - as_column(start)).cast("decimal(18, 6)")
 
 
-def seconds_between(start: str, end: str) -> str:
-    """Elapsed seconds, as an exact decimal."""
-    return f"cast({end} - {start} AS decimal(18, 6))"
+def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    return seconds_between(start, end).cast("double") / SECONDS_PER_HOUR
 
 
-def hours_between(start: str, end: str) -> str:
-    return f"(double({seconds_between(start, end)}) / 3600)"
+def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    return seconds_between(start, end).cast("double") / SECONDS_PER_DAY
 
 
-def days_between(start: str, end: str) -> str:
-    return f"(double({seconds_between(start, end)}) / 86400)"
+def whole_days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The floor of the elapsed 24-hour days: 23 hours give 0 and minus one hour gives -1."""
+    return F.floor(F.floor(seconds_between(start, end)).cast("bigint") / SECONDS_PER_DAY).cast("int")
 
 
-def date_key(time: str) -> str:
-    """The day as the number yyyymmdd."""
-    return f"bigint(year({time}) * 10000 + month({time}) * 100 + day({time}))"
+def day_of(time: ColumnOrName) -> Column:
+    return as_column(time).cast("date")
+
 
+def month_start(time: ColumnOrName) -> Column:
+    return F.trunc(day_of(time), "month")
 
-def is_weekend(time: str) -> str:
-    return f"(weekday({time}) >= 5)"
+
+def date_key(time: ColumnOrName) -> Column:
+    """The day as the number yyyymmdd."""
+    day = day_of(time)
+    return (F.year(day) * 10000 + F.month(day) * 100 + F.day(day)).cast("bigint")
 
 
-def month_start(time: str) -> str:
-    return f"trunc(date({time}), 'MONTH')"
+def is_weekend(time: ColumnOrName) -> Column:
+    return F.weekday(time) >= 5

@@ -2,23 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-ARRIVAL = "row_seq"
-EARLIEST_LOAD = "load_no, row_seq"
-LATEST_LOAD = "load_no DESC, row_seq"
+Order = Sequence[Column | str]
 
+ARRIVAL: Order = ("row_seq",)
+EARLIEST_LOAD: Order = ("load_no", "row_seq")
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int, rank: str = "rank_no") -> DataFrame:
+
+def latest_load() -> Order:
+    """The order in which a key's current row comes first: the first to arrive in its highest load."""
+    return (F.bitwise_not("load_no").alias("load_age"), "row_seq")
+
+
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int, rank: str = "rank_no") -> DataFrame:
     """The leading ``count`` rows of each group, numbered from 1 in the column ``rank``.
 
     Spark applies the limit inside every input partition before the shuffle, so the task that owns a key receives at
     most ``count`` rows from each of them, however often the key occurs.
     """
-    numbered = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS {rank}")
+    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(f"{rank} <= {count}")
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: str = ARRIVAL) -> DataFrame:
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Order = ARRIVAL) -> DataFrame:
     """The whole first row of each key. Null keys count as one key."""
     return top_per_group(rows, keys, order, 1, "_place").drop("_place")

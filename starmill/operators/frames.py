@@ -1,45 +1,54 @@
-"""Shorthands for projecting and grouping with SQL expressions."""
+"""Shaping and combining whole frames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starmill.schema import Columns
-
-
-def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
-    """Add or replace columns. Every expression sees the columns as they were."""
-    return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
-
-
-def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
-    """One row per group. A key is a column name or an expression followed by ``AS name``."""
-    named = [F.expr(f"{expression} AS {name}") for name, expression in aggregates.items()]
-    return rows.groupBy(*map(F.expr, keys)).agg(*named)
+from starmill.schema import Columns, ddl
 
 
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     """Shape rows for a table: columns are matched by name and cast, absent ones are null, others are dropped."""
     present = set(rows.columns)
     return rows.selectExpr(
-        *(f"cast({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in columns.items())
+        *(f"cast({f'`{name}`' if name in present else 'NULL'} AS {kind}) AS `{name}`" for name, kind in columns.items())
     )
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more frames, with columns matched by name."""
-    combined, *others = frames
-    for frame in others:
-        combined = combined.unionByName(frame)
-    return combined
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of one or more frames, with columns matched by name. With ``fill_missing``, absent columns are null."""
+    return reduce(lambda combined, frame: combined.unionByName(frame, fill_missing), frames)
+
+
+def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """All rows of the frames, each with its frame's name in a leading column ``label``. Absent columns are null."""
+    return union_all((rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items()), fill_missing=True)
 
 
-def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
+def melt(rows: DataFrame, ids: Sequence[Column | str], values: Mapping[str, Column], name: str, value: str) -> DataFrame:
+    """One row per input row and entry of ``values``, holding the ``ids``, the entry's ``name`` and its ``value``."""
+    entries = (part for label, column in values.items() for part in (F.lit(label), column))
+    return rows.select(*ids, F.stack(F.lit(len(values)), *entries).alias(name, value))
+
+
+def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return conform(spark.range(0), columns).limit(0)
+
+
+def small_table(spark: SparkSession, records: Iterable[Sequence], columns: Columns) -> DataFrame:
     """A few records, such as audit counts, as a table that Spark reads without starting Python workers."""
-    struct = StructType.fromDDL(schema)
-    named = [dict(zip(struct.names, record, strict=True)) for record in records]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+    schema = StructType.fromDDL(ddl(columns))
+    named = [dict(zip(columns, record, strict=True)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
+def count_rows(frames: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The number of rows of each frame, from one Spark job."""
+    counts = union_labelled({name: rows.select() for name, rows in frames.items()}, "name").groupBy("name").count()
+    return dict.fromkeys(frames, 0) | dict(counts.collect())

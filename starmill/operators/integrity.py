@@ -2,9 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from starmill.operators.frames import aggregate
 from starmill.operators.joins import lookup
 from starmill.operators.nulls import all_known
 
@@ -15,8 +14,8 @@ class ConstraintViolation(ValueError):
 
 def require_key(rows: DataFrame, keys: Sequence[str]) -> None:
     """Raise unless the key is non-null and unique."""
-    offenders = aggregate(rows, keys, copies="count(*)").where(f"copies > 1 OR NOT {all_known(keys)}")
-    if (example := offenders.first()) is not None:
+    counts = rows.groupBy(*keys).count()
+    if (example := counts.where((counts["count"] > 1) | ~all_known(keys)).first()) is not None:
         raise ConstraintViolation(f"Null or repeated key: {example.asDict()}")
 
 
@@ -25,10 +24,10 @@ def flag_known(rows: DataFrame, parent: DataFrame, key: str, flag: str, carry: S
     return lookup(rows, parent.selectExpr(key, f"true AS {flag}", *carry), key)
 
 
-def missing_parents(children: DataFrame, parents: DataFrame, key: str, /, **aggregates: str) -> DataFrame:
+def missing_parents(children: DataFrame, parents: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """One row per non-null key that no parent has, with aggregates over the children that use it.
 
     Both sides are reduced to one row per key before they meet, so either may repeat a key any number of times.
     """
-    used = aggregate(children.where(f"{key} IS NOT NULL"), [key], **aggregates)
+    used = children.where(all_known([key])).groupBy(key).agg(*aggregates)
     return used.join(parents.select(key).distinct(), key, "anti")

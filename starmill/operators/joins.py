@@ -1,13 +1,14 @@
 """Joins between many rows and a table with one row per key."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_HASHES = 2_000_000
-MIN_NARROWING = 10
+MIN_ROWS_TO_NARROW = 1_000_000
+MIN_NARROWING_FACTOR = 10
 
 
 def lookup(
@@ -23,9 +24,9 @@ def lookup(
     join a partitioning of its own.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    for key in keys:
-        if rows.schema[key].dataType.simpleString() != table.schema[key].dataType.simpleString():
-            raise TypeError(f"{key} must have the same type on both sides of a lookup")
+    types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    if mismatched := [key for key in keys if types[key] != table_types[key]]:
+        raise TypeError(f"{mismatched} must have the same type on both sides of a lookup")
     renamed = {key: f"_table_{key}" for key in keys}
     matches = [
         f"xxhash64({', '.join(renamed)}) = xxhash64({', '.join(renamed.values())})",
@@ -34,22 +35,28 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how).drop(*renamed.values())
 
 
-@dataclass(frozen=True)
-class Probe:
-    """A counted set of rows that is about to be joined on ``keys`` to a table that may be far larger."""
+class KeyFilter:
+    """The ``keys`` of some ``rows`` that are about to be joined to tables that may be far larger.
 
-    rows: DataFrame
-    count: int
-    keys: Sequence[str]
+    The rows are counted and read again, so they should be stored or cached.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows = rows
+        self._keys = keys
 
-    def narrow(self, table: DataFrame, table_count: int) -> DataFrame:
-        """Drop, while scanning, table rows that cannot match, so that a small load never shuffles the whole table.
+    def narrow(self, table: DataFrame, table_rows: int) -> DataFrame:
+        """Drop, while scanning, table rows that cannot match, so that a small load never shuffles a whole table.
 
         Only 8-byte hashes are broadcast, and only up to a fixed number. Beyond it, or when little would be gained, the
         table is returned as it is. Either way the exact join still has to follow.
         """
-        if self.count > MAX_BROADCAST_HASHES or table_count <= MIN_NARROWING * self.count:
+        if table_rows < MIN_ROWS_TO_NARROW or self._count > min(MAX_BROADCAST_HASHES, table_rows / MIN_NARROWING_FACTOR):
             return table
-        key_hash = f"xxhash64({', '.join(self.keys)})"
-        wanted = F.broadcast(self.rows.selectExpr(f"{key_hash} AS _wanted"))
-        return table.join(wanted, F.expr(f"{key_hash} = _wanted"), "semi")
+        key_hash = F.xxhash64(*self._keys)
+        hashes = self._rows.select(key_hash.alias("_wanted"))
+        return table.join(F.broadcast(hashes), key_hash == F.col("_wanted"), "semi")
+
+    @cached_property
+    def _count(self) -> int:
+        return self._rows.count()

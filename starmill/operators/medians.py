@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from starmill.operators.frames import aggregate, derive, union_all
+from starmill.operators.frames import union_all
 from starmill.operators.joins import lookup
-from starmill.scratch import materialize
+from starmill.storage.scratch import materialize
 
 MAX_VALUES_PER_GROUP = 50_000
-CELLS = 4096
+CELLS = 1024
+APPROXIMATE_ACCURACY = 1000
 
 
 def group_medians(
@@ -18,65 +20,64 @@ def group_medians(
     """One row per group with the exact median of each column's non-null values, which must be finite.
 
     Spark's ``median`` holds all distinct values of a group in memory. For a group with more than ``max_values`` rows,
-    histogram passes first close in on a narrow range around the middle. Moving the values outside that range to its
+    histogram passes first close in on a narrow range about the middle. Moving the values outside that range to its
     ends leaves the median as it is, and leaves few distinct values.
     """
-    rows = rows.selectExpr(*keys, *(f"double({column}) AS {column}" for column in columns))
-    spans = ", ".join(
-        f"named_struct('slot', {slot}, 'low', min({column}), 'high', max({column}))"
-        for slot, column in enumerate(columns)
-    )
-    large = aggregate(rows, keys, _rows="count(*)", _spans=f"array({spans})").where(f"_rows > {max_values}")
-    if not large.isEmpty():
-        ranges = _middle_ranges(rows, keys, columns, large.selectExpr(*keys, "inline(_spans)"), max_values)
-        by_slot = aggregate(ranges, keys, _ranges="map_from_entries(collect_list(struct(slot, struct(low, high))))")
-        clamped = {column: _clamp(column, f"_ranges[{slot}]") for slot, column in enumerate(columns)}
-        rows = derive(lookup(rows, by_slot, keys, null_safe=True), **clamped)
-    return aggregate(rows, keys, **{column: f"median({column})" for column in columns})
+    rows = rows.select(*keys, *(F.expr(f"double({column}) AS {column}") for column in columns))
+    large_groups = rows.groupBy(*keys).count().where(f"count > {max_values}")
+    if not large_groups.isEmpty():
+        ranges = _middle_ranges(rows, keys, columns, max_values)
+        by_slot = F.map_from_entries(F.collect_list(F.struct("slot", F.struct("low", "high"))))
+        rows = lookup(rows, materialize(ranges.groupBy(*keys).agg(by_slot.alias("_ranges")), "ranges"), keys, null_safe=True)
+        rows = rows.withColumns({name: _clamp(rows[name], rows["_ranges"][slot]) for slot, name in enumerate(columns)})
+    return rows.groupBy(*keys).agg(*(F.median(column).alias(column) for column in columns))
+
+
+def approx_median(column: str) -> Column:
+    """One of the column's values, within 0.1% of the middle by rank. It takes a single pass and bounded memory."""
+    return F.percentile_approx(column, 0.5, APPROXIMATE_ACCURACY).cast("double")
 
 
 def approx_group_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Like ``group_medians`` in a single pass; each result is within 0.1% of the middle by rank."""
-    return aggregate(rows, keys, **{column: f"percentile_approx(double({column}), 0.5, 1000)" for column in columns})
+    """Like ``group_medians``, with the ``approx_median`` of each column."""
+    return rows.groupBy(*keys).agg(*(approx_median(column).alias(column) for column in columns))
 
 
-def _clamp(value: str, bounds: str) -> str:
-    low, high = f"{bounds}.low", f"{bounds}.high"
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+def _clamp(value: Column, bounds: Column) -> Column:
+    return F.when(value < bounds["low"], bounds["low"]).when(value > bounds["high"], bounds["high"]).otherwise(value)
 
 
-def _middle_ranges(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], ranges: DataFrame, max_values: int
-) -> DataFrame:
-    """Shrink the range of each group and column until at most ``max_values`` values lie strictly inside it."""
-    settled = []
-    ranges = materialize(ranges, "median-ranges")
-    while not ranges.isEmpty():
-        values = derive(
-            lookup(rows, ranges, keys, "inner", null_safe=True), _value=f"array({', '.join(columns)})[slot]"
-        )
-        narrowed = materialize(_middle_cell(values.where("_value IS NOT NULL"), [*keys, "slot"]), "median-ranges")
-        settled.append(narrowed.where(f"inside <= {max_values}"))
-        ranges = narrowed.where(f"inside > {max_values}")
-    return union_all(settled)
+def _middle_ranges(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], max_values: int) -> DataFrame:
+    """For each large group and column ``slot``, a range about the median with at most ``max_values`` values inside."""
+    extents = (
+        F.struct(F.lit(slot).alias("slot"), F.min(column).alias("low"), F.max(column).alias("high"))
+        for slot, column in enumerate(columns)
+    )
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("inside"), F.array(*extents).alias("_extents"))
+    wide = materialize(groups.where(f"inside > {max_values}").select(*keys, F.inline("_extents")), "ranges")
+    narrow = []
+    while not wide.isEmpty():
+        values = lookup(rows, wide, keys, "inner", null_safe=True).withColumn("_value", F.get(F.array(*columns), "slot"))
+        ranges = materialize(_middle_cell(values.where("_value IS NOT NULL"), [*keys, "slot"]), "ranges")
+        narrow.append(ranges.where(f"inside <= {max_values}"))
+        wide = ranges.where(f"inside > {max_values}")
+    return union_all(narrow)
 
 
 def _middle_cell(values: DataFrame, group: Sequence[str]) -> DataFrame:
     """Cut each group's range into equal cells and return the extent of the values in the one that holds the middle."""
-    cells = aggregate(
-        values,
-        [*group, f"width_bucket(_value, low, high, {CELLS}) AS cell"],
-        size="count(*)",
-        smallest="min(_value)",
-        largest="max(_value)",
+    cells = values.groupBy(*group, F.width_bucket("_value", "low", "high", CELLS).alias("cell")).agg(
+        F.count("*").alias("size"), F.min("_value").alias("smallest"), F.max("_value").alias("largest")
+    )
+    in_group = Window.partitionBy(*group)
+    cells = cells.withColumns(
+        {"through": F.sum("size").over(in_group.orderBy("cell")), "total": F.sum("size").over(in_group)}
     )
-    window = f"PARTITION BY {', '.join(group)}"
-    cells = derive(cells, through=f"sum(size) OVER ({window} ORDER BY cell)", total=f"sum(size) OVER ({window})")
+    middle = cells.where("2 * through >= total AND 2 * (through - size) <= total")
     # Where the two middle values fall into different cells, they are the facing ends of those cells.
-    return aggregate(
-        cells.where("2 * through >= total AND 2 * (through - size) <= total"),
-        group,
-        low="if(count(*) = 1, min(smallest), min(largest))",
-        high="if(count(*) = 1, max(largest), max(smallest))",
-        inside="if(count(*) = 1 AND min(smallest) < max(largest), sum(size), 0)",
+    one_cell = F.count("*") == 1
+    return middle.groupBy(*group).agg(
+        F.when(one_cell, F.min("smallest")).otherwise(F.min("largest")).alias("low"),
+        F.when(one_cell, F.max("largest")).otherwise(F.max("smallest")).alias("high"),
+        F.when(one_cell & (F.min("smallest") < F.max("largest")), F.sum("size")).otherwise(0).alias("inside"),
     )

@@ -2,20 +2,20 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from starmill.operators.frames import derive
 from starmill.operators.joins import lookup
 
 
-def all_known(columns: Iterable[str]) -> str:
+def all_known(columns: Iterable[str]) -> Column:
     """The condition that none of the columns is null. Unlike ``dropna``, it is pushed down to the scan."""
-    return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"
+    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
 def fill_from_groups(rows: DataFrame, statistics: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fill nulls with the value of the same column in the group's row of ``statistics``."""
     fills = {column: f"_fill_{column}" for column in statistics.columns if column not in keys}
     joined = lookup(rows, statistics.withColumnsRenamed(fills), keys, null_safe=True)
-    filled = derive(joined, **{column: f"coalesce({column}, {fill})" for column, fill in fills.items()})
+    filled = joined.withColumns({column: F.coalesce(column, fill) for column, fill in fills.items()})
     return filled.drop(*fills.values())

@@ -1,34 +1,32 @@
 """Running totals over a whole table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from starmill.operators.frames import aggregate, derive, small_table
-from starmill.scratch import checkpoint
+from starmill.functions.aggregates import total
+from starmill.operators.dedup import Order
+from starmill.operators.frames import small_table
+from starmill.storage.scratch import materialize
 
 
-def running_totals(
-    rows: DataFrame, order: Sequence[Column | str], /, **amounts: str
-) -> tuple[DataFrame, dict[str, int]]:
+def running_totals(rows: DataFrame, order: Order, amounts: Mapping[str, Column]) -> tuple[DataFrame, dict[str, int]]:
     """Add the running sum of each whole-number amount, up to and including the row; also return the grand totals.
 
     ``order`` must tell all rows apart. A window without partitions would pull the table into one task. Here the rows
     are cut into ranges of the order, each range is summed by itself, and only one subtotal per range is exchanged.
     """
-    # The ranges come from a sample, so they are fixed by a checkpoint before they are read twice.
-    ranged = checkpoint(derive(rows.repartitionByRange(*order), _range="spark_partition_id()", **amounts))
-    subtotals = sorted(
-        aggregate(ranged, ["_range"], **{name: f"coalesce(sum({name}), 0)" for name in amounts}).collect()
-    )
+    # The ranges come from a sample, so they are written down before they are read twice.
+    ranged = rows.repartitionByRange(*order).withColumns({"_range": F.spark_partition_id(), **amounts})
+    ranged = materialize(ranged, "ranges")
+    subtotals = sorted(ranged.groupBy("_range").agg(*(total(name).alias(name) for name in amounts)).collect())
     starts = {name: list(accumulate((row[name] for row in subtotals), initial=0)) for name in amounts}
     offsets = small_table(
         rows.sparkSession,
         [(row["_range"], [starts[name][place] for name in amounts]) for place, row in enumerate(subtotals)],
-        "_range int, _offsets array<bigint>",
+        {"_range": "int", "_offsets": "array<bigint>"},
     )
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summed = ranged.join(F.broadcast(offsets), "_range").withColumns(

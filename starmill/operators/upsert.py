@@ -2,57 +2,45 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from starmill.operators.dedup import keep_first
-from starmill.operators.frames import conform, derive
+from starmill.operators.dedup import Order, keep_first
+from starmill.operators.frames import conform
 from starmill.operators.integrity import require_key
 
 INSERTED, UPDATED, UNCHANGED, REJECTED = "inserted", "updated", "unchanged", "rejected"
 
 
-def plan_upsert(
-    target: DataFrame,
-    incoming: DataFrame,
-    keys: Sequence[str],
-    updates: Sequence[str] = (),
-    fixed: Sequence[str] = (),
-    reject: str = "false",
-) -> DataFrame:
-    """The incoming rows with the ``outcome`` that merging each would have. Both sides hold each key at most once.
+def match_stored(incoming: DataFrame, target: DataFrame, keys: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
+    """Add the struct ``stored``: the ``columns`` of the target's row with the same key, null if the key is new.
 
-    A row is ``rejected`` if it meets the condition ``reject`` or would alter a ``fixed`` column. Otherwise a new key
-    is ``inserted``, and a known one is ``updated`` if it differs in one of ``updates``, null being a value like any
-    other, or else ``unchanged``. Updated rows are returned as they would be stored: outside ``updates`` they have the
-    target's values. Without ``updates`` and ``fixed``, only the key columns of the target are read.
+    Both sides hold each key at most once. Of the target, only the keys and those columns are read.
     """
-    retained = [column for column in target.columns if column not in (*keys, *updates, *fixed)] if updates else []
-    stored = {column: f"_stored_{column}" for column in (*updates, *fixed, *retained)}
-
-    def differs(columns: Sequence[str]) -> str:
-        return " OR ".join(f"{column} IS DISTINCT FROM {stored[column]}" for column in columns) or "false"
-
-    known = target.selectExpr(*keys, "true AS _known", *(f"{column} AS {alias}" for column, alias in stored.items()))
-    planned = derive(
-        incoming.join(known, list(keys), "left"),
-        outcome=f"""
-            CASE WHEN {reject} THEN '{REJECTED}'
-                 WHEN _known IS NULL THEN '{INSERTED}'
-                 WHEN {differs(fixed)} THEN '{REJECTED}'
-                 WHEN {differs(updates)} THEN '{UPDATED}'
-                 ELSE '{UNCHANGED}' END""",
-    )
-    return planned.selectExpr(
-        *(
-            f"if(outcome = '{UPDATED}', {stored[column]}, {column}) AS {column}" if column in retained else column
-            for column in incoming.columns
-        ),
-        "outcome",
+    fields = ", ".join(f"`{column}`" for column in columns) or "true"
+    return incoming.join(target.select(*keys, F.expr(f"struct({fields}) AS stored")), list(keys), "left")
+
+
+def differs_from_stored(columns: Sequence[str]) -> Column:
+    """Whether a matched row differs from the stored one in any of the columns, null being a value like any other."""
+    return F.expr(" OR ".join(f"`{column}` IS DISTINCT FROM stored.`{column}`" for column in columns) or "false")
+
+
+def merge_outcome(replaces_stored: Column) -> Column:
+    """What merging a matched row does: a new key is inserted, and a known one updated if the condition holds."""
+    return F.when(F.isnull("stored"), INSERTED).when(replaces_stored, UPDATED).otherwise(UNCHANGED)
+
+
+def retain_stored(planned: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give the rows whose ``outcome`` is an update their stored values in the columns that updates leave alone."""
+    is_update = F.col("outcome") == UPDATED
+    return planned.withColumns(
+        {column: F.when(is_update, F.col(f"stored.{column}")).otherwise(F.col(column)) for column in columns}
     )
 
 
 def upsert(
-    target: DataFrame, incoming: DataFrame, keys: Sequence[str], updates: Sequence[str] = (), order: str | None = None
+    target: DataFrame, incoming: DataFrame, keys: Sequence[str], updates: Sequence[str] = (), order: Order = ()
 ) -> DataFrame:
     """The target after inserting new keys and overwriting the ``updates`` columns of known ones, even with null.
 
@@ -62,7 +50,19 @@ def upsert(
     if order:
         incoming = keep_first(incoming, keys, order)
     require_key(incoming, keys)
-    planned = plan_upsert(target, conform(incoming, dict(target.dtypes)), keys, updates)
-    changes = planned.where(f"outcome != '{UNCHANGED}'").drop("outcome")
-    untouched = target.join(changes, list(keys), "anti") if updates else target
-    return changes.unionByName(untouched)
+    incoming = conform(incoming, dict(target.dtypes))
+    if not updates:
+        return target.unionByName(incoming.join(target, list(keys), "anti"))
+    retained = [column for column in target.columns if column not in (*keys, *updates)]
+    planned = match_stored(incoming, target, keys, retained).withColumn("outcome", merge_outcome(F.lit(True)))
+    return retain_stored(planned, retained).select(*target.columns).unionByName(target.join(incoming, list(keys), "anti"))
+
+
+def compare_versions(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row: the ``row_count`` of a table's later version, and the ``changed_rows`` added, removed or altered."""
+    old, new = (
+        rows.select(*keys, F.struct(*before.columns).alias(name)) for name, rows in (("old", before), ("new", after))
+    )
+    return old.join(new, list(keys), "full").agg(
+        F.count("new").alias("row_count"), F.count_if(~F.equal_null("old", "new")).alias("changed_rows")
+    )

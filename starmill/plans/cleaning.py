@@ -1,17 +1,18 @@
 """One cleaning rule per source. Each takes raw rows with ``row_seq`` and passes on any further columns."""
 
+from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from starmill.functions.aggregates import first_known
 from starmill.functions.numbers import nan_to_null
 from starmill.functions.text import ascii_fold, trim_lower, trim_upper
 from starmill.functions.times import parse_time, whole_days_between
-from starmill.operators.dedup import ARRIVAL, keep_first
-from starmill.operators.frames import aggregate, derive
+from starmill.operators.dedup import keep_first
 from starmill.operators.medians import approx_group_medians, group_medians
-from starmill.operators.nulls import fill_from_groups
+from starmill.operators.nulls import all_known, fill_from_groups
 from starmill.schema import (
     CATEGORIES,
     CUSTOMERS,
@@ -20,6 +21,7 @@ from starmill.schema import (
     ORDERS,
     PRODUCT_MEASURES,
     PRODUCTS,
+    REAL,
     REVIEW_COMMENTS,
     SELLERS,
     Source,
@@ -29,60 +31,62 @@ from starmill.schema import (
 UNKNOWN_CATEGORY = "unknown"
 NO_COMMENT = "no comment provided"
 
-CATEGORY_OR_UNKNOWN = f"coalesce(product_category_name, '{UNKNOWN_CATEGORY}')"
-
 Imputation = Literal["exact", "approximate", "none"]
 
 
-def type_times(rows: DataFrame, source: Source) -> DataFrame:
-    """Turn the source's time text into timestamps.
+def type_times(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn time text into timestamps. Unreadable text becomes null."""
+    return rows.withColumns({column: parse_time(column) for column in columns})
+
+
+def type_and_report_times(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like ``type_times``, keeping unreadable text in ``unreadable_times``: JSON by column, null for a sound row."""
+    typed = type_times(rows.withColumn("_text", F.struct(*columns)), columns)
+    lost = [F.expr(f"if({column} IS NULL, _text.{column}, NULL) AS {column}") for column in columns]
+    report = F.when(F.coalesce(*lost).isNotNull(), F.to_json(F.struct(*lost)))
+    return typed.withColumn("unreadable_times", report).drop("_text")
 
-    Unreadable text becomes null and is preserved in ``unreadable_times``, a JSON object by column name that is null
-    for a sound row.
-    """
-    typed = derive(
-        rows,
-        **{f"_text_{column}": column for column in source.times},
-        **{column: parse_time(column) for column in source.times},
-    )
-    lost = {column: f"if({column} IS NULL, _text_{column}, NULL)" for column in source.times}
-    by_column = ", ".join(f"{text} AS {column}" for column, text in lost.items())
-    report = f"if(coalesce({', '.join(lost.values())}) IS NULL, NULL, to_json(struct({by_column})))"
-    return derive(typed, unreadable_times=report).drop(*(f"_text_{column}" for column in source.times))
+
+def category_or_unknown() -> Column:
+    return F.coalesce("product_category_name", F.lit(UNKNOWN_CATEGORY))
+
+
+def delivery_days() -> Column:
+    return whole_days_between("order_purchase_timestamp", "order_delivered_customer_date")
 
 
 def geolocation(points: DataFrame) -> DataFrame:
     """One row per zip prefix: its number of points, their mean position, and the first known city and state."""
-    prefixes = aggregate(
-        points.where("geolocation_zip_code_prefix IS NOT NULL"),
-        ["geolocation_zip_code_prefix"],
-        point_count="count(*)",
-        geolocation_lat=f"avg({nan_to_null('geolocation_lat')})",
-        geolocation_lng=f"avg({nan_to_null('geolocation_lng')})",
-        geolocation_city=first_known("geolocation_city"),
-        geolocation_state=first_known("geolocation_state"),
-        row_seq="min(row_seq)",
+    prefixes = (
+        points.where("geolocation_zip_code_prefix IS NOT NULL")
+        .groupBy("geolocation_zip_code_prefix")
+        .agg(
+            F.count("*").alias("point_count"),
+            F.avg(nan_to_null("geolocation_lat")).alias("geolocation_lat"),
+            F.avg(nan_to_null("geolocation_lng")).alias("geolocation_lng"),
+            first_known("geolocation_city").alias("geolocation_city"),
+            first_known("geolocation_state").alias("geolocation_state"),
+        )
     )
-    return derive(prefixes, geolocation_city=ascii_fold("geolocation_city"))
+    return prefixes.withColumn("geolocation_city", ascii_fold("geolocation_city"))
 
 
 def customers(raw: DataFrame, per_load: bool = False) -> DataFrame:
     """The first row of each customer that names a buyer, with a standard address; optionally one in each load."""
     kept = keep_first(raw.where("customer_unique_id IS NOT NULL"), _identity(CUSTOMERS, per_load))
-    return derive(kept, customer_city=ascii_fold("customer_city"), customer_state=trim_upper("customer_state"))
+    return kept.withColumns({"customer_city": ascii_fold("customer_city"), "customer_state": trim_upper("customer_state")})
 
 
 def sellers(raw: DataFrame, per_load: bool = False) -> DataFrame:
     """The first row of each seller, with a standard city. The state is upper-cased but keeps its padding."""
     kept = keep_first(raw, _identity(SELLERS, per_load))
-    return derive(kept, seller_city=ascii_fold("seller_city"), seller_state="upper(seller_state)")
+    return kept.withColumns({"seller_city": ascii_fold("seller_city"), "seller_state": F.upper("seller_state")})
 
 
 def product_measures(raw: DataFrame) -> DataFrame:
     """Every product row with a category and with its measures as doubles."""
-    return derive(
-        raw, product_category_name=CATEGORY_OR_UNKNOWN, **{measure: f"double({measure})" for measure in PRODUCT_MEASURES}
-    )
+    measures = {measure: raw[measure].cast(REAL) for measure in PRODUCT_MEASURES}
+    return raw.withColumns({"product_category_name": category_or_unknown(), **measures})
 
 
 def products(raw: DataFrame, imputation: Imputation = "exact") -> DataFrame:
@@ -98,31 +102,30 @@ def products(raw: DataFrame, imputation: Imputation = "exact") -> DataFrame:
 
 def categories(raw: DataFrame) -> DataFrame:
     """Every translation, trimmed and lower-cased on both sides."""
-    return derive(raw, **{column: trim_lower(column) for column in CATEGORIES.columns})
+    return raw.withColumns({column: trim_lower(column) for column in CATEGORIES.columns})
 
 
-def orders(raw: DataFrame, order: str = ARRIVAL) -> DataFrame:
+def orders(raw: DataFrame) -> DataFrame:
     """The first row of each order, with typed times and the whole days from purchase to delivery."""
-    kept = keep_first(type_times(raw, ORDERS), ORDERS.key, order)
-    days = whole_days_between("order_purchase_timestamp", "order_delivered_customer_date")
-    return derive(kept, delivery_time_days=days)
+    kept = keep_first(type_and_report_times(raw, ORDERS.times), ORDERS.key)
+    return kept.withColumn("delivery_time_days", delivery_days())
 
 
 def order_items(raw: DataFrame) -> DataFrame:
     """Every line that names an order and a product, with a typed deadline and its total cost."""
-    lines = type_times(raw.where("order_id IS NOT NULL AND product_id IS NOT NULL"), ORDER_ITEMS)
+    lines = type_and_report_times(raw.where(all_known(["order_id", "product_id"])), ORDER_ITEMS.times)
     price, freight = nan_to_null("price"), nan_to_null("freight_value")
-    return derive(lines, price=price, freight_value=freight, total_item_cost=f"{price} + {freight}")
+    return lines.withColumns({"price": price, "freight_value": freight, "total_item_cost": price + freight})
 
 
 def payments(raw: DataFrame) -> DataFrame:
     """Every payment, with its type in lower case."""
-    return derive(raw, payment_type="lower(payment_type)", payment_value=nan_to_null("payment_value"))
+    return raw.withColumns({"payment_type": F.lower("payment_type"), "payment_value": nan_to_null("payment_value")})
 
 
 def reviews(raw: DataFrame) -> DataFrame:
     """The first row of each review, with typed times and a stand-in for missing comments."""
-    kept = keep_first(type_times(raw, ORDER_REVIEWS), ORDER_REVIEWS.key)
+    kept = keep_first(type_and_report_times(raw, ORDER_REVIEWS.times), ORDER_REVIEWS.key)
     return kept.fillna(NO_COMMENT, list(REVIEW_COMMENTS))
 
 

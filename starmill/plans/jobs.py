@@ -1,15 +1,19 @@
-"""Jobs that clean one source, or model one table, from all loads of a stored extract."""
+"""Jobs that clean one source, or model one table, from all loads of a stored extract.
+
+Those that set rows aside store their result under ``location``, by default in scratch space.
+"""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmill import schema
 from starmill.operators.frames import conform
 from starmill.plans import cleaning, models
-from starmill.scratch import scratch_folder
 from starmill.sources.extract import read_source
-from starmill.sources.parquet import set_aside
+from starmill.storage.parquet import read_parts, set_aside
+from starmill.storage.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -81,18 +85,17 @@ def build_fact_order_items(spark: SparkSession, data_dir: str, location: str | N
     """The line-item fact: cleaned lines dated by their order. Lines that cannot be dated are quarantined."""
     lines = cleaning.order_items(read_source(spark, data_dir, schema.ORDER_ITEMS))
     orders = cleaning.orders(read_source(spark, data_dir, schema.ORDERS))
-    columns = {"row_seq": schema.WHOLE, **schema.FACT_ORDER_ITEMS.columns, "reason": schema.TEXT}
-    dated = conform(models.date_lines(lines, orders), columns)
-    folder = location or scratch_folder(spark, "fact")
-    fact, _, quarantine = set_aside(dated, "reason IS NOT NULL", folder, "quarantine")
+    columns = {"row_seq": schema.WHOLE, **schema.FACT_ORDER_ITEMS.columns}
+    dated = conform(models.date_lines(lines, orders), {**columns, "reason": schema.TEXT})
+    fact, quarantine = set_aside(dated, F.isnotnull("reason"), location or scratch_folder(spark, "fact"), "quarantine")
     log.info("%d lines without a dated order are quarantined in %s", quarantine.rows, quarantine.folder)
-    return fact.drop("reason")
+    return read_parts(spark, [fact], columns)
 
 
 def _store_with_time_report(cleaned: DataFrame, columns: list[str], name: str, location: str | None) -> DataFrame:
     """Store cleaned rows with those that lost a time in a part of their own, beside the text that could not be read."""
-    folder = location or scratch_folder(cleaned.sparkSession, name)
-    rows = cleaned.selectExpr(*columns, "unreadable_times")
-    sound, reported, report = set_aside(rows, "unreadable_times IS NOT NULL", folder, "unreadable")
+    spark = cleaned.sparkSession
+    rows = cleaned.select(*columns, "unreadable_times")
+    sound, report = set_aside(rows, F.isnotnull("unreadable_times"), location or scratch_folder(spark, name), "unreadable")
     log.info("%d %s with unreadable times are listed in %s", report.rows, name, report.folder)
-    return sound.unionByName(reported).drop("unreadable_times")
+    return read_parts(spark, [sound, report], dict(rows.dtypes)).drop("unreadable_times")

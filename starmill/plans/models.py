@@ -1,21 +1,36 @@
 """Dimensional modelling: from cleaned sources to the rows of the ten warehouse tables."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmill import schema
 from starmill.functions.text import trim_lower
-from starmill.functions.times import date_key, is_weekend
+from starmill.functions.times import date_key, day_of, is_weekend
 from starmill.operators.dedup import keep_first
-from starmill.operators.frames import aggregate, conform, derive
+from starmill.operators.frames import conform
 from starmill.operators.integrity import flag_known
 from starmill.operators.joins import lookup
+from starmill.operators.nulls import all_known
 from starmill.plans import cleaning
-from starmill.schema import Table
+from starmill.schema import Source, Table
 from starmill.sources.extract import Extract, check_extract
 
-DATED_ORDER = "order_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL"
+Translation = Literal["exact", "normalized", "none"]
+
+_CLEANERS = {
+    schema.CATEGORIES: cleaning.categories,
+    schema.CUSTOMERS: cleaning.customers,
+    schema.GEOLOCATION: cleaning.geolocation,
+    schema.ORDER_ITEMS: cleaning.order_items,
+    schema.ORDER_PAYMENTS: cleaning.payments,
+    schema.ORDER_REVIEWS: cleaning.reviews,
+    schema.ORDERS: cleaning.orders,
+    schema.SELLERS: cleaning.sellers,
+}
 
 
 @dataclass(frozen=True)
@@ -23,95 +38,98 @@ class ModelOptions:
     """Choices in cleaning and modelling."""
 
     imputation: cleaning.Imputation = "exact"
-    """How missing product measures are filled."""
-    loose_categories: bool = False
-    """Translate a product's category whatever its case and padding."""
+    """Which category median fills a missing product measure."""
+    translation: Translation = "exact"
+    """How a product's category finds its English name: as it is written, or whatever its case and padding."""
     numeric_zips: bool = False
     """Drop the leading zeros of zip prefixes, to match systems that keep them as numbers."""
 
 
+DEFAULT_OPTIONS = ModelOptions()
+
+
+def sources_of(tables: Iterable[Table], options: ModelOptions = DEFAULT_OPTIONS) -> list[Source]:
+    """The sources needed to model the given tables."""
+    needed = {table.source for table in tables}
+    if schema.PRODUCTS in needed and options.translation != "none":
+        needed.add(schema.CATEGORIES)
+    return [source for source in schema.SOURCES.values() if source in needed]
+
+
+def clean_source(extract: Extract, source: Source, options: ModelOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """The cleaned rows of a source, with products translated."""
+    raw = extract[source.name]
+    if options.numeric_zips:
+        zips = [column for column in source.columns if column.endswith("_zip_code_prefix")]
+        raw = raw.withColumns({column: F.regexp_replace(column, r"\A0+(?=\d+\z)", "") for column in zips})
+    if source is not schema.PRODUCTS:
+        return _CLEANERS[source](raw)
+    products = cleaning.products(raw, options.imputation)
+    if options.translation == "none":
+        return products
+    categories = cleaning.categories(extract[schema.CATEGORIES.name])
+    return translate_products(products, categories, normalize=options.translation == "normalized")
+
+
 def translations(categories: DataFrame) -> DataFrame:
     """The first translation of each cleaned category name."""
     return keep_first(categories, schema.CATEGORIES.key).select(*schema.CATEGORIES.columns)
 
 
-def translate_products(products: DataFrame, categories: DataFrame, loose: bool = False) -> DataFrame:
+def translate_products(products: DataFrame, categories: DataFrame, normalize: bool = False) -> DataFrame:
     """Add each product's English category name, null if there is none. Translations never multiply products."""
     names = translations(categories).withColumnRenamed("product_category_name", "_name")
-    keyed = derive(products, _name=trim_lower("product_category_name") if loose else "product_category_name")
-    return lookup(keyed, names, "_name").drop("_name")
+    name = trim_lower("product_category_name") if normalize else F.col("product_category_name")
+    return lookup(products.withColumn("_name", name), names, "_name").drop("_name")
 
 
 def purchase_times(orders: DataFrame) -> DataFrame:
-    """Candidates for the date dimension: one row per distinct purchase time of the cleaned orders."""
-    times = aggregate(orders.where(DATED_ORDER), ["order_purchase_timestamp AS order_date"], row_seq="min(row_seq)")
+    """One calendar row per distinct purchase time of the cleaned orders."""
+    dated = orders.where(all_known(schema.ORDERS.required))
+    times = dated.groupBy(F.col("order_purchase_timestamp").alias("order_date")).agg(F.min("row_seq").alias("row_seq"))
     return _with_calendar(times)
 
 
 def purchase_days(orders: DataFrame) -> DataFrame:
     """The date dimension: one row per day with orders, holding the purchase time of the first to arrive."""
-    days = aggregate(
-        orders.where(DATED_ORDER),
-        ["date(order_purchase_timestamp) AS _day"],
-        order_date="min_by(order_purchase_timestamp, row_seq)",
-    )
+    dated = orders.where(all_known(schema.ORDERS.required))
+    first_purchase = F.min_by("order_purchase_timestamp", "row_seq").alias("order_date")
+    days = dated.groupBy(day_of("order_purchase_timestamp")).agg(first_purchase)
     return conform(_with_calendar(days), schema.DIM_DATE.columns)
 
 
 def date_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Give each cleaned line its order's purchase time and date key. A line that gets none has a ``reason``."""
     joined = flag_known(lines, orders, "order_id", "_has_order", carry=["order_purchase_timestamp"])
-    return derive(
-        joined,
-        date_key=date_key("order_purchase_timestamp"),
-        reason="""CASE WHEN _has_order IS NULL THEN 'unknown_order_id'
-                  WHEN order_purchase_timestamp IS NULL THEN 'null_order_purchase_timestamp' END""",
-    ).drop("_has_order")
-
-
-def clean_for(table: Table, extract: Extract, options: ModelOptions = ModelOptions()) -> DataFrame:
-    """The cleaned rows of a table's source, with products translated."""
-    raw = extract[table.source.name]
-    zips = [column for column in table.source.columns if column.endswith("_zip_code_prefix")]
-    if options.numeric_zips and zips:
-        raw = derive(raw, **{column: rf"regexp_replace({column}, r'\A0+(?=\d+\z)', '')" for column in zips})
-    if table.source is schema.PRODUCTS:
-        categories = cleaning.categories(extract[schema.CATEGORIES.name])
-        return translate_products(cleaning.products(raw, options.imputation), categories, options.loose_categories)
-    return _CLEANERS[table.source](raw)
-
-
-def build_models(extract: Extract, options: ModelOptions = ModelOptions()) -> dict[str, DataFrame]:
-    """The rows of the ten staging tables, by table name, without storing them.
-
-    Lines that cannot be dated are not among them; ``date_lines`` tells which those are.
-    """
+    reason = F.when(F.isnull("_has_order"), "unknown_order_id").when(
+        F.isnull("order_purchase_timestamp"), "null_order_purchase_timestamp"
+    )
+    return joined.withColumns({"date_key": date_key("order_purchase_timestamp"), "reason": reason}).drop("_has_order")
+
+
+def fact_rows(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The cleaned lines that their order can date."""
+    return date_lines(lines, orders).where("order_purchase_timestamp IS NOT NULL").drop("reason")
+
+
+def build_models(extract: Extract, options: ModelOptions = DEFAULT_OPTIONS) -> dict[str, DataFrame]:
+    """The rows of the ten staging tables, by table name, without storing them."""
     check_extract(extract, schema.SOURCES.values())
-    models = {table: clean_for(table, extract, options) for table in schema.STAR}
-    orders = models[schema.DIM_ORDERS]
-    models[schema.DIM_DATE] = purchase_times(orders)
-    models[schema.FACT_ORDER_ITEMS] = date_lines(models[schema.FACT_ORDER_ITEMS], orders).where("reason IS NULL")
+    cleaned = {source: clean_source(extract, source, options) for source in schema.SOURCES.values()}
+    models = {table: cleaned[table.source] for table in schema.STAR}
+    models[schema.DIM_DATE] = purchase_times(cleaned[schema.ORDERS])
+    models[schema.FACT_ORDER_ITEMS] = fact_rows(cleaned[schema.ORDER_ITEMS], cleaned[schema.ORDERS])
     return {table.staging: conform(rows, table.columns) for table, rows in models.items()}
 
 
 def _with_calendar(times: DataFrame) -> DataFrame:
-    return derive(
-        times,
-        date_key=date_key("order_date"),
-        day="day(order_date)",
-        month="month(order_date)",
-        year="year(order_date)",
-        is_weekend=is_weekend("order_date"),
+    time = F.col("order_date")
+    return times.withColumns(
+        {
+            "date_key": date_key(time),
+            "day": F.day(time),
+            "month": F.month(time),
+            "year": F.year(time),
+            "is_weekend": is_weekend(time),
+        }
     )
-
-
-_CLEANERS = {
-    schema.CATEGORIES: cleaning.categories,
-    schema.CUSTOMERS: cleaning.customers,
-    schema.GEOLOCATION: cleaning.geolocation,
-    schema.ORDER_ITEMS: cleaning.order_items,
-    schema.ORDER_PAYMENTS: cleaning.payments,
-    schema.ORDER_REVIEWS: cleaning.reviews,
-    schema.ORDERS: cleaning.orders,
-    schema.SELLERS: cleaning.sellers,
-}

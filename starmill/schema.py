@@ -14,7 +14,7 @@ Columns = Mapping[str, str]
 
 def ddl(columns: Columns) -> str:
     """Column names and types as a schema string."""
-    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
 @dataclass(frozen=True, eq=False)
@@ -28,6 +28,8 @@ class Source:
     """The business key; empty if rows have no identity."""
     required: tuple[str, ...]
     """Columns without which a row cannot be loaded."""
+    has_free_text: bool = False
+    """Whether values may span lines."""
 
     @property
     def times(self) -> tuple[str, ...]:
@@ -115,6 +117,7 @@ ORDER_REVIEWS = Source(
     },
     key=("review_id",),
     required=("review_id", "order_id"),
+    has_free_text=True,
 )
 ORDERS = Source(
     "orders",
@@ -179,6 +182,8 @@ class Table:
     """Columns that belong to a row's identity: bringing its key with other values in them is a violation."""
     staged_once: bool = True
     """Whether cleaning already leaves one staged row per key."""
+    sorted_by: tuple[str, ...] = ()
+    """The order of rows inside each file, which lets filters on these columns skip most of it."""
 
 
 DIM_DATE = Table(
@@ -187,7 +192,6 @@ DIM_DATE = Table(
     ORDERS,
     {"date_key": WHOLE, "order_date": TIME, "day": WHOLE, "month": WHOLE, "year": WHOLE, "is_weekend": "boolean"},
     key=("date_key",),
-    staged_once=False,
 )
 DIM_GEOLOCATION = Table(
     "dim_geolocation", "stage_geolocation", GEOLOCATION, GEOLOCATION.columns, key=("geolocation_zip_code_prefix",)
@@ -262,6 +266,7 @@ FACT_ORDER_ITEMS = Table(
         "review_id": DIM_ORDERS_DETAILS,
     },
     staged_once=False,
+    sorted_by=("date_key",),
 )
 
 # Parents come before their children.
@@ -277,11 +282,4 @@ STAR = (
     DIM_ORDER_PAYMENTS,
     FACT_ORDER_ITEMS,
 )
-
-
-def sources_of(tables: Iterable[Table]) -> list[Source]:
-    """The sources needed to model the given tables."""
-    needed = {table.source for table in tables}
-    if PRODUCTS in needed:
-        needed.add(CATEGORIES)
-    return [source for source in SOURCES.values() if source in needed]
+TABLES = {table.name: table for table in STAR}

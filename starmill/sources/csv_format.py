@@ -1,21 +1,41 @@
-"""The CSV dialect of the storefronts, as Spark SQL expressions.
+"""The CSV dialect of the storefronts, as column expressions.
 
 Commas separate fields, and LF, CRLF or CR ends a record. A field that begins with a double quote may hold commas and
 line breaks, ``""`` in it stands for one quote, and text after the closing quote belongs to the field. Other quotes and
 backslashes are plain characters. Empty lines and a leading byte-order mark are ignored.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from starmill.functions.numbers import parse_real, parse_whole
-from starmill.functions.text import literals
 from starmill.functions.times import parse_time
-from starmill.schema import REAL, TEXT, TIME, WHOLE, Source
+from starmill.schema import REAL, TEXT, TIME, WHOLE, Columns
 
-# The spellings of "no value" that exports use. They match exactly, quoted or not.
+# The spellings of "no value" that exports use, the empty field among them. They match exactly, quoted or not.
 NULL_TOKENS = (
-    *("", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan"),
-    *("<NA>", "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+    "",
+    "NA",
+    "N/A",
+    "n/a",
+    "NULL",
+    "null",
+    "None",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "<NA>",
+    "#NA",
+    "#N/A",
+    "#N/A N/A",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
 )
 
+# What can become of a file.
 OK, MISSING, EMPTY, MALFORMED = "ok", "missing", "empty", "malformed"
 
 # Every quantifier is possessive, so matching takes linear time and constant stack on text of any length.
@@ -24,66 +44,51 @@ _FIELD = rf'(?>"{_QUOTED}"|(?!"))[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _FIELD_PARTS = rf',(?:"({_QUOTED})")?+([^,]*+)'
 
-_READERS = {WHOLE: parse_whole, REAL: parse_real, TIME: parse_time}
+_READERS = {TEXT: F.col, WHOLE: parse_whole, REAL: parse_real, TIME: parse_time}
 
 
-def without_byte_order_mark(text: str) -> str:
-    return rf"if(startswith({text}, '﻿'), substr({text}, 2), {text})"
+def without_byte_order_mark(text: Column) -> Column:
+    return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def has_header(text: str) -> str:
-    return rf"({text} RLIKE r'[^\r\n]')"
+def has_header(text: Column) -> Column:
+    return text.rlike(r"[^\r\n]")
 
 
-def has_record_after_header(text: str) -> str:
-    return rf"({text} RLIKE r'\A[\r\n]*+{_RECORD}[\r\n]++[^\r\n]')"
+def has_record_after_header(text: Column) -> Column:
+    return text.rlike(rf"\A[\r\n]*+{_RECORD}[\r\n]++[^\r\n]")
 
 
-def is_complete(text: str, max_fields: int | None = None) -> str:
+def is_complete(text: Column, max_fields: int | None = None) -> Column:
     """Whether every quote is closed and, if a limit is given, no record has more fields than that."""
     more = "*" if max_fields is None else f"{{0,{max_fields - 1}}}"
-    return rf"({text} RLIKE r'\A(?:{_FIELD}(?:,{_FIELD}){more}+(?:[\r\n]++|\z))*+\z')"
+    return text.rlike(rf"\A(?:{_FIELD}(?:,{_FIELD}){more}+(?:[\r\n]++|\z))*+\z")
 
 
-def first_record(text: str) -> str:
-    return rf"regexp_extract({text}, r'\A[\r\n]*+({_RECORD})', 1)"
+def first_record(text: Column) -> Column:
+    return F.regexp_extract(text, rf"\A[\r\n]*+({_RECORD})", 1)
 
 
-def split_records(text: str) -> str:
+def split_records(text: Column) -> Column:
     """The records of a text whose quotes are all closed, as they were written."""
-    return f"regexp_extract_all({text}, r'{_RECORD}', 0)"
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def split_fields(record: str) -> str:
+def split_fields(record: Column) -> Column:
     """The fields of a record, unquoted."""
-    inside, after = (f"regexp_extract_all(concat(',', {record}), r'{_FIELD_PARTS}', {group})" for group in (1, 2))
-    unquoted = f"""zip_with({inside}, {after}, (quoted, rest) -> concat(replace(quoted, '""', '"'), rest))"""
-    return f"""if(contains({record}, '"'), {unquoted}, split({record}, ','))"""
-
-
-def null_if_token(field: str) -> str:
-    return f"if({field} IN ({literals(NULL_TOKENS)}), NULL, {field})"
-
-
-def typed(field: str, kind: str) -> str:
-    """A field as a value of its declared type; null if it cannot be read as one."""
-    return field if kind == TEXT else _READERS[kind](field)
-
+    with_commas, pattern = F.concat(F.lit(","), record), F.lit(_FIELD_PARTS)
+    unquoted = F.zip_with(
+        F.regexp_extract_all(with_commas, pattern, 1),
+        F.regexp_extract_all(with_commas, pattern, 2),
+        lambda quoted, rest: F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest),
+    )
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
-def first_fault(source: Source, too_long: str, original: str) -> str:
-    """Why a record, given as one text column per field, is bad; null for a good one.
 
-    The result is a struct of ``reason``, ``column_name``, ``field_text`` and ``record_text``. Of several unreadable
-    fields it names the alphabetically first, so that the order of a file's columns makes no difference.
-    """
+def null_if_token(field: Column) -> Column:
+    return F.when(~field.isin(*NULL_TOKENS), field)
 
-    def fault(reason: str, column: str = "NULL", text: str = "NULL") -> str:
-        return f"""struct('{reason}' AS reason, string({column}) AS column_name, string({text}) AS field_text,
-                          {original} AS record_text)"""
 
-    cases = [f"WHEN {too_long} THEN {fault('too_many_fields')}"]
-    for column, kind in sorted(source.columns.items()):
-        if kind != TEXT:
-            found = fault("bad_time" if kind == TIME else "bad_number", f"'{column}'", column)
-            cases.append(f"WHEN {column} IS NOT NULL AND {typed(column, kind)} IS NULL THEN {found}")
-    return f"CASE {' '.join(cases)} END"
+def typed(columns: Columns) -> list[Column]:
+    """Each text column as a value of its declared type; null where it cannot be read as one."""
+    return [_READERS[kind](name).alias(name) for name, kind in columns.items()]

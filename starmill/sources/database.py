@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.operators.frames import conform
 from starmill.schema import Columns
-from starmill.scratch import materialize, scratch_folder
 from starmill.session import runs_in_one_process
+from starmill.storage.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 

@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.concurrency import run_together
-from starmill.operators.frames import aggregate, union_all
-from starmill.schema import SOURCES, WHOLE, Source, ddl
+from starmill.operators.frames import union_all
+from starmill.schema import SOURCES, WHOLE, Columns, Source, ddl
 
 Extract = Mapping[str, DataFrame]
 
@@ -16,22 +16,22 @@ class UnusableExtract(ValueError):
     """A source is absent or does not have its declared columns."""
 
 
-def source_path(data_dir: str, source: Source) -> str:
-    return f"{data_dir}/raw_{source.name}.parquet"
+def table_name(source: Source) -> str:
+    return f"raw_{source.name}.parquet"
 
 
-def stored_schema(source: Source) -> str:
-    return ddl({"row_seq": WHOLE, "load_no": WHOLE, **source.raw_columns})
+def stored_columns(source: Source) -> Columns:
+    return {"row_seq": WHOLE, "load_no": WHOLE, **source.raw_columns}
 
 
 def read_source(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
     """All loads of one source, read with its declared schema."""
-    return spark.read.schema(stored_schema(source)).parquet(source_path(data_dir, source))
+    return spark.read.schema(ddl(stored_columns(source))).parquet(f"{data_dir}/{table_name(source)}")
 
 
 def read_extract(spark: SparkSession, data_dir: str, sources: Iterable[Source] = SOURCES.values()) -> Extract:
-    """All loads of the given sources, with the schemas that their files really have, for ``check_extract`` to judge."""
-    paths = {source.name: source_path(data_dir, source) for source in sources}
+    """All loads of the given sources, with the schemas that their files really have, for ``check_extract`` to test."""
+    paths = {source.name: f"{data_dir}/{table_name(source)}" for source in sources}
     return dict(zip(paths, run_together(spark, (partial(spark.read.parquet, path) for path in paths.values()))))
 
 
@@ -54,19 +54,17 @@ def check_extract(extract: Extract, sources: Iterable[Source]) -> None:
         raise UnusableExtract("; ".join(faults))
 
 
-def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The number of rows of each table, from one Spark job."""
-    tagged = union_all(rows.selectExpr(f"'{name}' AS name") for name, rows in tables.items())
-    return dict.fromkeys(tables, 0) | dict(aggregate(tagged, ["name"], size="count(*)").collect())
-
-
 def load_numbers(extract: Extract) -> list[int]:
     """Every load that any source has rows of, in ascending order."""
     loads = union_all(rows.select("load_no") for rows in extract.values()).distinct()
     return sorted(row.load_no for row in loads.collect())
 
 
+def select_load(extract: Extract, load_no: int) -> Extract:
+    return {name: rows.where(f"load_no = {load_no}") for name, rows in extract.items()}
+
+
 def split_loads(extract: Extract) -> Iterator[tuple[int, Extract]]:
     """Each load's number and its rows of every source, in ascending order."""
     for load_no in load_numbers(extract):
-        yield load_no, {name: rows.where(f"load_no = {load_no}") for name, rows in extract.items()}
+        yield load_no, select_load(extract, load_no)

@@ -1,10 +1,11 @@
 """Jobs that read the landed CSV files. Each stores its tables under ``location``, by default in scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmill.schema import ORDER_REVIEWS
-from starmill.scratch import scratch_folder
 from starmill.sources.landing import drop_completeness, read_landing, unpack
+from starmill.storage.scratch import scratch_folder
 
 
 def extract_source_files(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -12,7 +13,7 @@ def extract_source_files(spark: SparkSession, data_dir: str, location: str | Non
     folder = location or scratch_folder(spark, "extracted")
     files = unpack(read_landing(spark, data_dir), f"{folder}/unpacked")
     files.write_tables(folder)
-    return files.report
+    return files.report()
 
 
 def check_required_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,13 +22,20 @@ def check_required_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_review_files(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """The typed records of all well-formed review files, whose free text may span lines."""
-    review_files = read_landing(spark, data_dir).where(f"source_name = '{ORDER_REVIEWS.name}'")
+    """The typed records of all well-formed review files, whose free text may span lines.
+
+    The files that were left out are listed beside the records.
+    """
+    review_files = read_landing(spark, data_dir).where(F.col("source_name") == ORDER_REVIEWS.name)
     return unpack(review_files, location or scratch_folder(spark, "reviews")).table(ORDER_REVIEWS)
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Read leniently: keep each file's good records as typed tables, and return the bad ones with their reason."""
+    """Read leniently: keep each file's good records as typed tables, and return the bad ones with their reason.
+
+    A record is bad if it has too many fields, or a number or time that cannot be read. The stored quarantine also has
+    its original text.
+    """
     folder = location or scratch_folder(spark, "sifted")
     files = unpack(read_landing(spark, data_dir), f"{folder}/unpacked", lenient=True)
     return files.write_tables_and_quarantine(folder).drop("record_text")

@@ -1,74 +1,78 @@
 """Reading the landing table, which packs the storefronts' many small CSV files as one row per file.
 
 Spark's CSV reader cannot read from a column, follow a different header in each file or tell that a file ends inside a
-quote, so the files are taken apart with SQL expressions. That needs no shuffle, and one bad file never affects another.
+quote, so the files are taken apart with expressions. That needs no shuffle, and one bad file never affects another.
 """
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmill.concurrency import run_together
-from starmill.functions.text import literals
-from starmill.operators.frames import aggregate, derive, union_all
-from starmill.schema import SOURCES, TEXT, WHOLE, Columns, Source, ddl
+from starmill.operators.frames import union_all
+from starmill.schema import SOURCES, TEXT, TIME, WHOLE, Source, ddl
 from starmill.sources import csv_format
 from starmill.sources.csv_format import EMPTY, MALFORMED, MISSING, OK
 from starmill.sources.extract import Extract
-from starmill.sources.parquet import Written, read_written, set_aside, write_split, write_table
+from starmill.storage.parquet import Part, read_parts, set_aside, write_part, write_split
 
 log = logging.getLogger(__name__)
 
 LANDING_TABLE = "landing_files.parquet"
 FILE_COLUMNS = {"file_seq": WHOLE, "drop_id": WHOLE, "source_name": TEXT}
-LANDING_SCHEMA = ddl({**FILE_COLUMNS, "content": TEXT})
+LANDING_COLUMNS = {**FILE_COLUMNS, "content": TEXT}
 REPORT_COLUMNS = {**FILE_COLUMNS, "status": TEXT, "record_count": WHOLE}
 
-_RECORD_COLUMNS = {"file_seq": WHOLE, "record_no": WHOLE, "places": "array<int>", "record": TEXT}
+_POSITION = {"file_seq": WHOLE, "record_no": WHOLE}
+_RECORD_COLUMNS = {**_POSITION, "values": "array<string>", "too_long": "boolean", "record_text": TEXT}
+_FAULT = "struct<reason: string, column_name: string, field_text: string, record_text: string>"
 _FILES_READ, _FILES_LEFT_OUT = "files_read", "files_left_out"
 
 
 def read_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(LANDING_SCHEMA).parquet(f"{data_dir}/{LANDING_TABLE}")
+    return spark.read.schema(ddl(LANDING_COLUMNS)).parquet(f"{data_dir}/{LANDING_TABLE}")
 
 
 def inspect_files(files: DataFrame, lenient: bool = False) -> DataFrame:
-    """Give each file its ``status``, and in ``places`` the position of each declared column in its header.
+    """Give each file its ``status``, its ``header`` and the columns ``declared`` for its source.
 
     A record with more fields than the header makes the file malformed, unless reading is ``lenient``.
     """
-    declared = " ".join(f"WHEN '{name}' THEN array({literals(source.columns)})" for name, source in SOURCES.items())
-    files = derive(files, content=csv_format.without_byte_order_mark("content"), declared=f"CASE source_name {declared} END")
-    files = derive(files, header=csv_format.first_record("content"))
-    files = derive(files, header=csv_format.split_fields("header"))
-    widths = sorted({len(source.columns) for source in SOURCES.values()})
-    fits = " ".join(f"WHEN {width} THEN {csv_format.is_complete('content', width)}" for width in widths)
-    complete = csv_format.is_complete("content") if lenient else f"CASE size(header) {fits} END"
-    return derive(
-        files,
-        places="transform(declared, name -> int(array_position(header, name)) - 1)",
-        status=f"""
-            CASE WHEN content IS NULL THEN '{MISSING}'
-                 WHEN NOT {csv_format.has_header("content")} THEN '{EMPTY}'
-                 WHEN sort_array(header) IS DISTINCT FROM sort_array(declared) OR NOT {complete} THEN '{MALFORMED}'
-                 WHEN NOT {csv_format.has_record_after_header("content")} THEN '{EMPTY}'
-                 ELSE '{OK}' END""",
+    content = F.col("content")
+    columns_by_source = F.create_map(
+        *(F.lit(text) for name, source in SOURCES.items() for text in (name, ",".join(source.columns)))
+    )
+    files = (
+        files.withColumn("declared", F.split(F.try_element_at(columns_by_source, "source_name"), ","))
+        .withColumn("content", csv_format.without_byte_order_mark(content))
+        .withColumn("header", csv_format.first_record(content))
+        .withColumn("header", csv_format.split_fields(F.col("header")))
+    )
+    right_header = F.sort_array("header").eqNullSafe(F.sort_array("declared"))
+    complete = csv_format.is_complete(content) if lenient else _fits_header(content, F.size("header"))
+    status = (
+        F.when(content.isNull(), MISSING)
+        .when(~csv_format.has_header(content), EMPTY)
+        .when(~right_header | ~complete, MALFORMED)
+        .when(~csv_format.has_record_after_header(content), EMPTY)
+        .otherwise(OK)
     )
+    return files.withColumn("status", status)
 
 
 def drop_completeness(files: DataFrame) -> DataFrame:
     """For each drop folder, how many of the nine sources have a usable file, and which have none."""
-    usable = {name: f"bool_or(usable <=> '{name}')" for name in SOURCES}
-    inspected = inspect_files(files).selectExpr("drop_id", f"if(status = '{OK}', source_name, NULL) AS usable")
-    lacking = ", ".join(f"if({name}, NULL, '{name}')" for name in SOURCES)
-    return aggregate(inspected, ["drop_id"], **usable).selectExpr(
+    usable = F.collect_set(F.when(F.col("status") == OK, F.col("source_name")))
+    drops = inspect_files(files).groupBy("drop_id").agg(usable.alias("usable"))
+    return drops.select(
         "drop_id",
-        " + ".join(f"int({name})" for name in SOURCES) + " AS usable_sources",
-        f"concat_ws(',', {lacking}) AS lacking_sources",
-        " AND ".join(SOURCES) + " AS is_complete",
+        F.size("usable").alias("usable_sources"),
+        F.array_join(F.array_except(F.lit(list(SOURCES)), "usable"), ",").alias("lacking_sources"),
+        (F.size("usable") == len(SOURCES)).alias("is_complete"),
     )
 
 
@@ -77,64 +81,104 @@ class UnpackedFiles:
     """Landed files after one pass over them: a report on every file, and the good files' records sorted by source."""
 
     spark: SparkSession
-    parts: Mapping[str, Written]
+    parts: Mapping[str, Part]
 
-    @property
     def report(self) -> DataFrame:
         """One row per file with its status and its number of records."""
-        return read_written(self.spark, [self.parts[_FILES_READ], self.parts[_FILES_LEFT_OUT]], REPORT_COLUMNS)
+        return read_parts(self.spark, [self.parts[_FILES_READ], self.parts[_FILES_LEFT_OUT]], REPORT_COLUMNS)
 
     def table(self, source: Source) -> DataFrame:
         """A source's records with their file and position, fully typed. Unreadable values are null."""
-        return self._fields(source).selectExpr("file_seq", "record_no", *_typed(source.columns))
+        return self._fields(source).select(*_POSITION, *csv_format.typed(source.columns))
 
-    def extract(self, sources: Iterable[Source] = SOURCES.values()) -> Extract:
-        """The records as raw rows for a load, arriving in the order of their files and of their places in them."""
-        position = "struct(file_seq, record_no) AS row_seq"
-        return {source.name: self._fields(source).selectExpr(position, *_typed(source.raw_columns)) for source in sources}
+    def raw(self, source: Source) -> DataFrame:
+        """A source's records as raw rows, arriving in the order of their files and of their places in them."""
+        return self._fields(source).select(F.struct(*_POSITION).alias("row_seq"), *csv_format.typed(source.raw_columns))
+
+    def extract(self) -> Extract:
+        return {name: self.raw(source) for name, source in SOURCES.items()}
 
     def write_tables(self, folder: str) -> None:
         """Write one typed table per source."""
-        tables = {f"{folder}/{name}": self.table(source) for name, source in SOURCES.items()}
-        run_together(self.spark, (partial(table.write.parquet, path) for path, table in tables.items()))
+
+        def write(source: Source) -> None:
+            self.table(source).write.parquet(f"{folder}/{source.name}")
+
+        run_together(self.spark, (partial(write, source) for source in SOURCES.values()))
 
     def write_tables_and_quarantine(self, folder: str) -> DataFrame:
         """Write every record either to its source's typed table or to the quarantine table, and return the latter."""
         bad = union_all(run_together(self.spark, (partial(self._sift, source, folder) for source in SOURCES.values())))
-        quarantine, _ = write_table(bad, f"{folder}/quarantine")
+        quarantine = write_part(bad, f"{folder}/quarantine")
         log.info("%d bad records are quarantined in %s", quarantine.rows, quarantine.folder)
-        return read_written(self.spark, [quarantine], dict(bad.dtypes))
+        return read_parts(self.spark, [quarantine], dict(bad.dtypes))
 
     def _sift(self, source: Source, folder: str) -> DataFrame:
-        fault = csv_format.first_fault(source, too_long="size(fields) > size(places)", original="record")
-        judged = self._fields(source).selectExpr("file_seq", "record_no", *_typed(source.columns), f"{fault} AS fault")
-        _, bad, _ = set_aside(judged, "fault IS NOT NULL", f"{folder}/{source.name}", "bad")
-        return bad.selectExpr("file_seq", "record_no", f"'{source.name}' AS source_name", "fault.*")
+        records = self._fields(source).withColumn("typed", F.struct(*csv_format.typed(source.columns)))
+        examined = records.select(*_POSITION, "typed.*", _first_fault(source).alias("fault"))
+        _, bad = set_aside(examined, F.isnotnull("fault"), f"{folder}/{source.name}", "bad")
+        faults = read_parts(self.spark, [bad], {**_POSITION, "fault": _FAULT})
+        return faults.select(*_POSITION, F.lit(source.name).alias("source_name"), "fault.*")
 
     def _fields(self, source: Source) -> DataFrame:
-        records = read_written(self.spark, [self.parts[source.name]], _RECORD_COLUMNS)
-        by_name = {
-            column: csv_format.null_if_token(f"get(fields, places[{place}])")
-            for place, column in enumerate(source.columns)
-        }
-        return derive(derive(records, fields=csv_format.split_fields("record")), **by_name)
+        records = read_parts(self.spark, [self.parts[source.name]], _RECORD_COLUMNS)
+        return name_fields(records, source)
 
 
 def unpack(files: DataFrame, folder: str, lenient: bool = False) -> UnpackedFiles:
     """Read the landed files once into ``folder``, so that the work on each source scans only its own records."""
-    records = f"if(status = '{OK}', {csv_format.split_records('content')}, array(''))"
-    split = derive(inspect_files(files, lenient), records=records)
-    # Record 0 is the header. Its row stands for the file in the report.
-    rows = derive(split, record_count="bigint(size(records) - 1)").selectExpr(
-        *REPORT_COLUMNS, "places", "posexplode_outer(records) AS (record_no, record)"
-    )
-    part = f"CASE WHEN record_no > 0 THEN source_name WHEN status = '{OK}' THEN '{_FILES_READ}' ELSE '{_FILES_LEFT_OUT}' END"
-    labelled = derive(rows, record_no="bigint(record_no)", part=part)
+    is_record, was_read = F.col("record_no") > 0, F.col("status") == OK
+    part = F.when(is_record, F.col("source_name")).when(was_read, _FILES_READ).otherwise(_FILES_LEFT_OUT)
+    labelled = split_files(files, lenient).withColumn("part", part)
     parts = write_split(labelled, folder, "part", [_FILES_READ, _FILES_LEFT_OUT, *SOURCES])
     if (left_out := parts[_FILES_LEFT_OUT]).rows:
         log.warning("%d missing, empty or malformed files were left out; see %s", left_out.rows, left_out.folder)
     return UnpackedFiles(files.sparkSession, parts)
 
 
-def _typed(columns: Columns) -> list[str]:
-    return [f"{csv_format.typed(column, kind)} AS {column}" for column, kind in columns.items()]
+def split_files(files: DataFrame, lenient: bool = False) -> DataFrame:
+    """One row per record of each good file, with its ``values`` in declared order, null tokens and gaps as nulls.
+
+    Every file, good or not, also has a row with ``record_no`` 0 that carries its report. Only ``lenient`` reading
+    keeps the original ``record_text``.
+    """
+    text = F.when(F.col("status") == OK, csv_format.split_records(F.col("content"))).otherwise(F.array(F.lit("")))
+    places = F.transform("declared", lambda name: F.array_position("header", name).cast("int") - 1)
+    files = inspect_files(files, lenient).withColumns({"records": text, "places": places})
+    records = files.withColumn("record_count", F.size("records").cast(WHOLE) - 1).select(
+        *REPORT_COLUMNS, "places", F.posexplode_outer("records").alias("record_no", "record_text")
+    )
+    return records.withColumn("fields", csv_format.split_fields(F.col("record_text"))).select(
+        *REPORT_COLUMNS,
+        F.col("record_no").cast(WHOLE),
+        F.transform("places", lambda place: csv_format.null_if_token(F.get("fields", place))).alias("values"),
+        (F.size("fields") > F.size("places")).alias("too_long"),
+        *(["record_text"] if lenient else []),
+    )
+
+
+def name_fields(records: DataFrame, source: Source) -> DataFrame:
+    """Add one text column for each of a record's ``values``."""
+    return records.selectExpr("*", *(f"values[{place}] AS {name}" for place, name in enumerate(source.columns)))
+
+
+def _fits_header(content: Column, width: Column) -> Column:
+    widths = sorted({len(source.columns) for source in SOURCES.values()})
+    return F.coalesce(*(F.when(width == each, csv_format.is_complete(content, each)) for each in widths))
+
+
+def _first_fault(source: Source) -> Column:
+    """Why a record is bad, from its text fields and their ``typed`` values; null for a good one.
+
+    Of several unreadable fields it names the alphabetically first, so the order of a file's columns does not matter.
+    """
+
+    def fault(reason: str, column: str | None = None) -> Column:
+        return F.struct(F.lit(reason), F.lit(column), column or F.lit(None), "record_text").cast(_FAULT)
+
+    found = F.when(F.col("too_long"), fault("too_many_fields"))
+    for column, kind in sorted(source.columns.items()):
+        if kind != TEXT:
+            unreadable = F.expr(f"{column} IS NOT NULL AND typed.{column} IS NULL")
+            found = found.when(unreadable, fault("bad_time" if kind == TIME else "bad_number", column))
+    return found

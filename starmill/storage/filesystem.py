@@ -4,8 +4,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-_made_in_this_run: set[str] = set()
-
 
 class FileSystem:
     """The file system that holds ``location``."""
@@ -13,15 +11,14 @@ class FileSystem:
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_folders: set[str] = set()
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def names_in(self, folder: str) -> list[str]:
-        """The names of a folder's direct children; none if the folder is absent."""
-        if not self.exists(folder):
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+    def glob(self, pattern: str) -> list[str]:
+        """The full paths that match a pattern, in order."""
+        return sorted(status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or ())
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -45,7 +42,7 @@ class FileSystem:
     def new_folder(self, parent: str, label: str) -> str:
         """Name a folder under ``parent`` that nobody else uses. Only such folders can be discarded."""
         folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-        _made_in_this_run.add(folder)
+        self._own_folders.add(folder)
         return folder
 
     def new_temporary_folder(self, parent: str, label: str) -> str:
@@ -56,7 +53,7 @@ class FileSystem:
         return folder
 
     def discard(self, folder: str) -> None:
-        """Remove a folder if this run made it with ``new_folder``. Any other path is left alone."""
-        if folder in _made_in_this_run:
+        """Remove a folder if this object made it with ``new_folder``. Any other path is left alone."""
+        if folder in self._own_folders:
             self._fs.delete(self._path(folder), True)
-            _made_in_this_run.discard(folder)
+            self._own_folders.discard(folder)

@@ -1,118 +1,77 @@
 """Cleaning and modelling an extract into staging tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.concurrency import run_together
-from starmill.operators.frames import conform, derive, small_table
+from starmill.operators.frames import count_rows, small_table
 from starmill.plans import models
-from starmill.plans.models import ModelOptions
-from starmill.schema import DIM_DATE, DIM_ORDERS, FACT_ORDER_ITEMS, STAR, TEXT, WHOLE, Table, ddl, sources_of
-from starmill.sources.extract import Extract, check_extract, count_rows
-from starmill.sources.parquet import read_written, write_split, write_table
-from starmill.warehouse.store import Transaction
+from starmill.plans.models import DEFAULT_OPTIONS, ModelOptions
+from starmill.schema import DIM_DATE, DIM_ORDERS, FACT_ORDER_ITEMS, ORDER_ITEMS, ORDERS, STAR, TEXT, WHOLE, Table
+from starmill.sources.extract import Extract, check_extract
+from starmill.storage.store import TableStore
 
 STAGING_AUDIT = "staging_audit"
 STAGING_AUDIT_COLUMNS = {"run_no": WHOLE, "table_name": TEXT, "rows_in": WHOLE, "rows_out": WHOLE}
-UNDATED_LINES = "undated_order_items"
 
+# What staging keeps beside a table's own columns, for ordering and checking rows in the merge.
+BOOKKEEPING = ("row_seq", "unreadable_times")
 
-class StagedCounts(TypedDict):
-    """What staging found out about one table."""
 
-    rows_read: int
-    rows_staged: int
-    unreadable_times: int
-    """Staged rows with time text that could not be read."""
-    foreign_keys_in_use: list[str]
-    """Foreign-key columns that are not null throughout; the others need no check."""
+def stage_models(
+    spark: SparkSession, extract: Extract, location: str, options: ModelOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """Append an extract to the ten staging tables at ``location``, to all or to none, and return this run's audit.
 
+    No warehouse is involved: the tables are complete as they stand, ready for any system to merge. So lines are dated
+    by the orders of this extract, and those without a dated order are left out.
+    """
+    check_extract(extract, models.sources_of(STAR, options))
+    store = TableStore(spark, location)
+    from_orders = {
+        DIM_DATE: models.purchase_times,
+        FACT_ORDER_ITEMS: partial(models.fact_rows, models.clean_source(extract, ORDER_ITEMS, options)),
+    }
+    with store.transaction():
+        rows_read = write_staging(store, extract, STAR, options, from_orders)
+        counts = [(store.version + 1, t.staging, rows_read[t], store.row_count(t.staging)) for t in STAR]
+        store.create(STAGING_AUDIT, STAGING_AUDIT_COLUMNS)
+        return store.append(STAGING_AUDIT, small_table(spark, counts, STAGING_AUDIT_COLUMNS).coalesce(1))
+
+
+def write_staging(
+    store: TableStore,
+    extract: Extract,
+    tables: Sequence[Table],
+    options: ModelOptions,
+    from_orders: Mapping[Table, Callable[[DataFrame], DataFrame]],
+) -> dict[Table, int]:
+    """Append to the tables' staging tables side by side, and return the number of raw rows read for each.
+
+    A table takes the cleaned rows of its source, unless ``from_orders`` models it from the cleaned orders. Those are
+    staged first and read back, so that they are cleaned only once.
+    """
 
-class Staging:
-    """Appends one extract to the staging tables of a transaction, which keep each row's ``row_seq``.
+    def append(table: Table, rows: DataFrame) -> DataFrame:
+        store.create(table.staging, {**table.columns, **{name: kind for name, kind in rows.dtypes if name in BOOKKEEPING}})
+        return store.append(table.staging, rows)
 
-    A warehouse dates the lines while merging, since their order may have come in an earlier load. Without a
-    warehouse, ``date_lines`` dates them by the staged orders and sets aside those that have none.
-    """
+    def stage_source(table: Table) -> DataFrame:
+        return append(table, models.clean_source(extract, table.source, options))
+
+    def stage_derived(table: Table, orders: DataFrame) -> None:
+        append(table, from_orders[table](orders))
+
+    def stage_orders_and_derived() -> None:
+        orders = stage_source(DIM_ORDERS) if DIM_ORDERS in tables else models.clean_source(extract, ORDERS, options)
+        run_together(store.spark, (partial(stage_derived, table, orders) for table in tables if table in from_orders))
 
-    def __init__(
-        self,
-        transaction: Transaction,
-        extract: Extract,
-        tables: Sequence[Table] = STAR,
-        options: ModelOptions = ModelOptions(),
-        date_lines: bool = False,
-    ):
-        check_extract(extract, sources_of(tables))
-        self._transaction = transaction
-        self._extract = extract
-        self._tables = tables
-        self._options = options
-        self._from_orders = [table for table in tables if table is DIM_DATE or date_lines and table is FACT_ORDER_ITEMS]
-        self._measured: dict[Table, dict[str, int]] = {}
-
-    def run(self) -> dict[str, StagedCounts]:
-        """Write all tables side by side and return the counts by warehouse table name."""
-        sources = {table.source.name: self._extract[table.source.name] for table in self._tables}
-        direct = [table for table in self._tables if table is not DIM_ORDERS and table not in self._from_orders]
-        rows_read, *_ = run_together(
-            self._transaction.spark,
-            [partial(count_rows, sources), self._stage_orders, *(partial(self._stage, table) for table in direct)],
-        )
-        return {
-            table.name: StagedCounts(
-                rows_read=rows_read[table.source.name],
-                rows_staged=self._measured[table]["rows_staged"],
-                unreadable_times=self._measured[table]["unreadable_times"],
-                foreign_keys_in_use=[column for column in table.parents if self._measured[table][column]],
-            )
-            for table in self._tables
-        }
-
-    def _stage(self, table: Table) -> DataFrame:
-        return self._append(table, models.clean_for(table, self._extract, self._options))
-
-    def _stage_orders(self) -> None:
-        """Stage the orders, then from the stored copy the tables that derive from them."""
-        if DIM_ORDERS in self._tables:
-            orders = self._stage(DIM_ORDERS)
-        elif self._from_orders:
-            orders = models.clean_for(DIM_ORDERS, self._extract, self._options)
-        else:
-            return
-        steps = {DIM_DATE: self._stage_dates, FACT_ORDER_ITEMS: self._stage_dated_lines}
-        run_together(self._transaction.spark, (partial(steps[table], orders) for table in self._from_orders))
-
-    def _stage_dates(self, orders: DataFrame) -> None:
-        self._append(DIM_DATE, models.purchase_times(orders))
-
-    def _stage_dated_lines(self, orders: DataFrame) -> None:
-        table = FACT_ORDER_ITEMS
-        lines = models.date_lines(models.clean_for(table, self._extract, self._options), orders)
-        columns = {**self._create(table, lines), "reason": TEXT}
-        labelled = derive(conform(lines, columns), part="if(reason IS NULL, 'dated', 'undated')")
-        measures = {name: f"{measure} FILTER (WHERE part = 'dated')" for name, measure in _measures(table).items()}
-        folder = self._transaction.new_folder(table.staging)
-        parts, self._measured[table] = write_split(labelled, folder, "part", ["dated", "undated"], **measures)
-        self._transaction.create(UNDATED_LINES, columns)
-        self._transaction.add_part(UNDATED_LINES, parts["undated"])
-        self._transaction.add_part(table.staging, parts["dated"])
-
-    def _append(self, table: Table, rows: DataFrame) -> DataFrame:
-        columns = self._create(table, rows)
-        folder = self._transaction.new_folder(table.staging)
-        part, self._measured[table] = write_table(conform(rows, columns), folder, **_measures(table))
-        self._transaction.add_part(table.staging, part)
-        return read_written(rows.sparkSession, [part], columns)
-
-    def _create(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        columns = {**table.columns, "row_seq": dict(rows.dtypes)["row_seq"], "unreadable_times": TEXT}
-        self._transaction.create(table.staging, columns)
-        return columns
-
-
-def _measures(table: Table) -> dict[str, str]:
-    return {"rows_staged": "count(*)", **{column: f"count({column})" for column in ("unreadable_times", *table.parents)}}
+    independent = [table for table in tables if table is not DIM_ORDERS and table not in from_orders]
+    steps = [partial(stage_source, table) for table in independent]
+    if len(independent) < len(tables):
+        steps.insert(0, stage_orders_and_derived)
+    sources = {table.source.name: extract[table.source.name] for table in tables}
+    *_, rows_read = run_together(store.spark, [*steps, partial(count_rows, sources)])
+    return {table: rows_read[table.source.name] for table in tables}
