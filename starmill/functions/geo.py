@@ -1,5 +1,7 @@
 """Positions given as latitude and longitude in degrees."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,8 +16,8 @@ def on_globe(lat: ColumnOrName, lng: ColumnOrName) -> Column:
 
 
 def great_circle_km(lat_a: ColumnOrName, lng_a: ColumnOrName, lat_b: ColumnOrName, lng_b: ColumnOrName) -> Column:
-    """The haversine distance; null if a coordinate is."""
+    """The haversine distance between two positions on the globe; null if a coordinate is."""
     lat_a, lng_a, lat_b, lng_b = map(F.radians, (lat_a, lng_a, lat_b, lng_b))
     haversine = F.sin((lat_b - lat_a) / 2) ** 2 + F.cos(lat_a) * F.cos(lat_b) * F.sin((lng_b - lng_a) / 2) ** 2
     # Between antipodes the haversine can come out a hair above 1.
-    return 2 * EARTH_RADIUS_KM * F.atan2(F.sqrt(haversine), F.sqrt(F.abs(1 - haversine)))
+    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2))

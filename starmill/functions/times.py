@@ -1,5 +1,7 @@
 """Reading and comparing times without zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,3 +57,8 @@ def date_key(time: ColumnOrName) -> Column:
 
 def is_weekend(time: ColumnOrName) -> Column:
     return F.weekday(time) >= 5
+
+
+def days_from_to(first: date | None, last: date | None) -> Column:
+    """An array of every day from the first to the last; null if either is unknown."""
+    return F.sequence(*(F.lit(day and day.isoformat()).cast("date") for day in (first, last)))

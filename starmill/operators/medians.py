@@ -24,13 +24,15 @@ def group_medians(
     ends leaves the median as it is, and leaves few distinct values.
     """
     rows = rows.select(*keys, *(F.expr(f"double({column}) AS {column}") for column in columns))
-    large_groups = rows.groupBy(*keys).count().where(f"count > {max_values}")
-    if not large_groups.isEmpty():
-        ranges = _middle_ranges(rows, keys, columns, max_values)
-        by_slot = F.map_from_entries(F.collect_list(F.struct("slot", F.struct("low", "high"))))
-        rows = lookup(rows, materialize(ranges.groupBy(*keys).agg(by_slot.alias("_ranges")), "ranges"), keys, null_safe=True)
-        rows = rows.withColumns({name: _clamp(rows[name], rows["_ranges"][slot]) for slot, name in enumerate(columns)})
-    return rows.groupBy(*keys).agg(*(F.median(column).alias(column) for column in columns))
+    medians = [F.median(column).alias(column) for column in columns]
+    if rows.groupBy(*keys).count().where(f"count > {max_values}").isEmpty():
+        return rows.groupBy(*keys).agg(*medians)
+    by_slot = F.map_from_entries(F.collect_list(F.struct("slot", F.struct("low", "high")))).alias("_ranges")
+    ranges = materialize(_middle_ranges(rows, keys, columns, max_values).groupBy(*keys).agg(by_slot), "ranges")
+    clamped = {column: _clamp(F.col(column), F.col("_ranges")[slot]) for slot, column in enumerate(columns)}
+    rows = lookup(rows, ranges, keys, null_safe=True).withColumns(clamped)
+    # Stored, the medians have a known size, so that joining them back does not shuffle the many rows behind them.
+    return materialize(rows.groupBy(*keys).agg(*medians), "medians")
 
 
 def approx_median(column: str) -> Column:

@@ -1,4 +1,4 @@
-"""Running totals over a whole table."""
+"""Running totals and exact quantiles over a whole table."""
 
 from collections.abc import Mapping
 from itertools import accumulate
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.aggregates import total
 from starmill.operators.dedup import Order
-from starmill.operators.frames import small_table
+from starmill.operators.frames import melt, small_table
 from starmill.storage.scratch import materialize
 
 
@@ -33,3 +33,23 @@ def running_totals(rows: DataFrame, order: Order, amounts: Mapping[str, Column])
         {name: F.sum(name).over(so_far) + F.col("_offsets")[slot] for slot, name in enumerate(amounts)}
     )
     return summed.drop("_range", "_offsets"), {name: starts[name][-1] for name in amounts}
+
+
+def tile_tops(rows: DataFrame, measures: Mapping[str, Column], tiles: int) -> dict[str, list]:
+    """Cut the ascending values of each measure into equal tiles, and return the exact value at the top of each.
+
+    Of ``n`` values, tile ``k`` ends with the one at place ``ceil(k * n / tiles)``. The measures must be non-null and
+    have a common type. Without rows there are no tiles.
+    """
+    counts = melt(rows, [], measures, "measure", "value").groupBy("measure", "value").count()
+    placed, totals = running_totals(counts, ["measure", "value"], {"through": F.col("count")})
+    size = totals["through"] // len(measures)
+    # The running count goes on from one measure to the next, and each has the same number of values.
+    places = {
+        name: [number * size - (-tile * size // tiles) for tile in range(1, tiles + 1)]
+        for number, name in enumerate(sorted(measures))
+    }
+    wanted = F.lit([place for of_measure in places.values() for place in of_measure])
+    hits = F.filter(wanted, lambda place: place.between(F.col("through") - F.col("count") + 1, F.col("through")))
+    value_at = dict(placed.select(F.explode(hits), "value").collect())
+    return {name: [value_at[place] for place in places[name] if size] for name in measures}

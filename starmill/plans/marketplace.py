@@ -2,23 +2,31 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill import schema
+from starmill.functions import ColumnOrName
 from starmill.functions.geo import on_globe
 from starmill.functions.text import trim_upper
+from starmill.functions.times import day_of
 from starmill.operators.dedup import keep_first, latest_load
 from starmill.operators.joins import lookup
 from starmill.operators.nulls import all_known
 from starmill.plans import cleaning, models
 from starmill.schema import Source
 from starmill.sources.extract import read_source
+from starmill.storage.scratch import materialize
 
 # The five times of an order.
 PURCHASED, APPROVED, HANDED_OVER, DELIVERED, PROMISED = schema.ORDERS.times
 
 
+def delay_days() -> Column:
+    """Calendar days from the promised date to the delivery; negative if it was early."""
+    return F.datediff(day_of(DELIVERED), day_of(PROMISED))
+
+
 class Marketplace:
     """Lazy views with one row per non-null key. Spark computes only the columns that a job goes on to use."""
 
@@ -90,14 +98,17 @@ class Marketplace:
     def payments(self) -> DataFrame:
         return cleaning.payments(keep_first(self.keyed(schema.ORDER_PAYMENTS), schema.ORDER_PAYMENTS.key))
 
-    @cached_property
-    def reviews(self) -> DataFrame:
-        """Reviews as first delivered, with their times still text. Missing comments stay null."""
-        return keep_first(self.keyed(schema.ORDER_REVIEWS), schema.ORDER_REVIEWS.key)
+    def reviews(self, *columns: ColumnOrName) -> DataFrame:
+        """Reviews as first delivered: their order, their score and further ``columns`` over the raw row.
 
-    @cached_property
-    def scored_reviews(self) -> DataFrame:
-        return self.reviews.where("review_score BETWEEN 1 AND 5")
+        Those are computed before repeats are removed, so that long comments are shuffled only if they are asked for.
+        """
+        rows = self.keyed(schema.ORDER_REVIEWS).select("row_seq", "review_id", "order_id", "review_score", *columns)
+        return keep_first(rows, schema.ORDER_REVIEWS.key)
+
+    def scored_reviews(self, *columns: ColumnOrName) -> DataFrame:
+        """The ``reviews`` with a valid score."""
+        return self.reviews(*columns).where(F.col("review_score").between(*schema.REVIEW_SCORE_RANGE))
 
     @cached_property
     def points(self) -> DataFrame:
@@ -109,8 +120,9 @@ class Marketplace:
 
     @cached_property
     def zip_positions(self) -> DataFrame:
-        """The mean of each prefix's ``points``."""
-        return self.points.groupBy("zip_code_prefix").agg(F.avg("lat").alias("lat"), F.avg("lng").alias("lng"))
+        """The mean of each prefix's ``points``, stored so that Spark knows how few they are when it plans joins."""
+        positions = self.points.groupBy("zip_code_prefix").agg(F.avg("lat").alias("lat"), F.avg("lng").alias("lng"))
+        return materialize(positions, "zip-positions")
 
     def with_position(self, parties: DataFrame, party: str) -> DataFrame:
         """Add ``<party>_lat`` and ``<party>_lng``, the position of the prefix in ``<party>_zip_code_prefix``."""

@@ -26,11 +26,18 @@ class Source:
     """Columns in delivery order, each with the type that its values stand for."""
     key: tuple[str, ...]
     """The business key; empty if rows have no identity."""
-    required: tuple[str, ...]
-    """Columns without which a row cannot be loaded."""
+    ids: tuple[str, ...]
+    """Columns without which a row is passed over, as if it had not been sent."""
+    needs: tuple[str, ...] = ()
+    """Further columns without which the first row of a key is rejected."""
     has_free_text: bool = False
     """Whether values may span lines."""
 
+    @property
+    def required(self) -> tuple[str, ...]:
+        """All columns without which a row cannot be loaded."""
+        return (*self.ids, *self.needs)
+
     @property
     def times(self) -> tuple[str, ...]:
         return tuple(name for name, kind in self.columns.items() if kind == TIME)
@@ -54,18 +61,20 @@ PRODUCT_MEASURES = (
 CUSTOMER_ADDRESS = ("customer_zip_code_prefix", "customer_city", "customer_state")
 SELLER_ADDRESS = ("seller_zip_code_prefix", "seller_city", "seller_state")
 REVIEW_COMMENTS = ("review_comment_title", "review_comment_message")
+REVIEW_SCORE_RANGE = (1, 5)
+HIGHEST_LOW_SCORE = 2
 
 CATEGORIES = Source(
     "categories",
     {"product_category_name": TEXT, "product_category_name_english": TEXT},
     key=("product_category_name",),
-    required=("product_category_name",),
+    ids=("product_category_name",),
 )
 CUSTOMERS = Source(
     "customers",
     {"customer_id": TEXT, "customer_unique_id": TEXT, **dict.fromkeys(CUSTOMER_ADDRESS, TEXT)},
     key=("customer_id",),
-    required=("customer_id", "customer_unique_id"),
+    ids=("customer_id", "customer_unique_id"),
 )
 GEOLOCATION = Source(
     "geolocation",
@@ -77,7 +86,7 @@ GEOLOCATION = Source(
         "geolocation_state": TEXT,
     },
     key=(),
-    required=("geolocation_zip_code_prefix",),
+    ids=("geolocation_zip_code_prefix",),
 )
 ORDER_ITEMS = Source(
     "order_items",
@@ -91,7 +100,7 @@ ORDER_ITEMS = Source(
         "freight_value": REAL,
     },
     key=("order_id", "order_item_id"),
-    required=("order_id", "order_item_id", "product_id"),
+    ids=("order_id", "order_item_id", "product_id"),
 )
 ORDER_PAYMENTS = Source(
     "order_payments",
@@ -103,7 +112,7 @@ ORDER_PAYMENTS = Source(
         "payment_value": REAL,
     },
     key=("order_id", "payment_sequential"),
-    required=("order_id", "payment_sequential"),
+    ids=("order_id", "payment_sequential"),
 )
 ORDER_REVIEWS = Source(
     "order_reviews",
@@ -116,7 +125,8 @@ ORDER_REVIEWS = Source(
         "review_answer_timestamp": TIME,
     },
     key=("review_id",),
-    required=("review_id", "order_id"),
+    ids=("review_id",),
+    needs=("order_id",),
     has_free_text=True,
 )
 ORDERS = Source(
@@ -132,19 +142,20 @@ ORDERS = Source(
         "order_estimated_delivery_date": TIME,
     },
     key=("order_id",),
-    required=("order_id", "order_purchase_timestamp"),
+    ids=("order_id",),
+    needs=("order_purchase_timestamp",),
 )
 PRODUCTS = Source(
     "products",
     {"product_id": TEXT, "product_category_name": TEXT, **dict.fromkeys(PRODUCT_MEASURES, WHOLE)},
     key=("product_id",),
-    required=("product_id",),
+    ids=("product_id",),
 )
 SELLERS = Source(
     "sellers",
     {"seller_id": TEXT, **dict.fromkeys(SELLER_ADDRESS, TEXT)},
     key=("seller_id",),
-    required=("seller_id",),
+    ids=("seller_id",),
 )
 
 SOURCES = {
@@ -176,8 +187,6 @@ class Table:
     """Columns that a later load overwrites. Empty for a table whose rows never change."""
     parents: Mapping[str, "Table"] = field(default_factory=dict)
     """Foreign keys: a non-null value of the column must be a key of the parent, where it has the same name."""
-    required: tuple[str, ...] = ()
-    """Columns outside the key that may not be null."""
     fixed: tuple[str, ...] = ()
     """Columns that belong to a row's identity: bringing its key with other values in them is a violation."""
     staged_once: bool = True
@@ -185,6 +194,16 @@ class Table:
     sorted_by: tuple[str, ...] = ()
     """The order of rows inside each file, which lets filters on these columns skip most of it."""
 
+    @property
+    def required(self) -> tuple[str, ...]:
+        """Columns that may not be null."""
+        return (*self.key, *(column for column in self.source.needs if column in self.columns))
+
+    @property
+    def sourced_parents(self) -> Mapping[str, "Table"]:
+        """The foreign keys that the source fills. Any other is null throughout and needs no check."""
+        return {column: parent for column, parent in self.parents.items() if column in self.source.columns}
+
 
 DIM_DATE = Table(
     "dim_date",
@@ -219,7 +238,6 @@ DIM_ORDERS = Table(
     ORDERS.key,
     updates=("order_status",),
     parents={"customer_id": DIM_CUSTOMERS},
-    required=("order_purchase_timestamp",),
 )
 DIM_ORDERS_DETAILS = Table(
     "dim_orders_details",
@@ -229,7 +247,6 @@ DIM_ORDERS_DETAILS = Table(
     ORDER_REVIEWS.key,
     updates=("review_score", *REVIEW_COMMENTS, *ORDER_REVIEWS.times),
     parents={"order_id": DIM_ORDERS},
-    required=("order_id",),
     fixed=("order_id",),
 )
 DIM_ORDER_PAYMENTS = Table(

@@ -13,10 +13,16 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One load compiles several hundred plan fragments, and the next load needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression would take longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 
+class MissingSetting(RuntimeError):
+    """The session lacks a setting for which there is no safe default."""
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch the session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("starmill").config(map={**SETTINGS, **(settings or {})})

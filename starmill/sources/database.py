@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.operators.frames import conform
 from starmill.schema import Columns
-from starmill.session import runs_in_one_process
+from starmill.session import MissingSetting, runs_in_one_process
 from starmill.storage.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -31,10 +31,10 @@ class Database:
     """Spark's JDBC options: ``url``, and as needed ``user``, ``password``, ``numPartitions`` and others."""
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "Database":
+    def from_settings(cls, spark: SparkSession, or_in_memory: bool = True) -> "Database":
         """The database named by the session's ``spark.starmill.jdbc.*`` settings.
 
-        A local session without them gets a new in-memory Derby database, which only its own process can see.
+        A local session without them may get a new in-memory Derby database, which only its own process can see.
         """
         options = {
             name.removeprefix(SETTINGS_PREFIX): value
@@ -42,8 +42,8 @@ class Database:
             if name.startswith(SETTINGS_PREFIX)
         }
         if "url" not in options:
-            if not runs_in_one_process(spark):
-                raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach")
+            if not (or_in_memory and runs_in_one_process(spark)):
+                raise MissingSetting(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach")
             spark._jvm.System.setProperty("derby.stream.error.file", scratch_folder(spark, "derby-log"))
             options["url"] = f"jdbc:derby:memory:starmill{uuid.uuid4().hex};create=true"
         return cls(spark, options)

@@ -60,11 +60,8 @@ def load_numbers(extract: Extract) -> list[int]:
     return sorted(row.load_no for row in loads.collect())
 
 
-def select_load(extract: Extract, load_no: int) -> Extract:
-    return {name: rows.where(f"load_no = {load_no}") for name, rows in extract.items()}
-
-
-def split_loads(extract: Extract) -> Iterator[tuple[int, Extract]]:
-    """Each load's number and its rows of every source, in ascending order."""
+def split_loads(extract: Extract, after: int | None = None) -> Iterator[tuple[int, Extract]]:
+    """Each load's number and its rows of every source, in ascending order; optionally only those ``after`` one."""
     for load_no in load_numbers(extract):
-        yield load_no, select_load(extract, load_no)
+        if after is None or load_no > after:
+            yield load_no, {name: rows.where(f"load_no = {load_no}") for name, rows in extract.items()}

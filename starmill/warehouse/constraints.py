@@ -18,18 +18,13 @@ from starmill.storage.store import TableStore
 FAULT_COLUMNS = {"load_no": WHOLE, "table_name": TEXT, "reason": TEXT, "record": TEXT}
 
 
-def checked_parents(table: Table) -> dict[str, Table]:
-    """The foreign keys that the table's source fills. Any other is null throughout and needs no check."""
-    return {column: parent for column, parent in table.parents.items() if column in table.source.columns}
-
-
 def with_reason(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``reason``, the first of the table's constraints that a row breaks, or null.
 
     ``parents`` has for each foreign key the distinct values that exist; any further columns of theirs are added to
     the rows. If the table has fixed columns, the rows must have been matched with the stored ones.
     """
-    reasons = [_null_reason([*table.key, *table.required])]
+    reasons = [_null_reason(table.required)]
     for column, parent in parents.items():
         rows = flag_known(rows, parent, column, f"_has_{column}", [name for name in parent.columns if name != column])
         reasons.append(F.when(F.expr(f"{column} IS NOT NULL AND _has_{column} IS NULL"), f"unknown_{column}"))
@@ -54,7 +49,7 @@ def unidentified_rows(extract: Extract, tables: Iterable[Table], load_no: int) -
     """The raw rows that lack an id. They are taken before cleaning, which would drop them or fold them into one."""
     found = []
     for table in {table.source: table for table in tables}.values():
-        ids = [column for column in table.source.required if column not in (*table.required, *table.source.times)]
+        ids = table.source.ids
         rows = extract[table.source.name].where(~all_known(ids)).withColumn("reason", _null_reason(ids))
         found.append(rows.select(*fault_columns(rows, table, load_no)))
     return union_all(found)
@@ -71,7 +66,7 @@ def staged_violations(store: TableStore, table: Table, load_no: int) -> DataFram
         stored = store.read_as_inserted(table.name, KeyFilter(staged, table.key))
         rows = match_stored(staged, stored, table.key, table.fixed)
     parents = {}
-    for column, parent in checked_parents(table).items():
+    for column, parent in table.sourced_parents.items():
         published = store.read_as_inserted(parent.name, KeyFilter(staged, [column]))
         parents[column] = published.select(column).union(store.read(parent.staging).select(column)).distinct()
     rows = with_reason(rows, table, parents)

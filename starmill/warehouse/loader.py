@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmill.concurrency import run_together
 from starmill.operators.frames import small_table, union_all
@@ -37,6 +38,10 @@ class LoadPending(RuntimeError):
     """Another load is staged and has to be finished or abandoned first."""
 
 
+class NothingPending(RuntimeError):
+    """There is no staged load to finish or abandon."""
+
+
 class Warehouse:
     """The star schema stored at ``location``.
 
@@ -53,6 +58,15 @@ class Warehouse:
         """A published table, a staging table, or one of ``load_audit``, ``quarantine`` and ``violations``."""
         return self.store.read(name)
 
+    def of_last_load(self, name: str) -> DataFrame:
+        """The rows that the last published load added to ``load_audit`` or ``quarantine``."""
+        return self.read(name).where(F.col("load_no") == self.last_load).drop("load_no")
+
+    def create_views(self) -> None:
+        """Make the tables, as they are published now, available to ``spark.sql`` under their names."""
+        for name in (*TABLES, AUDIT, QUARANTINE, VIOLATIONS):
+            self.read(name).createOrReplaceTempView(name)
+
     @property
     def last_load(self) -> int | None:
         """The number of the load that was published last."""
@@ -85,9 +99,8 @@ class Warehouse:
         options: ModelOptions = DEFAULT_OPTIONS,
     ) -> None:
         """``load`` in turn each of an extract's numbered loads that comes after the one published last."""
-        for load_no, load in split_loads(extract):
-            if self.last_load is None or load_no > self.last_load:
-                self.load(load, load_no, strict=strict, tables=tables, options=options)
+        for load_no, load in split_loads(extract, after=self.last_load):
+            self.load(load, load_no, strict=strict, tables=tables, options=options)
 
     def stage(
         self,
@@ -150,7 +163,7 @@ class Warehouse:
     @property
     def _pending(self) -> dict:
         if self.pending_load is None:
-            raise RuntimeError(f"No load is staged at {self.store.location}")
+            raise NothingPending(f"No load is staged at {self.store.location}")
         return self.store.notes["pending"]
 
     def _create_absent_tables(self) -> None:

@@ -11,7 +11,7 @@ from starmill.operators.upsert import REJECTED, differs_from_stored, match_store
 from starmill.schema import DIM_ORDERS, FACT_ORDER_ITEMS, Table
 from starmill.storage.parquet import Part
 from starmill.storage.store import TableStore
-from starmill.warehouse.constraints import checked_parents, fault_columns, with_reason
+from starmill.warehouse.constraints import fault_columns, with_reason
 
 
 def draft_of(name: str) -> str:
@@ -51,7 +51,7 @@ def _check(store: TableStore, table: Table, staged: DataFrame, candidates: DataF
     The join that checks a line's order also dates the line, since that order may have come in an earlier load.
     """
     parents = {}
-    for column, parent in checked_parents(table).items():
+    for column, parent in table.sourced_parents.items():
         carried = ["order_purchase_timestamp"] if (table, parent) == (FACT_ORDER_ITEMS, DIM_ORDERS) else []
         parents[column] = store.read_as_inserted(draft_of(parent.name), KeyFilter(staged, [column])).select(column, *carried)
     if table is not FACT_ORDER_ITEMS:

@@ -7,7 +7,6 @@ from starmill.plans.models import DEFAULT_OPTIONS, ModelOptions, sources_of
 from starmill.schema import Table
 from starmill.sources.extract import read_extract
 from starmill.storage.scratch import scratch_folder
-from starmill.warehouse.constraints import checked_parents
 from starmill.warehouse.loader import Warehouse
 
 
@@ -70,4 +69,4 @@ def _rebuild(spark: SparkSession, data_dir: str, table: Table, options: ModelOpt
 
 
 def _with_ancestors(table: Table) -> set[Table]:
-    return {table}.union(*map(_with_ancestors, checked_parents(table).values()))
+    return {table}.union(*map(_with_ancestors, table.sourced_parents.values()))
