@@ -34,10 +34,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def list_jobs(args: argparse.Namespace) -> None:
     """List the jobs."""
+    lines = []
     for topic, jobs in JOBS_BY_TOPIC.items():
-        print(topic)
-        for job in jobs:
-            print(f"  {job.__name__}: {inspect.getdoc(job).splitlines()[0]}")
+        lines += [topic, *(f"  {job.__name__}: {inspect.getdoc(job).splitlines()[0]}" for job in jobs)]
+    print("\n".join(lines))
 
 
 def run(args: argparse.Namespace) -> None:

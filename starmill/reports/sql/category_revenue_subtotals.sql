@@ -9,6 +9,8 @@ FROM (
     SELECT
         order_id, price, year(order_purchase_timestamp) AS year,
         coalesce(product_category_name_english, 'untranslated') AS category
-    FROM sales LEFT JOIN translations ON product_category_name = sales.category
+    FROM sales
+    LEFT JOIN first_products p USING (product_id)
+    LEFT JOIN translations t ON t.product_category_name = sales.category AND p.row_seq IS NOT NULL
 )
 GROUP BY CUBE (year, category)

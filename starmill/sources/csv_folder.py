@@ -1,4 +1,8 @@
-"""Reading a folder that holds one CSV export per source, each a file or a folder of part files of any size."""
+"""Reading a folder that holds one CSV export per source, each a file or a folder of part files of any size.
+
+This uses Spark's CSV reader. It follows the storefronts' dialect except that a field with text after its closing quote
+is kept as it was written, quotes included.
+"""
 
 import logging
 from collections.abc import Mapping, Sequence
@@ -102,6 +106,4 @@ def _read_export(spark: SparkSession, paths: list[str], source: Source, folder:
 
 def _reader(spark: SparkSession, source: Source) -> DataFrameReader:
     """Line breaks inside values keep a file from being split among tasks, so they are allowed only in free text."""
-    return spark.read.options(
-        header=True, escape='"', multiLine=source.has_free_text, unescapedQuoteHandling="STOP_AT_CLOSING_QUOTE"
-    )
+    return spark.read.options(header=True, escape='"', multiLine=source.has_free_text)

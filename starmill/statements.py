@@ -14,9 +14,13 @@ def has_statement(job: Callable) -> bool:
 
 
 def statement_of(job: Callable) -> str:
-    """The job's statement as a single query, together with the views that all statements share."""
+    return with_shared_views(_file_of(job).read_text("utf-8"))
+
+
+def with_shared_views(select: str) -> str:
+    """A single query that first defines the views that all statements share."""
     views = files("starmill.plans").joinpath("sql", "shared_views.sql").read_text("utf-8")
-    return f"{views}\nSELECT * FROM (\n{_file_of(job).read_text('utf-8')})"
+    return f"{views}\nSELECT * FROM (\n{select})"
 
 
 def _file_of(job: Callable) -> Traversable:

@@ -34,9 +34,13 @@ def stage_models(
         DIM_DATE: models.purchase_times,
         FACT_ORDER_ITEMS: partial(models.fact_rows, models.clean_source(extract, ORDER_ITEMS, options)),
     }
+    rows_before = {table: store.row_count(table.staging) for table in STAR}
     with store.transaction():
         rows_read = write_staging(store, extract, STAR, options, from_orders)
-        counts = [(store.version + 1, t.staging, rows_read[t], store.row_count(t.staging)) for t in STAR]
+        counts = [
+            (store.version + 1, table.staging, rows_read[table], store.row_count(table.staging) - rows_before[table])
+            for table in STAR
+        ]
         store.create(STAGING_AUDIT, STAGING_AUDIT_COLUMNS)
         return store.append(STAGING_AUDIT, small_table(spark, counts, STAGING_AUDIT_COLUMNS).coalesce(1))
 

@@ -7,6 +7,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from starmill.statements import with_shared_views
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
@@ -16,6 +18,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def query(select: str, data_dir: str) -> list[tuple]:
+    """The sorted rows of a query that may use the statements' shared views."""
+    return rows_of(run_sql(with_shared_views(select), data_dir))
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, sorted with nulls first. Inexact columns decide last, so that rounding cannot reorder rows."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
