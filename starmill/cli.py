@@ -72,14 +72,14 @@ def abandon(args: argparse.Namespace) -> None:
 def sql(args: argparse.Namespace) -> None:
     """Query the published tables of a warehouse."""
     spark = _session(args)
-    Warehouse(spark, args.warehouse).create_views()
+    _existing(spark, args.warehouse).create_views()
     _deliver(spark.sql(args.query), args.output)
 
 
 def export(args: argparse.Namespace) -> None:
     """Append the ten published tables to the database named by the spark.starmill.jdbc.* settings."""
     spark = _session(args)
-    warehouse, database = Warehouse(spark, args.warehouse), Database.from_settings(spark, or_in_memory=False)
+    warehouse, database = _existing(spark, args.warehouse), Database.from_settings(spark, or_in_memory=False)
     for table in STAR:
         database.append(table.name, warehouse.read(table.name), table.columns)
 
@@ -88,6 +88,13 @@ def _session(args: argparse.Namespace) -> SparkSession:
     return build_session(args.master, dict(args.conf))
 
 
+def _existing(spark: SparkSession, location: str) -> Warehouse:
+    warehouse = Warehouse(spark, location)
+    if not warehouse.store.version:
+        sys.exit(f"starmill: there is no warehouse at {location}")
+    return warehouse
+
+
 def _deliver(result: DataFrame, output: str | None = None) -> None:
     if output:
         result.write.parquet(output)

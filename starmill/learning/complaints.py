@@ -32,7 +32,7 @@ def review_complaint_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     market = Marketplace(spark, data_dir)
     comments = market.scored_reviews(comment_words().alias("words")).where("size(words) > 0")
-    comments = materialize(comments.select("review_id", "order_id", "words", is_low_score().alias("is_low")), "comments")
+    comments = materialize(comments.withColumn("is_low", is_low_score()), "comments")
     themes = find_themes(comments.where("is_low"), complaint_words(comments))
     complaints = materialize(_complaints_by_order(comments.where("is_low"), themes), "complaints")
     sizes = complaints.groupBy("theme").agg(F.sum("reviews").alias("theme_reviews"))
@@ -70,14 +70,15 @@ def find_themes(complaints: DataFrame, vocabulary: list[str]) -> list[list[str]]
     """Group the vocabulary by how its words correlate over the complaints, each of which has the same weight."""
     if len(vocabulary) < 2:
         return [[word] for word in vocabulary]
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts").transform(complaints)
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
+    counted = counter.transform(complaints)
     vectors = Normalizer(inputCol="counts", outputCol="vector").transform(counted)
     correlations = np.nan_to_num(Correlation.corr(vectors, "vector").first()[0].toArray())
     return [[vocabulary[word] for word in sorted(group)] for group in _agglomerate(correlations)]
 
 
 def _agglomerate(correlations: np.ndarray) -> list[list[int]]:
-    """Average-linkage clustering that goes on while two groups correlate positively, so it needs no number of groups."""
+    """Average-linkage clustering that goes on while two groups correlate positively, and so finds their number."""
     groups = [[word] for word in range(len(correlations))]
     means = correlations.copy()
     np.fill_diagonal(means, -np.inf)

@@ -52,4 +52,5 @@ def project_trend(units_by_week: dict[int, int], weeks: int) -> list[float]:
     units = np.array([units_by_week.get(week, 0) for week in past], dtype=float)
     earlier, later = np.triu_indices(len(past), 1)
     slope = np.median((units[later] - units[earlier]) / (later - earlier)) if len(past) > 1 else 0.0
-    return np.maximum(np.median(units - slope * past) + slope * np.arange(weeks), 0).tolist()
+    level = np.median(units - slope * past)
+    return [max(float(level + slope * week), 0.0) for week in range(weeks)]

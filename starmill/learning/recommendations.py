@@ -10,7 +10,7 @@ from starmill.operators.dedup import top_per_group
 from starmill.operators.frames import union_all
 from starmill.operators.joins import lookup
 from starmill.plans.marketplace import PURCHASED, Marketplace
-from starmill.storage.scratch import materialize
+from starmill.storage.scratch import materialize, materialize_if_any
 
 # Two products are linked when a buyer took one up within this many new products of the other.
 CONTEXT = 3
@@ -35,7 +35,8 @@ def recommend_products(
     """
     market = Marketplace(spark, data_dir)
     history = market.sales(market.buyer_orders.where(is_before(PURCHASED, history_end)))
-    owned = history.groupBy(F.col("customer_unique_id").alias("buyer"), "product_id").agg(F.min(PURCHASED).alias("since"))
+    purchases = history.groupBy(F.col("customer_unique_id").alias("buyer"), "product_id")
+    owned = purchases.agg(F.min(PURCHASED).alias("since"))
     owned = materialize(owned, "owned")
     buyers = owned.groupBy("buyer").agg(F.count("*").alias("owns"))
     owned = materialize(lookup(owned, buyers, "buyer", "inner"), "owned")
@@ -65,7 +66,8 @@ def _links(owned: DataFrame) -> DataFrame:
     steps = owned.select("product_id", following.alias("next")).select("product_id", F.explode("next").alias("anchor"))
     both_ways = steps.dropna().selectExpr("stack(2, anchor, product_id, product_id, anchor) AS (anchor, product_id)")
     products = owned.groupBy("product_id").agg(F.count("*").alias("popularity"))
-    links = lookup(both_ways.groupBy("anchor", "product_id").count(), products.toDF("anchor", "buyers"), "anchor", "inner")
+    shared = both_ways.groupBy("anchor", "product_id").count()
+    links = lookup(shared, products.toDF("anchor", "buyers"), "anchor", "inner")
     strength = F.col("count") / (F.col("buyers") + PRIOR_BUYERS)
     links = lookup(links.select("anchor", "product_id", strength.alias("strength")), products, "product_id", "inner")
     return links.unionByName(products.withColumn("strength", F.lit(0.0)), allowMissingColumns=True)
@@ -80,12 +82,12 @@ def _offers(anchors: DataFrame, links: DataFrame, owned: DataFrame, count: int)
     offers = []
     for depth in (2 * count, max(LONG_HEAD, 4 * count)):
         heads = top_per_group(links, ["anchor"], _best_first(), depth, rank="place")
-        offered = lookup(anchors, heads, "anchor", "inner", null_safe=True).where(F.col("place") <= F.col("owns") + count)
+        within_reach = F.col("place") <= F.col("owns") + count
+        offered = lookup(anchors, heads, "anchor", "inner", null_safe=True).where(within_reach)
         offers.append(offered.drop("place"))
         wasted = offered.where(F.col("owns") > depth - count).join(owned, ["buyer", "product_id"], "semi")
         short = wasted.groupBy(anchors.columns).count().where(F.col("count") > depth - count).drop("count")
-        anchors = materialize(short, "anchors")
-        if anchors.isEmpty():
+        if (anchors := materialize_if_any(short, "anchors")) is None:
             return union_all(offers)
         links = lookup(links, anchors.select("anchor").distinct(), "anchor", "semi", null_safe=True)
     return union_all([*offers, lookup(anchors, links, "anchor", "inner", null_safe=True)])

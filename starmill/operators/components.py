@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators.joins import lookup
 from starmill.operators.kernels import local_roots
-from starmill.storage.scratch import materialize
+from starmill.storage.scratch import materialize, materialize_if_any
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,16 +16,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     needs only a logarithmic number of steps.
     """
     steps = []
-    while not steps or not links.isEmpty():
+    while links is not None:
         roots = materialize(_local_roots(links, seed=len(steps)), "roots")
         leaders = roots.groupBy("node").agg(F.min(F.struct("rank", "root"))["root"].alias("component"))
         steps.append(leaders)
         contracted = lookup(roots, leaders, "node", "inner").where("root != component")
-        links = materialize(contracted.selectExpr("root AS a", "component AS b").distinct(), "links")
+        links = materialize_if_any(contracted.selectExpr("root AS a", "component AS b").distinct(), "links")
     components = steps.pop()
     for leaders in reversed(steps):
         followed = lookup(leaders, components.toDF("component", "final"), "component")
-        components = materialize(followed.select("node", F.coalesce("final", "component").alias("component")), "components")
+        component = F.coalesce("final", "component").alias("component")
+        components = materialize(followed.select("node", component), "components")
     return components
 
 
@@ -33,8 +34,9 @@ def _local_roots(links: DataFrame, seed: int) -> DataFrame:
     """Bring each node's links together and resolve every batch by itself. Ranges spread a hub over many tasks."""
     both_ways = links.select("a", "b").union(links.select("b", "a"))
     kind = dict(links.dtypes)["a"]
+    schema = f"node {kind}, root {kind}, rank bigint"
     return (
         both_ways.repartitionByRange("a", "b")
         .sortWithinPartitions("a")
-        .mapInPandas(lambda batches: (local_roots(batch, seed) for batch in batches), f"node {kind}, root {kind}, rank bigint")
+        .mapInPandas(lambda batches: (local_roots(batch, seed) for batch in batches), schema)
     )

@@ -30,7 +30,9 @@ def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all((rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items()), fill_missing=True)
 
 
-def melt(rows: DataFrame, ids: Sequence[Column | str], values: Mapping[str, Column], name: str, value: str) -> DataFrame:
+def melt(
+    rows: DataFrame, ids: Sequence[Column | str], values: Mapping[str, Column], name: str, value: str
+) -> DataFrame:
     """One row per input row and entry of ``values``, holding the ``ids``, the entry's ``name`` and its ``value``."""
     entries = (part for label, column in values.items() for part in (F.lit(label), column))
     return rows.select(*ids, F.stack(F.lit(len(values)), *entries).alias(name, value))

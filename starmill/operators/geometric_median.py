@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from starmill.operators.frames import union_all
 from starmill.operators.joins import lookup
 from starmill.operators.kernels import weighted_medians
-from starmill.operators.medians import approx_median
 from starmill.storage.scratch import materialize
 
 RINGS_PER_DOUBLING = 8
 
 
 def geometric_medians(points: DataFrame, key: str, tolerance: float) -> DataFrame:
-    """For each group of finite points ``x``, ``y``: its ``point_count``, ``centre_x``, ``centre_y`` and ``mean_distance``.
+    """For each group of finite ``x``, ``y``: its ``point_count``, ``centre_x``, ``centre_y`` and ``mean_distance``.
 
     The mean distance from the centre to the points exceeds the least possible by at most ``tolerance``.
 
@@ -24,8 +23,7 @@ def geometric_medians(points: DataFrame, key: str, tolerance: float) -> DataFram
     cells' centroids is found inside a task. Pooling can only shorten mean distances, so that gives a lower bound, and
     measuring the real points gives an upper one. Where the two are too far apart, a finer grid is tried.
     """
-    guesses = points.groupBy(key).agg(approx_median("x").alias("centre_x"), approx_median("y").alias("centre_y"))
-    guesses = materialize(guesses, "centres")
+    guesses = materialize(_first_guesses(points, key), "centres")
     is_close_enough = F.col("mean_distance") - F.col("lower_bound") <= tolerance
     settled = []
     for attempt in count():
@@ -40,8 +38,16 @@ def geometric_medians(points: DataFrame, key: str, tolerance: float) -> DataFram
     return union_all(settled).select(key, "point_count", "centre_x", "centre_y", "mean_distance")
 
 
+def _first_guesses(points: DataFrame, key: str) -> DataFrame:
+    """The centroid of each group's fullest unit square, which stray points do not reach."""
+    centroid = F.struct(F.avg("x").alias("centre_x"), F.avg("y").alias("centre_y"))
+    squares = points.groupBy(key, F.floor("x"), F.floor("y")).agg(F.count("*").alias("size"), centroid.alias("centre"))
+    return squares.groupBy(key).agg(F.max(F.struct("size", "centre")).alias("fullest")).select(key, "fullest.centre.*")
+
+
 def _distance() -> Column:
-    return F.hypot(F.col("x") - F.col("centre_x"), F.col("y") - F.col("centre_y"))
+    across, up = F.col("x") - F.col("centre_x"), F.col("y") - F.col("centre_y")
+    return F.sqrt(across * across + up * up)
 
 
 def _pool(points: DataFrame, key: str, tolerance: float, fineness: int) -> DataFrame:
@@ -54,7 +60,8 @@ def _pool(points: DataFrame, key: str, tolerance: float, fineness: int) -> DataF
     ringed = points.withColumn("ring", F.ceil(F.log2(F.greatest(_distance() / tolerance, F.lit(0.1))) * rings))
     sectors_per_radian = F.pow(2.0, (F.col("ring") / rings - 1) / 2) * fineness
     sector = F.floor(F.atan2(F.col("y") - F.col("centre_y"), F.col("x") - F.col("centre_x")) * sectors_per_radian)
-    return ringed.groupBy(key, "ring", sector).agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("weight"))
+    cells = ringed.groupBy(key, "ring", sector)
+    return cells.agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("weight"))
 
 
 def _solve(cells: DataFrame, key: str, tolerance: float) -> DataFrame:

@@ -18,7 +18,8 @@ MAX_CUTS = 400
 def local_roots(links: pd.DataFrame, seed: int) -> pd.DataFrame:
     """For each node in a batch of links ``a``-``b``, the node of lowest seeded hash that the batch connects it to."""
     ends, nodes = pd.factorize(np.concatenate([links["a"], links["b"]]))
-    ranks = pd.util.hash_array(nodes.astype(str).astype(object), hash_key=f"{seed:016d}", categorize=False).view("int64")
+    names = nodes.astype(str).astype(object)
+    ranks = pd.util.hash_array(names, hash_key=f"{seed:016d}", categorize=False).view("int64")
     by_rank = np.argsort(ranks)
     a, b = np.argsort(by_rank)[ends].reshape(2, -1)
     parent = np.arange(len(nodes))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators.frames import union_all
 from starmill.operators.joins import lookup
-from starmill.storage.scratch import materialize
+from starmill.storage.scratch import materialize, materialize_if_any
 
 MAX_VALUES_PER_GROUP = 50_000
 CELLS = 1024
@@ -25,10 +25,10 @@ def group_medians(
     """
     rows = rows.select(*keys, *(F.expr(f"double({column}) AS {column}") for column in columns))
     medians = [F.median(column).alias(column) for column in columns]
-    if rows.groupBy(*keys).count().where(f"count > {max_values}").isEmpty():
+    if (wide := _large_groups(rows, keys, columns, max_values)) is None:
         return rows.groupBy(*keys).agg(*medians)
     by_slot = F.map_from_entries(F.collect_list(F.struct("slot", F.struct("low", "high")))).alias("_ranges")
-    ranges = materialize(_middle_ranges(rows, keys, columns, max_values).groupBy(*keys).agg(by_slot), "ranges")
+    ranges = materialize(_narrow_ranges(wide, rows, keys, columns, max_values).groupBy(*keys).agg(by_slot), "ranges")
     clamped = {column: _clamp(F.col(column), F.col("_ranges")[slot]) for slot, column in enumerate(columns)}
     rows = lookup(rows, ranges, keys, null_safe=True).withColumns(clamped)
     # Stored, the medians have a known size, so that joining them back does not shuffle the many rows behind them.
@@ -49,18 +49,25 @@ def _clamp(value: Column, bounds: Column) -> Column:
     return F.when(value < bounds["low"], bounds["low"]).when(value > bounds["high"], bounds["high"]).otherwise(value)
 
 
-def _middle_ranges(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], max_values: int) -> DataFrame:
-    """For each large group and column ``slot``, a range about the median with at most ``max_values`` values inside."""
+def _large_groups(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], max_values: int) -> DataFrame | None:
+    """For each group with more than ``max_values`` rows, the range of the column in each ``slot``."""
     extents = (
-        F.struct(F.lit(slot).alias("slot"), F.min(column).alias("low"), F.max(column).alias("high"))
+        F.expr(f"struct({slot} AS slot, min({column}) AS low, max({column}) AS high)")
         for slot, column in enumerate(columns)
     )
-    groups = rows.groupBy(*keys).agg(F.count("*").alias("inside"), F.array(*extents).alias("_extents"))
-    wide = materialize(groups.where(f"inside > {max_values}").select(*keys, F.inline("_extents")), "ranges")
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("_size"), F.array(*extents).alias("_extents"))
+    return materialize_if_any(groups.where(f"_size > {max_values}").select(*keys, F.inline("_extents")), "ranges")
+
+
+def _narrow_ranges(
+    wide: DataFrame, rows: DataFrame, keys: Sequence[str], columns: Sequence[str], max_values: int
+) -> DataFrame:
+    """Shrink each range about its median until at most ``max_values`` values lie inside it."""
     narrow = []
     while not wide.isEmpty():
-        values = lookup(rows, wide, keys, "inner", null_safe=True).withColumn("_value", F.get(F.array(*columns), "slot"))
-        ranges = materialize(_middle_cell(values.where("_value IS NOT NULL"), [*keys, "slot"]), "ranges")
+        values = lookup(rows, wide, keys, "inner", null_safe=True)
+        values = values.withColumn("_value", F.get(F.array(*columns), "slot")).where("_value IS NOT NULL")
+        ranges = materialize(_middle_cell(values, [*keys, "slot"]), "ranges")
         narrow.append(ranges.where(f"inside <= {max_values}"))
         wide = ranges.where(f"inside > {max_values}")
     return union_all(narrow)

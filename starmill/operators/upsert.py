@@ -55,7 +55,8 @@ def upsert(
         return target.unionByName(incoming.join(target, list(keys), "anti"))
     retained = [column for column in target.columns if column not in (*keys, *updates)]
     planned = match_stored(incoming, target, keys, retained).withColumn("outcome", merge_outcome(F.lit(True)))
-    return retain_stored(planned, retained).select(*target.columns).unionByName(target.join(incoming, list(keys), "anti"))
+    untouched = target.join(incoming, list(keys), "anti")
+    return retain_stored(planned, retained).select(*target.columns).unionByName(untouched)
 
 
 def compare_versions(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from starmill.operators.nulls import all_known, fill_from_groups
 from starmill.schema import (
     CATEGORIES,
     CUSTOMERS,
+    GEOLOCATION,
     ORDER_ITEMS,
     ORDER_REVIEWS,
     ORDERS,
@@ -57,24 +58,44 @@ def delivery_days() -> Column:
 
 def geolocation(points: DataFrame) -> DataFrame:
     """One row per zip prefix: its number of points, their mean position, and the first known city and state."""
-    prefixes = (
-        points.where("geolocation_zip_code_prefix IS NOT NULL")
-        .groupBy("geolocation_zip_code_prefix")
+    return combine_tallies(tally_points(points))
+
+
+def tally_points(points: DataFrame) -> DataFrame:
+    """Sums and counts for each spelling of a prefix's city and state.
+
+    With text in the key and only numbers in the result, Spark aggregates by hashing. Picking the first city straight
+    from the points would make it sort all of them.
+    """
+    known = {axis: nan_to_null(f"geolocation_{axis}") for axis in ("lat", "lng")}
+    return (
+        points.where(all_known(GEOLOCATION.ids))
+        .groupBy("geolocation_zip_code_prefix", "geolocation_city", "geolocation_state")
         .agg(
-            F.count("*").alias("point_count"),
-            F.avg(nan_to_null("geolocation_lat")).alias("geolocation_lat"),
-            F.avg(nan_to_null("geolocation_lng")).alias("geolocation_lng"),
-            first_known("geolocation_city").alias("geolocation_city"),
-            first_known("geolocation_state").alias("geolocation_state"),
+            F.count("*").alias("points"),
+            F.min("row_seq").alias("row_seq"),
+            *(F.sum(degrees).alias(f"{axis}_sum") for axis, degrees in known.items()),
+            *(F.count(degrees).alias(f"{axis}_count") for axis, degrees in known.items()),
         )
     )
+
+
+def combine_tallies(tallies: DataFrame) -> DataFrame:
+    prefixes = tallies.groupBy("geolocation_zip_code_prefix").agg(
+        F.sum("points").alias("point_count"),
+        F.try_divide(F.sum("lat_sum"), F.sum("lat_count")).alias("geolocation_lat"),
+        F.try_divide(F.sum("lng_sum"), F.sum("lng_count")).alias("geolocation_lng"),
+        first_known("geolocation_city").alias("geolocation_city"),
+        first_known("geolocation_state").alias("geolocation_state"),
+    )
     return prefixes.withColumn("geolocation_city", ascii_fold("geolocation_city"))
 
 
 def customers(raw: DataFrame, per_load: bool = False) -> DataFrame:
     """The first row of each customer that names a buyer, with a standard address; optionally one in each load."""
     kept = keep_first(raw.where("customer_unique_id IS NOT NULL"), _identity(CUSTOMERS, per_load))
-    return kept.withColumns({"customer_city": ascii_fold("customer_city"), "customer_state": trim_upper("customer_state")})
+    address = {"customer_city": ascii_fold("customer_city"), "customer_state": trim_upper("customer_state")}
+    return kept.withColumns(address)
 
 
 def sellers(raw: DataFrame, per_load: bool = False) -> DataFrame:

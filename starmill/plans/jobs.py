@@ -96,6 +96,7 @@ def _store_with_time_report(cleaned: DataFrame, columns: list[str], name: str, l
     """Store cleaned rows with those that lost a time in a part of their own, beside the text that could not be read."""
     spark = cleaned.sparkSession
     rows = cleaned.select(*columns, "unreadable_times")
-    sound, report = set_aside(rows, F.isnotnull("unreadable_times"), location or scratch_folder(spark, name), "unreadable")
+    folder = location or scratch_folder(spark, name)
+    sound, report = set_aside(rows, F.isnotnull("unreadable_times"), folder, "unreadable")
     log.info("%d %s with unreadable times are listed in %s", report.rows, name, report.folder)
     return read_parts(spark, [sound, report], dict(rows.dtypes)).drop("unreadable_times")

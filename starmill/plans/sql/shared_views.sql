@@ -60,7 +60,9 @@ line_rows AS (
     )
 ),
 payment_rows AS (
-    SELECT * REPLACE (lower(payment_type) AS payment_type, if(isnan(payment_value), NULL, payment_value) AS payment_value)
+    SELECT * REPLACE (
+        lower(payment_type) AS payment_type, if(isnan(payment_value), NULL, payment_value) AS payment_value
+    )
     FROM raw_order_payments
 ),
 customer_rows AS (
@@ -103,7 +105,8 @@ first_customers AS (
     SELECT DISTINCT ON (customer_id) * FROM customer_rows WHERE customer_id IS NOT NULL ORDER BY row_seq
 ),
 first_sellers AS (
-    SELECT DISTINCT ON (seller_id) seller_rows.* REPLACE (regexp_replace(seller_state, padding, '', 'g') AS seller_state)
+    SELECT DISTINCT ON (seller_id)
+        seller_rows.* REPLACE (regexp_replace(seller_state, padding, '', 'g') AS seller_state)
     FROM seller_rows, patterns WHERE seller_id IS NOT NULL ORDER BY row_seq
 ),
 first_products AS (SELECT DISTINCT ON (product_id) * FROM raw_products WHERE product_id IS NOT NULL ORDER BY row_seq),
@@ -161,7 +164,8 @@ candidate_orders AS (
 accepted_orders AS (
     FROM candidate_orders o
     WHERE order_purchase_timestamp IS NOT NULL AND (
-        customer_id IS NULL OR EXISTS (FROM customer_rows c WHERE c.customer_id = o.customer_id AND c.load_no <= o.load_no)
+        customer_id IS NULL
+        OR EXISTS (FROM customer_rows c WHERE c.customer_id = o.customer_id AND c.load_no <= o.load_no)
     )
 ),
 stored_orders AS (SELECT DISTINCT ON (order_id) * FROM accepted_orders ORDER BY load_no),
@@ -189,7 +193,9 @@ candidate_lines AS (
     FROM line_rows l WHERE order_id IS NOT NULL AND order_item_id IS NOT NULL AND product_id IS NOT NULL
     ORDER BY row_seq
 ),
-stored_lines AS (SELECT DISTINCT ON (order_id, order_item_id) * FROM candidate_lines WHERE lack IS NULL ORDER BY load_no),
+stored_lines AS (
+    SELECT DISTINCT ON (order_id, order_item_id) * FROM candidate_lines WHERE lack IS NULL ORDER BY load_no
+),
 table_names AS (
     SELECT unnest([
         'dim_date', 'dim_geolocation', 'dim_product_name', 'dim_products', 'dim_customers', 'dim_sellers', 'dim_orders',
@@ -236,7 +242,8 @@ sizes_after_full_load(table_name, row_count) AS (
     WHERE seller_id IS NULL OR seller_id IN (SELECT seller_id FROM first_sellers)
 ),
 rejections_in_full_load(table_name, reason) AS (
-    SELECT 'dim_geolocation', 'null_geolocation_zip_code_prefix' FROM raw_geolocation ANTI JOIN point_rows USING (row_seq)
+    SELECT 'dim_geolocation', 'null_geolocation_zip_code_prefix' FROM raw_geolocation
+    WHERE geolocation_zip_code_prefix IS NULL
     UNION ALL SELECT 'dim_product_name', 'null_product_category_name' FROM raw_categories
     WHERE product_category_name IS NULL
     UNION ALL SELECT 'dim_products', 'null_product_id' FROM raw_products WHERE product_id IS NULL
@@ -245,7 +252,8 @@ rejections_in_full_load(table_name, reason) AS (
         WHEN customer_id IS NULL THEN 'null_customer_id' WHEN customer_unique_id IS NULL THEN 'null_customer_unique_id'
     END FROM raw_customers
     UNION ALL SELECT 'dim_orders', 'null_order_id' FROM raw_orders WHERE order_id IS NULL
-    UNION ALL SELECT 'dim_orders', if(order_purchase_timestamp IS NULL, 'null_order_purchase_timestamp', 'unknown_customer_id')
+    UNION ALL
+    SELECT 'dim_orders', if(order_purchase_timestamp IS NULL, 'null_order_purchase_timestamp', 'unknown_customer_id')
     FROM first_orders ANTI JOIN loaded_orders USING (order_id)
     UNION ALL SELECT 'dim_orders_details', 'null_review_id' FROM raw_order_reviews WHERE review_id IS NULL
     UNION ALL SELECT 'dim_orders_details', if(order_id IS NULL, 'null_order_id', 'unknown_order_id')
@@ -253,7 +261,8 @@ rejections_in_full_load(table_name, reason) AS (
     UNION ALL SELECT 'dim_order_payments', CASE
         WHEN order_id IS NULL THEN 'null_order_id' WHEN payment_sequential IS NULL THEN 'null_payment_sequential'
     END FROM raw_order_payments
-    UNION ALL SELECT 'dim_order_payments', 'unknown_order_id' FROM first_payments ANTI JOIN loaded_orders USING (order_id)
+    UNION ALL SELECT 'dim_order_payments', 'unknown_order_id'
+    FROM first_payments ANTI JOIN loaded_orders USING (order_id)
     UNION ALL SELECT 'fact_order_items', CASE
         WHEN order_id IS NULL THEN 'null_order_id'
         WHEN order_item_id IS NULL THEN 'null_order_item_id'

@@ -78,6 +78,8 @@ def _faulty_values(rows: DataFrame, source: Source) -> DataFrame:
     problems = {}
     for column in dict.fromkeys([*source.required, *source.times]):
         problem = F.when(F.isnull(column), "null" if column in source.required else None)
-        problems[column] = problem.when(parse_time(column).isNull(), "unreadable") if column in source.times else problem
+        if column in source.times:
+            problem = problem.when(parse_time(column).isNull(), "unreadable")
+        problems[column] = problem
     found = melt(rows, ["row_seq", "load_no"], problems, "column_name", "problem").where("problem IS NOT NULL")
     return found.select("row_seq", "column_name", "load_no", "problem")

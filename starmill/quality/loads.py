@@ -43,7 +43,8 @@ def account_for_order_lines(spark: SparkSession, data_dir: str, location: str |
         .when(F.isnull("order_item_id"), "null_key")
         .otherwise(F.coalesce("fate", F.lit("repeat")))
     )
-    lines = market.raw(ORDER_ITEMS).join(candidates.select("row_seq", "fate"), "row_seq", "left").withColumn("fate", fate)
+    lines = market.raw(ORDER_ITEMS).join(candidates.select("row_seq", "fate"), "row_seq", "left")
+    lines = lines.withColumn("fate", fate)
     left_out = write_part(lines.where(F.col("fate") != INSERTED), location or scratch_folder(spark, "lines-left-out"))
     log.info("%d lines that are not inserted are listed in %s", left_out.rows, left_out.folder)
     inserted = candidates.where(F.col("fate") == INSERTED)

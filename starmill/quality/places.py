@@ -14,7 +14,11 @@ from starmill.operators.medians import group_medians
 from starmill.plans.marketplace import Marketplace
 
 ZIP, LAT, LNG = "geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng"
-CITY_COLUMNS = {"geolocation_city": schema.GEOLOCATION, "customer_city": schema.CUSTOMERS, "seller_city": schema.SELLERS}
+CITY_COLUMNS = {
+    "geolocation_city": schema.GEOLOCATION,
+    "customer_city": schema.CUSTOMERS,
+    "seller_city": schema.SELLERS,
+}
 MAX_TYPO_EDITS = 2
 FAR_KM = 100
 
@@ -42,7 +46,7 @@ def zip_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw spellings fold into each standard city name, and the commonest one, for display."""
     market = Marketplace(spark, data_dir)
-    pooled = union_all(market.raw(source).selectExpr(f"{column} AS spelling") for column, source in CITY_COLUMNS.items())
+    pooled = union_all(market.raw(source).select(column).toDF("spelling") for column, source in CITY_COLUMNS.items())
     spellings = pooled.where("spelling IS NOT NULL").groupBy("spelling").count()
     return spellings.groupBy(ascii_fold("spelling").alias("city")).agg(
         F.sum("count").alias("row_count"),

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from starmill import schema
 from starmill.concurrency import run_together
 from starmill.functions.aggregates import total
-from starmill.operators.frames import union_labelled
-from starmill.schema import REAL, SOURCES, TEXT, WHOLE, Source
-from starmill.sources.extract import read_source
+from starmill.functions.numbers import nan_to_null
+from starmill.operators.frames import union_all, union_labelled
+from starmill.schema import REAL, SOURCES, TEXT, WHOLE
+from starmill.sources.extract import Extract, read_source
 
 SKEW_PRONE_COLUMNS = {
     "geolocation_zip_code_prefix": schema.GEOLOCATION,
@@ -23,16 +24,8 @@ DOMINANT_SHARE = 0.003
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every source column in every load: its rows, its nulls, its exact distinct values and its longest text."""
-    cells = {name: _cells(read_source(spark, data_dir, source), source) for name, source in SOURCES.items()}
-    group = ["source_name", "load_no", "column_name"]
-    values = union_labelled(cells, "source_name").groupBy(*group, "text", "whole", "real").count()
-    is_null = F.isnull("text") & F.isnull("whole") & F.isnull("real")
-    return values.groupBy(*group).agg(
-        F.sum("count").alias("row_count"),
-        total(F.when(is_null, F.col("count"))).alias("null_count"),
-        F.count_if(~is_null).alias("distinct_count"),
-        F.max(F.length("text")).alias("max_length"),
-    )
+    extract = {name: read_source(spark, data_dir, source) for name, source in SOURCES.items()}
+    return union_all(_profile_columns(extract, kind) for kind in (TEXT, WHOLE, REAL))
 
 
 def approx_dominant_keys(spark: SparkSession, data_dir: str, min_share: float = DOMINANT_SHARE) -> DataFrame:
@@ -53,16 +46,28 @@ def dominant_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
     suspects = values.freqItems(["value"], min_share).select(F.explode("value_freqItems").alias("key_value"))
     counts = values.join(F.broadcast(suspects), F.expr("value = key_value"), "left").groupBy("key_value").count()
     # One row per suspect, and one for all other values together.
-    summary = counts.agg(F.collect_list(F.struct("key_value", "count")).alias("counts"), F.sum("count").alias("total_rows"))
+    listed = F.collect_list(F.struct("key_value", "count")).alias("counts")
+    summary = counts.agg(listed, F.sum("count").alias("total_rows"))
     shares = summary.select(F.inline("counts").alias("key_value", "approx_rows"), "total_rows")
     return shares.where(F.isnotnull("key_value") & (F.col("approx_rows") >= min_share * F.col("total_rows")))
 
 
-def _cells(rows: DataFrame, source: Source) -> DataFrame:
-    """One row per value. It goes to the column for its type, so that numbers need not be turned into text."""
-    entries = []
-    for name, kind in source.raw_columns.items():
-        value = f"nanvl({name}, NULL)" if kind == REAL else name
-        entries += [f"'{name}'", *(value if slot == kind else f"{slot}(NULL)" for slot in (TEXT, WHOLE, REAL))]
-    stacked = f"stack({len(source.columns)}, {', '.join(entries)}) AS (column_name, text, whole, real)"
-    return rows.selectExpr("load_no", stacked)
+def _profile_columns(extract: Extract, kind: str) -> DataFrame:
+    """Profile all columns of one type together. They go by number until the end, which keeps grouping keys short."""
+    names, cells = [], []
+    for source in SOURCES.values():
+        if columns := [column for column, declared in source.raw_columns.items() if declared == kind]:
+            values = extract[source.name].select("load_no", F.posexplode(F.array(*columns)).alias("number", "value"))
+            cells.append(values.withColumn("number", F.col("number") + len(names)))
+            names += [f"{source.name} {column}" for column in columns]
+    value = nan_to_null("value") if kind == REAL else F.col("value")
+    length = F.length("value") if kind == TEXT else F.lit(None).cast("int")
+    name = F.split(F.get(F.lit(names), "number"), " ")
+    counts = union_all(cells).groupBy("number", "load_no", value.alias("value")).count()
+    profile = counts.groupBy("number", "load_no").agg(
+        F.sum("count").alias("row_count"),
+        total(F.when(F.isnull("value"), F.col("count"))).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+        F.max(length).alias("max_length"),
+    )
+    return profile.select(name[0].alias("source_name"), "load_no", name[1].alias("column_name"), *profile.columns[2:])

@@ -6,7 +6,8 @@ cleaned(table_name, load_no, row_seq, id, address) AS (
     SELECT 'dim_customers', load_no, row_seq, customer_id, [customer_zip_code_prefix, customer_city, customer_state]
     FROM customer_rows
     UNION ALL
-    SELECT 'dim_sellers', load_no, row_seq, seller_id, [seller_zip_code_prefix, seller_city, seller_state] FROM seller_rows
+    SELECT 'dim_sellers', load_no, row_seq, seller_id, [seller_zip_code_prefix, seller_city, seller_state]
+    FROM seller_rows
 ),
 staged AS (
     SELECT *, lag(address) OVER (PARTITION BY table_name, id ORDER BY load_no) AS previous

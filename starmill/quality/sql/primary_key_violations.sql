@@ -1,6 +1,8 @@
 WITH
 keyed(source_name, load_no, key_id, key_number, version) AS (
-    SELECT 'categories', r.load_no, c.product_category_name, 0, json_array(r.product_category_name, r.product_category_name_english)
+    SELECT
+        'categories', r.load_no, c.product_category_name, 0,
+        json_array(r.product_category_name, r.product_category_name_english)
     FROM raw_categories r JOIN category_rows c USING (row_seq)
     UNION ALL SELECT 'customers', load_no, customer_id, 0, json_array(*COLUMNS(* EXCLUDE (row_seq))) FROM raw_customers
     UNION ALL SELECT 'products', load_no, product_id, 0, json_array(*COLUMNS(* EXCLUDE (row_seq))) FROM raw_products
@@ -10,7 +12,10 @@ keyed(source_name, load_no, key_id, key_number, version) AS (
     FROM raw_order_reviews
     UNION ALL SELECT 'order_items', load_no, order_id, order_item_id, json_array(*COLUMNS(* EXCLUDE (row_seq)))
     FROM (
-        SELECT * REPLACE (if(isnan(price), NULL, price) + 0 AS price, if(isnan(freight_value), NULL, freight_value) + 0 AS freight_value)
+        SELECT * REPLACE (
+            if(isnan(price), NULL, price) + 0 AS price,
+            if(isnan(freight_value), NULL, freight_value) + 0 AS freight_value
+        )
         FROM raw_order_items
     )
     UNION ALL SELECT 'order_payments', load_no, order_id, payment_sequential, json_array(*COLUMNS(* EXCLUDE (row_seq)))

@@ -15,12 +15,13 @@ required(source_name, row_seq, load_no, column_name, is_null) AS (
     UNION ALL SELECT 'order_payments', *
     FROM (SELECT row_seq, load_no, COLUMNS('_id$|sequential') IS NULL FROM raw_order_payments)
     UNPIVOT (is_null FOR name IN (order_id, payment_sequential))
-    UNION ALL SELECT 'order_items', * FROM (SELECT row_seq, load_no, COLUMNS('order|product') IS NULL FROM raw_order_items)
+    UNION ALL SELECT 'order_items', *
+    FROM (SELECT row_seq, load_no, COLUMNS('order|product') IS NULL FROM raw_order_items)
     UNPIVOT (is_null FOR name IN (order_id, order_item_id, product_id))
 ),
 times AS (
     UNPIVOT (
-        SELECT 'orders' AS source_name, 'written' AS form, row_seq, load_no, COLUMNS('_(timestamp|at|date)$') FROM raw_orders
+        SELECT 'orders' AS source_name, 'written' AS form, * FROM raw_orders
         UNION ALL BY NAME SELECT 'orders' AS source_name, 'read' AS form, * FROM order_rows
         UNION ALL BY NAME SELECT 'order_reviews' AS source_name, 'written' AS form, * FROM raw_order_reviews
         UNION ALL BY NAME SELECT 'order_reviews' AS source_name, 'read' AS form, * FROM review_rows
@@ -30,4 +31,6 @@ times AS (
 )
 SELECT source_name, row_seq, column_name, load_no, 'null' AS problem FROM required WHERE is_null
 UNION
-SELECT source_name, row_seq, column_name, load_no, 'unreadable' FROM times GROUP BY ALL HAVING bool_and(form = 'written')
+SELECT source_name, row_seq, column_name, load_no, 'unreadable' FROM times
+GROUP BY ALL
+HAVING bool_and(form = 'written')

@@ -7,12 +7,15 @@ cells AS (
     UNION ALL FROM (SELECT 'geolocation' AS source_name, load_no, COLUMNS('^geolocation')::VARCHAR FROM raw_geolocation)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (source_name, load_no))))
     UNION ALL FROM (
-        SELECT 'order_items' AS source_name, load_no, COLUMNS(* EXCLUDE (row_seq, load_no))::VARCHAR FROM raw_order_items
+        SELECT 'order_items' AS source_name, COLUMNS(* EXCLUDE (row_seq, load_no))::VARCHAR, load_no
+        FROM raw_order_items
     )
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (source_name, load_no))))
-    UNION ALL FROM (SELECT 'order_payments' AS source_name, load_no, COLUMNS('^order|^pay')::VARCHAR FROM raw_order_payments)
+    UNION ALL
+    FROM (SELECT 'order_payments' AS source_name, load_no, COLUMNS('^order|^pay')::VARCHAR FROM raw_order_payments)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (source_name, load_no))))
-    UNION ALL FROM (SELECT 'order_reviews' AS source_name, load_no, COLUMNS('^order|^rev')::VARCHAR FROM raw_order_reviews)
+    UNION ALL
+    FROM (SELECT 'order_reviews' AS source_name, load_no, COLUMNS('^order|^review')::VARCHAR FROM raw_order_reviews)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (source_name, load_no))))
     UNION ALL FROM (SELECT 'orders' AS source_name, load_no, COLUMNS('^order|^customer')::VARCHAR FROM raw_orders)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (source_name, load_no))))

@@ -59,16 +59,16 @@ def buyer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         sum(((measure > top).cast("int") for top in tops[name]), F.lit(1)).alias(f"{name}_score")
         for name, measure in measures.items()
     )
-    recency_days = (max(tops["recency"], default=0) - F.col("last_day")).cast("int")
-    return buyers.select("customer_unique_id", recency_days.alias("recency_days"), "order_count", "spend_cents", *scores)
+    recency_days = (max(tops["recency"], default=0) - F.col("last_day")).cast("int").alias("recency_days")
+    return buyers.select("customer_unique_id", recency_days, "order_count", "spend_cents", *scores)
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers by month and state. The subtotals merge sketches, so they count each buyer once."""
-    cells = (
-        Marketplace(spark, data_dir)
-        .buyer_orders.groupBy(month_start(PURCHASED).alias("purchase_month"), "customer_state")
-        .agg(F.count("*").alias("orders"), F.hll_sketch_agg(F.xxhash64("customer_unique_id"), SKETCH_BITS).alias("buyers"))
+    orders = Marketplace(spark, data_dir).buyer_orders
+    cells = orders.groupBy(month_start(PURCHASED).alias("purchase_month"), "customer_state").agg(
+        F.count("*").alias("orders"),
+        F.hll_sketch_agg(F.xxhash64("customer_unique_id"), SKETCH_BITS).alias("buyers"),
     )
     measures = {"order_count": F.sum("orders"), "approx_buyers": F.hll_sketch_estimate(F.hll_union_agg("buyers"))}
     return with_subtotals(cells, {"month": "purchase_month", "state": "customer_state"}, measures)

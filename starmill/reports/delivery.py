@@ -40,7 +40,11 @@ def delivery_performance_by_state(spark: SparkSession, data_dir: str) -> DataFra
     histogram = (
         lookup(delivered, market.customers.select("customer_id", "customer_state"), "customer_id")
         .groupBy(month_start(PURCHASED).alias("purchase_month"), "customer_state", delivery_days().alias("days"))
-        .agg(F.count("*").alias("orders"), F.count(PROMISED).alias("promised"), F.count_if(delay_days() > 0).alias("late"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.count(PROMISED).alias("promised"),
+            F.count_if(delay_days() > 0).alias("late"),
+        )
     )
     in_group = Window.partitionBy(*group)
     histogram = histogram.withColumns(

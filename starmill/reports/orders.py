@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmill.functions.aggregates import total
 from starmill.functions.numbers import cents
 from starmill.functions.times import month_start, parse_time
 from starmill.operators.dedup import keep_first
@@ -42,7 +41,8 @@ def order_summary(spark: SparkSession, data_dir: str, location: str | None = Non
     for part in (lines, payments, reviews):
         summary = summary.join(part, "order_id", "left")
     summary = summary.fillna(0, [name for name in summary.columns if name != "latest_review_score"])
-    return read_parts(spark, [write_part(summary, location or scratch_folder(spark, "order-summary"))], dict(summary.dtypes))
+    table = write_part(summary, location or scratch_folder(spark, "order-summary"))
+    return read_parts(spark, [table], dict(summary.dtypes))
 
 
 def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

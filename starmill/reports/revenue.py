@@ -75,15 +75,14 @@ def trailing_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's revenue on every day from the first sale to the last, with trailing 7-day and 28-day totals."""
     market = Marketplace(spark, data_dir)
     sales = market.with_category(market.sales())
-    daily = sales.groupBy("category", day_of(PURCHASED).alias("purchase_date")).agg(F.sum(cents("price")).alias("cents"))
-    daily = materialize(daily, "daily-revenue")
+    days_of_sale = sales.groupBy("category", day_of(PURCHASED).alias("purchase_date"))
+    daily = materialize(days_of_sale.agg(F.sum(cents("price")).alias("cents")), "daily-revenue")
     calendar = days_from_to(*daily.agg(F.min("purchase_date"), F.max("purchase_date")).first())
     days = daily.select("category").distinct().withColumn("purchase_date", F.explode(calendar))
     revenue = F.zeroifnull("cents")
     by_day = Window.partitionBy("category").orderBy("purchase_date")
-    return days.join(daily, ["category", "purchase_date"], "left").select(
-        "category",
-        "purchase_date",
-        revenue.alias("revenue_cents"),
-        *(F.sum(revenue).over(by_day.rowsBetween(1 - span, 0)).alias(f"revenue_{span}d_cents") for span in TRAILING_DAYS),
-    )
+    trailing = {
+        f"revenue_{span}d_cents": F.sum(revenue).over(by_day.rowsBetween(1 - span, 0)) for span in TRAILING_DAYS
+    }
+    gapless = days.join(daily, ["category", "purchase_date"], "left")
+    return gapless.withColumns({"revenue_cents": revenue, **trailing}).drop("cents")

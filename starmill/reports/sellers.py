@@ -29,8 +29,8 @@ def seller_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFram
         .when(before < math.ceil(CLASS_B_SHARE * revenue), "B")
         .otherwise("C")
     )
-    share = F.try_divide("so_far", F.lit(revenue))
-    return ranked.select("seller_id", "revenue_cents", "rank_no", share.alias("cumulative_share"), abc_class.alias("abc_class"))
+    share = F.try_divide("so_far", F.lit(revenue)).alias("cumulative_share")
+    return ranked.select("seller_id", "revenue_cents", "rank_no", share, abc_class.alias("abc_class"))
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,11 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col(HANDED_OVER) > F.col("shipping_limit_date")).alias("late"),
         )
     )
-    reviews = market.scored_reviews().groupBy("order_id").agg(F.count("*").alias("reviews"), F.sum("review_score").alias("points"))
+    reviews = (
+        market.scored_reviews()
+        .groupBy("order_id")
+        .agg(F.count("*").alias("reviews"), F.sum("review_score").alias("points"))
+    )
     return (
         lookup(seller_orders, reviews, "order_id")
         .groupBy("seller_id")

@@ -1,6 +1,7 @@
 WITH
 places AS (
-    SELECT geolocation_zip_code_prefix AS zip, radians(avg(geolocation_lat)) AS lat, radians(avg(geolocation_lng)) AS lng
+    SELECT
+        geolocation_zip_code_prefix AS zip, radians(avg(geolocation_lat)) AS lat, radians(avg(geolocation_lng)) AS lng
     FROM possible_points GROUP BY ALL
 ),
 trips AS (

@@ -1,6 +1,7 @@
 WITH
 baskets AS (
-    SELECT *, count(*) OVER (PARTITION BY product_id) AS orders FROM (SELECT DISTINCT order_id, product_id FROM first_lines)
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS orders
+    FROM (SELECT DISTINCT order_id, product_id FROM first_lines)
 )
 SELECT
     a.product_id AS product_a,

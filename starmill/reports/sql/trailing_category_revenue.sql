@@ -1,10 +1,12 @@
 WITH
+daily AS (
+    SELECT category, order_purchase_timestamp::DATE AS purchase_date, sum(price_cents) AS cents FROM sales GROUP BY ALL
+),
 calendar AS (
-    SELECT unnest(generate_series(min(order_purchase_timestamp)::DATE, max(order_purchase_timestamp)::DATE, INTERVAL 1 DAY))::DATE
+    SELECT unnest(generate_series(min(daily.purchase_date), max(daily.purchase_date), INTERVAL 1 DAY))::DATE
         AS purchase_date
-    FROM sales
-),
-daily AS (SELECT category, order_purchase_timestamp::DATE AS purchase_date, sum(price_cents) AS cents FROM sales GROUP BY ALL)
+    FROM daily
+)
 SELECT
     category,
     purchase_date,

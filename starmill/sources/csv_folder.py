@@ -9,10 +9,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.concurrency import run_together
+from starmill.functions.aggregates import total
 from starmill.schema import SOURCES, TEXT, Source, ddl
 from starmill.sources import csv_format
 from starmill.sources.csv_format import EMPTY, MALFORMED, MISSING, OK
@@ -35,6 +36,8 @@ class Export:
     """The raw rows, if the status is ``ok``."""
     bad_records: Part | None = None
     """Records with too many fields or an open quote, as ``row_seq`` and ``record_text``."""
+    unreadable_numbers: int = 0
+    """How many fields of number columns held other text and became null."""
 
 
 def read_csv_folder(
@@ -68,19 +71,24 @@ def usable_sources(exports: Mapping[str, Export]) -> Extract:
 
 
 def scan_csv(spark: SparkSession, paths: Sequence[str], source: Source, header: Sequence[str]) -> DataFrame:
-    """The records of files that all have the given header, as raw rows; ``record_text`` is filled for bad ones.
+    """The records of files that all have the given header, as raw rows with a count of their ``unreadable_numbers``.
 
-    Spark may pack the blocks of files into tasks in any order, so ``row_seq`` begins with the file and the block.
+    Only bad records have a ``record_text``. Spark may pack the blocks of files into tasks in any order, so ``row_seq``
+    begins with the file and the block.
     """
     schema = ddl(dict.fromkeys([*header, "record_text"], TEXT))
     reader = _reader(spark, source).schema(schema).options(enforceSchema=False, columnNameOfCorruptRecord="record_text")
-    position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    place_in_task = F.monotonically_increasing_id().alias("place")
+    position = F.struct("_metadata.file_path", "_metadata.file_block_start", place_in_task)
     records = reader.csv(list(paths)).withColumn("row_seq", position)
+    records = records.replace(list(csv_format.NULL_TOKENS), None, list(header))
+    lost = " + ".join(f"int({column} IS NOT NULL AND typed.{column} IS NULL)" for column in source.columns)
     # Spark hands over the text of short records too, and those are not bad.
     text = F.col("record_text")
-    return records.replace(list(csv_format.NULL_TOKENS), None, list(header)).select(
+    return records.withColumn("typed", F.struct(*csv_format.typed(source.raw_columns))).select(
         "row_seq",
-        *csv_format.typed(source.raw_columns),
+        "typed.*",
+        F.expr(lost).alias("unreadable_numbers"),
         F.when(~csv_format.is_complete(text, len(header)), text).alias("record_text"),
     )
 
@@ -93,15 +101,22 @@ def _read_export(spark: SparkSession, paths: list[str], source: Source, folder:
     header = _reader(spark, source).csv(paths).columns
     if sorted(header) != sorted(source.columns):
         return Export(MALFORMED)
-    records = scan_csv(spark, paths, source, header)
+    return _convert(scan_csv(spark, paths, source, header), source, folder, lenient)
+
+
+def _convert(records: DataFrame, source: Source, folder: str, lenient: bool) -> Export:
+    numbers = Observation()
+    records = records.observe(numbers, total("unreadable_numbers").alias("lost")).drop("unreadable_numbers")
     good, bad = set_aside(records, F.isnotnull("record_text"), folder, "bad")
+    if lost := numbers.get["lost"]:
+        log.warning("%d numbers in %s cannot be read and are taken as null", lost, source.name)
     if bad.rows:
         log.warning("%d bad %s records are listed in %s", bad.rows, source.name, bad.folder)
     if bad.rows and not lenient:
         return Export(MALFORMED, bad_records=bad)
     if not good.rows:
         return Export(EMPTY, bad_records=bad)
-    return Export(OK, read_parts(spark, [good], dict(records.dtypes)).drop("record_text"), bad)
+    return Export(OK, read_parts(records.sparkSession, [good], dict(records.dtypes)).drop("record_text"), bad, lost)
 
 
 def _reader(spark: SparkSession, source: Source) -> DataFrameReader:

@@ -1,7 +1,8 @@
 """What the jobs compute, stated in plain DuckDB SQL over the raw tables.
 
-A job whose result SQL can express has a file of its name in the ``sql`` folder beside its code. The statements are
-written for clarity and not for speed. They document the rules, and the tests compare every job with its statement.
+A job whose result SQL can express has a file of its name in the ``sql`` folder beside its code. For an approximate or
+a fitted result, the folder has the exact figures to measure it by. The statements are written for clarity and not for
+speed. They document the rules, and the tests compare the jobs with them.
 """
 
 from collections.abc import Callable
@@ -10,18 +11,15 @@ from importlib.resources.abc import Traversable
 
 
 def has_statement(job: Callable) -> bool:
-    return _file_of(job).is_file()
+    return _file_beside(job, job.__name__).is_file()
 
 
-def statement_of(job: Callable) -> str:
-    return with_shared_views(_file_of(job).read_text("utf-8"))
-
-
-def with_shared_views(select: str) -> str:
-    """A single query that first defines the views that all statements share."""
+def statement_of(job: Callable, name: str | None = None) -> str:
+    """The job's statement, or the one of another ``name`` beside it, as a single query with the shared views."""
     views = files("starmill.plans").joinpath("sql", "shared_views.sql").read_text("utf-8")
+    select = _file_beside(job, name or job.__name__).read_text("utf-8")
     return f"{views}\nSELECT * FROM (\n{select})"
 
 
-def _file_of(job: Callable) -> Traversable:
-    return files(job.__module__.rpartition(".")[0]).joinpath("sql", f"{job.__name__}.sql")
+def _file_beside(job: Callable, name: str) -> Traversable:
+    return files(job.__module__.rpartition(".")[0]).joinpath("sql", f"{name}.sql")

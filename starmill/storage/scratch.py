@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.session import MissingSetting, runs_in_one_process
 from starmill.storage.filesystem import FileSystem
+from starmill.storage.parquet import write_part
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The name of a new folder on shared storage that lasts as long as the application."""
-    application = spark.sparkContext.applicationId
+    shared = shared_folder(spark)
+    application = (spark.sparkContext.applicationId, shared)
     with _lock:
         if application not in _application_folders:
-            shared = shared_folder(spark)
             _application_folders[application] = FileSystem(spark, shared).new_temporary_folder(shared, "starmill")
     return f"{_application_folders[application]}/{label}-{uuid.uuid4().hex}"
 
@@ -42,3 +43,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_if_any(rows: DataFrame, label: str) -> DataFrame | None:
+    """Like ``materialize``, but None if there are no rows. Suits the work that is left after a step of a loop."""
+    part = write_part(rows, scratch_folder(rows.sparkSession, label))
+    return rows.sparkSession.read.schema(rows.schema).parquet(part.folder) if part.rows else None

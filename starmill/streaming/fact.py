@@ -1,7 +1,6 @@
 """Building the fact from a stream of lines and a stream of orders."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmill.functions.times import date_key, parse_time
 from starmill.operators.dedup import keep_first

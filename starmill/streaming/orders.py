@@ -40,7 +40,9 @@ DAILY_ORDER_COLUMNS = {
 }
 
 
-def stream_order_files(spark: SparkSession, data_dir: str, location: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_order_files(
+    spark: SparkSession, data_dir: str, location: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep the first record of every order, typed, as order files land. ``file_report`` tells each file's fate."""
     stream = TableStream(spark, data_dir, location, pace)
     stream.store.create(FIRST_RECORDS, FIRST_RECORD_COLUMNS, ORDERS.key)
@@ -50,7 +52,9 @@ def stream_order_files(spark: SparkSession, data_dir: str, location: str | None
     return stream.store.read(FIRST_RECORDS).select(*DIM_ORDERS.columns, "precedence.file_seq")
 
 
-def stream_order_status(spark: SparkSession, data_dir: str, location: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_order_status(
+    spark: SparkSession, data_dir: str, location: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep every order's first and current status, and the number of loads at which it changed.
 
     The status in each load is remembered, so a late row of an old load corrects the count but not the current status.
@@ -63,7 +67,9 @@ def stream_order_status(spark: SparkSession, data_dir: str, location: str | None
     return stream.store.read(STATUS)
 
 
-def stream_daily_orders(spark: SparkSession, data_dir: str, location: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_daily_orders(
+    spark: SparkSession, data_dir: str, location: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep the exact number of distinct orders, and of rows, for each purchase day."""
     stream = TableStream(spark, data_dir, location, pace)
     stream.store.create(COUNTED_ORDERS, COUNTED_ORDER_COLUMNS, tuple(COUNTED_ORDER_COLUMNS))

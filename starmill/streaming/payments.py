@@ -24,8 +24,10 @@ def stream_payment_matching(
     stream = TableStream(spark, data_dir, location, pace)
     stream.store.create(PAYMENTS, PAYMENT_COLUMNS, ORDER_PAYMENTS.key)
     stream.store.create(MATCHES, MATCH_COLUMNS, ORDERS.key)
-    payments = stream.source(ORDER_PAYMENTS).withColumns({"cents": cents("payment_value"), "precedence": F.col("row_seq")})
-    arrivals = {"payment": payments.select(*PAYMENT_COLUMNS), "order": stream.source(ORDERS).select("order_id")}
+    payments = stream.source(ORDER_PAYMENTS).select(
+        *ORDER_PAYMENTS.key, cents("payment_value").alias("cents"), F.col("row_seq").alias("precedence")
+    )
+    arrivals = {"payment": payments, "order": stream.source(ORDERS).select("order_id")}
     stream.run(union_labelled(arrivals, "kind"), _update_matches)
     return stream.store.read(MATCHES)
 
@@ -50,4 +52,5 @@ def _update_matches(store: TableStore, batch: DataFrame) -> None:
         "payment_count": payment_count,
         "paid_cents": F.zeroifnull("stored.paid_cents") + F.col("more_cents"),
     }
-    store_changed(store, MATCHES, match_table(store, MATCHES, changes, KeyFilter(batch, ORDERS.key)).withColumns(updated))
+    matched = match_table(store, MATCHES, changes, KeyFilter(batch, ORDERS.key))
+    store_changed(store, MATCHES, matched.withColumns(updated))

@@ -44,15 +44,19 @@ class TableStream:
 
     def read(self, name: str, columns: Columns) -> DataFrame:
         """A Parquet table as a stream. The braces make its path a pattern, which may match a file or a folder."""
-        reader = self.store.spark.readStream.schema(ddl(columns)).option("maxFilesPerTrigger", self._pace.files_per_batch)
-        return reader.option("maxFileAge", "100000d").parquet(f"{self._data_dir}/{{{name}}}")
+        # By default Spark passes over files that are a week older than the newest.
+        options = {"maxFilesPerTrigger": self._pace.files_per_batch, "maxFileAge": "100000d"}
+        reader = self.store.spark.readStream.schema(ddl(columns)).options(**options)
+        return reader.parquet(f"{self._data_dir}/{{{name}}}")
 
     def source(self, source: Source) -> DataFrame:
         """A stream of the source's rows that have their ids."""
         return self.read(table_name(source), stored_columns(source)).where(all_known(source.ids))
 
-    def run(self, rows: DataFrame, apply_batch: Callable[[TableStore, DataFrame], None], cache: bool = True) -> None:
-        """Apply every batch of ``rows`` to the store, from a ``cache`` unless each is read only once.
+    def run(
+        self, rows: DataFrame, apply_batch: Callable[[TableStore, DataFrame], None], output_mode: str = "append"
+    ) -> None:
+        """Apply every batch of ``rows`` to the store. A batch of appended rows is cached, since several steps read it.
 
         A batch's changes are committed together with its number. When Spark replays a batch after a stop, it is
         therefore either applied for the first time or passed over.
@@ -63,7 +67,7 @@ class TableStream:
                 # A streaming aggregation saves its own state only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
                 return
-            if cache:
+            if output_mode == "append":
                 batch.persist()
             try:
                 with self.store.transaction():
@@ -73,7 +77,7 @@ class TableStream:
                 batch.unpersist()
 
         trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode("update").foreachBatch(commit_batch).trigger(**trigger)
+        writer = rows.writeStream.outputMode(output_mode).foreachBatch(commit_batch).trigger(**trigger)
         query = writer.option("checkpointLocation", f"{self.store.location}/progress").start()
         try:
             query.awaitTermination()
@@ -93,7 +97,7 @@ def merge_first(store: TableStore, name: str, batch: DataFrame) -> DataFrame:
     return read_parts(store.spark, parts.values(), dict(matched.dtypes))
 
 
-def match_table(store: TableStore, name: str, rows: DataFrame, wanted: KeyFilter | None = None) -> DataFrame:
+def match_table(store: TableStore, name: str, rows: DataFrame, wanted: KeyFilter) -> DataFrame:
     """Add to rows with distinct keys the table's row with the same key, as the struct ``stored``."""
     return match_stored(rows, store.read(name, wanted), store.tables[name].key, store.tables[name].values)
 

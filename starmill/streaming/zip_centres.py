@@ -3,25 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.plans import cleaning
-from starmill.schema import DIM_GEOLOCATION, GEOLOCATION
+from starmill.schema import GEOLOCATION, TEXT, WHOLE
 from starmill.storage.store import TableStore
-from starmill.streaming.stream import CATCH_UP, Pace, TableStream, match_table, store_changed
+from starmill.streaming.stream import CATCH_UP, Pace, TableStream
 
 CENTRES = "zip_centres"
+CENTRE_COLUMNS = {"geolocation_zip_code_prefix": TEXT, "point_count": WHOLE, **GEOLOCATION.columns}
 
 
-def stream_zip_centres(spark: SparkSession, data_dir: str, location: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_zip_centres(
+    spark: SparkSession, data_dir: str, location: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep each prefix's number of points, mean position, and first known city and state.
 
-    Prefixes are few, so this is the batch cleaning rule run as a streaming aggregation: Spark's state store holds the
-    sums and counts, and old points are never read again.
+    Prefixes are few, so the tallies of the batch cleaning rule run as a streaming aggregation: Spark's state store
+    holds the sums and counts, and old points are never read again.
     """
     stream = TableStream(spark, data_dir, location, pace)
-    centres = cleaning.geolocation(stream.source(GEOLOCATION))
-    stream.store.create(CENTRES, dict(centres.dtypes), DIM_GEOLOCATION.key)
-    stream.run(centres, _store_centres, cache=False)
+    stream.store.create(CENTRES, CENTRE_COLUMNS)
+    stream.run(cleaning.tally_points(stream.source(GEOLOCATION)), _store_centres, output_mode="complete")
     return stream.store.read(CENTRES)
 
 
-def _store_centres(store: TableStore, moved: DataFrame) -> None:
-    store_changed(store, CENTRES, match_table(store, CENTRES, moved))
+def _store_centres(store: TableStore, tallies: DataFrame) -> None:
+    store.overwrite(CENTRES, cleaning.combine_tallies(tallies))

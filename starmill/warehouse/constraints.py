@@ -48,11 +48,11 @@ def fault_columns(rows: DataFrame, table: Table, load_no: int) -> list[Column]:
 def unidentified_rows(extract: Extract, tables: Iterable[Table], load_no: int) -> DataFrame:
     """The raw rows that lack an id. They are taken before cleaning, which would drop them or fold them into one."""
     found = []
-    for table in {table.source: table for table in tables}.values():
-        ids = table.source.ids
-        rows = extract[table.source.name].where(~all_known(ids)).withColumn("reason", _null_reason(ids))
+    # The orders feed two tables, and their rows are listed once, under the later.
+    for source, table in {table.source: table for table in tables}.items():
+        rows = extract[source.name].where(~all_known(source.ids)).withColumn("reason", _null_reason(source.ids))
         found.append(rows.select(*fault_columns(rows, table, load_no)))
-    return union_all(found)
+    return union_all(found).hint("rebalance")
 
 
 def staged_violations(store: TableStore, table: Table, load_no: int) -> DataFrame:

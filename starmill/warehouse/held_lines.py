@@ -61,7 +61,8 @@ def _release(store: TableStore, raw_lines: DataFrame, load_no: int) -> None:
         column = f"{kind}_id"
         wanted = KeyFilter(held.select(column).union(raw_lines.select(column)), [column])
         lines = flag_known(lines, store.read(f"known_{kind}s", wanted), column, f"has_{kind}")
-    lacking = F.concat_ws(",", *(F.when(F.expr(f"{kind}_id IS NOT NULL AND has_{kind} IS NULL"), kind) for kind in PARENTS))
+    lacks = {kind: F.isnotnull(f"{kind}_id") & F.isnull(f"has_{kind}") for kind in PARENTS}
+    lacking = F.concat_ws(",", *(F.when(applies, kind) for kind, applies in lacks.items()))
     tried = lines.withColumns(
         {
             "waited_for": F.coalesce("waited_for", lacking),

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from functools import partial
+from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,18 @@ class NothingPending(RuntimeError):
     """There is no staged load to finish or abandon."""
 
 
+class Pending(TypedDict):
+    """What is recorded about a load between staging and publishing."""
+
+    load_no: int
+    unchecked: bool
+    """Whether the load is strict and has yet to pass its check."""
+    merged: list[str]
+    """The tables whose drafts have the load."""
+    counts: dict[str, dict[str, int]]
+    """For each staged table, the audit counts known so far."""
+
+
 class Warehouse:
     """The star schema stored at ``location``.
 
@@ -127,10 +140,11 @@ class Warehouse:
             self._create_absent_tables()
             for name in (*TABLES, QUARANTINE):
                 self.store.clone(name, draft_of(name))
-            stage_tables = partial(write_staging, self.store, extract, tables, options, {DIM_DATE: models.purchase_days})
-            rows_read, unidentified = run_together(
-                self.store.spark, [stage_tables, partial(self._quarantine_unidentified, extract, tables, load_no)]
-            )
+            steps = [
+                partial(write_staging, self.store, extract, tables, options, {DIM_DATE: models.purchase_days}),
+                partial(self._quarantine_unidentified, extract, tables, load_no),
+            ]
+            rows_read, unidentified = run_together(self.store.spark, steps)
             counts = {
                 table.name: {
                     "rows_read": rows_read[table],
@@ -139,7 +153,7 @@ class Warehouse:
                 }
                 for table in tables
             }
-            self.store.notes["pending"] = {"load_no": load_no, "unchecked": strict, "unmerged": list(counts), "counts": counts}
+            self.store.notes["pending"] = Pending(load_no=load_no, unchecked=strict, merged=[], counts=counts)
 
     def finish(self) -> None:
         """Take the pending load through the steps that remain, and publish it."""
@@ -161,7 +175,7 @@ class Warehouse:
             self._clear_staging()
 
     @property
-    def _pending(self) -> dict:
+    def _pending(self) -> Pending:
         if self.pending_load is None:
             raise NothingPending(f"No load is staged at {self.store.location}")
         return self.store.notes["pending"]
@@ -191,7 +205,8 @@ class Warehouse:
     def _merge(self, wanted: Sequence[Table]) -> None:
         """Merge tables side by side, each as soon as its parent is done. Among them none may have two parents."""
         load_no = self.pending_load
-        tables = [table for table in wanted if table.name in self._pending["unmerged"]]
+        unmerged = self._pending["counts"].keys() - self._pending["merged"]
+        tables = [table for table in wanted if table.name in unmerged]
         results: dict[Table, dict[str, Part]] = {}
 
         def merge_with_children(parent: Table) -> None:
@@ -213,7 +228,7 @@ class Warehouse:
         counts["rows_rejected"] += parts[REJECTED].rows
         counts["rows_inserted"], counts["rows_updated"] = parts[INSERTED].rows, parts[UPDATED].rows
         counts["row_count"] = self.store.row_count(draft_of(table.name))
-        self._pending["unmerged"].remove(table.name)
+        self._pending["merged"].append(table.name)
         log.info("Load %d merged into %s: %s", self.pending_load, table.name, counts)
 
     def _publish(self) -> None:

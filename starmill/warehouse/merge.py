@@ -53,7 +53,8 @@ def _check(store: TableStore, table: Table, staged: DataFrame, candidates: DataF
     parents = {}
     for column, parent in table.sourced_parents.items():
         carried = ["order_purchase_timestamp"] if (table, parent) == (FACT_ORDER_ITEMS, DIM_ORDERS) else []
-        parents[column] = store.read_as_inserted(draft_of(parent.name), KeyFilter(staged, [column])).select(column, *carried)
+        stored = store.read_as_inserted(draft_of(parent.name), KeyFilter(staged, [column]))
+        parents[column] = stored.select(column, *carried)
     if table is not FACT_ORDER_ITEMS:
         return with_reason(candidates, table, parents)
     dated = with_reason(candidates.drop("order_purchase_timestamp"), table, parents)

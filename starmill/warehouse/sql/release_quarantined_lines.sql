@@ -4,7 +4,8 @@ arrivals AS (
         order_id, order_item_id, load_no AS arrived_load_no,
         (SELECT min(load_no) FROM raw_orders WHERE order_id = l.order_id) AS order_from,
         (SELECT min(load_no) FROM raw_products WHERE product_id = l.product_id) AS product_from,
-        if(seller_id IS NULL, load_no, (SELECT min(load_no) FROM raw_sellers WHERE seller_id = l.seller_id)) AS seller_from
+        if(seller_id IS NULL, load_no, (SELECT min(load_no) FROM raw_sellers WHERE seller_id = l.seller_id))
+            AS seller_from
     FROM raw_order_items l
     WHERE order_id IS NOT NULL AND order_item_id IS NOT NULL AND product_id IS NOT NULL
     ORDER BY load_no, row_seq

@@ -1,6 +1,7 @@
 WITH
 staging(table_name, rows_read, rows_staged) AS (
-    SELECT 'dim_date', count(*), (SELECT count(DISTINCT order_purchase_timestamp::DATE) FROM dated_orders) FROM raw_orders
+    SELECT 'dim_date', count(*), (SELECT count(DISTINCT order_purchase_timestamp::DATE) FROM dated_orders)
+    FROM raw_orders
     UNION ALL SELECT 'dim_geolocation', count(*), count(DISTINCT geolocation_zip_code_prefix) FROM raw_geolocation
     UNION ALL SELECT 'dim_product_name', count(*), count(*) FROM raw_categories
     UNION ALL SELECT 'dim_products', count(*), count(DISTINCT [product_id]) FROM raw_products

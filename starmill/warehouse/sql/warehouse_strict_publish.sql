@@ -37,8 +37,9 @@ faults AS (
     WHERE earlier.load_no < later.load_no AND earlier.order_id != later.order_id
 ),
 statuses AS (
-    SELECT load_no, CASE WHEN load_no = refused THEN 'refused' WHEN load_no > refused THEN 'blocked' ELSE 'published' END
-        AS status
+    SELECT
+        load_no,
+        CASE WHEN load_no = refused THEN 'refused' WHEN load_no > refused THEN 'blocked' ELSE 'published' END AS status
     FROM loads, (SELECT min(load_no) AS refused FROM faults)
 )
 SELECT

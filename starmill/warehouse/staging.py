@@ -59,7 +59,8 @@ def write_staging(
     """
 
     def append(table: Table, rows: DataFrame) -> DataFrame:
-        store.create(table.staging, {**table.columns, **{name: kind for name, kind in rows.dtypes if name in BOOKKEEPING}})
+        bookkeeping = {name: kind for name, kind in rows.dtypes if name in BOOKKEEPING}
+        store.create(table.staging, {**table.columns, **bookkeeping})
         return store.append(table.staging, rows)
 
     def stage_source(table: Table) -> DataFrame:

@@ -22,15 +22,24 @@ ROW_COUNTS = {
     "products": 60,
     "sellers": 25,
 }
-ID_COUNTS = {"customer_id": 70, "customer_unique_id": 80, "order_id": 110, "product_id": 25, "review_id": 90, "seller_id": 12}
+ID_COUNTS = {
+    "customer_id": 70,
+    "customer_unique_id": 80,
+    "order_id": 110,
+    "product_id": 25,
+    "review_id": 90,
+    "seller_id": 12,
+}
 
-CITIES = ["São Tel", "São Tel", " SAO TEL\t", "sao tell", "ﬁvan", "Fivan", "ｚulem\xa0", "zulém", "", " ", "東京", "😀", "�"]
-STATES = ["KE", "ke", " ke", "KE ", "zi", ""]
+CITIES = ["São Tel", "Sa\N{COMBINING TILDE}o Tel", " SAO TEL\t", "sao tell", "ﬁvan", "Fivan", "ｚulem\xa0", "zulém"]
+CITIES += ["", " ", "東京", "😀", "\N{REPLACEMENT CHARACTER}"]
+STATES = ["KE", "ke", " ke", "KE\N{EM SPACE}", "zi", ""]
 ZIPS = ["01037", "1037", "22222", "33333", "44444", "55555", ""]
 CATEGORIES = ["lamps", "Lamps", " lamps ", "kites", "drums", "unknown", "café", ""]
-COMMENTS = ["", " 　", "dal zar", 'Dal, "ok"\nzar\\', "bú sev 📦", "NA"]
+COMMENTS = ["", " \N{IDEOGRAPHIC SPACE}", "dal zar", 'Dal, "ok"\nzar\\', "bú sev 📦", "NA"]
 AMOUNTS = [math.nan, 0.0, -0.0, -12.5, 0.125, -0.125, 10.0, 10.0, 3e12]
-BAD_TIMES = ["", "soon", "2023-02-30", "2023-01-05 24:00", " 2023-01-05", "2023-01-05\n", "2023-01-05T10:00Z", "1677-12-31"]
+BAD_TIMES = ["", "soon", "2023-02-30", "2023-01-05 24:00", " 2023-01-05", "2023-01-05\n", "2023-01-05T10:00Z"]
+BAD_TIMES += ["1677-12-31"]
 TIME_FORMS = ["%Y-%m-%d", "%Y-%m-%d %H:%M", "%Y-%m-%dT%H:%M:%S", "%Y-%m-%d %H:%M:%S", "%Y-%m-%d %H:%M:%S.%f"]
 CHOICES = {
     "order_status": ["delivered", "delivered", "shipped", "canceled", "unavailable", "Delivered"],
@@ -43,7 +52,8 @@ CHOICES = {
     "order_item_id": [1, 2, 3, 4],
     "payment_sequential": [0, 1, 2],
 }
-FIELD_DAMAGE = ["NA", '"NULL"', " NA", "1e3", "+4", "1.", "٣", "9" * 19, 'a"b', '"a"b"c', '"x,y"', '"l1\r\nl2"', '""', '""""', "a\\"]
+FIELD_DAMAGE = ["NA", '"NULL"', " NA", "1e3", "+4", "1.", "\N{ARABIC-INDIC DIGIT THREE}", "9" * 19]
+FIELD_DAMAGE += ['a"b', '"a"b"c', '"x,y"', '"l1\r\nl2"', '""', '""""', "a\\"]
 
 
 def awkward_extract(seed: int) -> dict[str, list[dict]]:
@@ -64,12 +74,14 @@ def awkward_files(seed: int, count: int = 400) -> list[dict]:
     for file_seq in random.sample(range(10 * count), count):
         source = random.choice(list(SOURCES.values()))
         name = source.name if random.random() > 0.03 else source.name.upper()
-        files.append({"file_seq": file_seq, "drop_id": random.randrange(12), "source_name": name, "content": _file(random, source)})
+        file = {"file_seq": file_seq, "drop_id": random.randrange(12), "source_name": name}
+        files.append({**file, "content": _file(random, source)})
     return files
 
 
 def _record(random: Random, source: Source) -> dict:
-    return {name: _value(random, name, kind) if random.random() > 0.08 else None for name, kind in source.columns.items()}
+    columns = source.columns.items()
+    return {name: _value(random, name, kind) if random.random() > 0.08 else None for name, kind in columns}
 
 
 def _value(random: Random, column: str, kind: str):
@@ -91,7 +103,7 @@ def _value(random: Random, column: str, kind: str):
 
 def _file(random: Random, source: Source) -> str | None:
     if random.random() < 0.06:
-        return random.choice([None, "", "﻿", "\r\n\n", " "])
+        return random.choice([None, "", "\N{BYTE ORDER MARK}", "\r\n\n", " "])
     header = random.sample(list(source.columns), len(source.columns))
     records = [[random.choice([name, f'"{name}"']) for name in header]]
     for _ in range(random.choice([0, 1, 4, 12])):
@@ -105,7 +117,7 @@ def _file(random: Random, source: Source) -> str | None:
             del fields[random.randrange(len(fields)) :]
     text = "".join(",".join(fields) + random.choice(["\n", "\r\n", "\r", "\n\n"]) for fields in records)
     text = random.choices([text, text.rstrip("\r\n"), text + '"cut ""off'], weights=[10, 9, 1])[0]
-    return random.choice(["", "", "﻿", "\n"]) + text
+    return random.choice(["", "", "\N{BYTE ORDER MARK}", "\n"]) + text
 
 
 def _field(random: Random, value) -> str:

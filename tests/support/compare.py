@@ -1,13 +1,14 @@
 """Running SQL over a stored extract, and comparing tables whatever the order of their rows."""
 
 import math
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starmill.statements import with_shared_views
+from starmill.statements import statement_of
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -18,13 +19,13 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def query(select: str, data_dir: str) -> list[tuple]:
-    """The sorted rows of a query that may use the statements' shared views."""
-    return rows_of(run_sql(with_shared_views(select), data_dir))
+def stated_rows(job: Callable, name: str, data_dir: str) -> list[tuple]:
+    """The sorted rows of a statement that lies beside a job."""
+    return rows_of(run_sql(statement_of(job, name), data_dir))
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
-    """The rows as tuples, sorted with nulls first. Inexact columns decide last, so that rounding cannot reorder rows."""
+    """The rows as tuples, sorted with nulls first. Doubles decide last, so that tiny errors cannot reorder rows."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
     order = sorted(range(table.num_columns), key=lambda place: pa.types.is_floating(table.schema.types[place]))
     rows = zip(*(column.to_pylist() for column in table.columns))

@@ -26,7 +26,8 @@ def write_extract(folder: Path, files: Sequence[dict] = (), **rows_by_source: Se
 def write_rows(path: Path, rows: Sequence[dict], columns: Columns) -> None:
     assert all(set(row) <= set(columns) for row in rows)
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), pa.schema({name: ARROW_TYPES[kind] for name, kind in columns.items()})), path)
+    schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in columns.items()})
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
 
 
 def read_rows(data_dir: str, table: str) -> list[dict]:

@@ -11,7 +11,7 @@ from starmill.sources.csv_format import NULL_TOKENS
 def split(text: str) -> tuple[list[list[str]], bool]:
     """A text's records, and whether a quote is left open."""
     records, fields, field, state = [], [], "", "start"
-    for character in text.removeprefix("﻿") + "\n":
+    for character in text.removeprefix("\N{BYTE ORDER MARK}") + "\n":
         if state == "quoted":
             state, field = ("closed", field) if character == '"' else ("quoted", field + character)
         elif character == '"' and state in ("start", "closed"):

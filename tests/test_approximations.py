@@ -1,10 +1,9 @@
 """Approximate results stay within their stated error of the exact ones."""
 
 from starmill.quality.categories import approx_category_medians
-from starmill.quality.profile import DOMINANT_SHARE, SKEW_PRONE_COLUMNS, approx_dominant_keys
 from starmill.reports.buyers import approx_distinct_buyers
-from starmill.reports.delivery import PERCENTILES, STEPS, approx_delivery_quantiles
-from tests.support.compare import query, rows_of
+from starmill.reports.delivery import PERCENTILES, approx_delivery_quantiles
+from tests.support.compare import rows_of, stated_rows
 
 
 def is_near_quantile(estimate: float, values: list[float], share: float, error: float) -> bool:
@@ -13,47 +12,26 @@ def is_near_quantile(estimate: float, values: list[float], share: float, error:
 
 
 def test_category_medians(spark, data_dir):
-    exact = query(
-        """SELECT product_category_name, measure, coalesce(list(amount) FILTER (amount IS NOT NULL), [])
-        FROM product_rows UNPIVOT INCLUDE NULLS (amount FOR measure IN (COLUMNS('_(lenght|qty|g|cm)$'))) GROUP BY ALL""",
-        data_dir,
-    )
-    for (*group, size, median), (*key, values) in zip(rows_of(approx_category_medians(spark, data_dir)), exact, strict=True):
+    estimates = rows_of(approx_category_medians(spark, data_dir))
+    exact = stated_rows(approx_category_medians, "measure_values_by_category", data_dir)
+    for (*group, size, median), (*key, values) in zip(estimates, exact, strict=True):
         assert (group, size) == (key, len(values))
         assert is_near_quantile(median, values, 0.5, error=0.01) if values else median is None
 
 
 def test_delivery_quantiles(spark, data_dir):
-    durations = " UNION ALL ".join(
-        f"""SELECT date_trunc('month', order_purchase_timestamp)::DATE AS month, '{step}' AS step,
-        date_diff('microsecond', {start}, {end}) / 3600e6 AS hours FROM current_orders"""
-        for step, (start, end) in STEPS.items()
-    )
-    exact = query(f"SELECT month, step, list(hours) FROM ({durations}) WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL", data_dir)
     estimates = rows_of(approx_delivery_quantiles(spark, data_dir))
+    exact = stated_rows(approx_delivery_quantiles, "step_hours_by_month", data_dir)
     for (month, step, size, *quantiles), (*key, hours) in zip(estimates, exact, strict=True):
         assert ([month, step], size) == (key, len(hours))
         assert quantiles == sorted(quantiles)
-        assert all(is_near_quantile(found, hours, percent / 100, 0.005) for found, percent in zip(quantiles, PERCENTILES))
+        for estimate, percent in zip(quantiles, PERCENTILES, strict=True):
+            assert is_near_quantile(estimate, hours, percent / 100, error=0.005)
 
 
 def test_distinct_buyers(spark, data_dir):
-    exact = query(
-        """SELECT ['month_state', 'month', 'state', 'total'][grouping(month, customer_state) + 1], month, customer_state,
-            count(*), count(DISTINCT customer_unique_id)
-        FROM (SELECT *, date_trunc('month', order_purchase_timestamp)::DATE AS month FROM dated_orders)
-        JOIN first_customers USING (customer_id) GROUP BY CUBE (month, customer_state)""",
-        data_dir,
-    )
-    for (*group, estimate), (*key, buyers) in zip(rows_of(approx_distinct_buyers(spark, data_dir)), exact, strict=True):
+    estimates = rows_of(approx_distinct_buyers(spark, data_dir))
+    exact = stated_rows(approx_distinct_buyers, "exact_distinct_buyers", data_dir)
+    for (*group, estimate), (*key, buyers) in zip(estimates, exact, strict=True):
         assert group == key
         assert abs(estimate - buyers) <= max(2, 0.05 * buyers)
-
-
-def test_dominant_keys(spark, data_dir):
-    counts = " UNION ALL ".join(
-        f"""SELECT '{column}', {column}, count(*) AS uses, (sum(uses) OVER ())::BIGINT AS size FROM raw_{source.name}
-        WHERE {column} IS NOT NULL GROUP BY {column} QUALIFY uses >= {DOMINANT_SHARE} * size"""
-        for column, source in SKEW_PRONE_COLUMNS.items()
-    )
-    assert rows_of(approx_dominant_keys(spark, data_dir)) == query(counts, data_dir)

@@ -30,10 +30,8 @@ def records(spark, folder: Path, name: str, **options) -> list[tuple]:
 def test_a_folder_becomes_a_warehouse(spark, folder, tmp_path):
     warehouse = load_folder(spark, str(folder), str(tmp_path / "warehouse"), strict=True)
     assert rows_of(warehouse.read("dim_customers")) == [("c1", "b1", "01037", "sao tel", "KE")]
-    assert rows_of(warehouse.read("dim_products").select("product_id", "product_weight_g", "product_category_name_english")) == [
-        ("p1", 500.0, "lamps"),
-        ("p2", 500.0, "lamps"),
-    ]
+    products = warehouse.read("dim_products").select("product_id", "product_weight_g", "product_category_name_english")
+    assert rows_of(products) == [("p1", 500.0, "lamps"), ("p2", 500.0, "lamps")]
     bought = datetime(2023, 1, 7, 10)
     assert rows_of(warehouse.read("fact_order_items")) == [
         ("o1", 1, "p1", "s1", None, datetime(2023, 1, 9), 10.5, 2.0, 12.5, bought, 20230107),
@@ -44,7 +42,7 @@ def test_a_folder_becomes_a_warehouse(spark, folder, tmp_path):
 def test_free_text_null_tokens_and_short_records(spark, folder):
     long_text = "word,\n" * 300_000
     text = f'r1,o1,5,NA,"one, ""two""\nthree\\",2023-01-01,\n\nr2,"NULL",x, NA\nr3,o3,1,"a"b,"{long_text}"\n'
-    (folder / "shop_order_reviews.csv").write_text("﻿" + header("order_reviews") + text)
+    (folder / "shop_order_reviews.csv").write_text("\N{BYTE ORDER MARK}" + header("order_reviews") + text)
     assert records(spark, folder, "order_reviews") == [
         ("r1", "o1", 5, None, 'one, "two"\nthree\\', "2023-01-01", None),
         ("r2", None, None, " NA", None, None, None),
@@ -52,8 +50,14 @@ def test_free_text_null_tokens_and_short_records(spark, folder):
     ]
 
 
+def test_unreadable_numbers_are_counted(spark, folder):
+    (folder / "shop_order_payments.csv").write_text(header("order_payments") + "o1,one,wallet,NA,1e3\n")
+    assert read_csv_folder(spark, str(folder))["order_payments"].unreadable_numbers == 2
+
+
 def test_columns_go_by_header_name(spark, folder):
-    (folder / "shop_sellers.csv").write_text('seller_state,"seller_id",seller_city,seller_zip_code_prefix\r\nKE,s1,Tel,007\r\n')
+    text = 'seller_state,"seller_id",seller_city,seller_zip_code_prefix\r\nKE,s1,Tel,007\r\n'
+    (folder / "shop_sellers.csv").write_text(text)
     assert records(spark, folder, "sellers") == [("s1", "007", "Tel", "KE")]
 
 
@@ -61,7 +65,8 @@ def test_file_order_survives_splitting(spark, folder, settings):
     settings({"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.openCostInBytes": 1})
     (folder / "parts").mkdir()
     for part, numbers in enumerate([range(100), range(100, 3000), range(3000, 3200)]):
-        (folder / "parts" / f"{part}.csv").write_text(header("sellers") + "".join(f"s{number},1,a,b\n" for number in numbers))
+        text = header("sellers") + "".join(f"s{number},1,a,b\n" for number in numbers)
+        (folder / "parts" / f"{part}.csv").write_text(text)
     found = records(spark, folder, "sellers", patterns={"sellers": "parts"})
     assert [seller for seller, *_ in found] == [f"s{number}" for number in range(3200)]
 
@@ -85,4 +90,5 @@ def test_lenient_reading_sets_single_records_aside(spark, folder):
     (folder / "shop_sellers.csv").write_text(header("sellers") + 's1,1,a,b\ns2,1,a,b,extra\ns3,"open,a,b\n')
     export = read_csv_folder(spark, str(folder), lenient=True)["sellers"]
     assert rows_of(export.rows.select("seller_id")) == [("s1",)]
-    assert rows_of(spark.read.parquet(export.bad_records.folder).select("record_text")) == [("s2,1,a,b,extra",), ('s3,"open,a,b',)]
+    bad_records = spark.read.parquet(export.bad_records.folder)
+    assert rows_of(bad_records.select("record_text")) == [("s2,1,a,b,extra",), ('s3,"open,a,b',)]

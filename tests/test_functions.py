@@ -30,12 +30,12 @@ def test_ascii_fold_agrees_with_nfkd_on_every_character(spark):
 
 
 def test_ascii_fold_trims_what_folding_uncovers(spark):
-    values = [*awkward.CITIES, "´Straße ½", "東 kyo", " x\x1f"]
+    values = [*awkward.CITIES, "´Straße ½", "東 kyo", "\N{EM SPACE}x\x1f"]
     assert apply(spark, text.ascii_fold, [*values, None]) == [*map(fold, values), None]
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(values=st.lists(st.text(alphabet=text.WHITESPACE + "aÉßİ​﻿😀"), min_size=20))
+@given(values=st.lists(st.text(alphabet=text.WHITESPACE + "aÉßİ\N{ZERO WIDTH SPACE}\N{BYTE ORDER MARK}😀"), min_size=20))
 def test_trimming_and_case_follow_unicode(spark, values):
     assert apply(spark, text.trim_lower, values) == [value.strip().lower() for value in values]
     assert apply(spark, text.trim_upper, values) == [value.strip().upper() for value in values]
@@ -55,7 +55,7 @@ def test_parse_time_reads_only_real_iso_times(spark):
 
 def test_whole_days_are_floored(spark):
     start, tick = datetime(2023, 3, 11, 12), timedelta(microseconds=1)
-    spans = [timedelta(days=days) + offset for days in (-120_000, -1, 0, 1, 80_000) for offset in (-tick, 0 * tick, tick)]
+    spans = [timedelta(days=days) + ticks * tick for days in (-120_000, -1, 0, 1, 80_000) for ticks in (-1, 0, 1)]
     ends = [start + span for span in spans]
     found = apply(spark, times.whole_days_between, [start] * (len(ends) + 1), [*ends, None], kind=TIME)
     assert found == [*(span.days for span in spans), None]
@@ -75,7 +75,8 @@ def test_numbers_are_plain_digits(spark, function, kind):
 
 
 def test_cents_take_halves_away_from_zero_and_corrupt_amounts_as_zero(spark):
-    expected = {19.99: 1999, 0.125: 13, -0.125: -13, 0.004: 0, 1e12: 10**14, 2e12: 0, -math.inf: 0, math.nan: 0, None: 0}
+    expected = {19.99: 1999, 0.125: 13, -0.125: -13, 0.004: 0, 1e12: 10**14}
+    expected |= dict.fromkeys([2e12, -math.inf, math.nan, None], 0)
     assert apply(spark, numbers.cents, list(expected), kind=REAL) == list(expected.values())
 
 

@@ -6,7 +6,12 @@ import pytest
 
 from starmill import schema
 from starmill.schema import SOURCES, TEXT, TIME
-from starmill.sources.jobs import check_required_sources, extract_source_files, quarantine_bad_records, read_review_files
+from starmill.sources.jobs import (
+    check_required_sources,
+    extract_source_files,
+    quarantine_bad_records,
+    read_review_files,
+)
 from starmill.sources.landing import LANDING_TABLE
 from starmill.streaming.orders import stream_order_files
 from starmill.warehouse.files import FILE_REPORT
@@ -23,8 +28,10 @@ def files(data_dir) -> list[dict]:
 
 
 def file_report(files: list[dict]) -> list[tuple]:
-    outcomes = zip(files, map(read_file, files))
-    return sorted((f["file_seq"], f["drop_id"], f["source_name"], status, len(records)) for f, (status, records) in outcomes)
+    return sorted(
+        (file["file_seq"], file["drop_id"], file["source_name"], status, len(records))
+        for file, (status, records) in zip(files, map(read_file, files))
+    )
 
 
 def test_extracting_reports_every_file_and_stores_typed_tables(spark, data_dir, files, tmp_path):
@@ -38,7 +45,8 @@ def test_required_sources(spark, data_dir, files):
     usable = defaultdict(set)
     for file in files:
         usable[file["drop_id"]] |= {file["source_name"]} if read_file(file)[0] == "ok" else set()
-    expected = [(drop, len(have), ",".join(sorted(set(SOURCES) - have)), len(have) == 9) for drop, have in usable.items()]
+    lacking = {drop: sorted(set(SOURCES) - have) for drop, have in usable.items()}
+    expected = [(drop, 9 - len(names), ",".join(names), not names) for drop, names in lacking.items()]
     assert rows_of(check_required_sources(spark, data_dir)) == sorted(expected)
 
 
@@ -93,7 +101,7 @@ def test_long_files_and_long_fields_are_read_whole(spark, tmp_path):
     message = 'say ""so"",\n' * 100_000
     header = ",".join(schema.ORDER_REVIEWS.columns)
     content = f'{header}\nr0,o0,1,,"{message}"\n' + "r,o,5\n" * 100_000
-    data_dir = write_extract(tmp_path, files=[{"file_seq": 1, "drop_id": 1, "source_name": "order_reviews", "content": content}])
-    records = read_review_files(spark, data_dir)
+    file = {"file_seq": 1, "drop_id": 1, "source_name": "order_reviews", "content": content}
+    records = read_review_files(spark, write_extract(tmp_path, files=[file]))
     assert records.count() == 100_001
     assert records.where("record_no = 1").first().review_comment_message == message.replace('""', '"')

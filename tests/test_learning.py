@@ -16,38 +16,37 @@ from starmill.learning.low_reviews import predict_low_reviews
 from starmill.learning.positions import delivery_hub_sites, robust_zip_centres
 from starmill.learning.product_categories import predict_product_categories
 from starmill.learning.recommendations import recommend_products
-from starmill.learning.training import TRAINING_END
 from tests.support.awkward import awkward_extract
-from tests.support.compare import query, rows_of
+from tests.support.compare import rows_of, stated_rows
 from tests.support.extracts import write_extract
 from tests.support.geometry import least_mean_distance, mean_distance
 
 BEFORE_ANY_DATA = date(2000, 1, 1)
 
-DELIVERIES = f"""
-    SELECT order_id, order_purchase_timestamp < DATE '{TRAINING_END}',
-        date_diff('microsecond', order_purchase_timestamp, order_delivered_customer_date) / 86400e6 AS days
-    FROM current_orders WHERE days IS NOT NULL"""
-WEEKLY_UNITS = f"""
-    SELECT category, floor((order_purchase_timestamp::DATE - DATE '{FORECAST_START}') / 7)::INT, count(*)
-    FROM sales GROUP BY ALL"""
 
-
-def purchases(data_dir: str, period: str) -> dict[str, list[str]]:
+def purchases(data_dir: str, past: bool) -> dict[str, list[str]]:
     """Each buyer's products before or after the end of training, in the order in which they were first bought."""
-    select = f"""
-        SELECT customer_unique_id, min(order_purchase_timestamp), product_id FROM sales JOIN first_customers USING (customer_id)
-        WHERE order_purchase_timestamp {period} DATE '{TRAINING_END}' GROUP BY ALL"""
     bought = defaultdict(list)
-    for buyer, _, product in query(select, data_dir):
-        bought[buyer].append(product)
+    for is_past, buyer, _, product in stated_rows(recommend_products, "first_purchases", data_dir):
+        if is_past == past:
+            bought[buyer].append(product)
     return bought
 
 
+def delivery_days(data_dir: str, past: bool) -> dict[str, float]:
+    deliveries = stated_rows(predict_delivery_days, "actual_delivery_days", data_dir)
+    return {order: days for order, is_past, days in deliveries if is_past == past}
+
+
+def weekly_units(data_dir: str) -> dict[tuple[str, int], int]:
+    weeks = stated_rows(forecast_category_demand, "weekly_units", data_dir)
+    return {(category, week): units for category, week, units in weeks}
+
+
 def test_zip_centres_are_geometric_medians(spark, data_dir):
-    select = "SELECT geolocation_zip_code_prefix, list([geolocation_lat, geolocation_lng]) FROM possible_points GROUP BY 1"
+    prefixes = stated_rows(robust_zip_centres, "points_by_prefix", data_dir)
     centres = rows_of(robust_zip_centres(spark, data_dir))
-    for (prefix, size, lat, lng, reported), (key, points) in zip(centres, query(select, data_dir), strict=True):
+    for (prefix, size, lat, lng, reported), (key, points) in zip(centres, prefixes, strict=True):
         assert (prefix, size) == (key, len(points))
         assert reported == pytest.approx(mean_distance(np.array(points), lat, lng), abs=1e-9)
         assert reported <= least_mean_distance(np.array(points)) + 1e-4
@@ -55,32 +54,28 @@ def test_zip_centres_are_geometric_medians(spark, data_dir):
 
 @pytest.mark.parametrize("count", [3, 12])
 def test_hubs_agree_with_plain_k_means(spark, data_dir, count):
-    sites = query(
-        """SELECT -count(*), zip, lat, lng FROM first_customers JOIN (
-            SELECT geolocation_zip_code_prefix AS zip, avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lng
-            FROM possible_points GROUP BY 1
-        ) ON zip = customer_zip_code_prefix GROUP BY ALL""",
-        data_dir,
-    )
-    weights, places = np.array([-site[0] for site in sites]), np.array([site[2:] for site in sites])
+    sites = sorted(stated_rows(delivery_hub_sites, "customer_sites", data_dir), key=lambda site: -site[1])
+    weights, places = np.array([site[1] for site in sites]), np.array([site[2:] for site in sites])
     hubs, served = places[:count].copy(), []
     for _ in range(20 if sites else 0):
         nearest = np.linalg.norm(places[:, None] - hubs, axis=2).argmin(axis=1)
         served = [nearest == hub for hub in range(len(hubs))]
-        hubs = np.array([np.average(places[own], 0, weights[own]) if own.any() else at for at, own in zip(hubs, served)])
+        for hub, own in enumerate(served):
+            if own.any():
+                hubs[hub] = np.average(places[own], axis=0, weights=weights[own])
     expected = [(hub + 1, *hubs[hub], own.sum(), weights[own].sum()) for hub, own in enumerate(served)]
     np.testing.assert_allclose(rows_of(delivery_hub_sites(spark, data_dir, hubs=count)), expected, rtol=1e-9)
 
 
 def test_every_later_delivery_gets_a_prediction(spark, data_dir):
     found = rows_of(predict_delivery_days(spark, data_dir))
-    expected = {order: days for order, is_past, days in query(DELIVERIES, data_dir) if not is_past}
+    expected = delivery_days(data_dir, past=False)
     assert len(found) == len(expected) and {order: days for order, days, _ in found} == pytest.approx(expected)
     assert all(math.isfinite(predicted) for *_, predicted in found)
 
 
 def test_delivery_predictions_beat_the_median(spark, large_dir, tmp_path):
-    median = np.median([days for _, is_past, days in query(DELIVERIES, large_dir) if is_past])
+    median = np.median(list(delivery_days(large_dir, past=True).values()))
     found = predict_delivery_days(spark, large_dir, location=str(tmp_path)).toPandas()
     assert (found.actual_days - found.predicted_days).abs().mean() <= 0.85 * (found.actual_days - median).abs().mean()
     assert (tmp_path / "regression").is_dir()
@@ -88,9 +83,7 @@ def test_delivery_predictions_beat_the_median(spark, large_dir, tmp_path):
 
 def test_every_later_review_gets_a_probability(spark, data_dir):
     found = rows_of(predict_low_reviews(spark, data_dir))
-    later = f"""SELECT review_id, review_score <= 2 FROM first_reviews
-        WHERE review_score BETWEEN 1 AND 5 AND review_creation_date >= DATE '{TRAINING_END}'"""
-    assert [row[:2] for row in found] == query(later, data_dir)
+    assert [row[:2] for row in found] == stated_rows(predict_low_reviews, "later_reviews", data_dir)
     assert all(0 <= probability <= 1 for *_, probability in found)
 
 
@@ -111,7 +104,12 @@ def test_predictions_exist_without_anything_to_learn_from(spark, awkward_dir, jo
 @pytest.mark.parametrize(
     ("job", "source", "key", "answers"),
     [
-        (predict_delivery_days, "orders", "order_id", {"order_delivered_customer_date": "2024-06-01", "order_status": "x"}),
+        (
+            predict_delivery_days,
+            "orders",
+            "order_id",
+            {"order_delivered_customer_date": "2024-06-01", "order_status": "lost"},
+        ),
         (predict_low_reviews, "order_reviews", "review_id", {"review_score": 1}),
     ],
 )
@@ -128,16 +126,12 @@ def test_a_single_past_delivery_is_enough_to_train_on(spark, tmp_path):
         {"order_id": month, "order_purchase_timestamp": f"{month}-01", "order_delivered_customer_date": f"{month}-05"}
         for month in ("2023-09", "2023-10")
     ]
-    assert rows_of(predict_delivery_days(spark, write_extract(tmp_path, orders=orders))) == [("2023-10", 4, pytest.approx(4))]
+    found = predict_delivery_days(spark, write_extract(tmp_path, orders=orders))
+    assert rows_of(found) == [("2023-10", 4, pytest.approx(4))]
 
 
 def test_every_other_product_gets_a_training_category(spark, data_dir):
-    products = query(
-        """SELECT product_id, lower(regexp_replace(product_category_name, padding, '', 'g')) AS category,
-            category IS NOT NULL AND load_no = (SELECT min(load_no) FROM raw_products)
-        FROM first_products, patterns""",
-        data_dir,
-    )
+    products = stated_rows(predict_product_categories, "known_categories", data_dir)
     found = rows_of(predict_product_categories(spark, data_dir))
     assert [row[:2] for row in found] == [(product, category) for product, category, trains in products if not trains]
     assert {predicted for *_, predicted in found} <= {category for _, category, trains in products if trains}
@@ -146,7 +140,8 @@ def test_every_other_product_gets_a_training_category(spark, data_dir):
 @pytest.mark.parametrize("category", [None, "", "lamps"])
 def test_category_suggestions_from_one_example_or_none(spark, tmp_path, category):
     products = [{"product_id": "old", "product_category_name": category}, {"product_id": "new", "product_weight_g": 5}]
-    assert rows_of(predict_product_categories(spark, write_extract(tmp_path, products=products)))[0] == ("new", None, category)
+    found = predict_product_categories(spark, write_extract(tmp_path, products=products))
+    assert rows_of(found)[0] == ("new", None, category)
 
 
 def test_most_suggested_categories_are_right(spark, large_dir):
@@ -155,7 +150,7 @@ def test_most_suggested_categories_are_right(spark, large_dir):
 
 
 def test_every_category_with_history_gets_four_forecasts(spark, data_dir):
-    units = {(category, week): size for category, week, size in query(WEEKLY_UNITS, data_dir)}
+    units = weekly_units(data_dir)
     categories = sorted({category for category, week in units if week < 0})
     found = rows_of(forecast_category_demand(spark, data_dir))
     assert [(category, (start - FORECAST_START).days, sold) for category, start, sold, _ in found] == [
@@ -165,9 +160,9 @@ def test_every_category_with_history_gets_four_forecasts(spark, data_dir):
 
 
 def test_forecasts_beat_repeating_the_last_week(spark, large_dir):
-    last_week = {category: size for category, week, size in query(WEEKLY_UNITS, large_dir) if week == -1}
+    units = weekly_units(large_dir)
     found = rows_of(forecast_category_demand(spark, large_dir))
-    naive_error = sum(abs(sold - last_week.get(category, 0)) for category, _, sold, _ in found)
+    naive_error = sum(abs(sold - units.get((category, -1), 0)) for category, _, sold, _ in found)
     assert sum(abs(sold - forecast) for *_, sold, forecast in found) <= 0.8 * naive_error
 
 
@@ -179,7 +174,7 @@ def test_the_trend_ignores_a_promotion_and_stops_at_zero():
 @pytest.mark.parametrize("count", [2, 10])
 def test_recommendations_agree_with_scoring_every_product(spark, data_dir, monkeypatch, count):
     monkeypatch.setattr(recommendations, "LONG_HEAD", 0)
-    history = purchases(data_dir, "<")
+    history = purchases(data_dir, past=True)
     popularity = Counter(product for products in history.values() for product in products)
     links = defaultdict(Counter)
     for products in history.values():
@@ -193,33 +188,40 @@ def test_recommendations_agree_with_scoring_every_product(spark, data_dir, monke
         for anchor in owned:
             for product, shared in links[anchor].items():
                 strength[product] = max(strength[product], shared / (popularity[anchor] + recommendations.PRIOR_BUYERS))
-        ranked = sorted((-strength[product], -size, product) for product, size in popularity.items() if product not in owned)
+        unowned = popularity.keys() - set(owned)
+        ranked = sorted((-strength[product], -popularity[product], product) for product in unowned)
         expected += [(buyer, rank, product) for rank, (*_, product) in enumerate(ranked[:count], 1)]
     assert rows_of(recommend_products(spark, data_dir, count=count)) == expected
 
 
 def test_recommendations_beat_the_best_sellers(spark, large_dir):
-    history, later = purchases(large_dir, "<"), purchases(large_dir, ">=")
+    history, later = purchases(large_dir, past=True), purchases(large_dir, past=False)
     popularity = Counter(product for products in history.values() for product in products)
     best_sellers = sorted(popularity, key=lambda product: (-popularity[product], product))
     plain_hits = 0
     for buyer in history.keys() & later.keys():
         unowned = [product for product in best_sellers[: 10 + len(history[buyer])] if product not in history[buyer]]
         plain_hits += any(product in later[buyer] for product in unowned[:10])
-    hits = {buyer for buyer, _, product in rows_of(recommend_products(spark, large_dir)) if product in later.get(buyer, ())}
+    recommended = rows_of(recommend_products(spark, large_dir))
+    hits = {buyer for buyer, _, product in recommended if product in later.get(buyer, ())}
     assert len(hits) >= 1.5 * plain_hits
 
 
 def test_planted_complaint_themes_are_found_and_traced_to_their_sellers(spark, tmp_path):
     # The comments are made up: each seller's unhappy buyers draw on that seller's words, and everyone on the filler.
-    themes = {"slow": ["late", "waiting", "weeks"], "rough": ["broken", "cracked", "dented"], "mixed": ["colour", "size", "wrong"]}
+    themes = {
+        "slow": ["late", "waiting", "weeks"],
+        "rough": ["broken", "cracked", "dented"],
+        "mixed": ["colour", "size", "wrong"],
+    }
     filler, random = ["the", "parcel", "was", "it", "very"], Random(1)
     reviews, lines = [], []
     for number in range(600):
         seller, score = random.choice(list(themes)), random.choice([1, 5])
         words = random.sample(filler, 3) + random.sample(themes[seller] if score == 1 else ["fine", "thanks"], 2)
-        reviews.append({"review_id": str(number), "order_id": str(number), "review_score": score, "review_comment_message": " ".join(words)})
-        lines += [{"order_id": str(number), "order_item_id": item, "product_id": "p", "seller_id": seller} for item in (1, 2)]
+        order, message = {"order_id": f"o{number}"}, " ".join(words)
+        reviews.append({**order, "review_id": f"r{number}", "review_score": score, "review_comment_message": message})
+        lines += [{**order, "order_item_id": item, "product_id": "p", "seller_id": seller} for item in (1, 2)]
     found = review_complaint_themes(spark, write_extract(tmp_path, order_reviews=reviews, order_items=lines))
     sellers = found.where("subject_kind = 'seller'").collect()
     assert {row.subject: sorted(row.top_words.split()) for row in sellers} == themes

@@ -38,7 +38,8 @@ def test_kept_rows_with_unreadable_times_are_reported(spark, tmp_path):
     ]
     assert clean_orders(spark, write_extract(tmp_path, orders=orders), str(tmp_path / "clean")).count() == 2
     [reported] = read_rows(str(tmp_path), "clean/part=unreadable")
-    assert (reported["order_id"], json.loads(reported["unreadable_times"])) == ("damaged", {"order_approved_at": "2023-02-30"})
+    assert reported["order_id"] == "damaged"
+    assert json.loads(reported["unreadable_times"]) == {"order_approved_at": "2023-02-30"}
 
 
 def test_lines_without_a_dated_order_are_quarantined(spark, tmp_path):
@@ -61,10 +62,11 @@ def test_lines_without_a_dated_order_are_quarantined(spark, tmp_path):
     ],
 )
 def test_product_options(spark, tmp_path, options, weight, english):
+    product, category = {"product_id": "p", "product_category_name": "Luzes "}, {"product_category_name": "luzes"}
     data_dir = write_extract(
         tmp_path,
-        products=[{"product_id": "p", "product_category_name": "Luzes ", "product_weight_g": grams} for grams in (None, 10, 20)],
-        categories=[{"product_category_name": "luzes", "product_category_name_english": name} for name in ("Lamps", "later")],
+        products=[{**product, "product_weight_g": grams} for grams in (None, 10, 20)],
+        categories=[{**category, "product_category_name_english": name} for name in ("Lamps", "later")],
     )
     products = models.clean_source(read_extract(spark, data_dir), schema.PRODUCTS, options)
     assert rows_of(products.select("product_weight_g", "product_category_name_english")) == [(weight, english)]

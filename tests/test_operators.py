@@ -59,7 +59,8 @@ def test_compare_versions_counts_added_removed_and_altered_rows(spark, target):
 
 def test_keep_first_takes_whole_rows_and_treats_null_keys_as_one(spark):
     columns = {"k": TEXT, "row_seq": WHOLE, "load_no": WHOLE}
-    rows = small_table(spark, [("a", 5, 2), ("a", 1, 1), ("a", 4, 2), (None, 3, 1), (None, 2, 1)], columns).repartition(4)
+    records = [("a", 5, 2), ("a", 1, 1), ("a", 4, 2), (None, 3, 1), (None, 2, 1)]
+    rows = small_table(spark, records, columns).repartition(4)
     assert rows_of(keep_first(rows, ["k"])) == [(None, 2, 1), ("a", 1, 1)]
     assert rows_of(keep_first(rows, ["k"], latest_load())) == [(None, 2, 1), ("a", 4, 2)]
 
@@ -87,12 +88,19 @@ def test_missing_parents_allows_null_and_repeated_keys(spark):
     assert rows_of(missing_parents(children, parents, "k", F.count("*"))) == [(2, 2)]
 
 
-def test_key_filter_broadcasts_only_within_its_bound(spark, monkeypatch):
-    table, wanted = spark.range(1000), spark.range(10, 15)
-    assert KeyFilter(wanted, ["id"]).narrow(table, table_rows=10**9).count() == 5
-    assert KeyFilter(wanted, ["id"]).narrow(table, table_rows=1000) is table
-    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 4)
-    assert KeyFilter(wanted, ["id"]).narrow(table, table_rows=10**9) is table
+def test_key_filter_keeps_every_wanted_key_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 128)
+    table, wanted = spark.range(50_000), spark.range(1000)
+    narrowed = KeyFilter(wanted, ["id"]).narrow(table, table_rows=10**9)
+    assert narrowed.where("id < 1000").count() == 1000
+    assert narrowed.count() < 4000
+
+
+def test_key_filter_stands_aside_for_a_small_table_or_too_many_keys(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 128)
+    table = spark.range(50_000)
+    assert KeyFilter(spark.range(5), ["id"]).narrow(table, table_rows=50_000) is table
+    assert KeyFilter(spark.range(5000), ["id"]).narrow(table, table_rows=10**9) is table
 
 
 @pytest.mark.parametrize("max_values", [3, 10_000])
@@ -108,7 +116,8 @@ def test_group_medians_are_exact_however_large_the_group(spark, like_a_cluster,
         "small": [1.0, 2.0],
     }
     records = [(key, value, value and -value) for key, values in groups.items() for value in values]
-    medians = group_medians(small_table(spark, records, {"k": TEXT, "x": REAL, "y": REAL}), ["k"], ["x", "y"], max_values)
+    rows = small_table(spark, records, {"k": TEXT, "x": REAL, "y": REAL})
+    medians = group_medians(rows, ["k"], ["x", "y"], max_values)
     found = {key: (x, y) for key, x, y in medians.collect()}
     known = {key: [value for value in values if value is not None] for key, values in groups.items()}
     middles = {key: statistics.median(values) if values else None for key, values in known.items()}
@@ -125,7 +134,7 @@ def test_running_totals_continue_across_partitions(spark, like_a_cluster):
 @pytest.mark.parametrize("size", [0, 1, 3, 203])
 def test_tile_tops_are_exact(spark, like_a_cluster, size):
     tops = tile_tops(spark.range(size), {"tied": F.col("id") % 3, "falling": -F.col("id")}, tiles=5)
-    values = {"tied": sorted(number % 3 for number in range(size)), "falling": sorted(-number for number in range(size))}
+    values = {"tied": sorted(number % 3 for number in range(size)), "falling": range(1 - size, 1)}
     places = [math.ceil(tile * size / 5) for tile in range(1, 6) if size]
     assert tops == {name: [ordered[place - 1] for place in places] for name, ordered in values.items()}
 

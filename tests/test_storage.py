@@ -67,7 +67,8 @@ def test_folders_are_combined_without_changing_the_rows(store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
     expected = dict.fromkeys(range(20), "old")
     for step in range(9):
-        changes = [(key, f"v{step}", UPDATED) for key in (0, 2 * step + 1, 2 * step + 2)] + [(20 + step, "new", INSERTED)]
+        changes = [(key, f"v{step}", UPDATED) for key in (0, 2 * step + 1, 2 * step + 2)]
+        changes.append((20 + step, "new", INSERTED))
         with store.transaction():
             merge(store, *changes)
         expected |= {key: value for key, value, _ in changes}

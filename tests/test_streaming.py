@@ -58,6 +58,7 @@ def test_stream_resumes_without_losing_or_doubling_rows(spark, awkward_dir, tmp_
     if job is stream_order_files:
         files = read_rows(awkward_dir, LANDING_TABLE)
         assert rows_of(result) == order_table(files)
-        assert TableStore(spark, location).row_count(FILE_REPORT) == sum(file["source_name"] == "orders" for file in files)
+        order_files = [file for file in files if file["source_name"] == "orders"]
+        assert TableStore(spark, location).row_count(FILE_REPORT) == len(order_files)
     else:
         assert_same_table(result.toArrow(), run_sql(statement_of(job), awkward_dir))

@@ -1,4 +1,4 @@
-"""What a load leaves behind: staging, quarantine, audit, refusals and restarts. Faulty rows are made up for the tests."""
+"""Staging, quarantine, audit, refusals and restarts of loads. Faulty rows are made up for the tests."""
 
 import json
 from pathlib import Path
@@ -150,7 +150,8 @@ def test_a_strict_load_overlooks_faults_in_rows_that_cleaning_drops(extract_of,
         geolocation=[{"geolocation_city": "nowhere"}],
     )
     warehouse.load(later, strict=True)
-    assert rows_of(warehouse.read("fact_order_items").select("order_id", "date_key")) == [("o1", 20230107), ("o2", 20230107)]
+    fact = warehouse.read("fact_order_items")
+    assert rows_of(fact.select("order_id", "date_key")) == [("o1", 20230107), ("o2", 20230107)]
 
 
 def test_merging_addresses_twice_changes_nothing(spark, awkward_dir, tmp_path):
