@@ -30,8 +30,6 @@ class Source:
     """Columns without which a row is passed over, as if it had not been sent."""
     needs: tuple[str, ...] = ()
     """Further columns without which the first row of a key is rejected."""
-    has_free_text: bool = False
-    """Whether values may span lines."""
 
     @property
     def required(self) -> tuple[str, ...]:
@@ -127,7 +125,6 @@ ORDER_REVIEWS = Source(
     key=("review_id",),
     ids=("review_id",),
     needs=("order_id",),
-    has_free_text=True,
 )
 ORDERS = Source(
     "orders",

@@ -1,23 +1,19 @@
-"""Reading a folder that holds one CSV export per source, each a file or a folder of part files of any size.
-
-This uses Spark's CSV reader. It follows the storefronts' dialect except that a field with text after its closing quote
-is kept as it was written, quotes included.
-"""
+"""Reading a folder that holds one CSV export per source, each a file or a folder of part files of any size."""
 
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.concurrency import run_together
 from starmill.functions.aggregates import total
-from starmill.schema import SOURCES, TEXT, Source, ddl
-from starmill.sources import csv_format
+from starmill.schema import SOURCES, TEXT, WHOLE, Source
+from starmill.sources import csv_format, csv_lines
 from starmill.sources.csv_format import EMPTY, MALFORMED, MISSING, OK
-from starmill.sources.extract import Extract
+from starmill.sources.extract import Extract, UnusableExtract
 from starmill.storage.filesystem import FileSystem
 from starmill.storage.parquet import Part, read_parts, set_aside
 from starmill.storage.scratch import scratch_folder
@@ -49,10 +45,13 @@ def read_csv_folder(
 ) -> dict[str, Export]:
     """Read each source from the files that match its pattern, going on after a missing, empty or malformed one.
 
-    The text is parsed once, into Parquet under ``location``, by default in scratch space. A bad record makes its
-    whole source malformed, unless reading is ``lenient``; short records are padded with nulls.
+    The text is parsed once, into Parquet under ``location``, by default in scratch space. All files of a source must
+    have the same header. A bad record makes its whole source malformed, unless reading is ``lenient``; short records
+    are padded with nulls.
     """
     patterns = {**DEFAULT_PATTERNS, **(patterns or {})}
+    if unknown := patterns.keys() - SOURCES.keys():
+        raise UnusableExtract(f"{', '.join(sorted(unknown))} is not among the sources {', '.join(SOURCES)}")
     location = location or scratch_folder(spark, "exports")
     files = FileSystem(spark, folder)
 
@@ -70,38 +69,53 @@ def usable_sources(exports: Mapping[str, Export]) -> Extract:
     return {name: export.rows for name, export in exports.items() if export.status == OK}
 
 
-def scan_csv(spark: SparkSession, paths: Sequence[str], source: Source, header: Sequence[str]) -> DataFrame:
-    """The records of files that all have the given header, as raw rows with a count of their ``unreadable_numbers``.
-
-    Only bad records have a ``record_text``. Spark may pack the blocks of files into tasks in any order, so ``row_seq``
-    begins with the file and the block.
-    """
-    schema = ddl(dict.fromkeys([*header, "record_text"], TEXT))
-    reader = _reader(spark, source).schema(schema).options(enforceSchema=False, columnNameOfCorruptRecord="record_text")
-    place_in_task = F.monotonically_increasing_id().alias("place")
-    position = F.struct("_metadata.file_path", "_metadata.file_block_start", place_in_task)
-    records = reader.csv(list(paths)).withColumn("row_seq", position)
-    records = records.replace(list(csv_format.NULL_TOKENS), None, list(header))
-    lost = " + ".join(f"int({column} IS NOT NULL AND typed.{column} IS NULL)" for column in source.columns)
-    # Spark hands over the text of short records too, and those are not bad.
-    text = F.col("record_text")
-    return records.withColumn("typed", F.struct(*csv_format.typed(source.raw_columns))).select(
-        "row_seq",
-        "typed.*",
-        F.expr(lost).alias("unreadable_numbers"),
-        F.when(~csv_format.is_complete(text, len(header)), text).alias("record_text"),
-    )
-
-
 def _read_export(spark: SparkSession, paths: list[str], source: Source, folder: str, lenient: bool) -> Export:
     if not paths:
         return Export(MISSING)
-    if spark.read.text(paths).where("value != ''").isEmpty():
+    lines, text = csv_lines.read_lines(spark, paths), F.col("text")
+    headers = lines.where((F.col("block") == 0) & csv_format.has_header(text)).limit(1)
+    first_record = csv_format.first_record(text)
+    header = headers.select(first_record.alias("text"), csv_format.split_fields(first_record).alias("names")).first()
+    if header is None:
         return Export(EMPTY)
-    header = _reader(spark, source).csv(paths).columns
-    if sorted(header) != sorted(source.columns):
+    files = lines.groupBy("file").agg(
+        F.bool_or(text.startswith(header.text) & (first_record == header.text)).alias("has_header"),
+        F.bool_or(csv_lines.ends_inside_quotes(text)).alias("has_breaks"),
+    )
+    all_have_header, any_has_breaks = files.agg(F.bool_and("has_header"), F.bool_or("has_breaks")).first()
+    if sorted(header.names) != sorted(source.columns) or not all_have_header:
         return Export(MALFORMED)
-    return _convert(scan_csv(spark, paths, source, header), source, folder, lenient)
+    records = _split(csv_lines.join_continued_lines(lines) if any_has_breaks else lines)
+    return _convert(_parse(records.where(text != header.text), source, header.names), source, folder, lenient)
+
+
+def _split(lines: DataFrame) -> DataFrame:
+    """The ``text`` and ``row_seq`` of each record. A line has none if it is empty, and several if CR ends them."""
+    text = F.col("text")
+    has_returns = text.contains("\r") & ~csv_lines.ends_inside_quotes(text)
+    records = F.when(has_returns, csv_format.split_records(text)).when(text != "", F.array(text))
+    split = lines.select(*csv_lines.POSITION, F.posexplode(records).alias("in_line", "text"))
+    return split.select(F.struct(*csv_lines.POSITION, "in_line").alias("row_seq"), "text")
+
+
+def _parse(records: DataFrame, source: Source, header: Sequence[str]) -> DataFrame:
+    """Raw rows with a count of their ``unreadable_numbers``. Only bad ones have a ``record_text``."""
+    text = F.col("text")
+    fields = {name: F.get("fields", header.index(name)) for name in source.columns}
+    numbers = {name: _read_number(fields[name], kind) for name, kind in source.raw_columns.items() if kind != TEXT}
+    unreadable = ((fields[name].isNotNull() & number.isNull()).cast("int") for name, number in numbers.items())
+    is_bad = (F.size("fields") > len(header)) | csv_lines.ends_inside_quotes(text)
+    return records.withColumn("fields", F.transform(csv_format.split_fields(text), csv_format.null_if_token)).select(
+        "row_seq",
+        *(value.alias(name) for name, value in (fields | numbers).items()),
+        sum(unreadable, F.lit(0)).alias("unreadable_numbers"),
+        F.when(is_bad, text).alias("record_text"),
+    )
+
+
+def _read_number(field: Column, kind: str) -> Column:
+    """Export tools also write exponents, and give whole numbers a ``.0`` in columns that have gaps."""
+    return (F.regexp_replace(field, r"\.0*\z", "") if kind == WHOLE else field).try_cast(kind)
 
 
 def _convert(records: DataFrame, source: Source, folder: str, lenient: bool) -> Export:
@@ -117,8 +131,3 @@ def _convert(records: DataFrame, source: Source, folder: str, lenient: bool) ->
     if not good.rows:
         return Export(EMPTY, bad_records=bad)
     return Export(OK, read_parts(records.sparkSession, [good], dict(records.dtypes)).drop("record_text"), bad, lost)
-
-
-def _reader(spark: SparkSession, source: Source) -> DataFrameReader:
-    """Line breaks inside values keep a file from being split among tasks, so they are allowed only in free text."""
-    return spark.read.options(header=True, escape='"', multiLine=source.has_free_text)

@@ -29,6 +29,7 @@ def load_folder(
     tells what became of each. Otherwise it must hold a usable CSV export of every source, found by ``patterns``.
     """
     warehouse = Warehouse(spark, location)
+    warehouse.require_idle()
     if FileSystem(spark, source_folder).exists(f"{source_folder}/{LANDING_TABLE}"):
         files = unpack(read_landing(spark, source_folder), scratch_folder(spark, "unpacked"))
         with warehouse.store.transaction():

@@ -90,6 +90,10 @@ class Warehouse:
         """The number of the load that is staged but not yet published."""
         return self.store.notes.get("pending", {}).get("load_no")
 
+    def require_idle(self) -> None:
+        if self.pending_load is not None:
+            raise LoadPending(f"Load {self.pending_load} has to be finished or abandoned first")
+
     def load(
         self,
         extract: Extract,
@@ -129,10 +133,9 @@ class Warehouse:
         Without a ``load_no`` the load gets the next number. A load that is already staged is not staged again. Rows
         that break a constraint will be quarantined, or with ``strict`` make the warehouse refuse the whole load.
         """
-        if self.pending_load is not None:
-            if load_no == self.pending_load:
-                return
-            raise LoadPending(f"Load {self.pending_load} has to be finished or abandoned first")
+        if load_no is not None and load_no == self.pending_load:
+            return
+        self.require_idle()
         check_extract(extract, models.sources_of(tables, options))
         if load_no is None:
             load_no = (self.last_load or 0) + 1

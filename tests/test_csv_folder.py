@@ -2,15 +2,19 @@
 
 from datetime import datetime
 from pathlib import Path
+from random import Random
 
 import pytest
 
 from starmill.schema import SOURCES
+from starmill.sources import csv_lines
 from starmill.sources.csv_folder import read_csv_folder
 from starmill.sources.extract import UnusableExtract
 from starmill.warehouse.files import load_folder
+from tests.support.awkward import FIELD_DAMAGE
 from tests.support.compare import rows_of
 from tests.support.exports import write_exports
+from tests.support.plain_csv import read_file
 
 
 @pytest.fixture
@@ -46,13 +50,15 @@ def test_free_text_null_tokens_and_short_records(spark, folder):
     assert records(spark, folder, "order_reviews") == [
         ("r1", "o1", 5, None, 'one, "two"\nthree\\', "2023-01-01", None),
         ("r2", None, None, " NA", None, None, None),
-        ("r3", "o3", 1, '"a"b', long_text, None, None),
+        ("r3", "o3", 1, "ab", long_text, None, None),
     ]
 
 
-def test_unreadable_numbers_are_counted(spark, folder):
-    (folder / "shop_order_payments.csv").write_text(header("order_payments") + "o1,one,wallet,NA,1e3\n")
-    assert read_csv_folder(spark, str(folder))["order_payments"].unreadable_numbers == 2
+def test_numbers_are_read_as_export_tools_write_them_and_the_rest_is_counted(spark, folder):
+    (folder / "shop_order_payments.csv").write_text(header("order_payments") + "o1,1.0,x,NA,5e-2\no2,one,x,2.5,1;5\n")
+    export = read_csv_folder(spark, str(folder))["order_payments"]
+    assert rows_of(export.rows.drop("row_seq")) == [("o1", 1, "x", None, 0.05), ("o2", None, "x", None, None)]
+    assert export.unreadable_numbers == 3
 
 
 def test_columns_go_by_header_name(spark, folder):
@@ -61,14 +67,25 @@ def test_columns_go_by_header_name(spark, folder):
     assert records(spark, folder, "sellers") == [("s1", "007", "Tel", "KE")]
 
 
-def test_file_order_survives_splitting(spark, folder, settings):
-    settings({"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.openCostInBytes": 1})
+def test_records_and_their_order_survive_splitting_at_any_line(spark, folder, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1})
+    fields = [*FIELD_DAMAGE, '"\n"', '"\n,"', '"\n""\n\n"', '"' + "a line\n" * 300 + '"', "plain"]
+    random, expected = Random(4), []
     (folder / "parts").mkdir()
-    for part, numbers in enumerate([range(100), range(100, 3000), range(3000, 3200)]):
-        text = header("sellers") + "".join(f"s{number},1,a,b\n" for number in numbers)
+    for part, size in enumerate([5, 120, 30]):
+        lines = (",".join(random.choices(fields, k=4)) + random.choice(["\n", "\r\n", "\r"]) for _ in range(size))
+        text = header("sellers") + "".join(lines)
         (folder / "parts" / f"{part}.csv").write_text(text)
-    found = records(spark, folder, "sellers", patterns={"sellers": "parts"})
-    assert [seller for seller, *_ in found] == [f"s{number}" for number in range(3200)]
+        expected += [tuple(record.values()) for record in read_file({"source_name": "sellers", "content": text})[1]]
+    assert len(expected) == 155
+    assert records(spark, folder, "sellers", patterns={"sellers": "parts"}) == expected
+
+
+def test_a_stray_quote_does_not_gather_the_rest_of_the_file(spark, folder, monkeypatch):
+    monkeypatch.setattr(csv_lines, "MAX_RECORD_BYTES", 100)
+    (folder / "shop_sellers.csv").write_text(header("sellers") + 's0,"stray\n' + "s,1,a,b\n" * 50)
+    export = read_csv_folder(spark, str(folder), lenient=True)["sellers"]
+    assert (export.rows.count(), export.bad_records.rows) == (50, 1)
 
 
 def test_unusable_sources_are_reported_and_stop_the_load(spark, folder, tmp_path):
@@ -76,16 +93,22 @@ def test_unusable_sources_are_reported_and_stop_the_load(spark, folder, tmp_path
     (folder / "shop_products.csv").write_text(header("products"))
     (folder / "shop_sellers.csv").write_text(header("sellers") + "s1,1,a,b,\n")
     (folder / "shop_customers.csv").write_text("id,name\n1,x\n")
-    (folder / "shop_order_reviews.csv").write_text(header("order_reviews") + 'r1,o1,5,,"cut off')
+    (folder / "shop_order_reviews.csv").write_text(header("order_reviews") + 'r1,o1,5,,"cut\r\noff')
+    (folder / "more_categories.csv").write_text("product_category_name_english,product_category_name\ntoys,x\n")
     patterns = {"geolocation": "absent.csv"}
     statuses = {name: export.status for name, export in read_csv_folder(spark, str(folder), patterns).items()}
     faults = {"geolocation": "missing", "orders": "empty", "products": "empty"}
-    faults |= dict.fromkeys(["sellers", "customers", "order_reviews"], "malformed")
+    faults |= dict.fromkeys(["sellers", "customers", "order_reviews", "categories"], "malformed")
     assert statuses == dict.fromkeys(SOURCES, "ok") | faults
     with pytest.raises(UnusableExtract, match="customers is absent; geolocation is absent"):
         load_folder(spark, str(folder), str(tmp_path / "warehouse"), patterns=patterns)
 
 
+def test_a_pattern_for_an_unknown_source_is_refused(spark, folder):
+    with pytest.raises(UnusableExtract, match="seller is not among the sources"):
+        read_csv_folder(spark, str(folder), {"seller": "x.csv"})
+
+
 def test_lenient_reading_sets_single_records_aside(spark, folder):
     (folder / "shop_sellers.csv").write_text(header("sellers") + 's1,1,a,b\ns2,1,a,b,extra\ns3,"open,a,b\n')
     export = read_csv_folder(spark, str(folder), lenient=True)["sellers"]
