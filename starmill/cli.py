@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.catalog import JOBS, JOBS_BY_TOPIC
 from starmill.plans.cleaning import Imputation
-from starmill.plans.models import ModelOptions, Translation
+from starmill.plans.models import Translation
 from starmill.schema import STAR
 from starmill.session import MissingSetting, build_session
 from starmill.sources.database import Database
 from starmill.sources.extract import UnusableExtract
 from starmill.warehouse.files import load_folder
-from starmill.warehouse.loader import AUDIT, LoadPending, LoadRefused, NothingPending, Warehouse
+from starmill.warehouse.loader import AUDIT, LoadOptions, LoadPending, LoadRefused, NothingPending, Warehouse
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -50,10 +50,8 @@ def run(args: argparse.Namespace) -> None:
 
 def load(args: argparse.Namespace) -> None:
     """Load a folder of CSV files into a warehouse."""
-    options = ModelOptions(args.imputation, args.translation, args.numeric_zips)
-    warehouse = load_folder(
-        _session(args), args.folder, args.warehouse, strict=args.strict, options=options, patterns=dict(args.files)
-    )
+    options = LoadOptions(args.imputation, args.translation, args.numeric_zips, args.strict)
+    warehouse = load_folder(_session(args), args.folder, args.warehouse, options, dict(args.files))
     _deliver(warehouse.of_last_load(AUDIT))
 
 

@@ -8,7 +8,7 @@ from starmill.functions.numbers import nan_to_null
 from starmill.functions.text import trim_lower
 from starmill.functions.times import parse_time
 from starmill.operators.dedup import EARLIEST_LOAD
-from starmill.operators.frames import melt, union_labelled
+from starmill.operators.frames import melt, union_all, union_labelled
 from starmill.operators.integrity import missing_parents
 from starmill.operators.joins import lookup
 from starmill.operators.nulls import all_known
@@ -18,9 +18,15 @@ from starmill.storage.scratch import materialize
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The business keys that repeat inside one load. A ``version_count`` of 1 means that the rows are mere copies."""
-    keyed = {name: source for name, source in SOURCES.items() if source.key}
-    found = {name: _repeated_keys(read_source(spark, data_dir, source), source) for name, source in keyed.items()}
+    """The business keys that repeat inside one load. A ``version_count`` of 1 means that the rows are mere copies.
+
+    Most keys do not repeat. Counting short hashes rules those out first, so that few whole rows are compared.
+    """
+    sources = [source for source in SOURCES.values() if source.key]
+    keyed = {source.name: _with_key(read_source(spark, data_dir, source), source) for source in sources}
+    hashes = union_all(rows.select("key_hash") for rows in keyed.values()).groupBy("key_hash").count()
+    suspects = materialize(hashes.where("count > 1").drop("count"), "suspects")
+    found = {name: _repeated_keys(lookup(rows, suspects, "key_hash", "semi")) for name, rows in keyed.items()}
     return union_labelled(found, "source_name")
 
 
@@ -64,13 +70,20 @@ def required_value_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled(found, "source_name").distinct()
 
 
-def _repeated_keys(rows: DataFrame, source: Source) -> DataFrame:
+def _with_key(rows: DataFrame, source: Source) -> DataFrame:
+    """The rows as they compare, without ``row_seq`` and with NaN as null, and with their key in a common form."""
     id_column, *number_column = source.key
-    key_id = trim_lower(id_column) if source is schema.CATEGORIES else F.col(id_column)
-    key_number = F.col(*number_column) if number_column else F.lit(0).cast(WHOLE)
-    values = [nan_to_null(name).alias(name) if kind == REAL else name for name, kind in source.columns.items()]
-    versions = rows.where(all_known(source.key)).groupBy("load_no", *values).count()
-    keys = versions.groupBy("load_no", key_id.alias("key_id"), key_number.alias("key_number"))
+    key = {
+        "key_id": trim_lower(id_column) if source is schema.CATEGORIES else F.col(id_column),
+        "key_number": F.col(*number_column) if number_column else F.lit(0).cast(WHOLE),
+    }
+    key_hash = F.xxhash64(F.lit(source.name), "load_no", *key.values())
+    amounts = {name: nan_to_null(name) for name, kind in source.columns.items() if kind == REAL}
+    return rows.where(all_known(source.key)).drop("row_seq").withColumns({**key, "key_hash": key_hash, **amounts})
+
+
+def _repeated_keys(rows: DataFrame) -> DataFrame:
+    keys = rows.groupBy(rows.columns).count().groupBy("load_no", "key_id", "key_number")
     return keys.agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count")).where("row_count > 1")
 
 

@@ -7,10 +7,14 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # With over 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide hot keys from it.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Join by hash table instead of sorting when every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Writes that split rows among a few folders keep a file open in each instead of sorting the rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
     # One load compiles several hundred plan fragments, and the next load needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression would take longer than building the expression.

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from starmill.concurrency import run_together
 from starmill.functions.aggregates import total
+from starmill.operators.frames import union_labelled
 from starmill.schema import SOURCES, TEXT, WHOLE, Source
 from starmill.sources import csv_format, csv_lines
 from starmill.sources.csv_format import EMPTY, MALFORMED, MISSING, OK
 from starmill.sources.extract import Extract, UnusableExtract
 from starmill.storage.filesystem import FileSystem
-from starmill.storage.parquet import Part, read_parts, set_aside
+from starmill.storage.parquet import read_parts, set_aside
 from starmill.storage.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -30,8 +31,8 @@ class Export:
     status: str
     rows: DataFrame | None = None
     """The raw rows, if the status is ``ok``."""
-    bad_records: Part | None = None
-    """Records with too many fields or an open quote, as ``row_seq`` and ``record_text``."""
+    bad_records: DataFrame | None = None
+    """The ``file`` and ``record_text`` of records with too many fields or an open quote, if there are any."""
     unreadable_numbers: int = 0
     """How many fields of number columns held other text and became null."""
 
@@ -69,6 +70,12 @@ def usable_sources(exports: Mapping[str, Export]) -> Extract:
     return {name: export.rows for name, export in exports.items() if export.status == OK}
 
 
+def bad_records(exports: Mapping[str, Export]) -> DataFrame | None:
+    """The bad records of all sources, if there are any."""
+    found = {name: export.bad_records for name, export in exports.items() if export.bad_records is not None}
+    return union_labelled(found, "source_name") if found else None
+
+
 def _read_export(spark: SparkSession, paths: list[str], source: Source, folder: str, lenient: bool) -> Export:
     if not paths:
         return Export(MISSING)
@@ -124,10 +131,10 @@ def _convert(records: DataFrame, source: Source, folder: str, lenient: bool) ->
     good, bad = set_aside(records, F.isnotnull("record_text"), folder, "bad")
     if lost := numbers.get["lost"]:
         log.warning("%d numbers in %s cannot be read and are taken as null", lost, source.name)
+    rows, faulty = (read_parts(records.sparkSession, [part], dict(records.dtypes)) for part in (good, bad))
+    listed = faulty.select("row_seq.file", "record_text") if bad.rows else None
     if bad.rows:
-        log.warning("%d bad %s records are listed in %s", bad.rows, source.name, bad.folder)
+        log.warning("%d records in %s have too many fields or an open quote", bad.rows, source.name)
     if bad.rows and not lenient:
-        return Export(MALFORMED, bad_records=bad)
-    if not good.rows:
-        return Export(EMPTY, bad_records=bad)
-    return Export(OK, read_parts(records.sparkSession, [good], dict(records.dtypes)).drop("record_text"), bad, lost)
+        return Export(MALFORMED, bad_records=listed)
+    return Export(OK, rows.drop("record_text"), listed, lost) if good.rows else Export(EMPTY, bad_records=listed)

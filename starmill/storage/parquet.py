@@ -18,6 +18,9 @@ class Part:
     rows: int
 
 
+NO_ROWS = Part("", 0)
+
+
 def read_parts(spark: SparkSession, parts: Iterable[Part], columns: Columns) -> DataFrame:
     """The rows of any number of folders."""
     folders = [part.folder for part in parts if part.rows]
@@ -40,7 +43,8 @@ def write_split(
     """
     observation = Observation()
     counted = rows.observe(observation, *(F.expr(f"count_if({by} = '{label}') AS {label}") for label in labels))
-    counted.sortWithinPartitions(by, *order).write.partitionBy(by).parquet(folder)
+    ordered = counted.sortWithinPartitions(by, *order) if order else counted
+    ordered.write.partitionBy(by).parquet(folder)
     return {label: Part(f"{folder}/{by}={label}", count) for label, count in observation.get.items()}
 
 

@@ -3,6 +3,8 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,12 +20,19 @@ _lock = threading.Lock()
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The name of a new folder on shared storage that lasts as long as the application."""
-    shared = shared_folder(spark)
-    application = (spark.sparkContext.applicationId, shared)
-    with _lock:
-        if application not in _application_folders:
-            _application_folders[application] = FileSystem(spark, shared).new_temporary_folder(shared, "starmill")
-    return f"{_application_folders[application]}/{label}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """The name of a new folder on shared storage that lasts only as long as the block."""
+    parent = _application_folder(spark)
+    files = FileSystem(spark, parent)
+    folder = files.new_folder(parent, label)
+    try:
+        yield folder
+    finally:
+        files.discard(folder)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,3 +58,12 @@ def materialize_if_any(rows: DataFrame, label: str) -> DataFrame | None:
     """Like ``materialize``, but None if there are no rows. Suits the work that is left after a step of a loop."""
     part = write_part(rows, scratch_folder(rows.sparkSession, label))
     return rows.sparkSession.read.schema(rows.schema).parquet(part.folder) if part.rows else None
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    application = (spark.sparkContext.applicationId, shared)
+    with _lock:
+        if application not in _application_folders:
+            _application_folders[application] = FileSystem(spark, shared).new_temporary_folder(shared, "starmill")
+        return _application_folders[application]

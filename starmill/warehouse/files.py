@@ -2,41 +2,52 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmill.plans.models import DEFAULT_OPTIONS, ModelOptions
-from starmill.sources.csv_folder import read_csv_folder, usable_sources
-from starmill.sources.landing import LANDING_TABLE, REPORT_COLUMNS, read_landing, unpack
+from starmill.schema import WHOLE
+from starmill.sources.csv_folder import bad_records, read_csv_folder, usable_sources
+from starmill.sources.landing import LANDING_TABLE, read_landing, unpack
 from starmill.storage.filesystem import FileSystem
-from starmill.storage.scratch import scratch_folder
-from starmill.warehouse.loader import Warehouse
+from starmill.storage.scratch import working_folder
+from starmill.warehouse.loader import DEFAULT_LOAD, LoadOptions, Warehouse
 
-FILE_REPORT = "file_report"
+FILE_REPORT, BAD_RECORDS = "file_report", "bad_records"
 
 
 def load_folder(
     spark: SparkSession,
     source_folder: str,
     location: str,
-    *,
-    strict: bool = False,
-    options: ModelOptions = DEFAULT_OPTIONS,
+    options: LoadOptions = DEFAULT_LOAD,
     patterns: Mapping[str, str] | None = None,
 ) -> Warehouse:
     """Read, clean, model, stage, merge and publish a folder's files as one load of the warehouse at ``location``.
 
     If the folder holds a landing table, all its well-formed files make the load, and the warehouse's ``file_report``
     tells what became of each. Otherwise it must hold a usable CSV export of every source, found by ``patterns``.
+    Records there that cannot be split into their fields go to ``bad_records``, and stop a strict load.
     """
     warehouse = Warehouse(spark, location)
     warehouse.require_idle()
-    if FileSystem(spark, source_folder).exists(f"{source_folder}/{LANDING_TABLE}"):
-        files = unpack(read_landing(spark, source_folder), scratch_folder(spark, "unpacked"))
-        with warehouse.store.transaction():
-            warehouse.store.create(FILE_REPORT, REPORT_COLUMNS)
-            warehouse.store.overwrite(FILE_REPORT, files.report())
-        extract = files.extract()
-    else:
-        extract = usable_sources(read_csv_folder(spark, source_folder, patterns))
-    warehouse.load(extract, strict=strict, options=options)
+    with working_folder(spark, "parsed") as parsed:
+        if FileSystem(spark, source_folder).exists(f"{source_folder}/{LANDING_TABLE}"):
+            files = unpack(read_landing(spark, source_folder), parsed)
+            _report(warehouse, FILE_REPORT, files.report())
+            extract = files.extract()
+        else:
+            exports = read_csv_folder(spark, source_folder, patterns, lenient=not options.strict, location=parsed)
+            if (records := bad_records(exports)) is not None:
+                _report(warehouse, BAD_RECORDS, records)
+            extract = usable_sources(exports)
+        warehouse.stage(extract, options=options)
+    warehouse.finish()
     return warehouse
+
+
+def _report(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+    """Record what reading found at once, so that it is there even if the load fails."""
+    rows = rows.withColumn("load_no", F.lit(warehouse.next_load).cast(WHOLE))
+    with warehouse.store.transaction():
+        warehouse.store.create(name, dict(rows.dtypes))
+        warehouse.store.append(name, rows)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import TypedDict
 
@@ -13,7 +14,7 @@ from starmill.operators.frames import small_table, union_all
 from starmill.operators.integrity import ConstraintViolation
 from starmill.operators.upsert import INSERTED, REJECTED, UPDATED
 from starmill.plans import models
-from starmill.plans.models import DEFAULT_OPTIONS, ModelOptions
+from starmill.plans.models import ModelOptions
 from starmill.schema import DIM_DATE, FACT_ORDER_ITEMS, STAR, TABLES, TEXT, WHOLE, Table
 from starmill.sources.extract import Extract, check_extract, split_loads
 from starmill.storage.parquet import Part
@@ -43,6 +44,19 @@ class NothingPending(RuntimeError):
     """There is no staged load to finish or abandon."""
 
 
+@dataclass(frozen=True)
+class LoadOptions(ModelOptions):
+    """Choices in loading, besides those in cleaning and modelling."""
+
+    strict: bool = False
+    """Refuse the whole load if any row breaks a constraint, instead of quarantining that row."""
+    tables: Sequence[Table] = STAR
+    """The tables to load, parents before children. The others stay as they are."""
+
+
+DEFAULT_LOAD = LoadOptions()
+
+
 class Pending(TypedDict):
     """What is recorded about a load between staging and publishing."""
 
@@ -72,12 +86,13 @@ class Warehouse:
         return self.store.read(name)
 
     def of_last_load(self, name: str) -> DataFrame:
-        """The rows that the last published load added to ``load_audit`` or ``quarantine``."""
+        """The rows that the last published load added to a table about loads, such as ``load_audit``."""
         return self.read(name).where(F.col("load_no") == self.last_load).drop("load_no")
 
     def create_views(self) -> None:
         """Make the tables, as they are published now, available to ``spark.sql`` under their names."""
-        for name in (*TABLES, AUDIT, QUARANTINE, VIOLATIONS):
+        drafts = set(map(draft_of, self.store.tables))
+        for name in self.store.tables.keys() - drafts:
             self.read(name).createOrReplaceTempView(name)
 
     @property
@@ -85,6 +100,10 @@ class Warehouse:
         """The number of the load that was published last."""
         return self.store.notes.get("last_load")
 
+    @property
+    def next_load(self) -> int:
+        return (self.last_load or 0) + 1
+
     @property
     def pending_load(self) -> int | None:
         """The number of the load that is staged but not yet published."""
@@ -94,51 +113,27 @@ class Warehouse:
         if self.pending_load is not None:
             raise LoadPending(f"Load {self.pending_load} has to be finished or abandoned first")
 
-    def load(
-        self,
-        extract: Extract,
-        load_no: int | None = None,
-        *,
-        strict: bool = False,
-        tables: Sequence[Table] = STAR,
-        options: ModelOptions = DEFAULT_OPTIONS,
-    ) -> None:
+    def load(self, extract: Extract, load_no: int | None = None, options: LoadOptions = DEFAULT_LOAD) -> None:
         """``stage`` an extract and ``finish`` its load. Loading the same extract again changes no table."""
-        self.stage(extract, load_no, strict=strict, tables=tables, options=options)
+        self.stage(extract, load_no, options)
         self.finish()
 
-    def catch_up(
-        self,
-        extract: Extract,
-        *,
-        strict: bool = False,
-        tables: Sequence[Table] = STAR,
-        options: ModelOptions = DEFAULT_OPTIONS,
-    ) -> None:
+    def catch_up(self, extract: Extract, options: LoadOptions = DEFAULT_LOAD) -> None:
         """``load`` in turn each of an extract's numbered loads that comes after the one published last."""
         for load_no, load in split_loads(extract, after=self.last_load):
-            self.load(load, load_no, strict=strict, tables=tables, options=options)
-
-    def stage(
-        self,
-        extract: Extract,
-        load_no: int | None = None,
-        *,
-        strict: bool = False,
-        tables: Sequence[Table] = STAR,
-        options: ModelOptions = DEFAULT_OPTIONS,
-    ) -> None:
-        """Clean and model an extract into the staging tables of ``tables``, creating whatever is absent.
-
-        Without a ``load_no`` the load gets the next number. A load that is already staged is not staged again. Rows
-        that break a constraint will be quarantined, or with ``strict`` make the warehouse refuse the whole load.
+            self.load(load, load_no, options)
+
+    def stage(self, extract: Extract, load_no: int | None = None, options: LoadOptions = DEFAULT_LOAD) -> None:
+        """Clean and model an extract into the staging tables, creating whatever is absent.
+
+        Without a ``load_no`` the load gets the next number. A load that is already staged is not staged again.
         """
         if load_no is not None and load_no == self.pending_load:
             return
         self.require_idle()
+        tables = options.tables
         check_extract(extract, models.sources_of(tables, options))
-        if load_no is None:
-            load_no = (self.last_load or 0) + 1
+        load_no = self.next_load if load_no is None else load_no
         with self.store.transaction():
             self._create_absent_tables()
             for name in (*TABLES, QUARANTINE):
@@ -156,7 +151,7 @@ class Warehouse:
                 }
                 for table in tables
             }
-            self.store.notes["pending"] = Pending(load_no=load_no, unchecked=strict, merged=[], counts=counts)
+            self.store.notes["pending"] = Pending(load_no=load_no, unchecked=options.strict, merged=[], counts=counts)
 
     def finish(self) -> None:
         """Take the pending load through the steps that remain, and publish it."""

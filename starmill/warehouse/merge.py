@@ -7,9 +7,17 @@ from starmill.functions.times import date_key
 from starmill.operators.dedup import keep_first
 from starmill.operators.joins import KeyFilter
 from starmill.operators.nulls import all_known
-from starmill.operators.upsert import REJECTED, differs_from_stored, match_stored, merge_outcome, retain_stored
+from starmill.operators.upsert import (
+    INSERTED,
+    REJECTED,
+    UPDATED,
+    differs_from_stored,
+    match_stored,
+    merge_outcome,
+    retain_stored,
+)
 from starmill.schema import DIM_ORDERS, FACT_ORDER_ITEMS, Table
-from starmill.storage.parquet import Part
+from starmill.storage.parquet import NO_ROWS, Part
 from starmill.storage.store import TableStore
 from starmill.warehouse.constraints import fault_columns, with_reason
 
@@ -24,6 +32,8 @@ def merge_table(store: TableStore, table: Table, load_no: int) -> dict[str, Part
 
     The first staged row of each key is its only candidate. The table's parents must have been merged.
     """
+    if not store.row_count(table.staging):
+        return dict.fromkeys([INSERTED, UPDATED, REJECTED], NO_ROWS)
     staged = store.read(table.staging)
     rows = _check(store, table, staged, _match(store, table, staged))
     outcome = F.when(F.isnotnull("reason"), REJECTED).otherwise(merge_outcome(differs_from_stored(table.updates)))

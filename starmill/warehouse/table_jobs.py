@@ -1,13 +1,15 @@
 """Jobs that rebuild one warehouse table by merging every load in turn, along with the parents that it depends on."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill import schema
-from starmill.plans.models import DEFAULT_OPTIONS, ModelOptions, sources_of
+from starmill.plans.models import sources_of
 from starmill.schema import Table
 from starmill.sources.extract import read_extract
 from starmill.storage.scratch import scratch_folder
-from starmill.warehouse.loader import Warehouse
+from starmill.warehouse.loader import DEFAULT_LOAD, LoadOptions, Warehouse
 
 
 def merge_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +59,14 @@ def merge_dim_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each load's new lines whose order, product and seller are stored; a stored line never changes."""
-    product_ids_only = ModelOptions(imputation="none", translation="none")
+    product_ids_only = LoadOptions(imputation="none", translation="none")
     return _rebuild(spark, data_dir, schema.FACT_ORDER_ITEMS, product_ids_only)
 
 
-def _rebuild(spark: SparkSession, data_dir: str, table: Table, options: ModelOptions = DEFAULT_OPTIONS) -> DataFrame:
+def _rebuild(spark: SparkSession, data_dir: str, table: Table, options: LoadOptions = DEFAULT_LOAD) -> DataFrame:
     tables = sorted(_with_ancestors(table), key=schema.STAR.index)
     warehouse = Warehouse(spark, scratch_folder(spark, table.name))
-    warehouse.catch_up(read_extract(spark, data_dir, sources_of(tables, options)), tables=tables, options=options)
+    warehouse.catch_up(read_extract(spark, data_dir, sources_of(tables, options)), replace(options, tables=tables))
     return warehouse.read(table.name)
 
 

@@ -10,7 +10,8 @@ from starmill.schema import SOURCES
 from starmill.sources import csv_lines
 from starmill.sources.csv_folder import read_csv_folder
 from starmill.sources.extract import UnusableExtract
-from starmill.warehouse.files import load_folder
+from starmill.warehouse.files import BAD_RECORDS, load_folder
+from starmill.warehouse.loader import LoadOptions
 from tests.support.awkward import FIELD_DAMAGE
 from tests.support.compare import rows_of
 from tests.support.exports import write_exports
@@ -32,7 +33,7 @@ def records(spark, folder: Path, name: str, **options) -> list[tuple]:
 
 
 def test_a_folder_becomes_a_warehouse(spark, folder, tmp_path):
-    warehouse = load_folder(spark, str(folder), str(tmp_path / "warehouse"), strict=True)
+    warehouse = load_folder(spark, str(folder), str(tmp_path / "warehouse"), LoadOptions(strict=True))
     assert rows_of(warehouse.read("dim_customers")) == [("c1", "b1", "01037", "sao tel", "KE")]
     products = warehouse.read("dim_products").select("product_id", "product_weight_g", "product_category_name_english")
     assert rows_of(products) == [("p1", 500.0, "lamps"), ("p2", 500.0, "lamps")]
@@ -85,7 +86,7 @@ def test_a_stray_quote_does_not_gather_the_rest_of_the_file(spark, folder, monke
     monkeypatch.setattr(csv_lines, "MAX_RECORD_BYTES", 100)
     (folder / "shop_sellers.csv").write_text(header("sellers") + 's0,"stray\n' + "s,1,a,b\n" * 50)
     export = read_csv_folder(spark, str(folder), lenient=True)["sellers"]
-    assert (export.rows.count(), export.bad_records.rows) == (50, 1)
+    assert (export.rows.count(), export.bad_records.count()) == (50, 1)
 
 
 def test_unusable_sources_are_reported_and_stop_the_load(spark, folder, tmp_path):
@@ -109,9 +110,9 @@ def test_a_pattern_for_an_unknown_source_is_refused(spark, folder):
         read_csv_folder(spark, str(folder), {"seller": "x.csv"})
 
 
-def test_lenient_reading_sets_single_records_aside(spark, folder):
+def test_a_lenient_load_sets_single_records_aside(spark, folder, tmp_path):
     (folder / "shop_sellers.csv").write_text(header("sellers") + 's1,1,a,b\ns2,1,a,b,extra\ns3,"open,a,b\n')
-    export = read_csv_folder(spark, str(folder), lenient=True)["sellers"]
-    assert rows_of(export.rows.select("seller_id")) == [("s1",)]
-    bad_records = spark.read.parquet(export.bad_records.folder)
-    assert rows_of(bad_records.select("record_text")) == [("s2,1,a,b,extra",), ('s3,"open,a,b',)]
+    warehouse = load_folder(spark, str(folder), str(tmp_path / "warehouse"))
+    assert rows_of(warehouse.read("dim_sellers").select("seller_id")) == [("s1",)]
+    bad_records = warehouse.of_last_load(BAD_RECORDS).select("source_name", "record_text")
+    assert rows_of(bad_records) == [("sellers", "s2,1,a,b,extra"), ("sellers", 's3,"open,a,b')]

@@ -94,7 +94,7 @@ def test_loading_the_warehouse_from_files(spark, data_dir, files, tmp_path):
             line |= {"review_id": None, "order_purchase_timestamp": bought, "date_key": int(f"{bought:%Y%m%d}")}
             expected.append(tuple(line[column] for column in schema.FACT_ORDER_ITEMS.columns))
     assert rows_of(warehouse_load_from_files(spark, data_dir, str(tmp_path))) == sorted(expected)
-    assert rows_of(Warehouse(spark, str(tmp_path)).read(FILE_REPORT)) == file_report(files)
+    assert rows_of(Warehouse(spark, str(tmp_path)).of_last_load(FILE_REPORT)) == file_report(files)
 
 
 def test_long_files_and_long_fields_are_read_whole(spark, tmp_path):

@@ -1,5 +1,8 @@
 """Every job that has a SQL statement returns exactly what the statement does."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from starmill.catalog import JOBS
@@ -7,7 +10,16 @@ from starmill.statements import has_statement, statement_of
 from tests.support.compare import assert_same_table, run_sql
 
 
+@pytest.fixture(scope="module")
+def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The jobs of all selected tests, run side by side, since on so little data each leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    runs = [(case["name"], request.getfixturevalue(f"{case['data_dir']}_dir")) for case in cases]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {run: pool.submit(lambda name, data_dir: JOBS[name](spark, data_dir).toArrow(), *run) for run in runs}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if has_statement(job)])
-def test_job_agrees_with_its_statement(spark, data_dir, name):
-    job = JOBS[name]
-    assert_same_table(job(spark, data_dir).toArrow(), run_sql(statement_of(job), data_dir))
+def test_job_agrees_with_its_statement(results, data_dir, name):
+    assert_same_table(results[name, data_dir].result(), run_sql(statement_of(JOBS[name]), data_dir))

@@ -12,10 +12,21 @@ from starmill.sources.extract import read_extract, read_source
 from starmill.statements import statement_of
 from starmill.storage.store import TableStore
 from starmill.warehouse import address_history, held_lines, loader, table_jobs
-from starmill.warehouse.loader import AUDIT, QUARANTINE, VIOLATIONS, LoadPending, LoadRefused, NothingPending, Warehouse
+from starmill.warehouse.loader import (
+    AUDIT,
+    QUARANTINE,
+    VIOLATIONS,
+    LoadOptions,
+    LoadPending,
+    LoadRefused,
+    NothingPending,
+    Warehouse,
+)
 from tests.support.compare import assert_same_table, rows_of, run_sql
 from tests.support.extracts import write_extract
 
+STRICT = LoadOptions(strict=True)
+
 ORDER = {"order_id": "o1", "customer_id": "c1", "order_status": "created", "order_purchase_timestamp": "2023-01-07"}
 LINE = {"order_id": "o1", "order_item_id": 1, "product_id": "p1", "seller_id": "s1"}
 REVIEW = {"review_id": "r1", "order_id": "o1", "review_score": 1}
@@ -42,7 +53,7 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture(scope="module")
 def sound_warehouse(spark, extract_of, tmp_path_factory) -> Warehouse:
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
-    warehouse.load(extract_of(**SOUND), strict=True)
+    warehouse.load(extract_of(**SOUND), options=STRICT)
     return warehouse
 
 
@@ -134,7 +145,7 @@ def test_a_load_that_fails_in_the_fact_merge_is_invisible_and_resumes_there(extr
 )
 def test_one_fault_refuses_a_strict_load(sound_warehouse, extract_of, rows, reason):
     with pytest.raises(LoadRefused):
-        sound_warehouse.load(extract_of(sellers=[{"seller_id": "new"}], **rows), strict=True)
+        sound_warehouse.load(extract_of(sellers=[{"seller_id": "new"}], **rows), options=STRICT)
     seen = reopened(sound_warehouse)
     outcome = (rows_of(seen.read(VIOLATIONS).select("reason")), seen.read("stage_sellers").count())
     sound_warehouse.abandon()
@@ -143,13 +154,13 @@ def test_one_fault_refuses_a_strict_load(sound_warehouse, extract_of, rows, reas
 
 
 def test_a_strict_load_overlooks_faults_in_rows_that_cleaning_drops(extract_of, warehouse):
-    warehouse.load(extract_of(**SOUND), strict=True)
+    warehouse.load(extract_of(**SOUND), options=STRICT)
     later = extract_of(
         orders=[ORDER, {**ORDER, "customer_id": "stranger", "order_approved_at": "soon"}],
         order_items=[{**LINE, "order_id": "o2"}, {"order_id": "absent", "shipping_limit_date": "soon"}],
         geolocation=[{"geolocation_city": "nowhere"}],
     )
-    warehouse.load(later, strict=True)
+    warehouse.load(later, options=STRICT)
     fact = warehouse.read("fact_order_items")
     assert rows_of(fact.select("order_id", "date_key")) == [("o1", 20230107), ("o2", 20230107)]
 
