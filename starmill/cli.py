@@ -79,7 +79,7 @@ def export(args: argparse.Namespace) -> None:
     spark = _session(args)
     warehouse, database = _existing(spark, args.warehouse), Database.from_settings(spark, or_in_memory=False)
     for table in STAR:
-        database.append(table.name, warehouse.read(table.name), table.columns)
+        database.append(table.name, warehouse.read(table.name), table.columns, args.replace)
 
 
 def _session(args: argparse.Namespace) -> SparkSession:
@@ -130,7 +130,8 @@ def _parser() -> argparse.ArgumentParser:
     add("finish", finish, "warehouse")
     add("abandon", abandon, "warehouse")
     querying = add("sql", sql, "warehouse", "query")
-    add("export", export, "warehouse")
+    exporting = add("export", export, "warehouse")
+    exporting.add_argument("--replace", action="store_true", help="delete the rows that the database's tables have")
     add("list", list_jobs)
     running = add("run", run)
     running.add_argument("job", choices=JOBS, metavar="job")

@@ -65,9 +65,11 @@ def read_csv_folder(
     return dict(zip(SOURCES, run_together(spark, (partial(read, source) for source in SOURCES.values()))))
 
 
-def usable_sources(exports: Mapping[str, Export]) -> Extract:
-    """The extract made of the sources that could be read."""
-    return {name: export.rows for name, export in exports.items() if export.status == OK}
+def complete_extract(exports: Mapping[str, Export]) -> Extract:
+    """The rows of all sources. Raises ``UnusableExtract``, naming every fault, unless all could be read."""
+    if faults := [f"{name} is {export.status}" for name, export in exports.items() if export.status != OK]:
+        raise UnusableExtract("; ".join(faults))
+    return {name: export.rows for name, export in exports.items()}
 
 
 def bad_records(exports: Mapping[str, Export]) -> DataFrame | None:

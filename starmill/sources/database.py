@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from starmill.operators.frames import conform
 from starmill.schema import Columns
@@ -48,11 +48,12 @@ class Database:
             options["url"] = f"jdbc:derby:memory:starmill{uuid.uuid4().hex};create=true"
         return cls(spark, options)
 
-    def append(self, table: str, rows: DataFrame, columns: Columns) -> int:
+    def append(self, table: str, rows: DataFrame, columns: Columns, replace: bool = False) -> int:
         """Append all rows or none, matching columns by name and creating the table if it is absent.
 
         Executors write to a table of this call's own, because one that is lost just after committing sends its rows
-        twice. Only when the count there is right does a single statement move the rows to ``table``.
+        twice. Only when the count there is right does one transaction move the rows to ``table``. With ``replace``,
+        that transaction first empties it.
         """
         rows = materialize(conform(rows, columns), "outgoing")
         sent = rows.count()
@@ -63,7 +64,8 @@ class Database:
             self._fill(incoming, rows, sent)
             dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.options["url"])
             names = ", ".join(map(dialect.quoteIdentifier, columns))
-            stored = self._execute(f"INSERT INTO {table} ({names}) SELECT {names} FROM {incoming}")
+            emptying = [f"DELETE FROM {table}"] if replace else []
+            stored = self._execute(*emptying, f"INSERT INTO {table} ({names}) SELECT {names} FROM {incoming}")
         finally:
             self._execute(f"DROP TABLE {incoming}")
         if stored != sent:
@@ -92,20 +94,27 @@ class Database:
             self._execute(f"DELETE FROM {table}")
         raise RowCountMismatch(f"{table} did not take exactly {expected} rows in {ATTEMPTS} attempts")
 
-    def _reader(self):
+    def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**{"numPartitions": DEFAULT_CONNECTIONS, **self.options})
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         options = {"numPartitions": DEFAULT_CONNECTIONS, "batchsize": BATCH_ROWS, **self.options, "dbtable": table}
         rows.write.format("jdbc").options(**options).mode(mode).save()
 
-    def _execute(self, statement: str) -> int:
+    def _execute(self, *statements: str) -> int:
+        """Run statements as one transaction, and return the number of rows that the last one changed."""
         properties = self.spark._jvm.java.util.Properties()
         for name, value in self.options.items():
             if name != "url":
                 properties.setProperty(name, value)
         connection = self.spark._jvm.java.sql.DriverManager.getConnection(self.options["url"], properties)
         try:
-            return connection.createStatement().executeLargeUpdate(statement)
+            connection.setAutoCommit(False)
+            changed = [connection.createStatement().executeLargeUpdate(statement) for statement in statements]
+            connection.commit()
+            return changed[-1]
+        except Exception:
+            connection.rollback()
+            raise
         finally:
             connection.close()

@@ -34,6 +34,13 @@ def write_part(rows: DataFrame, folder: str) -> Part:
     return Part(folder, observation.get["written"])
 
 
+def observe_counts(rows: DataFrame, by: str, labels: Iterable[str]) -> tuple[DataFrame, Observation]:
+    """The same rows, and an observation that has the number with each label once they have been written."""
+    observation = Observation()
+    counts = (F.expr(f"count_if({by} = '{label}') AS {label}") for label in labels)
+    return rows.observe(observation, *counts), observation
+
+
 def write_split(
     rows: DataFrame, folder: str, by: str, labels: Iterable[str], order: Sequence[str] = ()
 ) -> dict[str, Part]:
@@ -41,8 +48,7 @@ def write_split(
 
     Each file is sorted by the columns in ``order``.
     """
-    observation = Observation()
-    counted = rows.observe(observation, *(F.expr(f"count_if({by} = '{label}') AS {label}") for label in labels))
+    counted, observation = observe_counts(rows, by, labels)
     ordered = counted.sortWithinPartitions(by, *order) if order else counted
     ordered.write.partitionBy(by).parquet(folder)
     return {label: Part(f"{folder}/{by}={label}", count) for label, count in observation.get.items()}

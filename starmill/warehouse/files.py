@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.schema import WHOLE
-from starmill.sources.csv_folder import bad_records, read_csv_folder, usable_sources
+from starmill.sources.csv_folder import bad_records, complete_extract, read_csv_folder
 from starmill.sources.landing import LANDING_TABLE, read_landing, unpack
 from starmill.storage.filesystem import FileSystem
 from starmill.storage.scratch import working_folder
@@ -39,7 +39,7 @@ def load_folder(
             exports = read_csv_folder(spark, source_folder, patterns, lenient=not options.strict, location=parsed)
             if (records := bad_records(exports)) is not None:
                 _report(warehouse, BAD_RECORDS, records)
-            extract = usable_sources(exports)
+            extract = complete_extract(exports)
         warehouse.stage(extract, options=options)
     warehouse.finish()
     return warehouse

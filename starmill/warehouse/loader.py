@@ -17,7 +17,7 @@ from starmill.plans import models
 from starmill.plans.models import ModelOptions
 from starmill.schema import DIM_DATE, FACT_ORDER_ITEMS, STAR, TABLES, TEXT, WHOLE, Table
 from starmill.sources.extract import Extract, check_extract, split_loads
-from starmill.storage.parquet import Part
+from starmill.storage.parquet import Part, observe_counts
 from starmill.storage.store import TableStore
 from starmill.warehouse.constraints import FAULT_COLUMNS, staged_violations, unidentified_rows
 from starmill.warehouse.merge import draft_of, merge_table
@@ -147,7 +147,7 @@ class Warehouse:
                 table.name: {
                     "rows_read": rows_read[table],
                     "rows_staged": self.store.row_count(table.staging),
-                    "rows_rejected": unidentified.get(table.name, 0),
+                    "rows_rejected": unidentified[table.name],
                 }
                 for table in tables
             }
@@ -188,8 +188,10 @@ class Warehouse:
             self.store.create(name, columns)
 
     def _quarantine_unidentified(self, extract: Extract, tables: Sequence[Table], load_no: int) -> dict[str, int]:
-        quarantined = self.store.append(draft_of(QUARANTINE), unidentified_rows(extract, tables, load_no))
-        return dict(quarantined.groupBy("table_name").count().collect())
+        rows = unidentified_rows(extract, tables, load_no)
+        counted, by_table = observe_counts(rows, "table_name", [table.name for table in tables])
+        self.store.append(draft_of(QUARANTINE), counted)
+        return by_table.get
 
     def _check_strictly(self) -> None:
         load_no = self.pending_load

@@ -101,7 +101,7 @@ def test_unusable_sources_are_reported_and_stop_the_load(spark, folder, tmp_path
     faults = {"geolocation": "missing", "orders": "empty", "products": "empty"}
     faults |= dict.fromkeys(["sellers", "customers", "order_reviews", "categories"], "malformed")
     assert statuses == dict.fromkeys(SOURCES, "ok") | faults
-    with pytest.raises(UnusableExtract, match="customers is absent; geolocation is absent"):
+    with pytest.raises(UnusableExtract, match="customers is malformed; geolocation is missing"):
         load_folder(spark, str(folder), str(tmp_path / "warehouse"), patterns=patterns)
 
 

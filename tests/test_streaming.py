@@ -1,5 +1,6 @@
 """Streams give the same tables however their rows are batched, and across stops."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 from random import Random
 
@@ -14,7 +15,8 @@ from starmill.sources.landing import LANDING_COLUMNS, LANDING_TABLE
 from starmill.statements import statement_of
 from starmill.storage.filesystem import FileSystem
 from starmill.storage.store import TableStore
-from starmill.streaming.orders import FILE_REPORT, stream_order_files
+from starmill.streaming.orders import FILE_REPORT, stream_daily_orders, stream_order_files
+from starmill.streaming.stream import Pace
 from tests.support.compare import assert_same_table, rows_of, run_sql
 from tests.support.extracts import read_rows, write_rows
 from tests.support.plain_csv import order_table
@@ -28,7 +30,9 @@ def deliver(data_dir: str, inbox: Path, delivery: int) -> None:
     for name, columns in {**tables, LANDING_TABLE: LANDING_COLUMNS}.items():
         rows = read_rows(data_dir, name)
         Random(0).shuffle(rows)
-        write_rows(inbox / name / f"{delivery}.parquet", rows[delivery::DELIVERIES], columns)
+        unfinished = inbox / name / "_arriving"
+        write_rows(unfinished, rows[delivery::DELIVERIES], columns)
+        unfinished.rename(inbox / name / f"{delivery}.parquet")
 
 
 def lose_storage(*arguments) -> None:
@@ -62,3 +66,21 @@ def test_stream_resumes_without_losing_or_doubling_rows(spark, awkward_dir, tmp_
         assert TableStore(spark, location).row_count(FILE_REPORT) == len(order_files)
     else:
         assert_same_table(result.toArrow(), run_sql(statement_of(job), awkward_dir))
+
+
+def test_a_running_stream_takes_in_files_as_they_arrive(spark, awkward_dir, tmp_path):
+    inbox, location = tmp_path / "inbox", str(tmp_path / "tables")
+    deliver(awkward_dir, inbox, 0)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_daily_orders, spark, str(inbox), location, Pace(1, interval="100 milliseconds"))
+        while not (spark.streams.active or running.done()):
+            wait([running], timeout=0.1)
+        [query] = spark.streams.active
+        try:
+            for delivery in range(1, DELIVERIES):
+                deliver(awkward_dir, inbox, delivery)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert TableStore(spark, location).version == DELIVERIES
+    assert_same_table(running.result().toArrow(), run_sql(statement_of(stream_daily_orders), awkward_dir))
