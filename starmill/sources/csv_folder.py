@@ -1,4 +1,8 @@
-"""Reading a folder that holds one CSV export per source, each a file or a folder of part files of any size."""
+"""Reading a folder that holds one CSV export per source, each a file or a folder of part files of any size.
+
+Spark's CSV reader parses the exports in which every line is a regular record. The others, typically those with free
+text, are put together from their lines and taken apart with expressions, which is slower but also uses every task.
+"""
 
 import logging
 from collections.abc import Mapping, Sequence
@@ -10,8 +14,8 @@ from pyspark.sql import functions as F
 
 from starmill.concurrency import run_together
 from starmill.functions.aggregates import total
-from starmill.operators.frames import union_labelled
-from starmill.schema import SOURCES, TEXT, WHOLE, Source
+from starmill.operators.frames import small_table, union_labelled
+from starmill.schema import SOURCES, TEXT, WHOLE, Source, ddl
 from starmill.sources import csv_format, csv_lines
 from starmill.sources.csv_format import EMPTY, MALFORMED, MISSING, OK
 from starmill.sources.extract import Extract, UnusableExtract
@@ -23,6 +27,8 @@ log = logging.getLogger(__name__)
 
 DEFAULT_PATTERNS = {name: f"*{name}*.csv" for name in SOURCES} | {"categories": "*categor*.csv"}
 
+_POSITION = (*csv_lines.POSITION, "in_line")
+
 
 @dataclass(frozen=True)
 class Export:
@@ -89,54 +95,76 @@ def _read_export(spark: SparkSession, paths: list[str], source: Source, folder:
         return Export(EMPTY)
     files = lines.groupBy("file").agg(
         F.bool_or(text.startswith(header.text) & (first_record == header.text)).alias("has_header"),
-        F.bool_or(csv_lines.ends_inside_quotes(text)).alias("has_breaks"),
+        F.bool_and(csv_format.is_regular(text)).alias("is_regular"),
     )
-    all_have_header, any_has_breaks = files.agg(F.bool_and("has_header"), F.bool_or("has_breaks")).first()
+    all_have_header, all_are_regular = files.agg(F.bool_and("has_header"), F.bool_and("is_regular")).first()
     if sorted(header.names) != sorted(source.columns) or not all_have_header:
         return Export(MALFORMED)
-    records = _split(csv_lines.join_continued_lines(lines) if any_has_breaks else lines)
-    return _convert(_parse(records.where(text != header.text), source, header.names), source, folder, lenient)
+    if all_are_regular:
+        records = _scan_regular(spark, paths, header.names)
+    else:
+        records = _split_irregular(csv_lines.to_records(lines).where(text != header.text), header.names)
+    return _convert(records, source, folder, lenient)
 
 
-def _split(lines: DataFrame) -> DataFrame:
-    """The ``text`` and ``row_seq`` of each record. A line has none if it is empty, and several if CR ends them."""
-    text = F.col("text")
-    has_returns = text.contains("\r") & ~csv_lines.ends_inside_quotes(text)
-    records = F.when(has_returns, csv_format.split_records(text)).when(text != "", F.array(text))
-    split = lines.select(*csv_lines.POSITION, F.posexplode(records).alias("in_line", "text"))
-    return split.select(F.struct(*csv_lines.POSITION, "in_line").alias("row_seq"), "text")
+def _scan_regular(spark: SparkSession, paths: list[str], header: Sequence[str]) -> DataFrame:
+    """Each record's position and its fields as text. Only a bad one has its ``record_text``."""
+    reader = spark.read.schema(ddl(dict.fromkeys([*header, "text"], TEXT)))
+    records = reader.csv(paths, header=True, escape='"', columnNameOfCorruptRecord="text")
+    # Spark hands over the text of short records too, and those are not bad.
+    record_text = F.when(~csv_format.is_complete(F.col("text"), len(header)), F.col("text")).alias("record_text")
+    return records.select(*csv_lines.scan_position(), F.lit(0).alias("in_line"), *header, record_text)
 
 
-def _parse(records: DataFrame, source: Source, header: Sequence[str]) -> DataFrame:
-    """Raw rows with a count of their ``unreadable_numbers``. Only bad ones have a ``record_text``."""
+def _split_irregular(records: DataFrame, header: Sequence[str]) -> DataFrame:
+    """Like ``_scan_regular``, from the ``text`` of each record."""
     text = F.col("text")
-    fields = {name: F.get("fields", header.index(name)) for name in source.columns}
-    numbers = {name: _read_number(fields[name], kind) for name, kind in source.raw_columns.items() if kind != TEXT}
-    unreadable = ((fields[name].isNotNull() & number.isNull()).cast("int") for name, number in numbers.items())
     is_bad = (F.size("fields") > len(header)) | csv_lines.ends_inside_quotes(text)
-    return records.withColumn("fields", F.transform(csv_format.split_fields(text), csv_format.null_if_token)).select(
-        "row_seq",
-        *(value.alias(name) for name, value in (fields | numbers).items()),
-        sum(unreadable, F.lit(0)).alias("unreadable_numbers"),
-        F.when(is_bad, text).alias("record_text"),
-    )
-
-
-def _read_number(field: Column, kind: str) -> Column:
-    """Export tools also write exponents, and give whole numbers a ``.0`` in columns that have gaps."""
-    return (F.regexp_replace(field, r"\.0*\z", "") if kind == WHOLE else field).try_cast(kind)
+    fields = (F.get("fields", place).alias(name) for place, name in enumerate(header))
+    split = records.withColumn("fields", csv_format.split_fields(text))
+    return split.select(*_POSITION, *fields, F.when(is_bad, text).alias("record_text"))
 
 
 def _convert(records: DataFrame, source: Source, folder: str, lenient: bool) -> Export:
     numbers = Observation()
-    records = records.observe(numbers, total("unreadable_numbers").alias("lost")).drop("unreadable_numbers")
-    good, bad = set_aside(records, F.isnotnull("record_text"), folder, "bad")
+    typed = _read_values(records, source).observe(numbers, total("unreadable").alias("lost")).drop("unreadable")
+    good, bad = set_aside(typed, F.isnotnull("record_text"), folder, "bad")
     if lost := numbers.get["lost"]:
         log.warning("%d numbers in %s cannot be read and are taken as null", lost, source.name)
-    rows, faulty = (read_parts(records.sparkSession, [part], dict(records.dtypes)) for part in (good, bad))
-    listed = faulty.select("row_seq.file", "record_text") if bad.rows else None
+    rows, faulty = (read_parts(records.sparkSession, [part], dict(typed.dtypes)) for part in (good, bad))
+    listed = faulty.select("file", "record_text") if bad.rows else None
     if bad.rows:
         log.warning("%d records in %s have too many fields or an open quote", bad.rows, source.name)
     if bad.rows and not lenient:
         return Export(MALFORMED, bad_records=listed)
-    return Export(OK, rows.drop("record_text"), listed, lost) if good.rows else Export(EMPTY, bad_records=listed)
+    if not good.rows:
+        return Export(EMPTY, bad_records=listed)
+    return Export(OK, _with_row_seq(rows).select("row_seq", *source.columns), listed, lost)
+
+
+def _read_values(records: DataFrame, source: Source) -> DataFrame:
+    """Turn null tokens into nulls and read the numbers, counting in each record those that are ``unreadable``."""
+    records = records.withColumns({name: csv_format.null_if_token(F.col(name)) for name in source.columns})
+    numbers = {name: _read_number(F.col(name), kind) for name, kind in source.raw_columns.items() if kind != TEXT}
+    lost = ((F.isnotnull(name) & number.isNull()).cast("int") for name, number in numbers.items())
+    return records.withColumns({**numbers, "unreadable": sum(lost, F.lit(0))})
+
+
+def _read_number(field: Column, kind: str) -> Column:
+    """Export tools also write exponents, and give whole numbers a ``.0`` in columns that have gaps."""
+    return (F.regexp_replace(field, r"\.0*\z", "") if kind == WHOLE else field).try_cast(kind)
+
+
+def _with_row_seq(stored: DataFrame) -> DataFrame:
+    """Turn positions into single numbers in the same order, so that no later shuffle carries file names.
+
+    Each input split gets a range of numbers, and only those ranges are collected and broadcast.
+    """
+    blocks = stored.groupBy("file", "block").agg(F.min("place"), F.max("place"), F.max("in_line") + 1)
+    ranges, start = [], 0
+    for file, block, first, last, width in sorted(blocks.collect()):
+        ranges.append((file, block, start, first, width))
+        start += (last - first + 1) * width
+    columns = {"file": TEXT, **dict.fromkeys(["block", "start", "first_place", "width"], WHOLE)}
+    placed = stored.join(F.broadcast(small_table(stored.sparkSession, ranges, columns)), ["file", "block"])
+    return placed.withColumn("row_seq", F.expr("start + (place - first_place) * width + in_line"))

@@ -42,6 +42,7 @@ OK, MISSING, EMPTY, MALFORMED = "ok", "missing", "empty", "malformed"
 _QUOTED = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?>"{_QUOTED}"|(?!"))[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_REGULAR_FIELD = r'(?>"(?:[^"\r\n]++|"")*+"|(?!")[^,\r\n]*+)'
 _FIELD_PARTS = rf',(?:"({_QUOTED})")?+([^,]*+)'
 
 _READERS = {TEXT: F.col, WHOLE: parse_whole, REAL: parse_real, TIME: parse_time}
@@ -65,6 +66,11 @@ def is_complete(text: Column, max_fields: int | None = None) -> Column:
     return text.rlike(rf"\A(?:{_FIELD}(?:,{_FIELD}){more}+(?:[\r\n]++|\z))*+\z")
 
 
+def is_regular(text: Column) -> Column:
+    """Whether no quoted field holds a line break, stays open or has text after it. CSV readers agree on such text."""
+    return ~text.contains('"') | text.rlike(rf"\A{_REGULAR_FIELD}(?:[,\r\n]{_REGULAR_FIELD})*+\z")
+
+
 def first_record(text: Column) -> Column:
     return F.regexp_extract(text, rf"\A[\r\n]*+({_RECORD})", 1)
 

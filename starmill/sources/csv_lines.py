@@ -22,21 +22,31 @@ POSITION = ("file", "block", "place")
 MAX_RECORD_BYTES = 2**28
 
 
+def scan_position() -> list[Column]:
+    """The ``POSITION`` of each row of a file scan, which restores file order however blocks go to tasks."""
+    parts = (F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    return [part.alias(name) for part, name in zip(parts, POSITION, strict=True)]
+
+
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ``text`` of every line with its ``POSITION``, which restores file order however blocks go to tasks."""
-    return spark.read.text(list(paths), lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("text"),
-    )
+    """The ``POSITION`` and ``text`` of every line."""
+    return spark.read.text(list(paths), lineSep="\n").select(*scan_position(), F.col("value").alias("text"))
+
+
+def to_records(lines: DataFrame) -> DataFrame:
+    """The ``POSITION`` and ``text`` of every record. Where CR ends records, ``in_line`` numbers those of a line."""
+    text = F.col("text")
+    has_returns = text.contains("\r") & ~ends_inside_quotes(text)
+    records = F.when(has_returns, csv_format.split_records(text)).otherwise(F.array(text))
+    split = _join_continued_lines(lines).select(*POSITION, F.posexplode(records).alias("in_line", "text"))
+    return split.where(F.trim(text) != "")
 
 
 def ends_inside_quotes(text: Column) -> Column:
     return text.contains('"') & ~csv_format.is_complete(text)
 
 
-def join_continued_lines(lines: DataFrame) -> DataFrame:
+def _join_continued_lines(lines: DataFrame) -> DataFrame:
     """Replace the lines of each record that spans several by one row, at the position of the first."""
     traced = materialize(_trace(lines), "lines")
     inside = F.col("starts_inside")

@@ -68,9 +68,15 @@ def test_columns_go_by_header_name(spark, folder):
     assert records(spark, folder, "sellers") == [("s1", "007", "Tel", "KE")]
 
 
-def test_records_and_their_order_survive_splitting_at_any_line(spark, folder, settings):
+@pytest.mark.parametrize(
+    "fields",
+    [
+        pytest.param(["NA", '"NULL"', ' "a"', 'a"b', '"x,y"', '""', '""""', "#", '"a\\"', '"""a"", b"'], id="regular"),
+        pytest.param([*FIELD_DAMAGE, '"\n"', '"\n,"', '"\n""\n\n"', '"' + "a line\n" * 300 + '"'], id="irregular"),
+    ],
+)
+def test_records_and_their_order_survive_splitting_at_any_line(spark, folder, settings, fields):
     settings({"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1})
-    fields = [*FIELD_DAMAGE, '"\n"', '"\n,"', '"\n""\n\n"', '"' + "a line\n" * 300 + '"', "plain"]
     random, expected = Random(4), []
     (folder / "parts").mkdir()
     for part, size in enumerate([5, 120, 30]):
