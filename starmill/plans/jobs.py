@@ -88,7 +88,8 @@ def build_fact_order_items(spark: SparkSession, data_dir: str, location: str | N
     columns = {"row_seq": schema.WHOLE, **schema.FACT_ORDER_ITEMS.columns}
     dated = conform(models.date_lines(lines, orders), {**columns, "reason": schema.TEXT})
     fact, quarantine = set_aside(dated, F.isnotnull("reason"), location or scratch_folder(spark, "fact"), "quarantine")
-    log.info("%d lines without a dated order are quarantined in %s", quarantine.rows, quarantine.folder)
+    if quarantine.rows:
+        log.warning("%d lines without a dated order are quarantined in %s", quarantine.rows, quarantine.folder)
     return read_parts(spark, [fact], columns)
 
 
@@ -98,5 +99,6 @@ def _store_with_time_report(cleaned: DataFrame, columns: list[str], name: str, l
     rows = cleaned.select(*columns, "unreadable_times")
     folder = location or scratch_folder(spark, name)
     sound, report = set_aside(rows, F.isnotnull("unreadable_times"), folder, "unreadable")
-    log.info("%d %s with unreadable times are listed in %s", report.rows, name, report.folder)
+    if report.rows:
+        log.warning("%d %s with unreadable times are listed in %s", report.rows, name, report.folder)
     return read_parts(spark, [sound, report], dict(rows.dtypes)).drop("unreadable_times")

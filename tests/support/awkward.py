@@ -38,8 +38,8 @@ ZIPS = ["01037", "1037", "22222", "33333", "44444", "55555", ""]
 CATEGORIES = ["lamps", "Lamps", " lamps ", "kites", "drums", "unknown", "café", ""]
 COMMENTS = ["", " \N{IDEOGRAPHIC SPACE}", "dal zar", 'Dal, "ok"\nzar\\', "bú sev 📦", "NA"]
 AMOUNTS = [math.nan, 0.0, -0.0, -12.5, 0.125, -0.125, 10.0, 10.0, 3e12]
-BAD_TIMES = ["", "soon", "2023-02-30", "2023-01-05 24:00", " 2023-01-05", "2023-01-05\n", "2023-01-05T10:00Z"]
-BAD_TIMES += ["1677-12-31"]
+BAD_TIMES = ["", "soon", " 2023-01-05", "2023-01-05\n", "2023-01-05T10:00Z"]
+BAD_TIMES += ["2023-02-30", "2023-01-05 24:00", "1677-12-31"]
 TIME_FORMS = ["%Y-%m-%d", "%Y-%m-%d %H:%M", "%Y-%m-%dT%H:%M:%S", "%Y-%m-%d %H:%M:%S", "%Y-%m-%d %H:%M:%S.%f"]
 CHOICES = {
     "order_status": ["delivered", "delivered", "shipped", "canceled", "unavailable", "Delivered"],
