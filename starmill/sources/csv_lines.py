@@ -77,7 +77,8 @@ def _trace(lines: DataFrame) -> DataFrame:
     """
     text = F.col("text")
     in_block = Window.partitionBy("file", "block").orderBy("place")
-    opens, stays = ends_inside_quotes(text), ends_inside_quotes(F.concat(F.lit('"'), text))
+    opens = ends_inside_quotes(text)
+    stays = ~text.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), text))
     flipped = F.count_if(F.expr("opens AND NOT stays")).over(in_block) % 2 == 1
     last_set = F.last(F.expr("if(opens = stays, opens != flipped, NULL)"), ignorenulls=True).over(in_block)
     open_after = F.array(*(F.coalesce(last_set, F.lit(start)) != F.col("flipped") for start in (False, True)))
@@ -93,12 +94,15 @@ def _trace(lines: DataFrame) -> DataFrame:
 
 def _block_starts(traced: DataFrame) -> DataFrame:
     """Whether each block ``starts_inside`` quotes, and the ``records_before`` it. There is one row per input split."""
-    last_lines = traced.groupBy("file", "block").agg(F.max(F.struct("place", "open_after", "records_ended")))
+    ends = traced.groupBy("file", "block").agg(
+        F.array(*(F.max_by(F.get("open_after", start), "place") for start in (0, 1))),
+        F.array(*(F.max(F.get("records_ended", start)) for start in (0, 1))),
+    )
     starts, inside, records = [], 0, 0
-    for file, block, last in sorted(last_lines.collect()):
+    for file, block, open_at_end, records_ended in sorted(ends.collect()):
         if block == 0:
             inside, records = 0, records + inside
         starts.append((file, block, inside, records))
-        inside, records = int(last.open_after[inside]), records + last.records_ended[inside]
+        inside, records = int(open_at_end[inside]), records + records_ended[inside]
     columns = {"file": TEXT, "block": WHOLE, "starts_inside": "int", "records_before": WHOLE}
     return small_table(traced.sparkSession, starts, columns)
