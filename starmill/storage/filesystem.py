@@ -27,12 +27,12 @@ class FileSystem:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
+    def publish(self, path: str, content: bytes) -> None:
         """Create a small file so that it appears whole or not at all. An existing file is an error."""
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(path) or not self._fs.rename(draft, self._path(path)):

@@ -44,17 +44,17 @@ def test_stream_resumes_without_losing_or_doubling_rows(spark, awkward_dir, tmp_
     monkeypatch.setattr(joins, "MIN_ROWS_TO_NARROW", 1)
     monkeypatch.setattr(joins, "MIN_NARROWING_FACTOR", 0.001)
     inbox, location = tmp_path / "inbox", str(tmp_path / "tables")
-    publish_text = FileSystem.publish_text
+    publish = FileSystem.publish
 
     def stop_after_commit(*arguments) -> None:
-        publish_text(*arguments)
+        publish(*arguments)
         lose_storage()
 
     for delivery, failure in enumerate([None, lose_storage, stop_after_commit, None]):
         deliver(awkward_dir, inbox, delivery)
         if failure:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the storage"):
-                patch.setattr(FileSystem, "publish_text", failure)
+                patch.setattr(FileSystem, "publish", failure)
                 job(spark, str(inbox), location)
         result = job(spark, str(inbox), location)
 
