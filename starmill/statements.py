@@ -17,8 +17,12 @@ def has_statement(job: Callable) -> bool:
 def statement_of(job: Callable, name: str | None = None) -> str:
     """The job's statement, or the one of another ``name`` beside it, as a single query with the shared views."""
     views = files("starmill.plans").joinpath("sql", "shared_views.sql").read_text("utf-8")
-    select = _file_beside(job, name or job.__name__).read_text("utf-8")
-    return f"{views}\nSELECT * FROM (\n{select})"
+    return f"{views}\nSELECT * FROM (\n{bare_statement(job, name)})"
+
+
+def bare_statement(job: Callable, name: str | None = None) -> str:
+    """The same statement without the shared views, for a job that needs none."""
+    return _file_beside(job, name or job.__name__).read_text("utf-8")
 
 
 def _file_beside(job: Callable, name: str) -> Traversable:
