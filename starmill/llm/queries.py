@@ -3,13 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.llm.embeddings import mark_near_vectors
 from starmill.llm.exact_dedup import mark_exact_copies
+from starmill.llm.examples import is_held_out
 from starmill.llm.minhash import mark_near_copies
+from starmill.llm.packing import pack_documents
+from starmill.llm.piece_model import PieceModel
+from starmill.llm.pieces import decode_pieces, encode_pieces
+from starmill.llm.quality import fit_quality, score_quality
+from starmill.llm.secret_scan import fit_secret_forest, scan_secrets
+from starmill.llm.starter_findings import starter_findings
 from starmill.llm.substrings import remove_repeats
 from starmill.llm.tables import text_bytes
+from starmill.llm.toxicity import SEED_WORDS, fit_toxicity, score_toxicity
 from starmill.llm.urls import index_url_rules, judge_urls
+from starmill.llm.vocabulary import tokenizer_file
 from starmill.operators.frames import small_table
 
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+
 # The crawl's policy, as host, path and verdict.
 URL_RULES = (
     ("org", "/", "allow"),
@@ -24,6 +37,38 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links of cosine 0.95 or more and its component, of which the smallest id stays."""
+    return mark_near_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.95)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good, and whether its label was held out from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_quality(docs, fit_quality(docs, training_labels(spark, data_dir)))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is toxic, how likely that is, and how likely each kind of abuse is."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir), seed_words=SEED_WORDS))
+    kinds = (f"toxicity.{kind} AS {kind}_score" for kind in SEED_WORDS)
+    scores = scored.selectExpr("doc_id", "toxicity.toxic > 0.5 AS toxic", "toxicity.toxic AS score", *kinds)
+    return scores.withColumn("held_out", is_held_out())
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER), window=1024)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, of which the largest id stays."""
     docs = read_table(spark, data_dir, "documents")
@@ -31,6 +76,23 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to exactly its text."""
+    model = PieceModel.load(tokenizer_file(PIECE_MODEL))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.xxhash64(text_bytes()).alias("original"))
+    decoded = decode_pieces(encode_pieces(docs, model), model)
+    round_trip = (F.xxhash64(text_bytes()) == F.col("original")).alias("round_trip")
+    return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), round_trip)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's candidates for credentials with the forest's verdicts, and its text with the secrets redacted."""
+    docs = read_table(spark, data_dir, "documents")
+    scanned = scan_secrets(docs, fit_secret_forest(starter_findings(spark)), path="source")
+    n_secrets = "bigint(size(filter(findings, finding -> finding.is_secret))) AS n_secrets"
+    return scanned.selectExpr("doc_id", "bigint(size(findings)) AS n_candidates", n_secrets, "findings", "text")
+
+
 def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that share 85% of their five-word shingles, of which the smallest id stays."""
     return mark_near_copies(read_table(spark, data_dir, "documents"), threshold=0.85, shingle_words=5)

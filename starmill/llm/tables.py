@@ -1,10 +1,12 @@
 """Intermediate tables on shared storage, and joins that leave most texts where they are."""
 
+import pickle
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,11 @@ def store(rows: DataFrame, within: str | None = None, counting: str = "true") ->
     return Stored(spark.read.schema(rows.schema).parquet(folder), observation.get["n"])
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size along with its class, which a plain broadcast would have executors import."""
+    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))
+
+
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
@@ -69,6 +76,14 @@ def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     return joined.unionByName(flagged.where("NOT possible").drop("possible"), allowMissingColumns=True)
 
 
+@dataclass(frozen=True)
+class _Pickled:
+    content: bytes
+
+    def __reduce__(self):
+        return pickle.loads, (self.content,)
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Otherwise shuffle files stay on the executors' disks until the plans behind them are garbage collected."""
