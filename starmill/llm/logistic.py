@@ -1,49 +1,74 @@
 """Logistic regression on a bounded sample of labelled rows."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
-# The rows in which a feature is not zero, and its values there.
-Feature = tuple[np.ndarray, np.ndarray]
-
-SWEEPS = 100
-SWEEPS_PER_REVIEW = 20
+NEWTON_STEPS = 50
 TOLERANCE = 1e-3
 
 
-def sigmoid(margins: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(margins / 2)
-
-
-def dense(values: np.ndarray) -> Feature:
-    return np.arange(len(values)), values
-
-
-def fit_logistic(
-    features: Sequence[Feature], labels: np.ndarray, used: np.ndarray, l1: float, l2: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The weights that fit the ``used`` rows, with the intercept last, and the probabilities that they give all rows.
-
-    This is coordinate descent with damped Newton steps. Features of weight zero are reconsidered only now and then.
-    """
-    features = [*features, dense(np.ones(len(labels)))]
-    penalties = [l1] * (len(features) - 1) + [0.0]
-    weights = np.zeros(len(features))
-    weights[-1] = np.log((labels[used].sum() + 0.5) / ((1 - labels[used]).sum() + 0.5))
-    margins, settled = np.full(len(labels), weights[-1]), False
-    for sweep in range(SWEEPS):
-        review, before = settled or sweep % SWEEPS_PER_REVIEW == 0, weights.copy()
-        for number in range(len(features)) if review else np.flatnonzero(weights):
-            rows, values = features[number]
-            chances, counted = sigmoid(margins[rows]), values * used[rows]
-            slope = (counted * (chances - labels[rows])).sum() + l2 * weights[number]
-            curvature = (counted * values * chances * (1 - chances)).sum() + l2
-            free = weights[number] - slope / curvature
-            step = np.clip(np.sign(free) * max(abs(free) - penalties[number] / curvature, 0) - weights[number], -1, 1)
-            weights[number] += step
-            margins[rows] += step * values
-        settled = np.abs(weights - before).max() < TOLERANCE
-        if settled and review:
+@dataclass(frozen=True)
+class Features:
+    """A sparse matrix with a row per example, as the place and value of each entry."""
+
+    shape: tuple[int, int]
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def dense(cls, matrix: np.ndarray) -> "Features":
+        return cls(matrix.shape, *np.nonzero(matrix), matrix[matrix != 0])
+
+    def with_column(self, values: np.ndarray) -> "Features":
+        height, width = self.shape
+        rows, columns = np.append(self.rows, np.arange(height)), np.append(self.columns, np.full(height, width))
+        return Features((height, width + 1), rows, columns, np.append(self.values, values))
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
+
+    def transposed_times(self, amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, self.values * amounts[self.rows], self.shape[1])
+
+
+def predict(features: Features, weights: np.ndarray) -> np.ndarray:
+    """The probability of label 1 for each row. The last weight is the intercept."""
+    return _sigmoid(features.times(weights) + weights[-1])
+
+
+def fit_logistic(features: Features, labels: np.ndarray, importance: np.ndarray, ridge: float) -> np.ndarray:
+    """The weights that fit the rows, each counted by its ``importance``, by Newton's method with step halving."""
+    features = features.with_column(np.ones(len(labels)))
+    weights = np.zeros(features.shape[1])
+
+    def loss(candidate: np.ndarray) -> float:
+        margins = features.times(candidate)
+        return (importance * (np.logaddexp(0, margins) - labels * margins)).sum() + ridge * candidate @ candidate / 2
+
+    for _ in range(NEWTON_STEPS):
+        chances = _sigmoid(features.times(weights))
+        slope = features.transposed_times(importance * (chances - labels)) + ridge * weights
+        if np.abs(slope).max() < TOLERANCE:
             break
-    return weights, sigmoid(margins)
+        step, before = _newton_step(features, importance * chances * (1 - chances), ridge, slope), loss(weights)
+        while loss(weights - step) > before:
+            step /= 2
+        weights -= step
+    return weights
+
+
+def _newton_step(features: Features, curvatures: np.ndarray, ridge: float, slope: np.ndarray) -> np.ndarray:
+    """Solved roughly by conjugate gradients, which never form the matrix of second derivatives."""
+    step, residual, direction = np.zeros(len(slope)), slope, slope
+    while (size := residual @ residual) > slope @ slope / 100:
+        bent = features.transposed_times(curvatures * features.times(direction)) + ridge * direction
+        length = size / (direction @ bent)
+        step, residual = step + length * direction, residual - length * bent
+        direction = residual + residual @ residual / size * direction
+    return step
+
+
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -margins))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.examples import labelled_sample
-from starmill.llm.logistic import dense, fit_logistic, sigmoid
+from starmill.llm.logistic import Features, fit_logistic, predict
 from starmill.llm.tables import text_bytes
 
 DICTIONARY_BYTES = 2**18
@@ -29,7 +29,7 @@ class Dictionaries:
     good: bytes
 
     def meter(self) -> Callable[[Sequence[bytes]], np.ndarray]:
-        """A function that gives each text its normalised size difference and the logarithm of its compression ratio."""
+        """A function that gives each text its size difference in percent and the log of its compression ratio."""
         compressors = [
             zstandard.ZstdCompressor(LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False)
             for content in (self.bad, self.good)
@@ -38,7 +38,7 @@ class Dictionaries:
         def measure(texts: Sequence[bytes]) -> np.ndarray:
             bad, good = (np.array([len(each.compress(text)) for text in texts], float) for each in compressors)
             plain = np.array([len(text) for text in texts])
-            return np.stack([(bad - good) / (bad + good), np.log(good / np.maximum(plain, good))], axis=1)
+            return np.stack([100 * (bad - good) / (bad + good), np.log(good / np.maximum(plain, good))], axis=1)
 
         return measure
 
@@ -46,8 +46,7 @@ class Dictionaries:
 @dataclass(frozen=True)
 class QualityModel:
     dictionaries: Dictionaries
-    weights: np.ndarray
-    intercept: float
+    calibration: np.ndarray
 
 
 def fit_quality(
@@ -65,11 +64,8 @@ def fit_quality(
     for fold in range(FOLDS) if 0 < good.sum() < len(good) else ():
         unseen = folds == fold
         measures[unseen] = _dictionaries(texts[~unseen], good[~unseen]).meter()(texts[unseen])
-    centre, spread = (measures.mean(axis=0), measures.std(axis=0) + 1e-9) if len(texts) else (np.zeros(2), np.ones(2))
-    standardised = [dense(column) for column in ((measures - centre) / spread).T]
-    weights, _ = fit_logistic(standardised, good, np.ones(len(good), bool), l1=0, l2=0.1)
-    slopes = weights[:-1] / spread
-    return QualityModel(_dictionaries(texts, good), slopes, weights[-1] - slopes @ centre)
+    calibration = fit_logistic(Features.dense(measures), good, np.ones(len(good)), ridge=0.05)
+    return QualityModel(_dictionaries(texts, good), calibration)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
@@ -81,7 +77,7 @@ def score_quality(docs: DataFrame, model: QualityModel, column: str = "score") -
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         measure = model.dictionaries.meter()
         for texts in batches:
-            yield pa.array(sigmoid(measure(texts.to_pylist()) @ model.weights + model.intercept))
+            yield pa.array(predict(Features.dense(measure(texts.to_pylist())), model.calibration))
 
     return docs.withColumn(column, F.arrow_udf(score, "double")(text_bytes()))
 

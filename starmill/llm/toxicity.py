@@ -1,22 +1,23 @@
 """Toxicity categories by a classifier chain (Read et al., 2011).
 
-Each category has a linear model of the words and word stems in a text and of the probabilities of the categories before
-it. While training, those probabilities come from models that have not seen the row, so a later model learns to trust
-them only as far as it can on new text.
+Each category has a linear model of a text's words, word stems and length, and of the probabilities of the categories
+before it. While training, those probabilities come from models that were not fitted to the row, so a later model learns
+to trust them only as far as it can on new text.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.arrays import run_bounds
 from starmill.llm.examples import labelled_sample
-from starmill.llm.logistic import Feature, dense, fit_logistic, sigmoid
+from starmill.llm.logistic import Features, fit_logistic, predict
 from starmill.llm.tables import store, text_bytes
 from starmill.llm.words import BARE_WORDS, Words, chunks, span_hashes
 from starmill.operators.frames import small_table
@@ -30,7 +31,7 @@ SEED_WORDS = {
 }
 
 TERM_BITS = 40
-STEM_BYTES = 5
+STEM_BYTES = (4, 5, 6, 7)
 
 # A term is considered if its G statistic for some category is this high, which chance gives one term in a hundred.
 MIN_EVIDENCE = 6.63
@@ -38,20 +39,17 @@ MIN_EVIDENCE = 6.63
 
 @dataclass(frozen=True)
 class ToxicityChain:
-    """For each category, the weights of the sorted ``terms``, then of the earlier categories, then the intercept."""
+    """For each category, the weights of the sorted ``terms``, the length, the earlier categories and the intercept."""
 
     terms: np.ndarray
     weights: dict[str, np.ndarray]
 
-    def probabilities(self, texts: list[bytes]) -> np.ndarray:
-        """A row for each category and a column for each text."""
-        owners, terms = _distinct_terms(texts)
-        places = np.searchsorted(self.terms, terms)
-        known = np.append(self.terms, -1)[places] == terms
-        chain = np.zeros((len(self.weights), len(texts)))
-        for step, weights in enumerate(self.weights.values()):
-            from_terms = np.bincount(owners[known], weights[places[known]], len(texts))
-            chain[step] = sigmoid(from_terms + weights[len(self.terms) : -1] @ chain[:step] + weights[-1])
+    def probabilities(self, texts: list[bytes]) -> list[np.ndarray]:
+        """For each category, the probability of each text."""
+        features, chain = _features(texts, self.terms), []
+        for weights in self.weights.values():
+            chain.append(predict(features, weights))
+            features = features.with_column(chain[-1])
         return chain
 
 
@@ -77,13 +75,12 @@ def fit_toxicity(
     seeded = (F.col("labels")[0] * _mentions(words).cast("int") for words in seed_words.values())
     sample = sample.withColumn("labels", F.concat("labels", F.array(*seeded)))
     with working_folder(docs.sparkSession, "toxicity") as work:
-        examples = store(sample.mapInArrow(_with_terms, "key long, labels array<int>, terms array<long>"), work).rows
-        rows = examples.select("key", "labels").toArrow().sort_by("key")
+        sample = store(sample, work).rows
+        rows = sample.select("key", "labels").toArrow().sort_by("key")
         truth = np.array(rows["labels"].to_pylist(), float).reshape(-1, len(names))
-        uses = examples.select("key", "labels", F.explode("terms").alias("term"))
-        terms = _telling_terms(uses, truth, max_terms)
-        features = _term_features(uses, terms, rows["key"].to_numpy())
-    return ToxicityChain(terms, dict(zip(names, _fit_chain(features, truth, folds), strict=True)))
+        terms = _telling_terms(sample, truth, max_terms)
+        features = _sample_features(sample, terms, rows["key"].to_numpy())
+    return ToxicityChain(terms, dict(zip(names, _fit_chain(features, len(terms), truth, folds), strict=True)))
 
 
 def score_toxicity(docs: DataFrame, chain: ToxicityChain, column: str = "toxicity") -> DataFrame:
@@ -100,39 +97,60 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, column: str = "toxicit
     return docs.withColumn(column, F.arrow_udf(score, schema)(text_bytes()))
 
 
-def _fit_chain(features: list[Feature], truth: np.ndarray, folds: int) -> Iterator[np.ndarray]:
+def _fit_chain(features: Features, n_terms: int, truth: np.ndarray, folds: int) -> Iterator[np.ndarray]:
     fold_of = np.arange(len(truth)) % folds
     for column in truth.T:
         known, labels, out_of_fold = ~np.isnan(column), np.nan_to_num(column), np.zeros(len(column))
-        yield fit_logistic(features, labels, known, l1=0.5, l2=0.01)[0]
+        yield _fit_link(features, n_terms, labels, known)
         for fold in range(folds):
             unseen = fold_of == fold
-            out_of_fold[unseen] = fit_logistic(features, labels, known & ~unseen, l1=0.5, l2=0.01)[1][unseen]
-        features = [*features, dense(out_of_fold)]
+            out_of_fold[unseen] = predict(features, _fit_link(features, n_terms, labels, known & ~unseen))[unseen]
+        features = features.with_column(out_of_fold)
 
 
-def _telling_terms(uses: DataFrame, truth: np.ndarray, max_terms: int) -> np.ndarray:
+def _fit_link(features: Features, n_terms: int, labels: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Terms are scaled by their log-odds ratio (Wang and Manning, 2012), so that the ridge spares the telling ones."""
+    presence, share = replace(features, values=np.ones(len(features.values))), _share(labels[used])
+    hits, misses = (presence.transposed_times(used * side) for side in (labels, 1 - labels))
+    scales = np.ones(features.shape[1] + 1)
+    scales[:n_terms] = np.log((hits / share + 1) / (misses / (1 - share) + 1))[:n_terms] / 2
+    scaled = replace(features, values=features.values * scales[features.columns])
+    return scales * fit_logistic(scaled, labels, used, ridge=1)
+
+
+def _share(labels: np.ndarray) -> float:
+    """The share of ones among the known labels, kept away from 0 and 1."""
+    return float((np.nansum(labels) + 0.5) / (np.isfinite(labels).sum() + 1))
+
+
+def _telling_terms(sample: DataFrame, truth: np.ndarray, max_terms: int) -> np.ndarray:
     """The terms whose texts fall into some category most clearly more often than all texts do, sorted."""
 
     def evidence(place: int) -> Column:
-        share = (np.nansum(truth[:, place]) + 0.5) / (np.isfinite(truth[:, place]).sum() + 1)
+        share = _share(truth[:, place])
         hits, total = F.sum(F.col("labels")[place]), F.count(F.col("labels")[place])
-        cells = ((hits, total * float(share)), (total - hits, total * float(1 - share)))
+        cells = ((hits, total * share), (total - hits, total * (1 - share)))
         statistic = sum(F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
-        return F.when(hits > total * float(share), statistic)
+        return F.when(hits > total * share, statistic)
 
+    listed = sample.mapInArrow(_distinct_terms, "labels array<int>, terms array<long>")
+    uses = listed.select("labels", F.explode("terms").alias("term"))
     rated = uses.groupBy("term").agg(F.array_max(F.array(*map(evidence, range(truth.shape[1])))).alias("evidence"))
     best = rated.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").take(max_terms)
     return np.sort(np.array([row["term"] for row in best], np.int64))
 
 
-def _term_features(uses: DataFrame, terms: np.ndarray, keys: np.ndarray) -> list[Feature]:
-    chosen = small_table(uses.sparkSession, zip(terms.tolist()), {"term": "bigint"})
-    found = uses.select("key", "term").join(F.broadcast(chosen), "term").toArrow()
-    found = found.sort_by([("term", "ascending"), ("key", "ascending")])
-    rows = np.searchsorted(keys, found["key"].to_numpy())
-    bounds = [*np.searchsorted(found["term"].to_numpy(), terms), len(rows)]
-    return [(rows[start:end], np.ones(end - start)) for start, end in pairwise(bounds)]
+def _sample_features(sample: DataFrame, terms: np.ndarray, keys: np.ndarray) -> Features:
+    """The features of the examples in the order of their ``keys``. Only the entries that are not zero are collected."""
+
+    def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, texts in chunks(batches):
+            part = _features(texts, terms)
+            yield pa.record_batch({"key": chunk["key"].take(part.rows), "column": part.columns, "value": part.values})
+
+    found = sample.mapInArrow(entries, "key long, column long, value double").toArrow()
+    key, column, value = map(np.asarray, found.sort_by([("key", "ascending"), ("column", "ascending")]).columns)
+    return Features((len(keys), len(terms) + 1), np.searchsorted(keys, key), column, value)
 
 
 def _mentions(words: Sequence[str]) -> Column:
@@ -140,19 +158,34 @@ def _mentions(words: Sequence[str]) -> Column:
     return F.col("text").cast("string").rlike(rf"(?i)\b(?:{alternatives})\b")
 
 
-def _with_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _features(texts: list[bytes], terms: np.ndarray) -> Features:
+    """How often each text has each of the terms, and its length, all on logarithmic scales."""
+    owners, used = _terms(texts)
+    places = pc.index_in(used, pa.array(terms)).fill_null(-1).to_numpy()
+    pairs, counts = np.unique((owners[places >= 0] << 32) | places[places >= 0], return_counts=True)
+    counted = Features((len(texts), len(terms)), *np.divmod(pairs, 2**32), np.log2(1 + counts))
+    return counted.with_column(np.log1p([len(text) / 2048 for text in texts]))
+
+
+def _distinct_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk, texts in chunks(batches):
-        owners, terms = _distinct_terms(texts)
+        owners, terms = _terms(texts)
+        pairs = np.sort((owners << TERM_BITS) | terms)
+        owners, terms = np.divmod(pairs[run_bounds(pairs)[:-1]], 2**TERM_BITS)
         listed = pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), terms)
-        yield chunk.select(["key", "labels"]).append_column("terms", listed)
+        yield pa.record_batch({"labels": chunk["labels"], "terms": listed})
 
 
-def _distinct_terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of a text's number and the hash of one of its words or stems, in order."""
+def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The number of a text beside the hash of each of its distinct words and of each stem of those.
+
+    Several different words of one family thus weigh more than one, but repeating a word adds nothing.
+    """
     words = Words.split(texts, BARE_WORDS)
-    owners, long = words.owners, np.flatnonzero(words.ends - words.starts > STEM_BYTES)
-    stems = span_hashes(words.data, words.starts[long], words.starts[long] + STEM_BYTES)
-    terms = (np.concatenate([words.hashes(), stems]) >> (64 - TERM_BITS)).view(np.int64)
-    pairs = np.sort((np.concatenate([owners, owners[long]]) << TERM_BITS) | terms)
-    pairs = pairs[run_bounds(pairs)[:-1]]
-    return pairs >> TERM_BITS, pairs & (2**TERM_BITS - 1)
+    owners, hashes = words.owners, words.hashes()
+    firsts = np.flatnonzero(~pd.Index(hashes + owners.astype(np.uint64)).duplicated())
+    places, terms = [firsts], [hashes[firsts]]
+    for size in STEM_BYTES:
+        places.append(firsts[words.ends[firsts] - words.starts[firsts] > size])
+        terms.append(span_hashes(words.data, words.starts[places[-1]], words.starts[places[-1]] + size))
+    return owners[np.concatenate(places)], (np.concatenate(terms) >> (64 - TERM_BITS)).view(np.int64)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmill.llm import queries
 from starmill.llm.examples import labelled_sample
+from starmill.llm.logistic import Features, predict
 from starmill.llm.quality import drop_low_quality, fit_quality, score_quality
 from starmill.llm.toxicity import _fit_chain, fit_toxicity, score_toxicity
 from starmill.operators.frames import small_table
@@ -20,10 +21,17 @@ def label_table(spark, rows, *names):
     return small_table(spark, rows, {"doc_id": "bigint"} | dict.fromkeys(names, "int"))
 
 
-@pytest.mark.parametrize(("query", "label"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")])
-def test_both_classes_are_recognised_among_held_out_documents(spark, large_dir, query, label):
+@pytest.mark.parametrize(
+    ("query", "label", "among"),
+    [
+        (queries.quality_scores, "quality", "true"),
+        # Junk in the sample keeps the toxic label of the text that it was made from, even without any of its abuse.
+        (queries.toxicity_scores, "toxic", "quality = 1 OR toxic = 0"),
+    ],
+)
+def test_both_classes_are_recognised_among_held_out_documents(spark, large_dir, query, label, among):
     scores = query(spark, large_dir).where("held_out").select("doc_id", "score")
-    judged = scores.join(queries.read_table(spark, large_dir, "labels"), "doc_id").toPandas()
+    judged = scores.join(queries.read_table(spark, large_dir, "labels").where(among), "doc_id").toPandas()
     right = (judged["score"] >= 0.5) == judged[label]
     assert right.groupby(judged[label]).mean().min() > 0.95
     assert ((judged["score"] - judged[label]) ** 2).mean() < 0.01
@@ -86,6 +94,6 @@ def test_a_later_category_builds_on_the_earlier_ones(spark):
 
 def test_later_models_do_not_trust_what_an_earlier_one_only_memorised():
     noise = np.random.default_rng(14).integers(0, 2, 400).astype(float)
-    one_feature_per_row = [(np.array([row]), np.array([3.0])) for row in range(400)]
-    first, second = _fit_chain(one_feature_per_row, np.stack([noise, noise], axis=1), folds=4)
-    assert np.count_nonzero(first) > 100 and second[-2] <= 0.1
+    one_feature_per_row = Features.dense(3 * np.eye(400))
+    first, second = _fit_chain(one_feature_per_row, 0, np.stack([noise, noise], axis=1), folds=4)
+    assert (predict(one_feature_per_row, first).round() == noise).all() and second[-2] <= 0.1

@@ -12,7 +12,7 @@ from starmill.statements import bare_statement
 from tests.llm.support import tuples, with_clashing_columns
 
 # The forms of the made-up credentials in the sample corpus.
-CREDENTIAL = re.compile(r'AKIA[A-Z0-9]{16}|password=[0-9a-f]{18}|token = "[0-9a-f]{40}"')
+CREDENTIAL = re.compile(r'AKIA[A-Z0-9]{16}|password=[0-9a-f]{18}|token = "[0-9a-f]{40}"', re.IGNORECASE)
 
 
 @pytest.mark.parametrize("query", [queries.exact_dedup, queries.url_filter, queries.substring_dedup])
