@@ -7,6 +7,7 @@ sees how far the text shrinks at all.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ DICTIONARY_BYTES = 2**18
 LEVEL = 3
 FOLDS = 3
 
+# Texts are compressed in blocks of at most this size. A long text would otherwise soon become its own dictionary.
+BLOCK_BYTES = 4096
+
 
 @dataclass(frozen=True)
 class Dictionaries:
@@ -36,7 +40,7 @@ class Dictionaries:
         ]
 
         def measure(texts: Sequence[bytes]) -> np.ndarray:
-            bad, good = (np.array([len(each.compress(text)) for text in texts], float) for each in compressors)
+            bad, good = (np.array([_compressed_size(text, each) for text in texts]) for each in compressors)
             plain = np.array([len(text) for text in texts])
             return np.stack([100 * (bad - good) / (bad + good), np.log(good / np.maximum(plain, good))], axis=1)
 
@@ -88,6 +92,12 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.
     return scored.where(F.col("score") >= min_score).select("row.*")
 
 
+def _compressed_size(text: bytes, compressor: zstandard.ZstdCompressor) -> int:
+    blocks = len(text) // BLOCK_BYTES + 1
+    cuts = (len(text) * block // blocks for block in range(blocks + 1))
+    return sum(len(compressor.compress(text[start:end])) for start, end in pairwise(cuts))
+
+
 def _dictionaries(texts: np.ndarray, good: np.ndarray) -> Dictionaries:
     return Dictionaries(bad=_dictionary(list(texts[good == 0])), good=_dictionary(list(texts[good == 1])))
 
