@@ -33,7 +33,9 @@ SEED_WORDS = {
 TERM_BITS = 40
 STEM_BYTES = (4, 5, 6, 7)
 
-# A term is considered if its G statistic for some category is this high, which chance gives one term in a hundred.
+# A term is considered if it multiplies the odds of some category by this much, and that with a G statistic that chance
+# gives one term in a hundred. In a large sample, everyday words would pass the second test alone.
+MIN_ODDS_RATIO = 3
 MIN_EVIDENCE = 6.63
 
 
@@ -124,14 +126,14 @@ def _share(labels: np.ndarray) -> float:
 
 
 def _telling_terms(sample: DataFrame, truth: np.ndarray, max_terms: int) -> np.ndarray:
-    """The terms whose texts fall into some category most clearly more often than all texts do, sorted."""
+    """The terms whose texts most clearly tend to fall into some category, sorted."""
 
     def evidence(place: int) -> Column:
         share = _share(truth[:, place])
         hits, total = F.sum(F.col("labels")[place]), F.count(F.col("labels")[place])
         cells = ((hits, total * share), (total - hits, total * (1 - share)))
         statistic = sum(F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
-        return F.when(hits > total * share, statistic)
+        return F.when(hits * (1 - share) > MIN_ODDS_RATIO * (total - hits) * share, statistic)
 
     listed = sample.mapInArrow(_distinct_terms, "labels array<int>, terms array<long>")
     uses = listed.select("labels", F.explode("terms").alias("term"))
