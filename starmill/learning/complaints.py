@@ -1,47 +1,52 @@
 """Discovering what unhappy buyers complain about, in any language and without a stop-word list."""
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.aggregates import total
 from starmill.learning.low_reviews import comment_words, is_low_score
-from starmill.operators.frames import melt, small_table
+from starmill.operators.dedup import keep_first, top_per_group
+from starmill.operators.frames import melt
 from starmill.operators.joins import lookup
+from starmill.operators.running import running_totals
 from starmill.plans.marketplace import Marketplace
-from starmill.schema import TEXT
-from starmill.storage.scratch import materialize
+from starmill.storage.scratch import materialize, materialize_if_any
 
-VOCABULARY_SIZE = 1000
 NAMING_WORDS = 6
+UNASSIGNED_THEME, UNASSIGNED_NAME = 0, "unassigned"
 
 # A complaint word is this many times as frequent in low-score comments as in others, and that by this many standard
 # deviations more than chance would give.
 MIN_WORD_LIFT = 2
 MIN_WORD_DEVIATIONS = 3
 
+# Two groups of words are one theme if they share this many times as many comments as chance would give.
+MIN_AFFINITY = 1.25
+
 
 def review_complaint_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the themes of low-score comments, and count each theme's reviews for every seller and category.
 
-    A theme is a group of complaint words that occur together, named by the commonest of them. A review has the theme
-    of most of its complaint words, and none if it has no such word. ``subject_share`` is the theme's share of the
+    A theme is a group of complaint words that occur together, named by the commonest of them. A comment has the theme
+    of most of its complaint words, or else theme 0, ``unassigned``. ``subject_share`` is the theme's share of the
     complaints about that seller or category, and ``lift`` compares it with the theme's share of all complaints.
     """
     market = Marketplace(spark, data_dir)
     comments = market.scored_reviews(comment_words().alias("words")).where("size(words) > 0")
     comments = materialize(comments.withColumn("is_low", is_low_score()), "comments")
-    themes = find_themes(comments.where("is_low"), complaint_words(comments))
-    complaints = materialize(_complaints_by_order(comments.where("is_low"), themes), "complaints")
-    sizes = complaints.groupBy("theme").agg(F.sum("reviews").alias("theme_reviews"))
+    low = comments.where("is_low")
+    uses = low.select("review_id", F.explode(F.array_distinct("words")).alias("word"))
+    uses = materialize(lookup(uses, complaint_words(comments), "word", "semi"), "uses")
+    words = group_words(uses, low.count())
+    labels = lookup(uses, words, "word").groupBy("review_id").agg(F.mode("label", deterministic=True).alias("label"))
+    themed = lookup(low.join(labels, "review_id", "left"), _themes(words), "label")
+    themed = themed.fillna({"theme": UNASSIGNED_THEME, "top_words": UNASSIGNED_NAME})
+    complaints = themed.groupBy("order_id", "theme", "top_words").agg(F.count("*").alias("reviews"))
+    complaints = materialize(complaints, "complaints")
+    sizes = complaints.groupBy("theme", "top_words").agg(F.sum("reviews").alias("theme_reviews"))
     share = F.col("review_count") / F.sum("review_count").over(Window.partitionBy("subject_kind", "subject"))
-    names = F.lit([" ".join(words[:NAMING_WORDS]) for words in themes]).cast("array<string>")
-    return lookup(_complaints_by_subject(market, complaints), sizes, "theme").select(
-        "theme",
-        F.try_element_at(names, "theme").alias("top_words"),
-        "theme_reviews",
+    return lookup(_complaints_by_subject(market, complaints.drop("top_words")), sizes, "theme").select(
+        *sizes.columns,
         "subject_kind",
         "subject",
         "review_count",
@@ -50,8 +55,8 @@ def review_complaint_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def complaint_words(comments: DataFrame) -> list[str]:
-    """The words that are typical of low-score comments, commonest first."""
+def complaint_words(comments: DataFrame) -> DataFrame:
+    """Every ``word`` that is typical of low-score comments."""
     length, is_low = F.size("words"), F.col("is_low")
     low_words, other_words = comments.agg(total(F.when(is_low, length)) + 1, total(F.when(~is_low, length)) + 1).first()
     uses = (
@@ -62,51 +67,50 @@ def complaint_words(comments: DataFrame) -> list[str]:
     low, other, chance = F.col("low"), F.col("other"), low_words / (low_words + other_words)
     # One use is discounted, since the normal approximation overrates rare words.
     deviations = (low - 1 - (low + other) * chance) / F.sqrt((low + other) * chance * (1 - chance))
-    typical = uses.where((low / low_words >= MIN_WORD_LIFT * other / other_words) & (deviations >= MIN_WORD_DEVIATIONS))
-    return [row.word for row in typical.orderBy(low.desc(), "word").take(VOCABULARY_SIZE)]
-
-
-def find_themes(complaints: DataFrame, vocabulary: list[str]) -> list[list[str]]:
-    """Group the vocabulary by how its words correlate over the complaints, each of which has the same weight."""
-    if len(vocabulary) < 2:
-        return [[word] for word in vocabulary]
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
-    counted = counter.transform(complaints)
-    vectors = Normalizer(inputCol="counts", outputCol="vector").transform(counted)
-    correlations = np.nan_to_num(Correlation.corr(vectors, "vector").first()[0].toArray())
-    return [[vocabulary[word] for word in sorted(group)] for group in _agglomerate(correlations)]
-
-
-def _agglomerate(correlations: np.ndarray) -> list[list[int]]:
-    """Average-linkage clustering that goes on while two groups correlate positively, and so finds their number."""
-    groups = [[word] for word in range(len(correlations))]
-    means = correlations.copy()
-    np.fill_diagonal(means, -np.inf)
-    while means.max() > 0:
-        kept, merged = sorted(np.unravel_index(means.argmax(), means.shape))
-        means[kept] = means[:, kept] = np.average(means[[kept, merged]], 0, [len(groups[kept]), len(groups[merged])])
-        means[merged] = means[:, merged] = -np.inf
-        groups[kept], groups[merged] = groups[kept] + groups[merged], []
-    return [group for group in groups if group]
-
-
-def _complaints_by_order(complaints: DataFrame, themes: list[list[str]]) -> DataFrame:
-    """The number of ``reviews`` of each order and theme."""
-    entries = [(word, theme) for theme, words in enumerate(themes, 1) for word in words]
-    word_themes = small_table(complaints.sparkSession, entries, {"word": TEXT, "theme": "int"})
-    return (
-        complaints.select("review_id", "order_id", F.explode("words").alias("word"))
-        .join(F.broadcast(word_themes), "word")
-        .groupBy("review_id", "order_id")
-        .agg(F.mode("theme", deterministic=True).alias("theme"))
-        .groupBy("order_id", "theme")
-        .agg(F.count("*").alias("reviews"))
-    )
+    typical = (low / low_words >= MIN_WORD_LIFT * other / other_words) & (deviations >= MIN_WORD_DEVIATIONS)
+    return uses.where(typical).select("word")
+
+
+def group_words(uses: DataFrame, n_comments: int) -> DataFrame:
+    """Each ``word`` of the stored ``uses`` with its number of comments, its ``size``, and the ``label`` of its group.
+
+    Every word starts as a group. In each step, a comment links the groups that it has with the largest of them, and a
+    group joins the larger one to which it has most links beyond chance. So a step costs as much as there are uses, and
+    the pairs of a comment's words are never listed. The steps end when no group joins another.
+    """
+    words = uses.groupBy("word").agg(F.count("*").alias("size")).withColumn("label", F.col("word"))
+    present = uses.withColumnRenamed("word", "label")
+    while (moves := materialize_if_any(_moves(present, n_comments), "moves")) is not None:
+        moved = F.coalesce("leader", "label")
+        words = materialize(lookup(words, moves, "label").withColumn("label", moved).drop("leader"), "words")
+        present = materialize(lookup(uses, words, "word").select("label", "review_id").distinct(), "present")
+    return words
+
+
+def _moves(present: DataFrame, n_comments: int) -> DataFrame:
+    sized = lookup(present, present.groupBy("label").agg(F.count("*").alias("size")), "label", "inner")
+    leaders = sized.groupBy("review_id").agg(F.max(F.struct("size", "label")).alias("leader"))
+    links = lookup(sized, leaders, "review_id", "inner").groupBy("label", "size", "leader").count()
+    chance = F.col("size") / max(n_comments, 1) * F.col("leader.size")
+    close = links.where(F.expr("label != leader.label") & (F.col("count") > MIN_AFFINITY * chance))
+    return keep_first(close, ["label"], [chance - F.col("count"), "leader"]).selectExpr("label", "leader.label leader")
+
+
+def _themes(words: DataFrame) -> DataFrame:
+    """Each ``label`` with its ``top_words`` and its number as a ``theme``, from 1 for the most used."""
+    heads = top_per_group(words, ["label"], [F.desc("size"), "word"], NAMING_WORDS)
+    name = F.array_join(F.sort_array(F.collect_list(F.struct("rank_no", "word")))["word"], " ")
+    named = heads.groupBy("label").agg(name.alias("top_words"), F.sum("size").alias("size"))
+    numbered, _ = running_totals(named, [F.desc("size"), "label"], {"theme": F.lit(1)})
+    return numbered.select("label", "top_words", F.col("theme").cast("int"))
 
 
 def _complaints_by_subject(market: Marketplace, complaints: DataFrame) -> DataFrame:
-    """A review counts once for every seller and every category in its order."""
-    lines = market.with_category(lookup(market.lines, complaints, "order_id", "inner"))
+    """A review counts once for every seller and category in its order; without lines, for the unknown category."""
+    goods = market.lines.select("order_id", "product_id", "seller_id")
+    without_goods = complaints.join(goods.select("order_id").distinct(), "order_id", "anti")
+    lines = lookup(goods, complaints, "order_id", "inner").unionByName(without_goods, allowMissingColumns=True)
     kinds = {"seller": F.col("seller_id"), "category": F.col("category")}
-    subjects = melt(lines, complaints.columns, kinds, "subject_kind", "subject").where("subject IS NOT NULL").distinct()
+    subjects = melt(market.with_category(lines), complaints.columns, kinds, "subject_kind", "subject")
+    subjects = subjects.where("subject IS NOT NULL").distinct()
     return subjects.groupBy("theme", "subject_kind", "subject").agg(F.sum("reviews").alias("review_count"))

@@ -20,7 +20,6 @@ from starmill.storage.scratch import materialize, scratch_folder
 
 # A seller's record is blended with this many average orders, so that a few lucky ones do not make it look fast.
 PRIOR_ORDERS = 10
-LONGEST_PREDICTION_DAYS = 365
 
 
 def predict_delivery_days(
@@ -35,16 +34,16 @@ def predict_delivery_days(
     location = location or scratch_folder(spark, "delivery-model")
     shipments = materialize(_shipments(Marketplace(spark, data_dir), training_end), "shipments")
     past = shipments.where("is_past")
-    usual_pace = past.agg(F.avg("log_days")).first()[0]
-    if usual_pace is None:
-        promise = F.greatest("promised_days", F.lit(0.0)).alias("predicted_days")
+    promise = F.greatest("promised_days", F.lit(0.0)).alias("predicted_days")
+    if past.isEmpty():
         return shipments.select("order_id", "actual_days", promise).distinct()
     records = past.groupBy("seller_id").agg(F.sum("log_days").alias("past_log_days"), F.count("*").alias("past_orders"))
-    records = read_parts(spark, [write_part(records, f"{location}/seller_records")], dict(records.dtypes))
-    features = _features(usual_pace)
+    records = _saved(records, f"{location}/seller_records")
+    usual_pace = records.agg((F.sum("past_log_days") / F.sum("past_orders")).alias("log_days"))
+    features = _features(_saved(usual_pace, f"{location}/usual_pace").first()["log_days"])
     orders = (
         lookup(shipments, records, "seller_id")
-        .groupBy("order_id", "is_past", "actual_days", "log_days")
+        .groupBy("order_id", "is_past", "actual_days", "log_days", "promised_days")
         .agg(*(feature.alias(name) for name, feature in features.items()))
     )
     stages = [
@@ -52,9 +51,13 @@ def predict_delivery_days(
         LinearRegression(labelCol="log_days", solver="normal", regParam=0.001),
     ]
     model = fit_and_save(stages, materialize(orders.where("is_past"), "training"), f"{location}/regression")
-    log_days = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(math.log1p(LONGEST_PREDICTION_DAYS)))
-    scored = model.transform(orders.where("NOT is_past"))
-    return scored.select("order_id", "actual_days", F.expm1(log_days).alias("predicted_days"))
+    days = F.expm1(F.greatest("prediction", F.lit(0.0)))
+    finite_days = F.when(days < math.inf, days).otherwise(promise).alias("predicted_days")
+    return model.transform(orders.where("NOT is_past")).select("order_id", "actual_days", finite_days)
+
+
+def _saved(rows: DataFrame, folder: str) -> DataFrame:
+    return read_parts(rows.sparkSession, [write_part(rows, folder)], dict(rows.dtypes))
 
 
 def _shipments(market: Marketplace, training_end: date) -> DataFrame:

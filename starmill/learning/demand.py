@@ -12,7 +12,7 @@ from starmill.plans.marketplace import PURCHASED, Marketplace
 from starmill.storage.scratch import materialize
 
 FORECAST_START = date(2023, 12, 4)
-TREND_WEEKS = 52
+TREND_HALF_LIFE_WEEKS = 26
 SHARE_HALF_LIFE_WEEKS = 52
 
 
@@ -29,8 +29,9 @@ def forecast_category_demand(
     weekly = market.with_category(market.sales()).groupBy("category", week).agg(F.count("*").alias("units"))
     weight = F.when(F.col("week") < 0, F.col("units") * F.pow(2.0, F.col("week") / SHARE_HALF_LIFE_WEEKS))
     weekly = materialize(weekly.withColumn("weight", weight), "weekly-units")
-    recent = weekly.where(F.col("week").between(-TREND_WEEKS, -1)).groupBy("week").agg(F.sum("units"))
-    expected = project_trend(dict(recent.collect()), weeks)
+    # There are only some 30,000 weeks in the years that a readable time can name.
+    history = weekly.where("week < 0").groupBy("week").agg(F.sum("units"))
+    expected = project_trend(dict(history.collect()), weeks)
     share = F.try_divide("weight", weekly.agg(F.sum("weight")).scalar())
     sold = F.array(*(total(F.when(F.col("week") == ahead, F.col("units"))) for ahead in range(weeks)))
     categories = weekly.groupBy("category").agg(F.sum("weight").alias("weight"), sold.alias("sold"))
@@ -46,11 +47,19 @@ def forecast_category_demand(
 def project_trend(units_by_week: dict[int, int], weeks: int) -> list[float]:
     """Extend weekly totals, numbered up to -1, to the weeks from 0 on.
 
-    The line is Theil-Sen's, made of medians, so that a promotion or an outage does not tilt it.
+    The line is Theil-Sen's, made of medians, so that a promotion does not tilt it. Every week with sales counts, recent
+    ones more. Each is paired with those 1, 2, 4 and so on places after it, which keeps a long history cheap.
     """
-    past = np.arange(min(units_by_week, default=-1), 0)
-    units = np.array([units_by_week.get(week, 0) for week in past], dtype=float)
-    earlier, later = np.triu_indices(len(past), 1)
-    slope = np.median((units[later] - units[earlier]) / (later - earlier)) if len(past) > 1 else 0.0
-    level = np.median(units - slope * past)
-    return [max(float(level + slope * week), 0.0) for week in range(weeks)]
+    past, units = np.array(sorted(units_by_week.items()) or [(-1, 0)], dtype=float).T
+    weights, slope = 2 ** ((past - past[-1]) / TREND_HALF_LIFE_WEEKS), 0.0
+    lags = (2**power for power in range(len(past).bit_length()))
+    if pairs := [(place, place + lag) for lag in lags for place in range(len(past) - lag)]:
+        earlier, later = np.array(pairs).T
+        spans = past[later] - past[earlier]
+        slope = _weighted_median((units[later] - units[earlier]) / spans, weights[earlier] * spans)
+    level = _weighted_median(units - slope * past, weights)
+    return [max(level + slope * week, 0.0) for week in range(weeks)]
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    return float(np.quantile(values, 0.5, weights=weights, method="inverted_cdf"))

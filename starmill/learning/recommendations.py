@@ -1,28 +1,20 @@
-"""Recommending products from what the buyers of the same products also bought."""
+"""Recommending products from what similar buyers bought."""
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.learning.training import TRAINING_END, is_before
-from starmill.operators.dedup import top_per_group
-from starmill.operators.frames import union_all
+from starmill.operators.dedup import keep_first, top_per_group
 from starmill.operators.joins import lookup
+from starmill.operators.running import running_totals
 from starmill.plans.marketplace import PURCHASED, Marketplace
-from starmill.storage.scratch import materialize, materialize_if_any
+from starmill.storage.scratch import materialize
 
-# Two products are linked when a buyer took one up within this many new products of the other.
-CONTEXT = 3
-
-# A longer purchase history is dealt into strands of about this length, which go to different tasks.
-STRAND_LENGTH = 1000
-
-# Links are weighed as if their product had this many more buyers, so that a single buyer proves little.
-PRIOR_BUYERS = 5
-
-# The longest head of a list that Spark can cut off before the shuffle.
-LONG_HEAD = 1000
+# Every buyer asks for the first places of the best sellers, so that many are broadcast instead of joined.
+BROADCAST_PLACES = 10_000
+PLACES_PER_ARRAY = 1024
 
 
 def recommend_products(
@@ -30,64 +22,49 @@ def recommend_products(
 ) -> DataFrame:
     """The ``count`` best products for each buyer, among those sold before ``history_end`` that the buyer lacked.
 
-    A product scores the strength of its strongest link from any product that the buyer has. Equal scores, including
-    no link at all, go to the product with more buyers.
+    A buyer's hub is the product that they share with the most other buyers. Every purchase links its product with its
+    buyer's hub, so all purchases count and yet the links are no more than they are. A buyer is offered the products
+    with the most links to their hub, and after those the best sellers.
     """
     market = Marketplace(spark, data_dir)
     history = market.sales(market.buyer_orders.where(is_before(PURCHASED, history_end)))
     purchases = history.groupBy(F.col("customer_unique_id").alias("buyer"), "product_id")
-    owned = purchases.agg(F.min(PURCHASED).alias("since"))
-    owned = materialize(owned, "owned")
-    buyers = owned.groupBy("buyer").agg(F.count("*").alias("owns"))
-    owned = materialize(lookup(owned, buyers, "buyer", "inner"), "owned")
-    anchors = owned.selectExpr("buyer", "owns", "product_id AS anchor").unionByName(buyers, allowMissingColumns=True)
-    scores = (
-        _offers(anchors, materialize(_links(owned), "links"), owned, count)
-        .groupBy("buyer", "product_id")
-        .agg(F.max("strength").alias("strength"), F.max("popularity").alias("popularity"))
-        .join(owned, ["buyer", "product_id"], "anti")
-    )
-    best = top_per_group(scores, ["buyer"], _best_first(), count)
-    return best.select(F.col("buyer").alias("customer_unique_id"), "rank_no", "product_id")
-
-
-def _best_first() -> list[Column]:
-    return [F.desc("strength"), F.desc("popularity"), F.asc("product_id")]
-
-
-def _links(owned: DataFrame) -> DataFrame:
-    """How strongly each ``anchor`` product leads to another. The null anchor leads to every product, with no strength.
-
-    Looking only a few products along each buyer's history keeps the links in proportion to the purchases.
-    """
-    strand = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("owns") / STRAND_LENGTH))
-    in_order = Window.partitionBy("buyer", strand).orderBy("since", "product_id")
-    following = F.array(*(F.lead("product_id", step).over(in_order) for step in range(1, CONTEXT + 1)))
-    steps = owned.select("product_id", following.alias("next")).select("product_id", F.explode("next").alias("anchor"))
-    both_ways = steps.dropna().selectExpr("stack(2, anchor, product_id, product_id, anchor) AS (anchor, product_id)")
+    owned = materialize(purchases.agg(F.min(PURCHASED).alias("since")), "owned")
     products = owned.groupBy("product_id").agg(F.count("*").alias("popularity"))
-    shared = both_ways.groupBy("anchor", "product_id").count()
-    links = lookup(shared, products.toDF("anchor", "buyers"), "anchor", "inner")
-    strength = F.col("count") / (F.col("buyers") + PRIOR_BUYERS)
-    links = lookup(links.select("anchor", "product_id", strength.alias("strength")), products, "product_id", "inner")
-    return links.unionByName(products.withColumn("strength", F.lit(0.0)), allowMissingColumns=True)
-
+    hubs = keep_first(lookup(owned, products, "product_id"), ["buyer"], [F.desc("popularity"), "since", "product_id"])
+    sizes = owned.groupBy("buyer").agg(F.count("*").alias("owns"))
+    buyers = materialize(hubs.selectExpr("buyer", "product_id AS hub").join(sizes, "buyer"), "buyers")
+    lacking = _offers(buyers, *_ranked_lists(owned, buyers, products), count).join(owned, ["buyer", "product_id"], "anti")
+    preference = [F.asc_nulls_last("hub"), "place"]
+    best = top_per_group(keep_first(lacking, ["buyer", "product_id"], preference), ["buyer"], preference, count)
+    return best.select(F.col("buyer").alias("customer_unique_id"), "rank_no", "product_id")
 
-def _offers(anchors: DataFrame, links: DataFrame, owned: DataFrame, count: int) -> DataFrame:
-    """For each buyer's anchors, enough of their best links to be sure of holding the buyer's best products.
 
-    Once an anchor has offered ``count`` products that the buyer lacks, its weaker links cannot matter. A short head
-    nearly always does that. It is followed further only for the few buyers who own most of it.
-    """
-    offers = []
-    for depth in (2 * count, max(LONG_HEAD, 4 * count)):
-        heads = top_per_group(links, ["anchor"], _best_first(), depth, rank="place")
-        within_reach = F.col("place") <= F.col("owns") + count
-        offered = lookup(anchors, heads, "anchor", "inner", null_safe=True).where(within_reach)
-        offers.append(offered.drop("place"))
-        wasted = offered.where(F.col("owns") > depth - count).join(owned, ["buyer", "product_id"], "semi")
-        short = wasted.groupBy(anchors.columns).count().where(F.col("count") > depth - count).drop("count")
-        if (anchors := materialize_if_any(short, "anchors")) is None:
-            return union_all(offers)
-        links = lookup(links, anchors.select("anchor").distinct(), "anchor", "semi", null_safe=True)
-    return union_all([*offers, lookup(anchors, links, "anchor", "inner", null_safe=True)])
+def _ranked_lists(owned: DataFrame, buyers: DataFrame, products: DataFrame) -> tuple[DataFrame, int]:
+    """The best sellers and then each hub's products, best first and numbered through; and the number of products."""
+    links = (
+        lookup(owned, buyers, "buyer", "inner")
+        .where("product_id != hub")
+        .selectExpr("stack(2, hub, product_id, product_id, hub) AS (hub, product_id)")
+        .groupBy("hub", "product_id")
+        .agg(F.count("*").alias("links"))
+    )
+    entries = lookup(links, products, "product_id", "inner").unionByName(products, allowMissingColumns=True)
+    order = ["hub", F.desc("links"), F.desc("popularity"), "product_id"]
+    lists, totals = running_totals(entries, order, {"place": F.lit(1), "products": F.isnull("hub").cast("int")})
+    return lists.select("place", "hub", "product_id"), totals["products"]
+
+
+def _offers(buyers: DataFrame, lists: DataFrame, n_products: int, count: int) -> DataFrame:
+    """The head of each buyer's two lists. One of ``count`` more products than the buyer owns is sure to be enough."""
+    extents = lists.groupBy("hub").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    wanted = (
+        lookup(buyers, extents, "hub", "inner")
+        .unionByName(buyers.selectExpr("*", "1L AS first", f"{n_products}L AS last"))
+        .selectExpr("buyer", "first", f"least(last, first + owns + {count} - 1) AS last")
+        .selectExpr("buyer", "last", f"explode(sequence(first, last, {PLACES_PER_ARRAY})) AS start")
+        .selectExpr("buyer", f"explode(sequence(start, least(last, start + {PLACES_PER_ARRAY} - 1))) AS place")
+    )
+    is_hot = F.col("place") <= BROADCAST_PLACES
+    hot = wanted.join(F.broadcast(lists.where(is_hot)), "place")
+    return hot.unionByName(lookup(wanted.where(~is_hot), lists, "place", "inner"))

@@ -78,7 +78,7 @@ def test_delivery_predictions_beat_the_median(spark, large_dir, tmp_path):
     median = np.median(list(delivery_days(large_dir, past=True).values()))
     found = predict_delivery_days(spark, large_dir, location=str(tmp_path)).toPandas()
     assert (found.actual_days - found.predicted_days).abs().mean() <= 0.85 * (found.actual_days - median).abs().mean()
-    assert (tmp_path / "regression").is_dir()
+    assert {path.name for path in tmp_path.iterdir()} == {"regression", "seller_records", "usual_pace"}
 
 
 def test_every_later_review_gets_a_probability(spark, data_dir):
@@ -130,6 +130,15 @@ def test_a_single_past_delivery_is_enough_to_train_on(spark, tmp_path):
     assert rows_of(found) == [("2023-10", 4, pytest.approx(4))]
 
 
+def test_a_predicted_delivery_may_take_years(spark, tmp_path):
+    orders = [
+        {"order_id": day, "order_purchase_timestamp": f"2023-{day}", "order_delivered_customer_date": f"2025-{day}"}
+        for day in ("09-01", "10-01")
+    ]
+    found = predict_delivery_days(spark, write_extract(tmp_path, orders=orders))
+    assert rows_of(found) == [("10-01", 731, pytest.approx(731))]
+
+
 def test_every_other_product_gets_a_training_category(spark, data_dir):
     products = stated_rows(predict_product_categories, "known_categories", data_dir)
     found = rows_of(predict_product_categories(spark, data_dir))
@@ -171,25 +180,29 @@ def test_the_trend_ignores_a_promotion_and_stops_at_zero():
     assert project_trend({-2: 10, -1: 4}, weeks=2) == [0, 0]
 
 
-@pytest.mark.parametrize("count", [2, 10])
-def test_recommendations_agree_with_scoring_every_product(spark, data_dir, monkeypatch, count):
-    monkeypatch.setattr(recommendations, "LONG_HEAD", 0)
+def test_the_trend_uses_sales_of_any_age():
+    assert project_trend(dict.fromkeys(range(-300, -200), 40), weeks=2) == [40, 40]
+
+
+@pytest.mark.parametrize(("count", "partitions"), [(2, 1), (10, 13)])
+def test_recommendations_agree_with_scoring_every_product(
+    spark, data_dir, monkeypatch, settings, like_a_cluster, count, partitions
+):
+    settings({"spark.sql.shuffle.partitions": partitions})
+    monkeypatch.setattr(recommendations, "BROADCAST_PLACES", 5)
+    monkeypatch.setattr(recommendations, "PLACES_PER_ARRAY", 4)
     history = purchases(data_dir, past=True)
     popularity = Counter(product for products in history.values() for product in products)
+    hubs = {buyer: max(products, key=popularity.get) for buyer, products in history.items()}
     links = defaultdict(Counter)
-    for products in history.values():
-        for place, product in enumerate(products):
-            for other in products[place + 1 : place + 1 + recommendations.CONTEXT]:
-                links[product][other] += 1
-                links[other][product] += 1
+    for buyer, products in history.items():
+        for product in products:
+            links[hubs[buyer]][product] += 1
+            links[product][hubs[buyer]] += 1
     expected = []
     for buyer, owned in history.items():
-        strength = defaultdict(float)
-        for anchor in owned:
-            for product, shared in links[anchor].items():
-                strength[product] = max(strength[product], shared / (popularity[anchor] + recommendations.PRIOR_BUYERS))
         unowned = popularity.keys() - set(owned)
-        ranked = sorted((-strength[product], -popularity[product], product) for product in unowned)
+        ranked = sorted((-links[hubs[buyer]][product], -popularity[product], product) for product in unowned)
         expected += [(buyer, rank, product) for rank, (*_, product) in enumerate(ranked[:count], 1)]
     assert rows_of(recommend_products(spark, data_dir, count=count)) == expected
 
@@ -228,6 +241,22 @@ def test_planted_complaint_themes_are_found_and_traced_to_their_sellers(spark, t
     assert all(row.review_count == row.theme_reviews and row.subject_share == 1 and row.lift > 2 for row in sellers)
 
 
+def test_a_rare_theme_is_found_behind_a_large_vocabulary_and_every_complaint_is_counted(spark, tmp_path):
+    # The comments are made up: 1,200 complaint words are each more frequent than the two of the rare theme.
+    common = [" ".join(f"w{theme}x{word}" for word in range(300)) for theme in range(4)]
+    complaints = [*common * 40, *["mouldy smell"] * 25, "fine"]
+    praise = " ".join(["fine", *(f"good{word}" for word in range(500))])
+    comments = [*((1, message) for message in complaints), *[(5, praise)] * 100]
+    reviews = [
+        {"review_id": f"r{number}", "review_score": score, "review_comment_message": message}
+        for number, (score, message) in enumerate(comments)
+    ]
+    found = review_complaint_themes(spark, write_extract(tmp_path, order_reviews=reviews))
+    themes = dict(found.select("top_words", "theme_reviews").collect())
+    assert (themes["mouldy smell"], themes["unassigned"], len(themes)) == (25, 1, 6)
+    assert sum(themes.values()) == len(complaints)
+
+
 def test_complaint_shares_add_up_for_every_subject(spark, data_dir):
     shares = review_complaint_themes(spark, data_dir).groupBy("subject_kind", "subject").sum("subject_share")
     assert all(share == pytest.approx(1) for *_, share in shares.collect())
