@@ -7,6 +7,7 @@ from starmill.functions import ColumnOrName, as_column
 
 WHOLE_NUMBER = r"\A-?\d{1,18}\z"
 DECIMAL_NUMBER = r"\A-?\d{1,18}(?:\.\d+)?\z"
+SCIENTIFIC_NUMBER = r"\A-?\d{1,18}(?:\.\d+)?(?:[eE][+-]?\d{1,2})?\z"
 
 # Larger amounts can only be corrupt values.
 LARGEST_AMOUNT = 1e12
@@ -24,11 +25,22 @@ def parse_real(text: ColumnOrName) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
+def parse_loose_whole(text: ColumnOrName) -> Column:
+    """Like ``parse_whole``, but allowing the ``.0`` that export tools add in columns that have gaps."""
+    return parse_whole(F.regexp_replace(text, r"\.0+\z", ""))
+
+
+def parse_loose_real(text: ColumnOrName) -> Column:
+    """Like ``parse_real``, but allowing an exponent."""
+    text = as_column(text)
+    return F.when(text.rlike(SCIENTIFIC_NUMBER), text.try_cast("double"))
+
+
 def nan_to_null(number: ColumnOrName) -> Column:
     return F.nanvl(number, F.lit(None))
 
 
 def cents(amount: ColumnOrName) -> Column:
-    """An amount in whole cents, halves away from zero. Unknown and corrupt amounts count as 0."""
+    """An amount as it is written, in whole cents with halves away from zero. Unknown and corrupt amounts count as 0."""
     amount = as_column(amount)
-    return F.when(F.abs(amount) <= LARGEST_AMOUNT, (amount * 100 + F.signum(amount) / 2).cast("bigint")).otherwise(0)
+    return F.when(F.abs(amount) <= LARGEST_AMOUNT, (amount.try_cast("decimal(15, 2)") * 100).cast("long")).otherwise(0)

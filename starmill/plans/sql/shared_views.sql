@@ -147,7 +147,7 @@ sales AS (
     SELECT
         first_lines.*, customer_id, order_purchase_timestamp, order_delivered_carrier_date,
         coalesce(product_category_name, 'unknown') AS category,
-        if(abs(price) <= 1e12, round(price * 100), 0)::BIGINT AS price_cents
+        (if(abs(price) <= 1e12, price, 0)::TEXT::DEC(20, 2) * 100)::BIGINT AS price_cents
     FROM first_lines JOIN dated_orders USING (order_id) LEFT JOIN first_products USING (product_id)
 ),
 

@@ -75,7 +75,7 @@ def test_numbers_are_plain_digits(spark, function, kind):
 
 
 def test_cents_take_halves_away_from_zero_and_corrupt_amounts_as_zero(spark):
-    expected = {19.99: 1999, 0.125: 13, -0.125: -13, 0.004: 0, 1e12: 10**14}
+    expected = {19.99: 1999, 0.125: 13, -0.125: -13, 0.004: 0, 1e12: 10**14, 1.005: 101, -2.675: -268}
     expected |= dict.fromkeys([2e12, -math.inf, math.nan, None], 0)
     assert apply(spark, numbers.cents, list(expected), kind=REAL) == list(expected.values())
 
