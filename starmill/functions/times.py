@@ -1,5 +1,6 @@
 """Reading and comparing times without zone."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column
@@ -62,3 +63,9 @@ def is_weekend(time: ColumnOrName) -> Column:
 def days_from_to(first: date | None, last: date | None) -> Column:
     """An array of every day from the first to the last; null if either is unknown."""
     return F.sequence(*(F.lit(day and day.isoformat()).cast("date") for day in (first, last)))
+
+
+def is_one_of_days(column: str, days: Collection[date | None]) -> Column:
+    """A condition by which Spark can skip partitions. None among the days stands for null."""
+    listed = "".join(f", DATE '{day.isoformat()}'" for day in days if day)
+    return F.expr(f"{column} IN (NULL{listed}) OR {column} IS NULL AND {None in days}")

@@ -25,7 +25,8 @@ def group_medians(
     """
     rows = rows.select(*keys, *(F.expr(f"double({column}) AS {column}") for column in columns))
     medians = [F.median(column).alias(column) for column in columns]
-    if (wide := _large_groups(rows, keys, columns, max_values)) is None:
+    is_small = rows.select().offset(max_values).isEmpty()
+    if is_small or (wide := _large_groups(rows, keys, columns, max_values)) is None:
         return rows.groupBy(*keys).agg(*medians)
     by_slot = F.map_from_entries(F.collect_list(F.struct("slot", F.struct("low", "high")))).alias("_ranges")
     ranges = materialize(_narrow_ranges(wide, rows, keys, columns, max_values).groupBy(*keys).agg(by_slot), "ranges")

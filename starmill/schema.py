@@ -62,6 +62,9 @@ REVIEW_COMMENTS = ("review_comment_title", "review_comment_message")
 REVIEW_SCORE_RANGE = (1, 5)
 HIGHEST_LOW_SCORE = 2
 
+# The first day of the month in which a line was bought.
+PURCHASE_MONTH = "purchase_month"
+
 CATEGORIES = Source(
     "categories",
     {"product_category_name": TEXT, "product_category_name_english": TEXT},
@@ -188,8 +191,8 @@ class Table:
     """Columns that belong to a row's identity: bringing its key with other values in them is a violation."""
     staged_once: bool = True
     """Whether cleaning already leaves one staged row per key."""
-    sorted_by: tuple[str, ...] = ()
-    """The order of rows inside each file, which lets filters on these columns skip most of it."""
+    partition_columns: Columns = field(default_factory=dict)
+    """Further columns, derived from the others, by which the stored table is partitioned."""
 
     @property
     def required(self) -> tuple[str, ...]:
@@ -280,7 +283,7 @@ FACT_ORDER_ITEMS = Table(
         "review_id": DIM_ORDERS_DETAILS,
     },
     staged_once=False,
-    sorted_by=("date_key",),
+    partition_columns={PURCHASE_MONTH: "date"},
 )
 
 # Parents come before their children.

@@ -1,12 +1,14 @@
 """An extract is the raw rows of the nine sources, by source name. Stored, it is one ``raw_<source>`` table each."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmill.concurrency import run_together
-from starmill.operators.frames import union_all
+from starmill.operators.frames import union_all, union_labelled
 from starmill.schema import SOURCES, WHOLE, Columns, Source, ddl
 
 Extract = Mapping[str, DataFrame]
@@ -16,6 +18,13 @@ class UnusableExtract(ValueError):
     """A source is absent or does not have its declared columns."""
 
 
+class Census(NamedTuple):
+    rows: int = 0
+    unidentified: int = 0
+    """How many of the rows lack an id."""
+    checksum: int = 0
+
+
 def table_name(source: Source) -> str:
     return f"raw_{source.name}.parquet"
 
@@ -60,8 +69,22 @@ def load_numbers(extract: Extract) -> list[int]:
     return sorted(row.load_no for row in loads.collect())
 
 
-def split_loads(extract: Extract, after: int | None = None) -> Iterator[tuple[int, Extract]]:
-    """Each load's number and its rows of every source, in ascending order; optionally only those ``after`` one."""
+def split_loads(extract: Extract) -> Iterator[tuple[int, Extract]]:
+    """Each load's number and its rows of every source, in ascending order."""
     for load_no in load_numbers(extract):
-        if after is None or load_no > after:
-            yield load_no, {name: rows.where(f"load_no = {load_no}") for name, rows in extract.items()}
+        yield load_no, {name: rows.where(f"load_no = {load_no}") for name, rows in extract.items()}
+
+
+def census(extract: Extract, sources: Sequence[Source]) -> dict[str, Census]:
+    """What each source holds, from one pass over them all."""
+
+    def marks(source: Source) -> DataFrame:
+        lacks_id = " OR ".join(f"{column} IS NULL" for column in source.ids)
+        # A hash passes over nulls, so their places are hashed too.
+        content = ", ".join(f"{column}, isnull({column})" for column in source.columns)
+        return extract[source.name].selectExpr(f"{lacks_id} AS lacks_id", f"hash(row_seq, {content}) AS content")
+
+    totals = ("count(*) AS rows", "count_if(lacks_id) AS unidentified", "sum(content) AS checksum")
+    marked = union_labelled({source.name: marks(source) for source in sources}, "name")
+    found = {name: Census(*counts) for name, *counts in marked.groupBy("name").agg(*map(F.expr, totals)).collect()}
+    return {source.name: found.get(source.name, Census()) for source in sources}

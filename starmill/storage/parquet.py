@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.operators.frames import empty_table
+from starmill.operators.frames import empty_table, union_all
 from starmill.schema import Columns, ddl
 
 
@@ -19,18 +19,24 @@ class Part:
 
 
 NO_ROWS = Part("", 0)
+DROPPED = "dropped"
 
 
-def read_parts(spark: SparkSession, parts: Iterable[Part], columns: Columns) -> DataFrame:
-    """The rows of any number of folders."""
-    folders = [part.folder for part in parts if part.rows]
-    return spark.read.schema(ddl(columns)).parquet(*folders) if folders else empty_table(spark, columns)
+def read_parts(spark: SparkSession, parts: Iterable[Part], columns: Columns, partitioned: bool = False) -> DataFrame:
+    """The rows of any number of folders. Spark finds the partitions of only one ``partitioned`` folder at a time."""
+    reader, folders = spark.read.schema(ddl(columns)), [part.folder for part in parts if part.rows]
+    if not folders:
+        return empty_table(spark, columns)
+    if partitioned:
+        return union_all(map(reader.parquet, folders)).select(*columns)
+    return reader.parquet(*folders, recursiveFileLookup=True)
 
 
-def write_part(rows: DataFrame, folder: str) -> Part:
+def write_part(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> Part:
     """Write a new folder."""
     observation = Observation()
-    rows.observe(observation, F.expr("count(*) AS written")).write.parquet(folder)
+    counted = _gathered(rows, partition_by).observe(observation, F.expr("count(*) AS written"))
+    counted.write.partitionBy(*partition_by).parquet(folder)
     return Part(folder, observation.get["written"])
 
 
@@ -42,15 +48,15 @@ def observe_counts(rows: DataFrame, by: str, labels: Iterable[str]) -> tuple[Dat
 
 
 def write_split(
-    rows: DataFrame, folder: str, by: str, labels: Iterable[str], order: Sequence[str] = ()
+    rows: DataFrame, folder: str, by: str, labels: Iterable[str], partition_by: Sequence[str] = ()
 ) -> dict[str, Part]:
     """Send each row to the subfolder of its label in the column ``by``, computing the rows only once.
 
-    Each file is sorted by the columns in ``order``.
+    Rows whose label is null are not written; they are counted under ``DROPPED``.
     """
-    counted, observation = observe_counts(rows, by, labels)
-    ordered = counted.sortWithinPartitions(by, *order) if order else counted
-    ordered.write.partitionBy(by).parquet(folder)
+    labelled = _gathered(rows, partition_by).withColumn(by, F.coalesce(by, F.lit(DROPPED)))
+    counted, observation = observe_counts(labelled, by, [*labels, DROPPED])
+    counted.where(f"{by} != '{DROPPED}'").write.partitionBy(by, *partition_by).parquet(folder)
     return {label: Part(f"{folder}/{by}={label}", count) for label, count in observation.get.items()}
 
 
@@ -59,3 +65,8 @@ def set_aside(rows: DataFrame, condition: Column, folder: str, label: str) -> tu
     labelled = rows.withColumn("part", F.when(condition, label).otherwise("passed"))
     parts = write_split(labelled, folder, "part", ["passed", label])
     return parts["passed"], parts[label]
+
+
+def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Otherwise every task would write a small file into every partition. Spark splits the large ones again."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows

@@ -8,9 +8,10 @@ from starmill.operators.nulls import all_known
 from starmill.operators.upsert import INSERTED, UNCHANGED, UPDATED, differs_from_stored, match_stored
 from starmill.plans import cleaning
 from starmill.schema import CUSTOMER_ADDRESS, CUSTOMERS, TEXT, WHOLE
-from starmill.sources.extract import read_source, split_loads
+from starmill.sources.extract import read_source
 from starmill.storage.scratch import scratch_folder
 from starmill.storage.store import TableStore
+from starmill.warehouse.ledger import missing_loads, record_load
 
 HISTORY = "customer_address_history"
 HISTORY_COLUMNS = {
@@ -30,10 +31,10 @@ def customer_address_history(spark: SparkSession, data_dir: str, location: str |
     store = TableStore(spark, location or scratch_folder(spark, HISTORY))
     store.create(HISTORY, HISTORY_COLUMNS, key=("customer_id", "valid_from_load"))
     extract = {CUSTOMERS.name: read_source(spark, data_dir, CUSTOMERS)}
-    for load_no, load in split_loads(extract, after=store.notes.get("last_load")):
+    for load_no, load, _ in missing_loads(store, extract, [HISTORY]):
         with store.transaction():
             merge_addresses(store, load[CUSTOMERS.name], load_no)
-            store.notes["last_load"] = load_no
+            record_load(store, load_no, [HISTORY])
     return store.read(HISTORY)
 
 

@@ -14,9 +14,10 @@ from starmill.operators.nulls import all_known
 from starmill.operators.upsert import INSERTED, REJECTED
 from starmill.plans import cleaning
 from starmill.schema import ORDER_ITEMS, ORDERS, PRODUCTS, REAL, SELLERS, TEXT, WHOLE
-from starmill.sources.extract import Extract, read_source, split_loads
+from starmill.sources.extract import Extract, read_source
 from starmill.storage.scratch import scratch_folder
 from starmill.storage.store import TableStore
+from starmill.warehouse.ledger import missing_loads, record_load
 
 HELD, RELEASED = "held_lines", "released_lines"
 PARENTS = {"order": ORDERS, "product": PRODUCTS, "seller": SELLERS}
@@ -34,11 +35,11 @@ def release_quarantined_lines(spark: SparkSession, data_dir: str, location: str
     for name in (HELD, RELEASED):
         store.create(name, LINE_COLUMNS, ORDER_ITEMS.key)
     extract = {source.name: read_source(spark, data_dir, source) for source in (ORDER_ITEMS, *PARENTS.values())}
-    for load_no, load in split_loads(extract, after=store.notes.get("last_load")):
+    for load_no, load, _ in missing_loads(store, extract, [RELEASED]):
         with store.transaction():
             run_together(spark, (partial(_remember_parents, store, load, kind) for kind in PARENTS))
             _release(store, load[ORDER_ITEMS.name].where(all_known(ORDER_ITEMS.required)), load_no)
-            store.notes["last_load"] = load_no
+            record_load(store, load_no, [RELEASED])
     waited = store.read(RELEASED).where("waited_for != ''").unionByName(store.read(HELD))
     return waited.select(*ORDER_ITEMS.key, *WAIT_COLUMNS)
 

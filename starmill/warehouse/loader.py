@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import TypedDict
 
@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from starmill.concurrency import run_together
 from starmill.operators.frames import small_table, union_all
 from starmill.operators.integrity import ConstraintViolation
-from starmill.operators.upsert import INSERTED, REJECTED, UPDATED
+from starmill.operators.upsert import REJECTED
 from starmill.plans import models
 from starmill.plans.models import ModelOptions
 from starmill.schema import DIM_DATE, FACT_ORDER_ITEMS, STAR, TABLES, TEXT, WHOLE, Table
-from starmill.sources.extract import Extract, check_extract, split_loads
-from starmill.storage.parquet import Part, observe_counts
+from starmill.sources.extract import Census, Extract, census, check_extract
+from starmill.storage.parquet import Part
 from starmill.storage.store import TableStore
 from starmill.warehouse.constraints import FAULT_COLUMNS, staged_violations, unidentified_rows
+from starmill.warehouse.ledger import missing_loads, next_load_no, record_load
 from starmill.warehouse.merge import draft_of, merge_table
 from starmill.warehouse.staging import write_staging
 
@@ -28,7 +29,9 @@ log = logging.getLogger(__name__)
 # The tables that a warehouse keeps about its loads.
 AUDIT, QUARANTINE, VIOLATIONS = "load_audit", "quarantine", "violations"
 
-AUDIT_COUNTS = ("rows_read", "rows_staged", "rows_rejected", "rows_inserted", "rows_updated", "row_count")
+# Every row that is read meets one of these fates. A folded row repeats a key of its load, or is combined with others.
+FATES = ("rows_unidentified", "rows_folded", "rows_rejected", "rows_unchanged", "rows_inserted", "rows_updated")
+AUDIT_COUNTS = ("rows_read", "rows_staged", *FATES, "row_count")
 AUDIT_COLUMNS = {"load_no": WHOLE, "table_name": TEXT, **dict.fromkeys(AUDIT_COUNTS, WHOLE)}
 
 
@@ -61,6 +64,10 @@ class Pending(TypedDict):
     """What is recorded about a load between staging and publishing."""
 
     load_no: int
+    numbered: bool
+    """Whether the load came with its number."""
+    origin: str
+    """What tells the staged rows and options from any others."""
     unchecked: bool
     """Whether the load is strict and has yet to pass its check."""
     merged: list[str]
@@ -83,17 +90,20 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """A published table, a staging table, or one of ``load_audit``, ``quarantine`` and ``violations``."""
-        return self.store.read(name)
+        return self.store.read(name).drop(*self.store.tables[name].partition_by)
 
     def of_last_load(self, name: str) -> DataFrame:
         """The rows that the last published load added to a table about loads, such as ``load_audit``."""
         return self.read(name).where(F.col("load_no") == self.last_load).drop("load_no")
 
     def create_views(self) -> None:
-        """Make the tables, as they are published now, available to ``spark.sql`` under their names."""
+        """Make the tables, as they are published now, available to ``spark.sql`` under their names.
+
+        There the fact also has ``purchase_month``. A query that filters on it reads only those months.
+        """
         drafts = set(map(draft_of, self.store.tables))
         for name in self.store.tables.keys() - drafts:
-            self.read(name).createOrReplaceTempView(name)
+            self.store.read(name).createOrReplaceTempView(name)
 
     @property
     def last_load(self) -> int | None:
@@ -102,7 +112,7 @@ class Warehouse:
 
     @property
     def next_load(self) -> int:
-        return (self.last_load or 0) + 1
+        return next_load_no(self.store)
 
     @property
     def pending_load(self) -> int | None:
@@ -119,39 +129,57 @@ class Warehouse:
         self.finish()
 
     def catch_up(self, extract: Extract, options: LoadOptions = DEFAULT_LOAD) -> None:
-        """``load`` in turn each of an extract's numbered loads that comes after the one published last."""
-        for load_no, load in split_loads(extract, after=self.last_load):
-            self.load(load, load_no, options)
+        """``load`` in turn each of an extract's numbered loads into the tables that lack it.
+
+        Raises ``LoadOutOfOrder`` if a table lacks a load but has a later one. To apply it all the same, ``load`` it.
+        """
+        for load_no, load, lacking in missing_loads(self.store, extract, [table.name for table in options.tables]):
+            self.load(load, load_no, replace(options, tables=[TABLES[name] for name in lacking]))
 
     def stage(self, extract: Extract, load_no: int | None = None, options: LoadOptions = DEFAULT_LOAD) -> None:
         """Clean and model an extract into the staging tables, creating whatever is absent.
 
-        Without a ``load_no`` the load gets the next number. A load that is already staged is not staged again.
+        Without a ``load_no`` the load gets the next number. A load that is already staged is not staged again, and
+        raises ``LoadPending`` if its rows or options have changed since.
         """
-        if load_no is not None and load_no == self.pending_load:
+        tables, numbered = options.tables, load_no is not None
+        sources = models.sources_of(tables, options)
+        check_extract(extract, sources)
+        if numbered and load_no == self.pending_load:
+            if _origin(census(extract, sources), options) != self._pending["origin"]:
+                raise LoadPending(f"Load {load_no} was staged with other rows or options; finish or abandon it first")
             return
         self.require_idle()
-        tables = options.tables
-        check_extract(extract, models.sources_of(tables, options))
-        load_no = self.next_load if load_no is None else load_no
+        load_no = load_no if numbered else self.next_load
+
+        def count_and_quarantine() -> dict[str, Census]:
+            found = census(extract, sources)
+            if affected := [table for table in tables if found[table.source.name].unidentified]:
+                self.store.append(draft_of(QUARANTINE), unidentified_rows(extract, affected, load_no))
+            return found
+
         with self.store.transaction():
             self._create_absent_tables()
             for name in (*TABLES, QUARANTINE):
                 self.store.clone(name, draft_of(name))
-            steps = [
-                partial(write_staging, self.store, extract, tables, options, {DIM_DATE: models.purchase_days}),
-                partial(self._quarantine_unidentified, extract, tables, load_no),
-            ]
-            rows_read, unidentified = run_together(self.store.spark, steps)
+            staging = partial(write_staging, self.store, extract, tables, options, {DIM_DATE: models.purchase_days})
+            _, read = run_together(self.store.spark, [staging, count_and_quarantine])
             counts = {
                 table.name: {
-                    "rows_read": rows_read[table],
+                    "rows_read": read[table.source.name].rows,
+                    "rows_unidentified": read[table.source.name].unidentified,
                     "rows_staged": self.store.row_count(table.staging),
-                    "rows_rejected": unidentified[table.name],
                 }
                 for table in tables
             }
-            self.store.notes["pending"] = Pending(load_no=load_no, unchecked=options.strict, merged=[], counts=counts)
+            self.store.notes["pending"] = Pending(
+                load_no=load_no,
+                numbered=numbered,
+                origin=_origin(read, options),
+                unchecked=options.strict,
+                merged=[],
+                counts=counts,
+            )
 
     def finish(self) -> None:
         """Take the pending load through the steps that remain, and publish it."""
@@ -182,17 +210,12 @@ class Warehouse:
         if AUDIT in self.store.tables:
             return
         for table in STAR:
-            self.store.create(table.name, table.columns, table.key)
+            partitions = table.partition_columns
+            self.store.create(table.name, {**table.columns, **partitions}, table.key, list(partitions))
             self.store.create(table.staging, table.columns)
         for name, columns in {AUDIT: AUDIT_COLUMNS, QUARANTINE: FAULT_COLUMNS, VIOLATIONS: FAULT_COLUMNS}.items():
             self.store.create(name, columns)
 
-    def _quarantine_unidentified(self, extract: Extract, tables: Sequence[Table], load_no: int) -> dict[str, int]:
-        rows = unidentified_rows(extract, tables, load_no)
-        counted, by_table = observe_counts(rows, "table_name", [table.name for table in tables])
-        self.store.append(draft_of(QUARANTINE), counted)
-        return by_table.get
-
     def _check_strictly(self) -> None:
         load_no = self.pending_load
         checks = (partial(staged_violations, self.store, TABLES[name], load_no) for name in self._pending["counts"])
@@ -225,8 +248,9 @@ class Warehouse:
     def _record_merge(self, table: Table, parts: dict[str, Part]) -> None:
         self.store.attach(draft_of(QUARANTINE), parts[REJECTED])
         counts = self._pending["counts"][table.name]
-        counts["rows_rejected"] += parts[REJECTED].rows
-        counts["rows_inserted"], counts["rows_updated"] = parts[INSERTED].rows, parts[UPDATED].rows
+        counts |= {f"rows_{outcome}": part.rows for outcome, part in parts.items()}
+        candidates = sum(part.rows for part in parts.values())
+        counts["rows_folded"] = counts["rows_read"] - counts["rows_unidentified"] - candidates
         counts["row_count"] = self.store.row_count(draft_of(table.name))
         self._pending["merged"].append(table.name)
         log.info("Load %d merged into %s: %s", self.pending_load, table.name, counts)
@@ -238,11 +262,15 @@ class Warehouse:
             self.store.append(AUDIT, small_table(self.store.spark, audit, AUDIT_COLUMNS).coalesce(1))
             for name in (*TABLES, QUARANTINE):
                 self.store.rename(draft_of(name), name)
+            record_load(self.store, load_no, self._pending["counts"], self._pending["numbered"])
             self._clear_staging()
-            self.store.notes["last_load"] = load_no
         log.info("Load %d is published at %s", load_no, self.store.location)
 
     def _clear_staging(self) -> None:
         for name in self._pending["counts"]:
             self.store.truncate(TABLES[name].staging)
         del self.store.notes["pending"]
+
+
+def _origin(read: dict[str, Census], options: LoadOptions) -> str:
+    return repr(read | vars(options) | {"tables": [table.name for table in options.tables]})

@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.times import date_key
+from starmill.functions.times import date_key, is_one_of_days, month_start
 from starmill.operators.dedup import keep_first
 from starmill.operators.joins import KeyFilter
 from starmill.operators.nulls import all_known
 from starmill.operators.upsert import (
     INSERTED,
     REJECTED,
+    UNCHANGED,
     UPDATED,
     differs_from_stored,
     match_stored,
     merge_outcome,
     retain_stored,
 )
-from starmill.schema import DIM_ORDERS, FACT_ORDER_ITEMS, Table
+from starmill.schema import DIM_ORDERS, FACT_ORDER_ITEMS, PURCHASE_MONTH, Table
 from starmill.storage.parquet import NO_ROWS, Part
 from starmill.storage.store import TableStore
 from starmill.warehouse.constraints import fault_columns, with_reason
@@ -28,44 +29,58 @@ def draft_of(name: str) -> str:
 
 
 def merge_table(store: TableStore, table: Table, load_no: int) -> dict[str, Part]:
-    """Check, classify and write the table's staged rows in one pass; return those inserted, updated and rejected.
+    """Check, classify and write the table's staged rows in one pass, and return the part of each outcome.
 
-    The first staged row of each key is its only candidate. The table's parents must have been merged.
+    The first staged row of each key is its only candidate; rows without a key were quarantined in staging. The table's
+    parents must have been merged.
     """
     if not store.row_count(table.staging):
-        return dict.fromkeys([INSERTED, UPDATED, REJECTED], NO_ROWS)
+        return dict.fromkeys([INSERTED, UPDATED, UNCHANGED, REJECTED], NO_ROWS)
     staged = store.read(table.staging)
-    rows = _check(store, table, staged, _match(store, table, staged))
-    outcome = F.when(F.isnotnull("reason"), REJECTED).otherwise(merge_outcome(differs_from_stored(table.updates)))
-    planned = rows.withColumn("outcome", outcome)
-    if table.updates:
-        planned = retain_stored(planned, [name for name in table.columns if name not in (*table.key, *table.updates)])
-    planned = planned.select(*table.columns, *fault_columns(planned, table, load_no), "outcome")
-    return store.merge(draft_of(table.name), planned, table.sorted_by)
-
-
-def _match(store: TableStore, table: Table, staged: DataFrame) -> DataFrame:
-    """The candidates beside their stored rows. Rows without a key are not among them: staging quarantined those."""
     candidates = staged.where(all_known(table.key))
     if not table.staged_once:
         candidates = keep_first(candidates, table.key)
     target = store.read(draft_of(table.name), KeyFilter(staged, table.key))
-    if table.updates:
-        return match_stored(candidates, target, table.key, [name for name in table.columns if name not in table.key])
-    return match_stored(candidates, target, table.key).where("stored IS NULL")
+    parents = _parents(store, table, staged)
+    if table is FACT_ORDER_ITEMS:
+        return _merge_lines(store, candidates, target, parents, load_no)
+    compared = [name for name in table.columns if table.updates and name not in table.key]
+    matched = match_stored(candidates, target, table.key, compared)
+    return _write(store, table, with_reason(matched, table, parents), load_no)
 
 
-def _check(store: TableStore, table: Table, staged: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Add the ``reason`` for rejecting each candidate.
+def _merge_lines(
+    store: TableStore, lines: DataFrame, fact: DataFrame, parents: dict[str, DataFrame], load_no: int
+) -> dict[str, Part]:
+    """A line is dated by its stored order, whose purchase time never changes, so only that month can hold it."""
+    table, bought = FACT_ORDER_ITEMS, "order_purchase_timestamp"
+    dates = {"date_key": date_key(bought), PURCHASE_MONTH: month_start(bought)}
+    dated, months = with_reason(lines.drop(bought), table, parents).withColumns(dates), []
+    try:
+        if store.row_count(draft_of(table.name)):
+            months = [month for (month,) in dated.persist().select(PURCHASE_MONTH).distinct().collect()]
+        touched = fact.where(is_one_of_days(PURCHASE_MONTH, months))
+        return _write(store, table, match_stored(dated, touched, table.key), load_no)
+    finally:
+        dated.unpersist()
 
-    The join that checks a line's order also dates the line, since that order may have come in an earlier load.
-    """
+
+def _parents(store: TableStore, table: Table, staged: DataFrame) -> dict[str, DataFrame]:
+    """The stored values of each foreign key. The join that checks a line's order also brings its purchase time."""
     parents = {}
     for column, parent in table.sourced_parents.items():
         carried = ["order_purchase_timestamp"] if (table, parent) == (FACT_ORDER_ITEMS, DIM_ORDERS) else []
         stored = store.read_as_inserted(draft_of(parent.name), KeyFilter(staged, [column]))
         parents[column] = stored.select(column, *carried)
-    if table is not FACT_ORDER_ITEMS:
-        return with_reason(candidates, table, parents)
-    dated = with_reason(candidates.drop("order_purchase_timestamp"), table, parents)
-    return dated.withColumn("date_key", date_key("order_purchase_timestamp"))
+    return parents
+
+
+def _write(store: TableStore, table: Table, checked: DataFrame, load_no: int) -> dict[str, Part]:
+    """Where rows never change, a known key is passed over whatever is wrong with the row that brings it again."""
+    is_rejected = F.expr("reason IS NOT NULL" + ("" if table.updates else " AND stored IS NULL"))
+    outcome = F.when(is_rejected, REJECTED).otherwise(merge_outcome(differs_from_stored(table.updates)))
+    planned = checked.withColumn("outcome", outcome)
+    if table.updates:
+        planned = retain_stored(planned, [name for name in table.columns if name not in (*table.key, *table.updates)])
+    columns = (*table.columns, *table.partition_columns, *fault_columns(planned, table, load_no), "outcome")
+    return store.merge(draft_of(table.name), planned.select(*columns))

@@ -36,11 +36,10 @@ def stage_models(
     }
     rows_before = {table: store.row_count(table.staging) for table in STAR}
     with store.transaction():
-        rows_read = write_staging(store, extract, STAR, options, from_orders)
-        counts = [
-            (store.version + 1, table.staging, rows_read[table], store.row_count(table.staging) - rows_before[table])
-            for table in STAR
-        ]
+        staging = partial(write_staging, store, extract, STAR, options, from_orders)
+        _, rows_read = run_together(spark, [staging, partial(count_rows, extract)])
+        added = {table: store.row_count(table.staging) - rows_before[table] for table in STAR}
+        counts = [(store.version + 1, table.staging, rows_read[table.source.name], added[table]) for table in STAR]
         store.create(STAGING_AUDIT, STAGING_AUDIT_COLUMNS)
         return store.append(STAGING_AUDIT, small_table(spark, counts, STAGING_AUDIT_COLUMNS).coalesce(1))
 
@@ -51,8 +50,8 @@ def write_staging(
     tables: Sequence[Table],
     options: ModelOptions,
     from_orders: Mapping[Table, Callable[[DataFrame], DataFrame]],
-) -> dict[Table, int]:
-    """Append to the tables' staging tables side by side, and return the number of raw rows read for each.
+) -> None:
+    """Append to the tables' staging tables side by side.
 
     A table takes the cleaned rows of its source, unless ``from_orders`` models it from the cleaned orders. Those are
     staged first and read back, so that they are cleaned only once.
@@ -77,6 +76,4 @@ def write_staging(
     steps = [partial(stage_source, table) for table in independent]
     if len(independent) < len(tables):
         steps.insert(0, stage_orders_and_derived)
-    sources = {table.source.name: extract[table.source.name] for table in tables}
-    *_, rows_read = run_together(store.spark, [*steps, partial(count_rows, sources)])
-    return {table: rows_read[table.source.name] for table in tables}
+    run_together(store.spark, steps)

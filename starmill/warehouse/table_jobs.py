@@ -1,4 +1,7 @@
-"""Jobs that rebuild one warehouse table by merging every load in turn, along with the parents that it depends on."""
+"""Jobs that bring one warehouse table up to date load by load, along with the parents that it depends on.
+
+The warehouse, with its quarantine and audit, is at ``location``, by default in scratch space.
+"""
 
 from dataclasses import replace
 
@@ -12,60 +15,63 @@ from starmill.storage.scratch import scratch_folder
 from starmill.warehouse.loader import DEFAULT_LOAD, LoadOptions, Warehouse
 
 
-def merge_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_dim_date(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Add each load's new purchase days; a known day never changes."""
-    return _rebuild(spark, data_dir, schema.DIM_DATE)
+    return _catch_up(spark, data_dir, location, schema.DIM_DATE)
 
 
-def merge_dim_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_dim_geolocation(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Add each load's new zip prefixes; a known prefix keeps the position from its first load."""
-    return _rebuild(spark, data_dir, schema.DIM_GEOLOCATION)
+    return _catch_up(spark, data_dir, location, schema.DIM_GEOLOCATION)
 
 
-def merge_dim_product_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_dim_product_name(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Add each load's new category translations; the first translation of a name stays."""
-    return _rebuild(spark, data_dir, schema.DIM_PRODUCT_NAME)
+    return _catch_up(spark, data_dir, location, schema.DIM_PRODUCT_NAME)
 
 
-def merge_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_dim_products(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Upsert each load's products, imputed and translated within that load; every attribute is overwritten."""
-    return _rebuild(spark, data_dir, schema.DIM_PRODUCTS)
+    return _catch_up(spark, data_dir, location, schema.DIM_PRODUCTS)
 
 
-def merge_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_dim_customers(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Upsert each load's customers; the address follows the latest load, and the buyer id stays as first stored."""
-    return _rebuild(spark, data_dir, schema.DIM_CUSTOMERS)
+    return _catch_up(spark, data_dir, location, schema.DIM_CUSTOMERS)
 
 
-def merge_dim_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_dim_sellers(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Upsert each load's sellers, so that each has its latest address."""
-    return _rebuild(spark, data_dir, schema.DIM_SELLERS)
+    return _catch_up(spark, data_dir, location, schema.DIM_SELLERS)
 
 
-def merge_dim_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_dim_orders(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Upsert each load's orders that have a purchase time and no unknown customer; only the status is overwritten."""
-    return _rebuild(spark, data_dir, schema.DIM_ORDERS)
+    return _catch_up(spark, data_dir, location, schema.DIM_ORDERS)
 
 
-def merge_dim_orders_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_dim_orders_details(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Upsert each load's reviews of stored orders, taking edits but never moving a review to another order."""
-    return _rebuild(spark, data_dir, schema.DIM_ORDERS_DETAILS)
+    return _catch_up(spark, data_dir, location, schema.DIM_ORDERS_DETAILS)
 
 
-def merge_dim_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_dim_order_payments(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Append each load's new payments of stored orders; a stored payment never changes."""
-    return _rebuild(spark, data_dir, schema.DIM_ORDER_PAYMENTS)
+    return _catch_up(spark, data_dir, location, schema.DIM_ORDER_PAYMENTS)
 
 
-def merge_fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_fact_order_items(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Append each load's new lines whose order, product and seller are stored; a stored line never changes."""
-    product_ids_only = LoadOptions(imputation="none", translation="none")
-    return _rebuild(spark, data_dir, schema.FACT_ORDER_ITEMS, product_ids_only)
+    # In scratch space nobody sees the products, of which the fact needs only the ids.
+    options = DEFAULT_LOAD if location else LoadOptions(imputation="none", translation="none")
+    return _catch_up(spark, data_dir, location, schema.FACT_ORDER_ITEMS, options)
 
 
-def _rebuild(spark: SparkSession, data_dir: str, table: Table, options: LoadOptions = DEFAULT_LOAD) -> DataFrame:
+def _catch_up(
+    spark: SparkSession, data_dir: str, location: str | None, table: Table, options: LoadOptions = DEFAULT_LOAD
+) -> DataFrame:
     tables = sorted(_with_ancestors(table), key=schema.STAR.index)
-    warehouse = Warehouse(spark, scratch_folder(spark, table.name))
+    warehouse = Warehouse(spark, location or scratch_folder(spark, table.name))
     warehouse.catch_up(read_extract(spark, data_dir, sources_of(tables, options)), replace(options, tables=tables))
     return warehouse.read(table.name)
 

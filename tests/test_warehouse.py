@@ -1,6 +1,7 @@
 """Staging, quarantine, audit, refusals and restarts of loads. Faulty rows are made up for the tests."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -12,8 +13,10 @@ from starmill.sources.extract import read_extract, read_source
 from starmill.statements import statement_of
 from starmill.storage.store import TableStore
 from starmill.warehouse import address_history, held_lines, loader, table_jobs
+from starmill.warehouse.ledger import LoadOutOfOrder
 from starmill.warehouse.loader import (
     AUDIT,
+    FATES,
     QUARANTINE,
     VIOLATIONS,
     LoadOptions,
@@ -71,8 +74,9 @@ def test_all_ten_tables_agree_with_their_statements_when_planned_as_for_large_da
         expected = run_sql(statement_of(getattr(table_jobs, f"merge_{table.name}")), awkward_dir)
         assert_same_table(reopened(warehouse).read(table.name).toArrow(), expected)
     quarantined = warehouse.read(QUARANTINE).groupBy("load_no", "table_name").count()
-    audited = warehouse.read(AUDIT).where("rows_rejected > 0").select("load_no", "table_name", "rows_rejected")
-    assert rows_of(quarantined) == rows_of(audited)
+    audited = warehouse.read(AUDIT).selectExpr("load_no", "table_name", "rows_unidentified + rows_rejected AS faulty")
+    assert rows_of(quarantined) == rows_of(audited.where("faulty > 0 AND table_name != 'dim_date'"))
+    assert warehouse.read(AUDIT).where(f"rows_read != {' + '.join(FATES)} OR rows_folded < 0").isEmpty()
     version = warehouse.store.version
     warehouse.catch_up(read_extract(spark, awkward_dir))
     assert warehouse.store.version == version
@@ -84,12 +88,15 @@ def test_a_later_load_writes_only_what_changes_and_quarantines_the_rest(extract_
     warehouse.load(
         extract_of(
             orders=[{**ORDER, "order_status": "shipped"}, {**ORDER, "order_id": "o3", "customer_id": "stranger"}],
-            order_items=[{**LINE, "order_item_id": 2}, {**LINE, "order_item_id": None}, {**LINE, "order_id": "o3"}],
+            order_items=[*({**LINE, "order_item_id": item} for item in (1, 2, 2, None)), {**LINE, "order_id": "o3"}],
             order_reviews=[{**REVIEW, "order_id": "o2"}],
         )
     )
     changes = warehouse.of_last_load(AUDIT).where("rows_inserted + rows_updated > 0")
-    assert rows_of(changes) == [("dim_orders", 2, 2, 1, 0, 1, 2), ("fact_order_items", 3, 3, 2, 1, 0, 2)]
+    assert rows_of(changes) == [
+        ("dim_orders", 2, 2, 0, 0, 1, 0, 0, 1, 2),
+        ("fact_order_items", 5, 5, 1, 1, 1, 1, 1, 0, 2),
+    ]
     assert stored_files < set(warehouse.read("dim_orders").inputFiles())
     quarantine = rows_of(warehouse.of_last_load(QUARANTINE))
     assert [(table, reason, json.loads(record)["order_id"]) for table, reason, record in quarantine] == [
@@ -100,6 +107,56 @@ def test_a_later_load_writes_only_what_changes_and_quarantines_the_rest(extract_
     ]
 
 
+def test_a_load_reads_only_the_months_of_the_fact_that_it_touches(extract_of, warehouse):
+    orders = [ORDER, {**ORDER, "order_id": "o2", "order_purchase_timestamp": "2023-02-01"}]
+    warehouse.load(extract_of(**SOUND | {"orders": orders, "order_items": [LINE, {**LINE, "order_id": "o2"}]}))
+    [january] = Path(warehouse.store.location).glob("data/*/*/purchase_month=2023-01-01/*.parquet")
+    january.write_text("Deliberately damaged, so that reading it fails.")
+    warehouse.load(extract_of(order_items=[{**LINE, "order_id": "o2", "order_item_id": n} for n in range(1, 5001)]))
+    fact_audit = warehouse.of_last_load(AUDIT).where("table_name = 'fact_order_items'")
+    assert rows_of(fact_audit.select("rows_unchanged", "rows_inserted")) == [(1, 4999)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [table_jobs.merge_dim_sellers, address_history.customer_address_history, held_lines.release_quarantined_lines],
+)
+def test_a_load_that_comes_after_a_higher_one_is_refused(spark, tmp_path, job):
+    def deliver(*loads: int) -> None:
+        rows = {name: [{**SOUND[name][0], "load_no": load} for load in loads] for name in ("customers", "sellers")}
+        job(spark, write_extract(tmp_path / f"of-{len(loads)}", **rows), str(tmp_path / "tables"))
+
+    deliver(1, 3)
+    with pytest.raises(LoadOutOfOrder, match="Load 2"):
+        deliver(1, 2, 3)
+
+
+def test_a_load_without_a_number_does_not_pass_for_a_numbered_one(sound_warehouse, extract_of):
+    with pytest.raises(LoadOutOfOrder):
+        sound_warehouse.catch_up(extract_of(sellers=[{"seller_id": "new", "load_no": sound_warehouse.last_load}]))
+
+
+def test_catching_up_one_table_keeps_its_quarantine_and_leaves_the_load_for_the_others(spark, tmp_path):
+    data_dir = write_extract(tmp_path / "extract", **SOUND | {"sellers": [*SOUND["sellers"], {"seller_city": "Tel"}]})
+    table_jobs.merge_dim_sellers(spark, data_dir, str(tmp_path / "warehouse"))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.catch_up(read_extract(spark, data_dir))
+    assert [warehouse.read(name).count() for name in ("dim_sellers", "dim_customers", "fact_order_items")] == [1, 1, 1]
+    assert rows_of(warehouse.read(QUARANTINE).drop("record")) == [(1, "dim_sellers", "null_seller_id")]
+
+
+def test_a_corrected_load_is_not_taken_for_the_one_that_is_staged(extract_of, warehouse):
+    sellers_only = LoadOptions(tables=[schema.DIM_SELLERS])
+    staged, corrected = (extract_of(sellers=[{"seller_id": "s1", "seller_city": city}]) for city in ("tell", "tel"))
+    warehouse.stage(staged, 1, sellers_only)
+    for extract, options in [(corrected, sellers_only), (staged, replace(sellers_only, numeric_zips=True))]:
+        with pytest.raises(LoadPending, match="other rows or options"):
+            reopened(warehouse).load(extract, 1, options)
+    warehouse.abandon()
+    warehouse.load(corrected, 1, sellers_only)
+    assert rows_of(warehouse.read("dim_sellers").select("seller_city")) == [("tel",)]
+
+
 def test_staging_is_cleared_after_publishing(sound_warehouse):
     assert all(sound_warehouse.read(table.staging).isEmpty() for table in STAR)
     assert not list(Path(sound_warehouse.store.location).glob("data/stage_*"))
@@ -124,7 +181,7 @@ def test_a_load_that_fails_in_the_fact_merge_is_invisible_and_resumes_there(extr
         restarted.load(extract_of(), 6)
     restarted.load(extract_of(**SOUND), 5)
     assert len(merged) == len(STAR) + 1
-    assert rows_of(restarted.of_last_load(AUDIT))[-1] == ("fact_order_items", 2, 2, 0, 1, 0, 1)
+    assert rows_of(restarted.of_last_load(AUDIT))[-1] == ("fact_order_items", 2, 2, 0, 1, 0, 0, 1, 0, 1)
     with pytest.raises(NothingPending):
         restarted.finish()
 
