@@ -1,20 +1,22 @@
 """Building the fact from a stream of lines and a stream of orders."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmill.functions.times import date_key, parse_time
-from starmill.operators.dedup import keep_first
-from starmill.operators.frames import conform, union_labelled
-from starmill.operators.joins import KeyFilter, lookup
+from starmill.functions.times import date_key, is_one_of_days, month_start, parse_time
+from starmill.operators.frames import conform, union_all
+from starmill.operators.joins import lookup
+from starmill.operators.upsert import INSERTED, REJECTED, UNCHANGED, UPDATED
 from starmill.plans import cleaning
 from starmill.plans.marketplace import PURCHASED
-from starmill.schema import FACT_ORDER_ITEMS, ORDER_ITEMS, ORDERS, TEXT, TIME, WHOLE
+from starmill.schema import FACT_ORDER_ITEMS, ORDER_ITEMS, ORDERS, PURCHASE_MONTH, REAL, TEXT
 from starmill.storage.store import TableStore
-from starmill.streaming.stream import CATCH_UP, Pace, TableStream, match_table, merge_first, store_changed
+from starmill.streaming.stream import CATCH_UP, Pace, TableStream, first_rows, is_new, on_stored_copy
 
-PURCHASE_TIMES, LINES = "purchase_times", FACT_ORDER_ITEMS.name
-PURCHASE_TIME_COLUMNS = {"order_id": TEXT, PURCHASED: TIME, "precedence": WHOLE}
-LINE_COLUMNS = {**FACT_ORDER_ITEMS.columns, "precedence": WHOLE}
+FACT, WAITING = FACT_ORDER_ITEMS.name, "waiting_lines"
+FACT_COLUMNS = {**FACT_ORDER_ITEMS.columns, **FACT_ORDER_ITEMS.partition_columns}
+LINE_COLUMNS = {**ORDER_ITEMS.columns, "total_item_cost": REAL}
+LINE_KEY = list(ORDER_ITEMS.key)
 
 
 def stream_fact_order_items(
@@ -22,26 +24,44 @@ def stream_fact_order_items(
 ) -> DataFrame:
     """Keep the first row of every line, dated by the first row of its order, whichever of the two arrives first.
 
-    A line that still waits for a dated order is stored with a null ``date_key`` and is not part of the result.
+    A line without a dated order is kept in ``waiting_lines``. If a late first row takes an order's date away, its lines
+    wait again, and their rows in the stored fact get a null ``date_key``.
     """
     stream = TableStream(spark, data_dir, location, pace)
-    stream.store.create(PURCHASE_TIMES, PURCHASE_TIME_COLUMNS, ORDERS.key)
-    stream.store.create(LINES, LINE_COLUMNS, ORDER_ITEMS.key)
-    arrivals = {
-        "line": cleaning.order_items(stream.source(ORDER_ITEMS)).drop("load_no", "unreadable_times"),
-        "order": stream.source(ORDERS).select("row_seq", "order_id", parse_time(PURCHASED).alias(PURCHASED)),
-    }
-    stream.run(union_labelled(arrivals, "kind").withColumnRenamed("row_seq", "precedence"), _update_fact)
-    return stream.store.read(LINES).where("date_key IS NOT NULL").drop("precedence")
+    stream.store.create(FACT, FACT_COLUMNS, LINE_KEY, [PURCHASE_MONTH])
+    stream.store.create(WAITING, LINE_COLUMNS)
+    orders = stream.source(ORDERS).select("row_seq", "order_id", parse_time(PURCHASED).alias(PURCHASED))
+    lines = cleaning.order_items(stream.source(ORDER_ITEMS)).select("row_seq", *LINE_COLUMNS)
+    # An order's state has a null item number. Every line also goes there, which brings that state into its batch.
+    both_keys = F.expr("stack(2, row_seq, order_item_id, NULL, NULL) AS (row_seq, order_item_id)")
+    lines = lines.select(*(name for name in LINE_COLUMNS if name != "order_item_id"), both_keys)
+    arrivals = union_all([lines, orders], fill_missing=True).withColumnRenamed("row_seq", "precedence")
+    had_lines = (~is_new("product_id IS NOT NULL")).alias("had_lines")
+    months = F.sequence(month_start(F.min(PURCHASED)), month_start(F.max(PURCHASED)), F.expr("INTERVAL 1 MONTH"))
+    stream.run(first_rows(arrivals, LINE_KEY, had_lines, months.alias("months")), _update_fact)
+    return stream.store.read(FACT).where("date_key IS NOT NULL").drop(PURCHASE_MONTH)
 
 
+@on_stored_copy
 def _update_fact(store: TableStore, batch: DataFrame) -> None:
-    """Date the batch's lines, and date again the stored lines whose order the batch brought or replaced."""
-    changed_orders = merge_first(store, PURCHASE_TIMES, batch.where("kind = 'order'"))
-    touched = KeyFilter(batch, ORDERS.key)
-    redated = lookup(store.read(LINES, touched), changed_orders.select("order_id"), "order_id", "semi")
-    arrived = conform(batch.where("kind = 'line'"), LINE_COLUMNS)
-    lines = keep_first(redated.unionByName(arrived), ORDER_ITEMS.key, ["precedence"]).drop(PURCHASED)
-    winners = match_table(store, LINES, lines, touched).where("stored IS NULL OR precedence <= stored.precedence")
-    dated = lookup(winners, store.read(PURCHASE_TIMES, touched).drop("precedence"), "order_id")
-    store_changed(store, LINES, dated.withColumn("date_key", date_key(PURCHASED)))
+    """Date the batch's lines, and date again the earlier lines of the orders that the batch brought or replaced."""
+    orders = batch.where("order_item_id IS NULL")
+    lines = batch.where(f"order_item_id IS NOT NULL AND outcome != '{UNCHANGED}'").select(*LINE_COLUMNS, "outcome")
+    redated = orders.where(f"had_lines AND outcome != '{UNCHANGED}'")
+    if not redated.isEmpty():
+        # The fact can hold lines of a replaced order only, and only in the months that the order has ever named.
+        replaced = redated.where(F.col("outcome") == UPDATED).select(F.explode("months")).distinct()
+        in_fact = store.read(FACT).where(is_one_of_days(PURCHASE_MONTH, [month for (month,) in replaced.collect()]))
+        earlier = store.read(WAITING).union(in_fact.select(*LINE_COLUMNS))
+        earlier = lookup(earlier, redated.select("order_id", "outcome"), "order_id", "inner")
+        lines = lines.unionByName(earlier.join(lines, LINE_KEY, "anti"))
+    if store.row_count(WAITING) and not store.read(WAITING).join(lines, LINE_KEY, "semi").isEmpty():
+        store.overwrite(WAITING, store.read(WAITING).join(lines, LINE_KEY, "anti"))
+    dated = lookup(lines, orders.selectExpr("order_id", PURCHASED, "outcome AS order_outcome"), "order_id")
+    dated = dated.withColumns({"date_key": date_key(PURCHASED), PURCHASE_MONTH: month_start(PURCHASED)})
+    # A line that has to wait is written apart. If its order has only now lost its date, it is also struck off the fact.
+    struck_off = (F.col("outcome") == UPDATED) & (F.col("order_outcome") == UPDATED)
+    undated = F.when(struck_off, F.lit([REJECTED, UPDATED])).otherwise(F.lit([REJECTED]))
+    outcomes = F.when(F.isnull(PURCHASED), undated).otherwise(F.array("outcome"))
+    planned = conform(dated.withColumn("outcome", F.explode(outcomes)), {**FACT_COLUMNS, "outcome": TEXT})
+    store.attach(WAITING, store.merge(FACT, planned)[REJECTED])

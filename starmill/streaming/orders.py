@@ -6,31 +6,30 @@ from pyspark.sql import functions as F
 from starmill.functions.aggregates import total
 from starmill.functions.times import date_key, is_weekend
 from starmill.operators.frames import union_all
-from starmill.operators.joins import KeyFilter
 from starmill.operators.nulls import all_known
 from starmill.plans import cleaning
 from starmill.plans.marketplace import PURCHASED
 from starmill.schema import DIM_ORDERS, ORDERS, TEXT, WHOLE
 from starmill.sources import csv_format, landing
 from starmill.storage.store import TableStore
-from starmill.streaming.stream import CATCH_UP, Pace, TableStream, match_table, merge_first, store_changed
+from starmill.streaming.stream import (
+    CATCH_UP,
+    Pace,
+    TableStream,
+    by_key,
+    first_rows,
+    is_new,
+    on_stored_copy,
+    store_changes,
+)
 
 FIRST_RECORDS, FILE_REPORT = "orders", "file_report"
-FIRST_RECORD_COLUMNS = {**DIM_ORDERS.columns, "precedence": "struct<file_seq:bigint,record_no:bigint>"}
+FIRST_RECORD_COLUMNS = {**DIM_ORDERS.columns, "file_seq": WHOLE}
 
-STATUS_BY_LOAD, STATUS = "order_status_by_load", "order_status"
-STATUS_BY_LOAD_COLUMNS = {"order_id": TEXT, "load_no": WHOLE, "order_status": TEXT, "precedence": WHOLE}
-STATUS_COLUMNS = {
-    "order_id": TEXT,
-    "first_load_no": WHOLE,
-    "last_load_no": WHOLE,
-    "first_status": TEXT,
-    "order_status": TEXT,
-    "status_changes": WHOLE,
-}
+STATUSES, STATUS_KEY = "order_statuses", ("order_id", "load_no")
+STATUS_COLUMNS = {"order_id": TEXT, "load_no": WHOLE, "order_status": TEXT}
 
-COUNTED_ORDERS, DAILY_ORDERS = "counted_orders", "daily_orders"
-COUNTED_ORDER_COLUMNS = {"date_key": WHOLE, "order_id": TEXT}
+DAILY_ORDERS = "daily_orders"
 DAILY_ORDER_COLUMNS = {
     "date_key": WHOLE,
     "is_weekend": "boolean",
@@ -48,8 +47,13 @@ def stream_order_files(
     stream.store.create(FIRST_RECORDS, FIRST_RECORD_COLUMNS, ORDERS.key)
     stream.store.create(FILE_REPORT, landing.REPORT_COLUMNS)
     files = stream.read(landing.LANDING_TABLE, landing.LANDING_COLUMNS).where(F.col("source_name") == ORDERS.name)
-    stream.run(landing.split_files(files), _take_records)
-    return stream.store.read(FIRST_RECORDS).select(*DIM_ORDERS.columns, "precedence.file_seq")
+    records = landing.name_fields(landing.split_files(files), ORDERS).where("record_no = 0 OR order_id IS NOT NULL")
+    # A file's report goes through the state under a key of its own.
+    key = F.expr("struct(if(record_no > 0, order_id, NULL) AS order_id, if(record_no = 0, file_seq, NULL) AS file_seq)")
+    position = F.struct("file_seq", "record_no").alias("precedence")
+    typed = records.select(key.alias("key"), position, *landing.REPORT_COLUMNS, *csv_format.typed(ORDERS.columns))
+    stream.run(first_rows(typed, ["key"]), _take_records)
+    return stream.store.read(FIRST_RECORDS)
 
 
 def stream_order_status(
@@ -60,11 +64,24 @@ def stream_order_status(
     The status in each load is remembered, so a late row of an old load corrects the count but not the current status.
     """
     stream = TableStream(spark, data_dir, location, pace)
-    stream.store.create(STATUS_BY_LOAD, STATUS_BY_LOAD_COLUMNS, ("order_id", "load_no"))
-    stream.store.create(STATUS, STATUS_COLUMNS, ORDERS.key)
-    statuses = stream.source(ORDERS).selectExpr("order_id", "load_no", "order_status", "row_seq AS precedence")
-    stream.run(statuses, _update_statuses)
-    return stream.store.read(STATUS)
+    stream.store.create(STATUSES, STATUS_COLUMNS, STATUS_KEY)
+    statuses = stream.source(ORDERS).selectExpr(*STATUS_COLUMNS, "row_seq AS precedence")
+    stream.run(first_rows(statuses, STATUS_KEY), lambda store, batch: store_changes(store, STATUSES, batch))
+    return current_statuses(stream.store)
+
+
+def current_statuses(store: TableStore) -> DataFrame:
+    """The statuses of ``stream_order_status`` summed up by order. They can be read while the stream runs."""
+    before = F.lag(F.struct("order_status")).over(Window.partitionBy("order_id").orderBy("load_no"))
+    is_change = F.expr("before IS NOT NULL AND order_status IS DISTINCT FROM before.order_status")
+    orders = store.read(STATUSES).withColumn("before", before).groupBy("order_id")
+    return orders.agg(
+        F.min("load_no").alias("first_load_no"),
+        F.max("load_no").alias("last_load_no"),
+        F.min_by("order_status", "load_no").alias("first_status"),
+        F.max_by("order_status", "load_no").alias("order_status"),
+        F.count_if(is_change).alias("status_changes"),
+    )
 
 
 def stream_daily_orders(
@@ -72,54 +89,29 @@ def stream_daily_orders(
 ) -> DataFrame:
     """Keep the exact number of distinct orders, and of rows, for each purchase day."""
     stream = TableStream(spark, data_dir, location, pace)
-    stream.store.create(COUNTED_ORDERS, COUNTED_ORDER_COLUMNS, tuple(COUNTED_ORDER_COLUMNS))
     stream.store.create(DAILY_ORDERS, DAILY_ORDER_COLUMNS)
     orders = cleaning.type_times(stream.source(ORDERS), [PURCHASED]).where(all_known([PURCHASED]))
     calendar = (date_key(PURCHASED).alias("date_key"), is_weekend(PURCHASED).alias("is_weekend"))
-    stream.run(orders.select("order_id", "load_no", *calendar), _add_to_days)
+    # Each row counts for its order on its day, and under a null id for the day as a whole.
+    tallied = orders.select(*calendar, "load_no", F.explode(F.array("order_id", F.lit(None))).alias("order_id"))
+    tallies = by_key(tallied, "date_key", "is_weekend", "order_id").agg(
+        is_new().alias("is_new"), F.count("*").alias("row_count"), F.max("load_no").alias("last_load_no")
+    )
+    stream.run(tallies, _add_to_days)
     return stream.store.read(DAILY_ORDERS)
 
 
+@on_stored_copy
 def _take_records(store: TableStore, batch: DataFrame) -> None:
-    store.append(FILE_REPORT, batch.where("record_no = 0"))
-    records = landing.name_fields(batch.where("record_no > 0"), ORDERS).where(all_known(ORDERS.ids))
-    typed = records.select(*csv_format.typed(ORDERS.columns), F.struct("file_seq", "record_no").alias("precedence"))
-    merge_first(store, FIRST_RECORDS, typed.withColumn("delivery_time_days", cleaning.delivery_days()))
-
-
-def _update_statuses(store: TableStore, batch: DataFrame) -> None:
-    changed = merge_first(store, STATUS_BY_LOAD, batch)
-    touched = KeyFilter(changed, ORDERS.key)
-    histories = store.read(STATUS_BY_LOAD, touched).join(changed, "order_id", "semi")
-    before = F.lag(F.struct("order_status")).over(Window.partitionBy("order_id").orderBy("load_no"))
-    is_change = F.expr("before IS NOT NULL AND order_status IS DISTINCT FROM before.order_status")
-    statuses = (
-        histories.withColumn("before", before)
-        .groupBy("order_id")
-        .agg(
-            F.min("load_no").alias("first_load_no"),
-            F.max("load_no").alias("last_load_no"),
-            F.min_by("order_status", "load_no").alias("first_status"),
-            F.max_by("order_status", "load_no").alias("order_status"),
-            F.count_if(is_change).alias("status_changes"),
-        )
-    )
-    store_changed(store, STATUS, match_table(store, STATUS, statuses, touched))
-
-
-def _add_to_days(store: TableStore, batch: DataFrame) -> None:
-    key = list(COUNTED_ORDER_COLUMNS)
-    counted = store.read(COUNTED_ORDERS, KeyFilter(batch, key))
-    new_orders = store.append(COUNTED_ORDERS, batch.select(key).distinct().join(counted, key, "anti"))
-    additions = [
-        store.read(DAILY_ORDERS),
-        new_orders.selectExpr("date_key", "1 AS order_count"),
-        batch.selectExpr("date_key", "is_weekend", "1 AS row_count", "load_no AS last_load_no"),
-    ]
-    days = union_all(additions, fill_missing=True).groupBy("date_key").agg(
-        F.max("is_weekend").alias("is_weekend"),
-        total("order_count").alias("order_count"),
-        total("row_count").alias("row_count"),
-        F.max("last_load_no").alias("last_load_no"),
-    )
-    store.overwrite(DAILY_ORDERS, days)
+    store.append(FILE_REPORT, batch.where("key.order_id IS NULL"))
+    orders = batch.where("key.order_id IS NOT NULL").withColumn("delivery_time_days", cleaning.delivery_days())
+    store_changes(store, FIRST_RECORDS, orders)
+
+
+@on_stored_copy
+def _add_to_days(store: TableStore, tallies: DataFrame) -> None:
+    """New orders are added. Of the other figures the day's own tally is the largest, since they only grow."""
+    additions = tallies.withColumn("order_count", F.expr("bigint(is_new AND order_id IS NOT NULL)"))
+    days = union_all([store.read(DAILY_ORDERS), additions], fill_missing=True).groupBy("date_key", "is_weekend")
+    largest = (F.max(name).alias(name) for name in ("row_count", "last_load_no"))
+    store.overwrite(DAILY_ORDERS, days.agg(total("order_count").alias("order_count"), *largest))

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from starmill.functions.aggregates import total
 from starmill.functions.numbers import cents
-from starmill.operators.frames import union_labelled
-from starmill.operators.joins import KeyFilter
+from starmill.operators.frames import union_all
 from starmill.schema import ORDER_PAYMENTS, ORDERS, TEXT, WHOLE
 from starmill.storage.store import TableStore
-from starmill.streaming.stream import CATCH_UP, Pace, TableStream, match_table, merge_first, store_changed
+from starmill.streaming.stream import CATCH_UP, Pace, TableStream, first_rows, store_changes
 
-PAYMENTS, MATCHES = "payments", "payment_matches"
-PAYMENT_COLUMNS = {"order_id": TEXT, "payment_sequential": WHOLE, "cents": WHOLE, "precedence": WHOLE}
-MATCH_COLUMNS = {"order_id": TEXT, "match_state": TEXT, "payment_count": WHOLE, "paid_cents": WHOLE}
+# An order has an entry without a number, and each of its payments one with its own.
+LEDGER = "payment_ledger"
+LEDGER_COLUMNS = {"entry": "struct<order_id:string,payment_sequential:bigint>", "order_id": TEXT, "cents": WHOLE}
 PAID, UNPAID, NO_ORDER = "paid", "unpaid", "no_order"
 
 
@@ -22,35 +21,19 @@ def stream_payment_matching(
 ) -> DataFrame:
     """Keep for every order id whether it is paid, unpaid or known only from payments, and how much has been paid."""
     stream = TableStream(spark, data_dir, location, pace)
-    stream.store.create(PAYMENTS, PAYMENT_COLUMNS, ORDER_PAYMENTS.key)
-    stream.store.create(MATCHES, MATCH_COLUMNS, ORDERS.key)
+    stream.store.create(LEDGER, LEDGER_COLUMNS, ["entry"])
     payments = stream.source(ORDER_PAYMENTS).select(
         *ORDER_PAYMENTS.key, cents("payment_value").alias("cents"), F.col("row_seq").alias("precedence")
     )
-    arrivals = {"payment": payments, "order": stream.source(ORDERS).select("order_id")}
-    stream.run(union_labelled(arrivals, "kind"), _update_matches)
-    return stream.store.read(MATCHES)
+    entries = union_all([payments, stream.source(ORDERS).selectExpr("order_id", "0L AS precedence")], fill_missing=True)
+    changes = first_rows(entries, ORDER_PAYMENTS.key).withColumn("entry", F.struct(*ORDER_PAYMENTS.key))
+    stream.run(changes, lambda store, batch: store_changes(store, LEDGER, batch))
+    return payment_matches(stream.store)
 
 
-def _update_matches(store: TableStore, batch: DataFrame) -> None:
-    """Add to each order's totals what the batch changes, without reading the order's other payments again."""
-    payments = merge_first(store, PAYMENTS, batch.where("kind = 'payment'"))
-    orders = batch.where("kind = 'order'").select("order_id", "kind")
-    changes = (
-        payments.unionByName(orders, allowMissingColumns=True)
-        .groupBy("order_id")
-        .agg(
-            F.bool_or(F.col("kind").eqNullSafe("order")).alias("order_arrived"),
-            F.count_if(F.isnotnull("cents") & F.isnull("stored")).alias("more_payments"),
-            total(F.col("cents") - F.zeroifnull("stored.cents")).alias("more_cents"),
-        )
-    )
-    has_order = F.col("order_arrived") | F.col("stored.match_state").isin(PAID, UNPAID)
-    payment_count = F.zeroifnull("stored.payment_count") + F.col("more_payments")
-    updated = {
-        "match_state": F.when(has_order, F.when(payment_count > 0, PAID).otherwise(UNPAID)).otherwise(NO_ORDER),
-        "payment_count": payment_count,
-        "paid_cents": F.zeroifnull("stored.paid_cents") + F.col("more_cents"),
-    }
-    matched = match_table(store, MATCHES, changes, KeyFilter(batch, ORDERS.key))
-    store_changed(store, MATCHES, matched.withColumns(updated))
+def payment_matches(store: TableStore) -> DataFrame:
+    """The ledger of ``stream_payment_matching`` added up by order. It can be read while the stream runs."""
+    payments = F.count("cents")
+    state = F.when(payments == F.count("*"), NO_ORDER).when(payments > 0, PAID).otherwise(UNPAID)
+    orders = store.read(LEDGER).groupBy("order_id")
+    return orders.agg(state.alias("match_state"), payments.alias("payment_count"), total("cents").alias("paid_cents"))

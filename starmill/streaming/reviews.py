@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmill.functions.times import month_start, parse_time
-from starmill.operators.dedup import latest_load
+from starmill.functions.times import is_one_of_days, month_start, parse_time
+from starmill.operators.dedup import keep_first, latest_load
+from starmill.operators.upsert import UNCHANGED, UPDATED
 from starmill.schema import ORDER_REVIEWS, REAL, REVIEW_SCORE_RANGE, TEXT, WHOLE
 from starmill.storage.store import TableStore
-from starmill.streaming.stream import CATCH_UP, Pace, TableStream, merge_first
+from starmill.streaming.stream import CATCH_UP, Pace, TableStream, first_rows, on_stored_copy
 
-CURRENT_REVIEWS, SCORE_COUNTS = "current_reviews", "review_score_counts"
-CURRENT_REVIEW_COLUMNS = {
+VERSIONS, SCORE_COUNTS = "review_versions", "review_score_counts"
+VERSION_COLUMNS = {
     "review_id": TEXT,
     "review_month": "date",
     "review_score": WHOLE,
@@ -24,7 +25,7 @@ def stream_review_scores(
 ) -> DataFrame:
     """Keep the number and share of current reviews with each score, by the month in which they were created."""
     stream = TableStream(spark, data_dir, location, pace)
-    stream.store.create(CURRENT_REVIEWS, CURRENT_REVIEW_COLUMNS, ORDER_REVIEWS.key)
+    stream.store.create(VERSIONS, VERSION_COLUMNS, partition_by=["review_month"])
     stream.store.create(SCORE_COUNTS, SCORE_COUNT_COLUMNS)
     reviews = stream.source(ORDER_REVIEWS).select(
         "review_id",
@@ -32,18 +33,27 @@ def stream_review_scores(
         "review_score",
         F.struct(*latest_load()).alias("precedence"),
     )
-    stream.run(reviews, _correct_counts)
+    # A review's set of months is bounded by the calendar, however many versions it has.
+    stream.run(first_rows(reviews, ORDER_REVIEWS.key, F.collect_set("review_month").alias("months")), _correct_counts)
     return stream.store.read(SCORE_COUNTS)
 
 
+@on_stored_copy
 def _correct_counts(store: TableStore, batch: DataFrame) -> None:
-    """Count the versions that became current and withdraw those they replaced, whether or not the new ones count."""
-    versions = merge_first(store, CURRENT_REVIEWS, batch)
+    """Count the versions that became current and withdraw those they replaced, whether or not the new ones count.
+
+    Stored versions are read only for edited reviews, and only in the months that those have ever named.
+    """
+    current, edited = batch.where(F.col("outcome") != UNCHANGED), batch.where(F.col("outcome") == UPDATED)
+    months = [month for (month,) in edited.select(F.explode("months")).distinct().collect()]
+    earlier = store.read(VERSIONS).where(is_one_of_days("review_month", months and [*months, None]))
+    replaced = keep_first(earlier.join(edited, "review_id", "semi"), ORDER_REVIEWS.key, ["precedence"])
+    store.append(VERSIONS, current)
     entries = (
         store.read(SCORE_COUNTS)
         .select("review_month", "review_score", "review_count")
-        .union(versions.selectExpr("review_month", "review_score", "1"))
-        .union(versions.selectExpr("stored.review_month", "stored.review_score", "-1"))
+        .union(current.selectExpr("review_month", "review_score", "1"))
+        .union(replaced.selectExpr("review_month", "review_score", "-1"))
     )
     counts = (
         entries.where(F.isnotnull("review_month") & F.col("review_score").between(*REVIEW_SCORE_RANGE))

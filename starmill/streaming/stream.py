@@ -1,26 +1,48 @@
 """Running a file stream into stored tables exactly once.
 
-State that grows with the data, such as the first row of every order, lives in those tables and not in Spark's state
-store: no watermark could ever expire it, and as Parquet it costs nothing while a batch does not touch it.
+What a stream has to remember, such as the first row of every order, lives in Spark's RocksDB state store, where a batch
+looks up only its own keys. The state tells whether a row is new to a table, so writing it needs no scan either.
 """
 
-from collections.abc import Callable
+import json
+import threading
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.operators.dedup import keep_first
 from starmill.operators.frames import conform
-from starmill.operators.joins import KeyFilter
 from starmill.operators.nulls import all_known
-from starmill.operators.upsert import differs_from_stored, match_stored, merge_outcome
-from starmill.schema import Columns, Source, ddl
+from starmill.operators.upsert import INSERTED, UNCHANGED, UPDATED
+from starmill.schema import TEXT, Columns, Source, ddl
+from starmill.session import changed_settings
 from starmill.sources.extract import stored_columns, table_name
-from starmill.storage.parquet import read_parts
-from starmill.storage.scratch import scratch_folder
+from starmill.storage.filesystem import FileSystem
+from starmill.storage.parquet import read_parts, write_part
+from starmill.storage.scratch import scratch_folder, working_folder
 from starmill.storage.store import TableStore
 
+# State is kept on disk, and a batch saves only its changes to it. A stream takes these over when it starts.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# In a stream this is one value for a whole batch, and the same again if the batch is replayed.
+THIS_BATCH = "current_timestamp()"
+
+BatchStep = Callable[[TableStore, DataFrame], None]
+
+_starting = threading.Lock()
+
+
+class ProgressMismatch(RuntimeError):
+    """A location's tables and its ``progress`` folder do not belong together, so rows would be lost or doubled."""
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -29,6 +51,8 @@ class Pace:
     files_per_batch: int = 10_000
     interval: str | None = None
     """How often to look for new files, such as ``5 minutes``. Without it, the job ends once it has caught up."""
+    batches_kept: int = 100
+    """For how many batches readers can go on with tables that the running stream has since replaced."""
 
 
 CATCH_UP = Pace()
@@ -53,57 +77,77 @@ class TableStream:
         """A stream of the source's rows that have their ids."""
         return self.read(table_name(source), stored_columns(source)).where(all_known(source.ids))
 
-    def run(
-        self, rows: DataFrame, apply_batch: Callable[[TableStore, DataFrame], None], output_mode: str = "append"
-    ) -> None:
-        """Apply every batch of ``rows`` to the store. A batch of appended rows is cached, since several steps read it.
+    def run(self, changes: DataFrame, apply_batch: BatchStep) -> None:
+        """Apply to the store, batch by batch, the groups of a streaming aggregation that each batch touches.
 
         A batch's changes are committed together with its number. When Spark replays a batch after a stop, it is
-        therefore either applied for the first time or passed over.
+        therefore either applied for the first time or passed over. ``apply_batch`` must compute it just once.
         """
+        store = self.store
+        if store.notes.get("stream_id") not in (None, self._stream_id()):
+            raise ProgressMismatch(f"The tables at {store.location} were made with a progress folder that is gone")
 
         def commit_batch(batch: DataFrame, number: int) -> None:
-            if number <= self.store.notes.get("last_batch", -1):
-                # A streaming aggregation saves its own state only if the batch is computed.
+            last = store.notes.get("last_batch", -1)
+            if number not in (last, last + 1):
+                raise ProgressMismatch(f"The tables at {store.location} end with batch {last}, but {number} is next")
+            if number == last:
+                # Spark saves its own state only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
                 return
-            if output_mode == "append":
-                batch.persist()
-            try:
-                with self.store.transaction():
-                    apply_batch(self.store, batch)
-                    self.store.notes["last_batch"] = number
-            finally:
-                batch.unpersist()
+            with store.transaction():
+                apply_batch(store, batch)
+                store.notes |= {"last_batch": number, "stream_id": self._stream_id()}
+            store.reclaim(self._pace.batches_kept)
 
         trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode(output_mode).foreachBatch(commit_batch).trigger(**trigger)
-        query = writer.option("checkpointLocation", f"{self.store.location}/progress").start()
+        writer = changes.writeStream.outputMode("update").foreachBatch(commit_batch).trigger(**trigger)
+        with _starting, changed_settings(store.spark, STATE_SETTINGS):
+            query = writer.option("checkpointLocation", f"{store.location}/progress").start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
+    def _stream_id(self) -> str | None:
+        files, path = FileSystem(self.store.spark, self.store.location), f"{self.store.location}/progress/metadata"
+        return json.loads(files.read_text(path))["id"] if files.exists(path) else None
 
-def merge_first(store: TableStore, name: str, batch: DataFrame) -> DataFrame:
-    """Keep in a table, for each key, the row with the lowest ``precedence`` seen so far.
 
-    Returns the rows that the batch put in, each with the row that it displaced, if any, in the struct ``stored``.
-    """
-    table = store.tables[name]
-    firsts = keep_first(conform(batch, table.columns), table.key, ["precedence"])
-    matched = match_table(store, name, firsts, KeyFilter(batch, table.key))
-    parts = store.merge(name, matched.withColumn("outcome", merge_outcome(F.expr("precedence < stored.precedence"))))
-    return read_parts(store.spark, parts.values(), dict(matched.dtypes))
+def on_stored_copy(apply_batch: BatchStep) -> BatchStep:
+    """Let a step read its batch several times, which would otherwise update Spark's state each time."""
+
+    def apply(store: TableStore, batch: DataFrame) -> None:
+        with working_folder(store.spark, "batch") as folder:
+            apply_batch(store, read_parts(store.spark, [write_part(batch, folder)], dict(batch.dtypes)))
 
+    return apply
 
-def match_table(store: TableStore, name: str, rows: DataFrame, wanted: KeyFilter) -> DataFrame:
-    """Add to rows with distinct keys the table's row with the same key, as the struct ``stored``."""
-    return match_stored(rows, store.read(name, wanted), store.tables[name].key, store.tables[name].values)
+
+def by_key(rows: DataFrame, *key: str) -> GroupedData:
+    """Group a stream, with each row marked by the ``batch`` that brought it."""
+    return rows.withColumn("batch", F.expr(THIS_BATCH)).groupBy(*key)
+
+
+def is_new(counted: str = "true") -> Column:
+    """Whether all the ``counted`` rows of a group made ``by_key`` came in the current batch; null if it has none."""
+    arrival = f"if({counted}, batch, NULL)"
+    return F.expr(f"min({arrival}) = {THIS_BATCH} AND max({arrival}) = {THIS_BATCH}")
+
+
+def first_rows(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """For each key of a stream, the row with the lowest ``precedence`` so far, and any further ``aggregates``.
+
+    ``outcome`` tells what the batch did to that row. A row with a null precedence never wins. It only makes its key
+    appear in the batch, and so looks up the state.
+    """
+    values = ", ".join(f"`{name}`" for name in rows.columns if name not in (*key, "precedence"))
+    first = F.expr(f"min(if(precedence IS NULL, NULL, struct(precedence, batch, {values}))) AS first")
+    grouped = by_key(rows, *key).agg(first, is_new("precedence IS NOT NULL").alias("is_new"), *aggregates)
+    outcome = F.when(F.col("is_new"), INSERTED).when(F.expr(f"batch = {THIS_BATCH}"), UPDATED).otherwise(UNCHANGED)
+    return grouped.select("*", "first.*").withColumn("outcome", outcome).drop("first", "is_new", "batch")
 
 
-def store_changed(store: TableStore, name: str, matched: DataFrame) -> None:
-    """Write those matched rows that are new or differ from the stored ones."""
-    table = store.tables[name]
-    outcome = merge_outcome(differs_from_stored(table.values))
-    store.merge(name, matched.select(*table.columns, outcome.alias("outcome")))
+def store_changes(store: TableStore, name: str, changes: DataFrame) -> None:
+    """Insert or update rows with distinct keys as their ``outcome`` says."""
+    store.merge(name, conform(changes, {**store.tables[name].columns, "outcome": TEXT}))

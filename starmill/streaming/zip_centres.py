@@ -1,11 +1,15 @@
 """Keeping the mean position of each zip prefix current as points arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmill.plans import cleaning
+from starmill.functions.aggregates import first_known
+from starmill.functions.numbers import nan_to_null
+from starmill.functions.text import ascii_fold
+from starmill.operators.upsert import INSERTED, UPDATED
 from starmill.schema import GEOLOCATION, TEXT, WHOLE
 from starmill.storage.store import TableStore
-from starmill.streaming.stream import CATCH_UP, Pace, TableStream
+from starmill.streaming.stream import CATCH_UP, Pace, TableStream, by_key, is_new, store_changes
 
 CENTRES = "zip_centres"
 CENTRE_COLUMNS = {"geolocation_zip_code_prefix": TEXT, "point_count": WHOLE, **GEOLOCATION.columns}
@@ -16,14 +20,19 @@ def stream_zip_centres(
 ) -> DataFrame:
     """Keep each prefix's number of points, mean position, and first known city and state.
 
-    Prefixes are few, so the tallies of the batch cleaning rule run as a streaming aggregation: Spark's state store
-    holds the sums and counts, and old points are never read again.
+    The state has one row of sums and counts per prefix, so old points are never read again.
     """
     stream = TableStream(spark, data_dir, location, pace)
-    stream.store.create(CENTRES, CENTRE_COLUMNS)
-    stream.run(cleaning.tally_points(stream.source(GEOLOCATION)), _store_centres, output_mode="complete")
+    stream.store.create(CENTRES, CENTRE_COLUMNS, GEOLOCATION.ids)
+    centres = by_key(stream.source(GEOLOCATION), *GEOLOCATION.ids).agg(
+        F.count("*").alias("point_count"),
+        *(F.avg(nan_to_null(name)).alias(name) for name in ("geolocation_lat", "geolocation_lng")),
+        *(first_known(name).alias(name) for name in ("geolocation_city", "geolocation_state")),
+        F.when(is_new(), INSERTED).otherwise(UPDATED).alias("outcome"),
+    )
+    stream.run(centres, _store_centres)
     return stream.store.read(CENTRES)
 
 
-def _store_centres(store: TableStore, tallies: DataFrame) -> None:
-    store.overwrite(CENTRES, cleaning.combine_tallies(tallies))
+def _store_centres(store: TableStore, centres: DataFrame) -> None:
+    store_changes(store, CENTRES, centres.withColumn("geolocation_city", ascii_fold("geolocation_city")))

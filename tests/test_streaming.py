@@ -1,5 +1,6 @@
 """Streams give the same tables however their rows are batched, and across stops."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 from random import Random
@@ -8,7 +9,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starmill.catalog import JOBS_BY_TOPIC
-from starmill.operators import joins
 from starmill.schema import SOURCES
 from starmill.sources.extract import stored_columns, table_name
 from starmill.sources.landing import LANDING_COLUMNS, LANDING_TABLE
@@ -16,7 +16,7 @@ from starmill.statements import statement_of
 from starmill.storage.filesystem import FileSystem
 from starmill.storage.store import TableStore
 from starmill.streaming.orders import FILE_REPORT, stream_daily_orders, stream_order_files
-from starmill.streaming.stream import Pace
+from starmill.streaming.stream import Pace, ProgressMismatch
 from tests.support.compare import assert_same_table, rows_of, run_sql
 from tests.support.extracts import read_rows, write_rows
 from tests.support.plain_csv import order_table
@@ -41,8 +41,6 @@ def lose_storage(*arguments) -> None:
 
 @pytest.mark.parametrize("job", JOBS_BY_TOPIC["Streams"])
 def test_stream_resumes_without_losing_or_doubling_rows(spark, awkward_dir, tmp_path, monkeypatch, job):
-    monkeypatch.setattr(joins, "MIN_ROWS_TO_NARROW", 1)
-    monkeypatch.setattr(joins, "MIN_NARROWING_FACTOR", 0.001)
     inbox, location = tmp_path / "inbox", str(tmp_path / "tables")
     publish = FileSystem.publish
 
@@ -68,6 +66,50 @@ def test_stream_resumes_without_losing_or_doubling_rows(spark, awkward_dir, tmp_
         assert_same_table(result.toArrow(), run_sql(statement_of(job), awkward_dir))
 
 
+@pytest.mark.parametrize("job", JOBS_BY_TOPIC["Streams"])
+def test_a_small_batch_reads_none_of_the_tables_that_grow(spark, awkward_dir, tmp_path, job):
+    inbox, location = tmp_path / "inbox", tmp_path / "tables"
+    deliver(awkward_dir, inbox, 0)
+    job(spark, str(inbox), str(location))
+    for folder in (location / "data").iterdir():
+        if not folder.name.startswith(("daily_orders", "review_score_counts")):
+            for path in set(folder.rglob("*.parquet")) - set(folder.glob("outcome=rejected/*/*.parquet")):
+                path.write_text("Deliberately damaged, so that reading it fails.")
+    order = {"row_seq": 9000, "load_no": 11, "order_id": "new"}
+    arrivals = {
+        "orders": {**order, "order_purchase_timestamp": "2023-10-05"},
+        "order_items": {**order, "order_item_id": 1, "product_id": "p1"},
+        "order_payments": {**order, "payment_sequential": 1},
+        "order_reviews": {**order, "review_id": "new", "review_score": 3, "review_creation_date": "2023-10-09"},
+        "geolocation": {"row_seq": 9000, "load_no": 11, "geolocation_zip_code_prefix": "22222"},
+    }
+    for name, row in arrivals.items():
+        write_rows(inbox / table_name(SOURCES[name]) / "small.parquet", [row], stored_columns(SOURCES[name]))
+    file = {"file_seq": 9000, "source_name": "orders", "content": ",".join(SOURCES["orders"].columns) + "\nnew"}
+    write_rows(inbox / LANDING_TABLE / "small.parquet", [file], LANDING_COLUMNS)
+    job(spark, str(inbox), str(location))
+    assert TableStore(spark, str(location)).version == 2
+
+
+def test_tables_and_progress_that_do_not_belong_together_are_refused(spark, awkward_dir, tmp_path):
+    inbox, location = tmp_path / "inbox", tmp_path / "tables"
+    deliver(awkward_dir, inbox, 0)
+    stream_daily_orders(spark, str(inbox), str(location))
+    deliver(awkward_dir, inbox, 1)
+    for lost, error in {"progress": ProgressMismatch, "manifests": StreamingQueryException}.items():
+        restored = shutil.copytree(location, tmp_path / lost, ignore=shutil.ignore_patterns(lost))
+        with pytest.raises(error, match="The tables at"):
+            stream_daily_orders(spark, str(inbox), str(restored))
+
+
+def test_a_stream_removes_the_folders_that_it_has_replaced(spark, awkward_dir, tmp_path):
+    for delivery in range(DELIVERIES):
+        deliver(awkward_dir, tmp_path / "inbox", delivery)
+    result = stream_daily_orders(spark, f"{tmp_path}/inbox", f"{tmp_path}/tables", Pace(1, batches_kept=2))
+    assert len(TableStore(spark, f"{tmp_path}/tables").unused_folders()) == 1
+    assert_same_table(result.toArrow(), run_sql(statement_of(stream_daily_orders), awkward_dir))
+
+
 def test_a_running_stream_takes_in_files_as_they_arrive(spark, awkward_dir, tmp_path):
     inbox, location = tmp_path / "inbox", str(tmp_path / "tables")
     deliver(awkward_dir, inbox, 0)
