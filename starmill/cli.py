@@ -14,9 +14,11 @@ from starmill.plans.cleaning import Imputation
 from starmill.plans.models import Translation
 from starmill.schema import STAR
 from starmill.session import MissingSetting, build_session
+from starmill.sources.csv_folder import CsvOptions
 from starmill.sources.database import Database
 from starmill.sources.extract import UnusableExtract
 from starmill.warehouse.files import load_folder
+from starmill.warehouse.ledger import LoadOutOfOrder
 from starmill.warehouse.loader import AUDIT, LoadOptions, LoadPending, LoadRefused, NothingPending, Warehouse
 
 
@@ -26,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("starmill").setLevel(logging.INFO)
     try:
         args.command(args)
-    except (UnusableExtract, LoadRefused, LoadPending, NothingPending, MissingSetting) as refusal:
+    except (UnusableExtract, LoadRefused, LoadPending, LoadOutOfOrder, NothingPending, MissingSetting) as refusal:
         print(f"starmill: {refusal}", file=sys.stderr)
         return 1
     return 0
@@ -51,7 +53,8 @@ def run(args: argparse.Namespace) -> None:
 def load(args: argparse.Namespace) -> None:
     """Load a folder of CSV files into a warehouse."""
     options = LoadOptions(args.imputation, args.translation, args.numeric_zips, args.strict)
-    warehouse = load_folder(_session(args), args.folder, args.warehouse, options, dict(args.files))
+    reading = CsvOptions(dict(args.files), args.salvage, args.loose_numbers)
+    warehouse = load_folder(_session(args), args.folder, args.warehouse, options, reading)
     _deliver(warehouse.of_last_load(AUDIT))
 
 
@@ -75,11 +78,10 @@ def sql(args: argparse.Namespace) -> None:
 
 
 def export(args: argparse.Namespace) -> None:
-    """Append the ten published tables to the database named by the spark.starmill.jdbc.* settings."""
+    """Merge the ten published tables, all at once, into the database named by the spark.starmill.jdbc.* settings."""
     spark = _session(args)
     warehouse, database = _existing(spark, args.warehouse), Database.from_settings(spark, or_in_memory=False)
-    for table in STAR:
-        database.append(table.name, warehouse.read(table.name), table.columns, args.replace)
+    database.merge({table: warehouse.read(table.name) for table in STAR}, args.replace)
 
 
 def _session(args: argparse.Namespace) -> SparkSession:
@@ -124,6 +126,8 @@ def _parser() -> argparse.ArgumentParser:
     loading = add("load", load, "folder", "warehouse")
     loading.add_argument("--strict", action="store_true", help="refuse a faulty load instead of quarantining rows")
     loading.add_argument("--files", metavar="SOURCE=PATTERN", help="which files hold a source", **assignments)
+    loading.add_argument("--salvage", action="store_true", help="leave out overlong records, not their whole files")
+    loading.add_argument("--loose-numbers", action="store_true", help="also read 5e-2, and 1.0 as a whole number")
     loading.add_argument("--imputation", choices=get_args(Imputation), default="exact", help="of product measures")
     loading.add_argument("--translation", choices=get_args(Translation), default="exact", help="of category names")
     loading.add_argument("--numeric-zips", action="store_true", help="drop the leading zeros of zip prefixes")
@@ -131,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     add("abandon", abandon, "warehouse")
     querying = add("sql", sql, "warehouse", "query")
     exporting = add("export", export, "warehouse")
-    exporting.add_argument("--replace", action="store_true", help="delete the rows that the database's tables have")
+    exporting.add_argument("--replace", action="store_true", help="also delete rows that the warehouse does not have")
     add("list", list_jobs)
     running = add("run", run)
     running.add_argument("job", choices=JOBS, metavar="job")

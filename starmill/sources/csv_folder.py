@@ -1,170 +1,218 @@
-"""Reading a folder that holds one CSV export per source, each a file or a folder of part files of any size.
+"""Reading a folder of CSV files, any number and size of them for each source.
 
-Spark's CSV reader parses the exports in which every line is a regular record. The others, typically those with free
-text, are put together from their lines and taken apart with expressions, which is slower but also uses every task.
+One pass over the lines examines every file by itself: its header, its records and whether it is regular. Spark's CSV
+reader then parses the regular files. The others, typically those with free text, are put together from their lines and
+taken apart with expressions, which is slower but also uses every task.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill.concurrency import run_together
-from starmill.functions.aggregates import total
-from starmill.operators.frames import small_table, union_labelled
+from starmill.operators.frames import conform, empty_table, small_table, union_labelled
+from starmill.operators.joins import lookup
 from starmill.schema import SOURCES, TEXT, WHOLE, Source, ddl
 from starmill.sources import csv_format, csv_lines
 from starmill.sources.csv_format import EMPTY, MALFORMED, MISSING, OK
 from starmill.sources.extract import Extract, UnusableExtract
 from starmill.storage.filesystem import FileSystem
-from starmill.storage.parquet import read_parts, set_aside
-from starmill.storage.scratch import scratch_folder
+from starmill.storage.parquet import observe_counts
+from starmill.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 DEFAULT_PATTERNS = {name: f"*{name}*.csv" for name in SOURCES} | {"categories": "*categor*.csv"}
+REPORT_COLUMNS = {"path": TEXT, "status": TEXT, "record_count": WHOLE}
+BAD_RECORD_COLUMNS = {"path": TEXT, "record_text": TEXT}
 
-_POSITION = (*csv_lines.POSITION, "in_line")
+# What reading needs to know of a file takes some 100 bytes.
+MAX_BROADCAST_FILES = 1_000_000
+
+_IRREGULAR = "irregular"
+
+# The offset of a record's block among all the source's bytes, then its place there and in its line.
+_ROW_SEQ = "cast(cast(origin + block AS decimal(17)) * 1e20BD + place * 1e10BD + in_line AS decimal(38)) AS row_seq"
+
+
+@dataclass(frozen=True)
+class CsvOptions:
+    """Choices in reading CSV files."""
+
+    patterns: Mapping[str, str] = field(default_factory=dict)
+    """For any source, which files or folders of files hold it, if their names do not tell."""
+    salvage: bool = False
+    """Set a record with too many fields aside, instead of taking its whole file for malformed."""
+    loose_numbers: bool = False
+    """Also read exponents, and whole numbers that end in ``.0``."""
+
+
+DEFAULT_READING = CsvOptions()
 
 
 @dataclass(frozen=True)
-class Export:
-    """What reading one source's export gave."""
-
-    status: str
-    rows: DataFrame | None = None
-    """The raw rows, if the status is ``ok``."""
-    bad_records: DataFrame | None = None
-    """The ``file`` and ``record_text`` of records with too many fields or an open quote, if there are any."""
-    unreadable_numbers: int = 0
-    """How many fields of number columns held other text and became null."""
-
-
-def read_csv_folder(
-    spark: SparkSession,
-    folder: str,
-    patterns: Mapping[str, str] | None = None,
-    lenient: bool = False,
-    location: str | None = None,
-) -> dict[str, Export]:
-    """Read each source from the files that match its pattern, going on after a missing, empty or malformed one.
-
-    The text is parsed once, into Parquet under ``location``, by default in scratch space. All files of a source must
-    have the same header. A bad record makes its whole source malformed, unless reading is ``lenient``; short records
-    are padded with nulls.
-    """
-    patterns = {**DEFAULT_PATTERNS, **(patterns or {})}
+class CsvFolder:
+    """What reading gave. The files must stay in place for as long as these are used."""
+
+    extract: Extract
+    """The raw rows of all well-formed files, arriving in the order of their paths."""
+    report: DataFrame
+    """The ``source_name`` and ``REPORT_COLUMNS`` of every file. A source without any has its pattern as missing."""
+    bad_records: DataFrame
+    """The ``source_name`` and ``BAD_RECORD_COLUMNS`` of what salvaging has set aside."""
+    files_read: int
+    files_left_out: int
+
+
+def read_csv_folder(spark: SparkSession, folder: str, options: CsvOptions = DEFAULT_READING) -> CsvFolder:
+    """Read each source from the files that match its pattern, leaving out those that are empty or malformed."""
+    patterns = {**DEFAULT_PATTERNS, **options.patterns}
     if unknown := patterns.keys() - SOURCES.keys():
         raise UnusableExtract(f"{', '.join(sorted(unknown))} is not among the sources {', '.join(SOURCES)}")
-    location = location or scratch_folder(spark, "exports")
-    files = FileSystem(spark, folder)
-
-    def read(source: Source) -> Export:
-        paths = files.glob(f"{folder}/{patterns[source.name]}")
-        export = _read_export(spark, paths, source, f"{location}/{source.name}", lenient)
-        log.log(logging.INFO if export.status == OK else logging.WARNING, "%s is %s", source.name, export.status)
-        return export
-
-    return dict(zip(SOURCES, run_together(spark, (partial(read, source) for source in SOURCES.values()))))
-
-
-def complete_extract(exports: Mapping[str, Export]) -> Extract:
-    """The rows of all sources. Raises ``UnusableExtract``, naming every fault, unless all could be read."""
-    if faults := [f"{name} is {export.status}" for name, export in exports.items() if export.status != OK]:
-        raise UnusableExtract("; ".join(faults))
-    return {name: export.rows for name, export in exports.items()}
-
-
-def bad_records(exports: Mapping[str, Export]) -> DataFrame | None:
-    """The bad records of all sources, if there are any."""
-    found = {name: export.bad_records for name, export in exports.items() if export.bad_records is not None}
-    return union_labelled(found, "source_name") if found else None
-
-
-def _read_export(spark: SparkSession, paths: list[str], source: Source, folder: str, lenient: bool) -> Export:
-    if not paths:
-        return Export(MISSING)
-    lines, text = csv_lines.read_lines(spark, paths), F.col("text")
-    headers = lines.where((F.col("block") == 0) & csv_format.has_header(text)).limit(1)
-    first_record = csv_format.first_record(text)
-    header = headers.select(first_record.alias("text"), csv_format.split_fields(first_record).alias("names")).first()
-    if header is None:
-        return Export(EMPTY)
-    files = lines.groupBy("file").agg(
-        F.bool_or(text.startswith(header.text) & (first_record == header.text)).alias("has_header"),
-        F.bool_and(csv_format.is_regular(text)).alias("is_regular"),
+    steps = (partial(_Export, spark, f"{folder}/{patterns[name]}", SOURCES[name], options) for name in SOURCES)
+    exports = dict(zip(SOURCES, run_together(spark, steps), strict=True))
+    if left_out := {name: export.files_left_out for name, export in exports.items() if export.files_left_out}:
+        log.warning("Missing, empty or malformed files were left out: %s", left_out)
+    return CsvFolder(
+        extract={name: export.rows for name, export in exports.items()},
+        report=union_labelled({name: export.report for name, export in exports.items()}, "source_name"),
+        bad_records=union_labelled({name: export.bad_records for name, export in exports.items()}, "source_name"),
+        files_read=sum(export.files_read for export in exports.values()),
+        files_left_out=sum(left_out.values()),
     )
-    all_have_header, all_are_regular = files.agg(F.bool_and("has_header"), F.bool_and("is_regular")).first()
-    if sorted(header.names) != sorted(source.columns) or not all_have_header:
-        return Export(MALFORMED)
-    if all_are_regular:
-        records = _scan_regular(spark, paths, header.names)
-    else:
-        records = _split_irregular(csv_lines.to_records(lines).where(text != header.text), header.names)
-    return _convert(records, source, folder, lenient)
-
-
-def _scan_regular(spark: SparkSession, paths: list[str], header: Sequence[str]) -> DataFrame:
-    """Each record's position and its fields as text. Only a bad one has its ``record_text``."""
-    reader = spark.read.schema(ddl(dict.fromkeys([*header, "text"], TEXT)))
-    records = reader.csv(paths, header=True, escape='"', columnNameOfCorruptRecord="text")
-    # Spark hands over the text of short records too, and those are not bad.
-    record_text = F.when(~csv_format.is_complete(F.col("text"), len(header)), F.col("text")).alias("record_text")
-    return records.select(*csv_lines.scan_position(), F.lit(0).alias("in_line"), *header, record_text)
-
-
-def _split_irregular(records: DataFrame, header: Sequence[str]) -> DataFrame:
-    """Like ``_scan_regular``, from the ``text`` of each record."""
-    text = F.col("text")
-    is_bad = (F.size("fields") > len(header)) | csv_lines.ends_inside_quotes(text)
-    fields = (F.get("fields", place).alias(name) for place, name in enumerate(header))
-    split = records.withColumn("fields", csv_format.split_fields(text))
-    return split.select(*_POSITION, *fields, F.when(is_bad, text).alias("record_text"))
-
-
-def _convert(records: DataFrame, source: Source, folder: str, lenient: bool) -> Export:
-    numbers = Observation()
-    typed = _read_values(records, source).observe(numbers, total("unreadable").alias("lost")).drop("unreadable")
-    good, bad = set_aside(typed, F.isnotnull("record_text"), folder, "bad")
-    if lost := numbers.get["lost"]:
-        log.warning("%d numbers in %s cannot be read and are taken as null", lost, source.name)
-    rows, faulty = (read_parts(records.sparkSession, [part], dict(typed.dtypes)) for part in (good, bad))
-    listed = faulty.select("file", "record_text") if bad.rows else None
-    if bad.rows:
-        log.warning("%d records in %s have too many fields or an open quote", bad.rows, source.name)
-    if bad.rows and not lenient:
-        return Export(MALFORMED, bad_records=listed)
-    if not good.rows:
-        return Export(EMPTY, bad_records=listed)
-    return Export(OK, _with_row_seq(rows).select("row_seq", *source.columns), listed, lost)
-
-
-def _read_values(records: DataFrame, source: Source) -> DataFrame:
-    """Turn null tokens into nulls and read the numbers, counting in each record those that are ``unreadable``."""
-    records = records.withColumns({name: csv_format.null_if_token(F.col(name)) for name in source.columns})
-    numbers = {name: _read_number(F.col(name), kind) for name, kind in source.raw_columns.items() if kind != TEXT}
-    lost = ((F.isnotnull(name) & number.isNull()).cast("int") for name, number in numbers.items())
-    return records.withColumns({**numbers, "unreadable": sum(lost, F.lit(0))})
-
-
-def _read_number(field: Column, kind: str) -> Column:
-    """Export tools also write exponents, and give whole numbers a ``.0`` in columns that have gaps."""
-    return (F.regexp_replace(field, r"\.0*\z", "") if kind == WHOLE else field).try_cast(kind)
-
-
-def _with_row_seq(stored: DataFrame) -> DataFrame:
-    """Turn positions into single numbers in the same order, so that no later shuffle carries file names.
-
-    Each input split gets a range of numbers, and only those ranges are collected and broadcast.
-    """
-    blocks = stored.groupBy("file", "block").agg(F.min("place"), F.max("place"), F.max("in_line") + 1)
-    ranges, start = [], 0
-    for file, block, first, last, width in sorted(blocks.collect()):
-        ranges.append((file, block, start, first, width))
-        start += (last - first + 1) * width
-    columns = {"file": TEXT, **dict.fromkeys(["block", "start", "first_place", "width"], WHOLE)}
-    placed = stored.join(F.broadcast(small_table(stored.sparkSession, ranges, columns)), ["file", "block"])
-    return placed.withColumn("row_seq", F.expr("start + (place - first_place) * width + in_line"))
+
+
+class _Export:
+    """The files of one source."""
+
+    def __init__(self, spark: SparkSession, pattern: str, source: Source, options: CsvOptions):
+        self._spark, self._source, self._options = spark, source, options
+        self._paths = FileSystem(spark, pattern).glob(pattern)
+        self._fields = [f"field_{place}" for place in range(len(source.columns))]
+        self.rows = empty_table(spark, {"row_seq": "decimal(38)", **source.raw_columns})
+        self.bad_records = empty_table(spark, BAD_RECORD_COLUMNS)
+        self.files_read, self.files_left_out = 0, int(not self._paths)
+        self.report = self._read() if self._paths else small_table(spark, [(pattern, MISSING, 0)], REPORT_COLUMNS)
+
+    def _read(self) -> DataFrame:
+        lines = self._lines().where("text != ''").withColumn("in_line", F.lit(0))
+        files, counts = self._examine(self._listing(), lines, are_lines=True)
+        report = files.where(F.col("status") != _IRREGULAR)
+        if counts[OK]:
+            self._take(_of_good_files(self._parsed_by_spark(), files, counts[OK]))
+        if counts[_IRREGULAR]:
+            irregular = files.where(F.col("status") == _IRREGULAR).select("file", "path", "origin")
+            report = report.union(self._read_irregular(irregular, counts[_IRREGULAR]))
+        return conform(report, REPORT_COLUMNS)
+
+    def _read_irregular(self, files: DataFrame, count: int) -> DataFrame:
+        lines = _of_files(self._lines(separator="\n"), files.select("file"), count)
+        records = csv_lines.to_records(lines)
+        files, counts = self._examine(files, records, are_lines=False)
+        records = _of_good_files(records, files, counts[OK]).where("struct(block, place, in_line) != header_at")
+        if self._options.salvage:
+            is_bad = self._is_overlong(F.col("text"))
+            bad = lookup(records.where(is_bad), files.select("file", "path"), "file")
+            self.bad_records, records = bad.selectExpr("path", "text AS record_text"), records.where(~is_bad)
+        self._take(self._split_by_expressions(records))
+        return files
+
+    def _listing(self) -> DataFrame:
+        """Each ``file`` with its ``path`` and its ``origin``, the size of those before it. No content is read."""
+        files = self._spark.read.format("binaryFile").load(self._paths)
+        # A scan passes over files of no length, which only the list of inputs has.
+        paths = small_table(self._spark, zip(files.inputFiles()), {"path": TEXT})
+        paths = paths.withColumn("path", F.regexp_replace("path", r"\A(\w+):///", "$1:/"))
+        sized = paths.join(files.selectExpr("_metadata.file_path AS path", "length"), "path", "left")
+        origin = F.sum("length").over(Window.partitionBy(F.isnull("length")).orderBy("path")) - F.col("length")
+        return sized.select(F.xxhash64("path").alias("file"), "path", origin.alias("origin"))
+
+    def _lines(self, separator: str | None = None) -> DataFrame:
+        lines = self._spark.read.text(self._paths, lineSep=separator)
+        return lines.select(*csv_lines.scan_position(), F.col("value").alias("text"))
+
+    def _examine(self, files: DataFrame, records: DataFrame, are_lines: bool) -> tuple[DataFrame, dict[str, int]]:
+        """The files with their ``status``, ``record_count`` and the ``places`` of the columns; and the statuses' counts.
+
+        With possible headers in the key and only numbers in the result, Spark counts the records by hashing.
+        """
+        text, names = F.col("text"), list(self._source.columns)
+        unquoted = F.replace(text, F.lit('"'), F.lit(""))
+        header = F.when((F.octet_length(unquoted) == len(",".join(names))) & unquoted.contains(names[-1]), text)
+        tallies = records.groupBy("file", "block", "in_line", header.alias("header")).agg(
+            F.min("place").alias("place"),
+            F.count("*").alias("records"),
+            F.count_if(self._is_overlong(text)).alias("overlong"),
+            F.bool_or(text.isNull()).alias("stays_open"),
+            F.bool_and(csv_format.is_regular(text) if are_lines else F.lit(True)).alias("is_regular"),
+        )
+        examined = tallies.groupBy("file").agg(
+            csv_format.split_fields(F.expr("min_by(header, struct(block, place, in_line))")).alias("header"),
+            F.expr("min(struct(block, place, in_line)) AS header_at"),
+            *(F.expr(f"sum({name}) AS {name}") for name in ("records", "overlong")),
+            F.expr("bool_or(stays_open) AS stays_open"),
+            F.expr("bool_and(is_regular) AS is_regular"),
+        )
+        # Spark's reader looks for the header in a file's first block only, and cuts overlong records short.
+        suits_spark = F.expr(f"is_regular AND header_at.block = 0 AND NOT (overlong > 0 AND {self._options.salvage})")
+        right_header = F.sort_array("header").eqNullSafe(F.lit(sorted(names)))
+        status = (
+            F.when(F.isnull("records"), EMPTY)
+            .when(~suits_spark & are_lines, _IRREGULAR)
+            .when(~right_header | F.expr(f"stays_open OR overlong > 0 AND NOT {self._options.salvage}"), MALFORMED)
+            .when(F.col("records") == 1, EMPTY)
+            .otherwise(OK)
+        )
+        judged = files.join(examined, "file", "left").withColumn("status", status)
+        judged = judged.selectExpr(
+            *files.columns,
+            "status",
+            "header_at",
+            f"if(status = '{OK}', records - overlong - 1, 0) AS record_count",
+            f"transform(array{tuple(names)}, name -> int(array_position(header, name))) AS places",
+        )
+        judged, counts = observe_counts(judged, "status", [OK, EMPTY, MALFORMED, _IRREGULAR])
+        stored = materialize(judged, "files")
+        self.files_read += counts.get[OK]
+        self.files_left_out += counts.get[EMPTY] + counts.get[MALFORMED]
+        return stored, counts.get
+
+    def _parsed_by_spark(self) -> DataFrame:
+        records = self._spark.read.csv(self._paths, ddl(dict.fromkeys(self._fields, TEXT)), header=True, escape='"')
+        return records.select(*csv_lines.scan_position(), F.lit(0).alias("in_line"), *self._fields)
+
+    def _split_by_expressions(self, records: DataFrame) -> DataFrame:
+        split = records.withColumn("fields", csv_format.split_fields(F.col("text")))
+        fields = (f"get(fields, {place}) AS {name}" for place, name in enumerate(self._fields))
+        return split.selectExpr("*", *fields)
+
+    def _take(self, records: DataFrame) -> None:
+        """Add records to the rows, with the columns that each file's own header gives them."""
+        columns = self._source.raw_columns
+        named = (f"elt(places[{place}], {', '.join(self._fields)}) AS {name}" for place, name in enumerate(columns))
+        rows = (
+            records.selectExpr(_ROW_SEQ, *named)
+            .withColumns({name: csv_format.null_if_token(F.col(name)) for name in columns})
+            .select("row_seq", *csv_format.typed(columns, self._options.loose_numbers))
+        )
+        self.rows = self.rows.union(rows)
+
+    def _is_overlong(self, record: Column) -> Column:
+        """Only a record with enough commas, quoted or not, has to be looked at closely."""
+        width = len(self._fields)
+        return (F.substring_index(record, ",", width) != record) & ~csv_format.is_complete(record, width)
+
+
+def _of_good_files(records: DataFrame, files: DataFrame, count: int) -> DataFrame:
+    return _of_files(records, files.where(F.col("status") == OK).select("file", "origin", "places", "header_at"), count)
+
+
+def _of_files(rows: DataFrame, files: DataFrame, count: int) -> DataFrame:
+    """The rows that come from one of ``count`` files, with that file's columns."""
+    if count <= MAX_BROADCAST_FILES:
+        return rows.join(F.broadcast(files), "file")
+    return lookup(rows, files, "file", "inner")

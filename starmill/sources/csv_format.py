@@ -8,7 +8,7 @@ backslashes are plain characters. Empty lines and a leading byte-order mark are
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmill.functions.numbers import parse_real, parse_whole
+from starmill.functions.numbers import parse_loose_real, parse_loose_whole, parse_real, parse_whole
 from starmill.functions.times import parse_time
 from starmill.schema import REAL, TEXT, TIME, WHOLE, Columns
 
@@ -46,6 +46,7 @@ _REGULAR_FIELD = r'(?>"(?:[^"\r\n]++|"")*+"|(?!")[^,\r\n]*+)'
 _FIELD_PARTS = rf',(?:"({_QUOTED})")?+([^,]*+)'
 
 _READERS = {TEXT: F.col, WHOLE: parse_whole, REAL: parse_real, TIME: parse_time}
+_LOOSE_READERS = _READERS | {WHOLE: parse_loose_whole, REAL: parse_loose_real}
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -66,9 +67,13 @@ def is_complete(text: Column, max_fields: int | None = None) -> Column:
     return text.rlike(rf"\A(?:{_FIELD}(?:,{_FIELD}){more}+(?:[\r\n]++|\z))*+\z")
 
 
-def is_regular(text: Column) -> Column:
-    """Whether no quoted field holds a line break, stays open or has text after it. CSV readers agree on such text."""
-    return ~text.contains('"') | text.rlike(rf"\A{_REGULAR_FIELD}(?:[,\r\n]{_REGULAR_FIELD})*+\z")
+def is_regular(line: Column) -> Column:
+    """Whether Spark's CSV reader takes a non-empty line as this dialect does.
+
+    It does unless a quoted field stays open or has text after it, or the line is blank or holds a NUL.
+    """
+    plainly_quoted = ~line.contains('"') | line.rlike(rf"\A{_REGULAR_FIELD}(?:,{_REGULAR_FIELD})*+\z")
+    return plainly_quoted & ~line.contains("\0") & (line.contains(",") | line.rlike(r"[^\x00-\x20]"))
 
 
 def first_record(text: Column) -> Column:
@@ -95,6 +100,7 @@ def null_if_token(field: Column) -> Column:
     return F.when(~field.isin(*NULL_TOKENS), field)
 
 
-def typed(columns: Columns) -> list[Column]:
+def typed(columns: Columns, loose_numbers: bool = False) -> list[Column]:
     """Each text column as a value of its declared type; null where it cannot be read as one."""
-    return [_READERS[kind](name).alias(name) for name, kind in columns.items()]
+    readers = _LOOSE_READERS if loose_numbers else _READERS
+    return [readers[kind](name).alias(name) for name, kind in columns.items()]

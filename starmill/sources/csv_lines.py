@@ -5,104 +5,103 @@ whether it is inside a quoted field. Here every block is traced for both possibi
 then tell in turn which one applies to the next block.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starmill.operators.frames import small_table
 from starmill.operators.joins import lookup
-from starmill.schema import TEXT, WHOLE
 from starmill.sources import csv_format
 from starmill.storage.scratch import materialize
 
 POSITION = ("file", "block", "place")
 
-# A record that seems longer than this has lost a closing quote.
-MAX_RECORD_BYTES = 2**28
-
 
 def scan_position() -> list[Column]:
-    """The ``POSITION`` of each row of a file scan, which restores file order however blocks go to tasks."""
-    parts = (F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    return [part.alias(name) for part, name in zip(parts, POSITION, strict=True)]
+    """The ``POSITION`` of each row of a file scan, which restores a file's order however blocks go to tasks.
 
-
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ``POSITION`` and ``text`` of every line."""
-    return spark.read.text(list(paths), lineSep="\n").select(*scan_position(), F.col("value").alias("text"))
+    The file is given by the hash of its path. Of a row's id only the low bits, its number within its task, matter.
+    """
+    parts = ("xxhash64(_metadata.file_path)", "_metadata.file_block_start", f"monotonically_increasing_id() % {2**33}")
+    return [F.expr(part).alias(name) for part, name in zip(parts, POSITION, strict=True)]
 
 
 def to_records(lines: DataFrame) -> DataFrame:
-    """The ``POSITION`` and ``text`` of every record. Where CR ends records, ``in_line`` numbers those of a line."""
+    """From lines that LF ends, the ``POSITION`` and ``text`` of every record; ``in_line`` numbers those that CR ends.
+
+    A file that ends inside a quote has a single row, with a null text. Its lines are never put together.
+    """
     text = F.col("text")
-    has_returns = text.contains("\r") & ~ends_inside_quotes(text)
-    records = F.when(has_returns, csv_format.split_records(text)).otherwise(F.array(text))
+    records = F.when(text.contains("\r"), csv_format.split_records(text)).otherwise(F.array(text))
     split = _join_continued_lines(lines).select(*POSITION, F.posexplode(records).alias("in_line", "text"))
-    return split.where(F.trim(text) != "")
+    return split.where("text IS DISTINCT FROM ''")
 
 
-def ends_inside_quotes(text: Column) -> Column:
+def _ends_inside_quotes(text: Column) -> Column:
     return text.contains('"') & ~csv_format.is_complete(text)
 
 
 def _join_continued_lines(lines: DataFrame) -> DataFrame:
     """Replace the lines of each record that spans several by one row, at the position of the first."""
     traced = materialize(_trace(lines), "lines")
-    inside = F.col("starts_inside")
+    blocks, inside = materialize(_block_starts(traced), "blocks"), F.col("starts_inside")
     open_before, open_after = F.get("open_before", inside), F.get("open_after", inside)
-    numbered = traced.join(F.broadcast(_block_starts(traced)), ["file", "block"]).withColumn(
-        "record", F.col("records_before") + F.get("records_ended", inside) + open_after.cast("int")
-    )
-    pieces = numbered.where(open_before | open_after)
-    sizes = pieces.groupBy("record").agg(F.sum(F.octet_length("text") + 1).alias("size"))
-    position = F.struct(*POSITION)
-    # The lines of a runaway record stay apart, so that only the one with the stray quote is found to be bad.
-    apart = F.when(F.col("size") > MAX_RECORD_BYTES, position)
-    texts = F.sort_array(F.collect_list(F.struct("block", "place", "text")))["text"]
-    joined = (
-        lookup(pieces, sizes, "record", "inner")
-        .groupBy("record", apart)
-        .agg(F.min(position).alias("first"), F.array_join(texts, "\n").alias("text"))
-        .select("first.*", "text")
+    record = F.col("records_before") + F.get("records_ended", inside) + open_after.cast("int")
+    closed = lookup(traced, blocks.where("NOT file_stays_open"), ["file", "block"], "inner")
+    pieces = F.sort_array(F.collect_list(F.struct("block", "place", "text"))).alias("pieces")
+    joined = closed.where(open_before | open_after).groupBy("file", record).agg(pieces)
+    return (
+        closed.where(~open_before & ~open_after)
+        .select(*POSITION, "text")
+        .union(joined.selectExpr("file", "pieces[0].block", "pieces[0].place", "array_join(pieces.text, '\\n')"))
+        .union(blocks.where("file_stays_open AND block = 0").selectExpr("file", "block", "0", "NULL"))
     )
-    return numbered.where(~open_before & ~open_after).select(lines.columns).unionByName(joined)
 
 
 def _trace(lines: DataFrame) -> DataFrame:
     """Add whether a quote is ``open_before`` and ``open_after`` each line, and the ``records_ended`` in its block.
 
-    Each is a pair: for a block that starts outside quotes, and for one that starts inside. A line leaves the state as
-    it is, flips it, or sets it whatever it was. So the state follows from the last setting and the flips since.
+    Each is a pair: for a block that starts outside quotes, and for one that starts inside.
     """
     text = F.col("text")
     in_block = Window.partitionBy("file", "block").orderBy("place")
-    opens = ends_inside_quotes(text)
-    stays = ~text.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), text))
-    flipped = F.count_if(F.expr("opens AND NOT stays")).over(in_block) % 2 == 1
-    last_set = F.last(F.expr("if(opens = stays, opens != flipped, NULL)"), ignorenulls=True).over(in_block)
-    open_after = F.array(*(F.coalesce(last_set, F.lit(start)) != F.col("flipped") for start in (False, True)))
+    opens = _ends_inside_quotes(text)
+    stays = ~text.contains('"') | _ends_inside_quotes(F.concat(F.lit('"'), text))
+    open_after = F.array(*(_is_open(in_block, start) for start in (False, True)))
     records_ended = F.array(*(F.count_if(~F.get("open_after", start)).over(in_block) for start in (0, 1)))
     open_before = F.coalesce(F.lag("open_after").over(in_block), F.lit([False, True]))
     return (
         lines.withColumns({"opens": opens, "stays": stays})
-        .withColumn("flipped", flipped)
+        .withColumn("flipped", _flipped(in_block))
         .withColumn("open_after", open_after)
         .select(*lines.columns, "open_after", open_before.alias("open_before"), records_ended.alias("records_ended"))
     )
 
 
 def _block_starts(traced: DataFrame) -> DataFrame:
-    """Whether each block ``starts_inside`` quotes, and the ``records_before`` it. There is one row per input split."""
+    """Whether each block ``starts_inside`` quotes, the ``records_before`` it, and whether its ``file_stays_open``.
+
+    A whole block acts on the state just as a line does.
+    """
+    in_file = Window.partitionBy("file").orderBy("block")
     ends = traced.groupBy("file", "block").agg(
-        F.array(*(F.max_by(F.get("open_after", start), "place") for start in (0, 1))),
-        F.array(*(F.max(F.get("records_ended", start)) for start in (0, 1))),
+        *(F.max_by(F.get("open_after", start), "place").alias(name) for start, name in enumerate(("opens", "stays"))),
+        F.array(*(F.max(F.get("records_ended", start)) for start in (0, 1))).alias("ended"),
+    )
+    ended = F.get("ended", "starts_inside")
+    return (
+        ends.withColumn("flipped", _flipped(in_file))
+        .withColumn("is_open", _is_open(in_file, False))
+        .withColumn("starts_inside", F.lag("is_open", default=False).over(in_file).cast("int"))
+        .withColumn("records_before", F.sum(ended).over(in_file) - ended)
+        .withColumn("file_stays_open", F.max_by("is_open", "block").over(Window.partitionBy("file")))
+        .select("file", "block", "starts_inside", "records_before", "file_stays_open")
     )
-    starts, inside, records = [], 0, 0
-    for file, block, open_at_end, records_ended in sorted(ends.collect()):
-        if block == 0:
-            inside, records = 0, records + inside
-        starts.append((file, block, inside, records))
-        inside, records = int(open_at_end[inside]), records + records_ended[inside]
-    columns = {"file": TEXT, "block": WHOLE, "starts_inside": "int", "records_before": WHOLE}
-    return small_table(traced.sparkSession, starts, columns)
+
+
+def _flipped(so_far: WindowSpec) -> Column:
+    return F.count_if(F.expr("opens AND NOT stays")).over(so_far) % 2 == 1
+
+
+def _is_open(so_far: WindowSpec, at_start: bool) -> Column:
+    """Text leaves the state as it is, flips it, or sets it. So it follows from the last setting and the flips since."""
+    last_set = F.last(F.expr("if(opens = stays, opens != flipped, NULL)"), ignorenulls=True).over(so_far)
+    return F.coalesce(last_set, F.lit(at_start)) != F.col("flipped")

@@ -2,13 +2,14 @@
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from starmill.operators.frames import conform
-from starmill.schema import Columns
+from starmill.schema import TEXT, Columns, Table
 from starmill.session import MissingSetting, runs_in_one_process
 from starmill.storage.scratch import materialize, scratch_folder
 
@@ -19,6 +20,9 @@ BATCH_ROWS = 5000
 DEFAULT_CONNECTIONS = 8
 ATTEMPTS = 3
 
+# Some databases cannot compare the type that Spark gives to text by default.
+KEY_TEXT_TYPE = "VARCHAR(255)"
+
 
 class RowCountMismatch(RuntimeError):
     """The database does not hold as many rows as were sent."""
@@ -48,31 +52,28 @@ class Database:
             options["url"] = f"jdbc:derby:memory:starmill{uuid.uuid4().hex};create=true"
         return cls(spark, options)
 
-    def append(self, table: str, rows: DataFrame, columns: Columns, replace: bool = False) -> int:
-        """Append all rows or none, matching columns by name and creating the table if it is absent.
-
-        Executors write to a table of this call's own, because one that is lost just after committing sends its rows
-        twice. Only when the count there is right does one transaction move the rows to ``table``. With ``replace``,
-        that transaction first empties it.
-        """
-        rows = materialize(conform(rows, columns), "outgoing")
-        sent = rows.count()
-        incoming = f"{table}_{uuid.uuid4().hex[:8]}"
-        self._write(rows.limit(0), table, "append")
-        self._write(rows.limit(0), incoming, "errorifexists")
-        try:
-            self._fill(incoming, rows, sent)
-            dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.options["url"])
-            names = ", ".join(map(dialect.quoteIdentifier, columns))
-            emptying = [f"DELETE FROM {table}"] if replace else []
-            stored = self._execute(*emptying, f"INSERT INTO {table} ({names}) SELECT {names} FROM {incoming}")
-        finally:
-            self._execute(f"DROP TABLE {incoming}")
-        if stored != sent:
-            raise RowCountMismatch(f"{table} took {stored} of {sent} rows")
+    def append(self, table: str, rows: DataFrame, columns: Columns) -> int:
+        """Append all rows or none, matching columns by name and creating the table if it is absent."""
+        with self._sent(table, rows, columns) as incoming:
+            stored = self._execute(self._insertion(table, incoming, columns))
         log.info("%d rows appended to %s", stored, table)
         return stored
 
+    def merge(self, tables: Mapping[Table, DataFrame], replace: bool = False) -> None:
+        """Put rows in the place of those with the same key, in all the tables or in none. Repeating it changes nothing.
+
+        With ``replace``, the tables' other rows go too.
+        """
+        statements = []
+        with ExitStack() as transfers:
+            for table, rows in tables.items():
+                incoming = transfers.enter_context(self._sent(table.name, rows, table.columns, table.key))
+                same_key = " AND ".join(f"{incoming}.{name} = {table.name}.{name}" for name in self._quoted(table.key))
+                superseded = "" if replace else f" WHERE EXISTS (SELECT 1 FROM {incoming} WHERE {same_key})"
+                statements.append(f"DELETE FROM {table.name}{superseded}")
+                statements.append(self._insertion(table.name, incoming, table.columns))
+            self._execute(*statements)
+
     def read(self, table: str, split: tuple[str, int, int] | None = None) -> DataFrame:
         """A whole table. ``split`` names a numeric column and its usual range, to share the reading among tasks."""
         reader = self._reader().option("dbtable", table)
@@ -85,6 +86,32 @@ class Database:
         """The number of rows, counted by the database."""
         return int(self._reader().option("query", f"SELECT count(*) AS stored FROM {table}").load().first()[0])
 
+    @contextmanager
+    def _sent(self, table: str, rows: DataFrame, columns: Columns, key: Sequence[str] = ()) -> Iterator[str]:
+        """The name of a table beside ``table`` that has exactly the rows, for as long as the block lasts.
+
+        Executors do not write to the real table, because one that is lost just after committing sends its rows twice.
+        """
+        rows = materialize(conform(rows, columns), "outgoing")
+        incoming = f"{table}_{uuid.uuid4().hex[:8]}"
+        key_types = ", ".join(f"{name} {KEY_TEXT_TYPE}" for name in key if columns[name] == TEXT)
+        creator = Database(self.spark, {**self.options, "createTableColumnTypes": key_types}) if key_types else self
+        creator._write(rows.limit(0), table, "append")
+        creator._write(rows.limit(0), incoming, "errorifexists")
+        try:
+            self._fill(incoming, rows, rows.count())
+            yield incoming
+        finally:
+            self._execute(f"DROP TABLE {incoming}")
+
+    def _insertion(self, table: str, incoming: str, columns: Columns) -> str:
+        names = ", ".join(self._quoted(list(columns)))
+        return f"INSERT INTO {table} ({names}) SELECT {names} FROM {incoming}"
+
+    def _quoted(self, names: Sequence[str]) -> list[str]:
+        dialect = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.options["url"])
+        return [dialect.quoteIdentifier(name) for name in names]
+
     def _fill(self, table: str, rows: DataFrame, expected: int) -> None:
         for _ in range(ATTEMPTS):
             self._write(rows, table, "append")

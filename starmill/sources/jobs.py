@@ -4,16 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.schema import ORDER_REVIEWS
-from starmill.sources.landing import drop_completeness, read_landing, unpack
+from starmill.sources.landing import drop_completeness, read_landing, unpack, write_typed_tables
 from starmill.storage.scratch import scratch_folder
 
 
 def extract_source_files(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the records of all good files to one typed table per source, and return every file's fate."""
-    folder = location or scratch_folder(spark, "extracted")
-    files = unpack(read_landing(spark, data_dir), f"{folder}/unpacked")
-    files.write_tables(folder)
-    return files.report()
+    return write_typed_tables(read_landing(spark, data_dir), location or scratch_folder(spark, "extracted"))
 
 
 def check_required_sources(spark: SparkSession, data_dir: str) -> DataFrame:

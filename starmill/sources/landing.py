@@ -5,6 +5,7 @@ quote, so the files are taken apart with expressions. That needs no shuffle, and
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -98,14 +99,6 @@ class UnpackedFiles:
     def extract(self) -> Extract:
         return {name: self.raw(source) for name, source in SOURCES.items()}
 
-    def write_tables(self, folder: str) -> None:
-        """Write one typed table per source."""
-
-        def write(source: Source) -> None:
-            self.table(source).write.parquet(f"{folder}/{source.name}")
-
-        run_together(self.spark, (partial(write, source) for source in SOURCES.values()))
-
     def write_tables_and_quarantine(self, folder: str) -> DataFrame:
         """Write every record either to its source's typed table or to the quarantine table, and return the latter."""
         bad = union_all(run_together(self.spark, (partial(self._sift, source, folder) for source in SOURCES.values())))
@@ -127,13 +120,29 @@ class UnpackedFiles:
 
 def unpack(files: DataFrame, folder: str, lenient: bool = False) -> UnpackedFiles:
     """Read the landed files once into ``folder``, so that the work on each source scans only its own records."""
-    is_record, was_read = F.col("record_no") > 0, F.col("status") == OK
-    part = F.when(is_record, F.col("source_name")).when(was_read, _FILES_READ).otherwise(_FILES_LEFT_OUT)
-    labelled = split_files(files, lenient).withColumn("part", part)
-    parts = write_split(labelled, folder, "part", [_FILES_READ, _FILES_LEFT_OUT, *SOURCES])
-    if (left_out := parts[_FILES_LEFT_OUT]).rows:
-        log.warning("%d missing, empty or malformed files were left out; see %s", left_out.rows, left_out.folder)
-    return UnpackedFiles(files.sparkSession, parts)
+    return UnpackedFiles(files.sparkSession, _write_by_source(split_files(files, lenient), folder))
+
+
+def write_typed_tables(files: DataFrame, folder: str) -> DataFrame:
+    """Write the good files' records, typed, in a single pass, and return the report on every file.
+
+    Each source has a partition of its own, in which the columns of the other sources are null.
+    """
+    places, columns = defaultdict(list), {}
+    for name, source in SOURCES.items():
+        columns |= source.columns
+        for place, column in enumerate(source.columns):
+            places[column].append(f"WHEN '{name}' THEN values[{place}]")
+    fields = (f"CASE source_name {' '.join(cases)} END AS {column}" for column, cases in places.items())
+    records = split_files(files).selectExpr(*REPORT_COLUMNS, "record_no", *fields)
+    typed = records.select(*REPORT_COLUMNS, "record_no", *csv_format.typed(columns))
+    return UnpackedFiles(files.sparkSession, _write_by_source(typed, f"{folder}/tables")).report()
+
+
+def read_typed_table(spark: SparkSession, folder: str, source: Source) -> DataFrame:
+    """One of the tables that ``write_typed_tables`` wrote: a source's records with their file and position."""
+    reader = spark.read.schema(ddl({**_POSITION, **source.columns, "part": TEXT}))
+    return reader.parquet(f"{folder}/tables").where(F.col("part") == source.name).drop("part")
 
 
 def split_files(files: DataFrame, lenient: bool = False) -> DataFrame:
@@ -162,6 +171,15 @@ def name_fields(records: DataFrame, source: Source) -> DataFrame:
     return records.selectExpr("*", *(f"values[{place}] AS {name}" for place, name in enumerate(source.columns)))
 
 
+def _write_by_source(split: DataFrame, folder: str) -> dict[str, Part]:
+    is_record, was_read = F.col("record_no") > 0, F.col("status") == OK
+    part = F.when(is_record, F.col("source_name")).when(was_read, _FILES_READ).otherwise(_FILES_LEFT_OUT)
+    parts = write_split(split.withColumn("part", part), folder, "part", [_FILES_READ, _FILES_LEFT_OUT, *SOURCES])
+    if (left_out := parts[_FILES_LEFT_OUT]).rows:
+        log.warning("%d missing, empty or malformed files were left out; see %s", left_out.rows, left_out.folder)
+    return parts
+
+
 def _fits_header(content: Column, width: Column) -> Column:
     widths = sorted({len(source.columns) for source in SOURCES.values()})
     return F.coalesce(*(F.when(width == each, csv_format.is_complete(content, each)) for each in widths))

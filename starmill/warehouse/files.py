@@ -1,32 +1,37 @@
 """The whole way from a folder of CSV files to the published star schema."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.schema import WHOLE
-from starmill.sources.csv_folder import bad_records, complete_extract, read_csv_folder
-from starmill.sources.landing import LANDING_TABLE, read_landing, unpack
+from starmill.schema import TEXT, WHOLE
+from starmill.sources.csv_folder import BAD_RECORD_COLUMNS, DEFAULT_READING, CsvOptions, read_csv_folder
+from starmill.sources.extract import Extract, UnusableExtract
+from starmill.sources.landing import LANDING_TABLE, REPORT_COLUMNS, read_landing, unpack
 from starmill.storage.filesystem import FileSystem
 from starmill.storage.scratch import working_folder
 from starmill.warehouse.loader import DEFAULT_LOAD, LoadOptions, Warehouse
 
 FILE_REPORT, BAD_RECORDS = "file_report", "bad_records"
 
+# A landed file is known by its number and drop, and any other by its path.
+REPORTS = {
+    FILE_REPORT: {**REPORT_COLUMNS, "path": TEXT},
+    BAD_RECORDS: {"source_name": TEXT, **BAD_RECORD_COLUMNS},
+}
+
 
 def load_folder(
     spark: SparkSession,
     source_folder: str,
     location: str,
     options: LoadOptions = DEFAULT_LOAD,
-    patterns: Mapping[str, str] | None = None,
+    reading: CsvOptions = DEFAULT_READING,
 ) -> Warehouse:
     """Read, clean, model, stage, merge and publish a folder's files as one load of the warehouse at ``location``.
 
-    If the folder holds a landing table, all its well-formed files make the load, and the warehouse's ``file_report``
-    tells what became of each. Otherwise it must hold a usable CSV export of every source, found by ``patterns``.
-    Records there that cannot be split into their fields go to ``bad_records``, and stop a strict load.
+    The files are those in the folder's landing table, or else the folder's own. All well-formed ones make the load, and
+    the warehouse's ``file_report`` tells what became of each. Of a folder's own files at least one must be usable, and
+    for a strict load all. Records that salvaging sets aside go to ``bad_records``.
     """
     warehouse = Warehouse(spark, location)
     warehouse.require_idle()
@@ -36,18 +41,28 @@ def load_folder(
             _report(warehouse, FILE_REPORT, files.report())
             extract = files.extract()
         else:
-            exports = read_csv_folder(spark, source_folder, patterns, lenient=not options.strict, location=parsed)
-            if (records := bad_records(exports)) is not None:
-                _report(warehouse, BAD_RECORDS, records)
-            extract = complete_extract(exports)
+            extract = _read_own_files(warehouse, source_folder, reading, options.strict)
         warehouse.stage(extract, options=options)
     warehouse.finish()
     return warehouse
 
 
+def _read_own_files(warehouse: Warehouse, folder: str, reading: CsvOptions, strict: bool) -> Extract:
+    files = read_csv_folder(warehouse.store.spark, folder, reading)
+    _report(warehouse, FILE_REPORT, files.report)
+    if reading.salvage or BAD_RECORDS in warehouse.store.tables:
+        _report(warehouse, BAD_RECORDS, files.bad_records)
+    if not files.files_read or (strict and files.files_left_out):
+        raise UnusableExtract(f"{files.files_left_out} files are missing, empty or malformed; see {FILE_REPORT}")
+    return files.extract
+
+
 def _report(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
-    """Record what reading found at once, so that it is there even if the load fails."""
-    rows = rows.withColumn("load_no", F.lit(warehouse.next_load).cast(WHOLE))
-    with warehouse.store.transaction():
-        warehouse.store.create(name, dict(rows.dtypes))
-        warehouse.store.append(name, rows)
+    """Record what reading found at once, so that it is there even if the load fails. A retry replaces it."""
+    store, load_no = warehouse.store, warehouse.next_load
+    with store.transaction():
+        store.create(name, {**REPORTS[name], "load_no": WHOLE})
+        if store.notes.get(f"{name}_load") == load_no:
+            store.overwrite(name, store.read(name).where(F.col("load_no") != load_no))
+        store.append(name, rows.withColumn("load_no", F.lit(load_no)))
+        store.notes[f"{name}_load"] = load_no

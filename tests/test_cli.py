@@ -40,6 +40,6 @@ def test_a_refused_folder_can_be_abandoned_loaded_queried_and_exported(spark, se
     assert cli.main(["export", warehouse]) == 1
     database = Database.from_settings(spark)
     settings({f"{SETTINGS_PREFIX}url": database.options["url"]})
-    assert cli.main(["export", warehouse]) == 0
-    assert cli.main(["export", warehouse, "--replace"]) == 0
-    assert database.count("fact_order_items") == 2
+    for options in ([], [], ["--replace"]):
+        assert cli.main(["export", warehouse, *options]) == 0
+        assert database.count("fact_order_items") == 2

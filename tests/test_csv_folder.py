@@ -6,15 +6,17 @@ from random import Random
 
 import pytest
 
-from starmill.schema import SOURCES
-from starmill.sources import csv_lines
-from starmill.sources.csv_folder import read_csv_folder
+from starmill.schema import SOURCES, STAR
+from starmill.sources import csv_folder
+from starmill.sources.csv_folder import CsvOptions, read_csv_folder
 from starmill.sources.extract import UnusableExtract
-from starmill.warehouse.files import BAD_RECORDS, load_folder
+from starmill.sources.landing import LANDING_TABLE
+from starmill.warehouse.files import BAD_RECORDS, FILE_REPORT, load_folder
 from starmill.warehouse.loader import LoadOptions
 from tests.support.awkward import FIELD_DAMAGE
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_table, rows_of
 from tests.support.exports import write_exports
+from tests.support.extracts import read_rows
 from tests.support.plain_csv import read_file
 
 
@@ -28,7 +30,7 @@ def header(name: str) -> str:
 
 
 def records(spark, folder: Path, name: str, **options) -> list[tuple]:
-    rows = read_csv_folder(spark, str(folder), **options)[name].rows
+    rows = read_csv_folder(spark, str(folder), CsvOptions(**options)).extract[name]
     return [tuple(row) for row in rows.orderBy("row_seq").drop("row_seq").collect()]
 
 
@@ -55,17 +57,39 @@ def test_free_text_null_tokens_and_short_records(spark, folder):
     ]
 
 
-def test_numbers_are_read_as_export_tools_write_them_and_the_rest_is_counted(spark, folder):
-    (folder / "shop_order_payments.csv").write_text(header("order_payments") + "o1,1.0,x,NA,5e-2\no2,one,x,2.5,1;5\n")
-    export = read_csv_folder(spark, str(folder))["order_payments"]
-    assert rows_of(export.rows.drop("row_seq")) == [("o1", 1, "x", None, 0.05), ("o2", None, "x", None, None)]
-    assert export.unreadable_numbers == 3
+def test_real_files_give_the_same_statuses_and_tables_as_the_landing_table(spark, awkward_dir, tmp_path):
+    for file in read_rows(awkward_dir, LANDING_TABLE):
+        if file["content"] is not None:
+            (tmp_path / f"{file['file_seq']:06d} {file['source_name']}.csv").write_bytes(file["content"].encode())
+    landed, real = load_folder(spark, awkward_dir, f"{tmp_path}/a"), load_folder(spark, str(tmp_path), f"{tmp_path}/b")
+    columns = ("source_name", "status", "record_count")
+    present = landed.read(FILE_REPORT).where("status != 'missing' AND source_name = lower(source_name)")
+    found = real.read(FILE_REPORT).selectExpr("bigint(left(substring_index(path, '/', -1), 6))", *columns)
+    assert rows_of(found) == rows_of(present.select("file_seq", *columns))
+    assert not real.read("fact_order_items").isEmpty()
+    for table in STAR:
+        assert_same_table(real.read(table.name).toArrow(), landed.read(table.name).toArrow())
 
 
-def test_columns_go_by_header_name(spark, folder):
-    text = 'seller_state,"seller_id",seller_city,seller_zip_code_prefix\r\nKE,s1,Tel,007\r\n'
-    (folder / "shop_sellers.csv").write_text(text)
-    assert records(spark, folder, "sellers") == [("s1", "007", "Tel", "KE")]
+@pytest.mark.parametrize(("loose", "first"), [(False, (None, None)), (True, (1, 0.05))])
+def test_only_loose_numbers_may_have_exponents_and_neither_kind_anything_else(spark, folder, loose, first):
+    text = "o1,1.0,,,5e-2\no2,one,,,12d\no3,2.5,,,0x1p3\no4,+1,,,Infinity\n"
+    (folder / "shop_order_payments.csv").write_text(header("order_payments") + text)
+    numbers = [record[1::3] for record in records(spark, folder, "order_payments", loose_numbers=loose)]
+    assert numbers == [first, *[(None, None)] * 3]
+
+
+@pytest.mark.parametrize("city", ["Tel", '"São\nTel"'])
+def test_a_record_that_equals_the_header_is_kept(spark, folder, city):
+    (folder / "shop_sellers.csv").write_text(header("sellers") * 2 + f"s1,1,{city},KE\n")
+    assert [record[0] for record in records(spark, folder, "sellers")] == ["seller_id", "s1"]
+
+
+def test_columns_go_by_each_file_s_own_header_however_many_files_there_are(spark, folder, monkeypatch, like_a_cluster):
+    monkeypatch.setattr(csv_folder, "MAX_BROADCAST_FILES", 1)
+    text = 'seller_state,"seller_id",seller_city,seller_zip_code_prefix\r\nKE,s0,Tel,007\r\n'
+    (folder / "more_sellers.csv").write_text(text)
+    assert records(spark, folder, "sellers") == [("s0", "007", "Tel", "KE"), ("s1", "01037", "Fivan", "ke")]
 
 
 @pytest.mark.parametrize(
@@ -88,37 +112,46 @@ def test_records_and_their_order_survive_splitting_at_any_line(spark, folder, se
     assert records(spark, folder, "sellers", patterns={"sellers": "parts"}) == expected
 
 
-def test_a_stray_quote_does_not_gather_the_rest_of_the_file(spark, folder, monkeypatch):
-    monkeypatch.setattr(csv_lines, "MAX_RECORD_BYTES", 100)
-    (folder / "shop_sellers.csv").write_text(header("sellers") + 's0,"stray\n' + "s,1,a,b\n" * 50)
-    export = read_csv_folder(spark, str(folder), lenient=True)["sellers"]
-    assert (export.rows.count(), export.bad_records.count()) == (50, 1)
+@pytest.mark.parametrize("lines", [1, 200_000])
+def test_an_open_quote_spoils_its_file_at_any_size(spark, folder, settings, lines):
+    settings({"spark.sql.files.maxPartitionBytes": 100_000})
+    (folder / "shop_sellers.csv").write_text(header("sellers") + 's,1,a,b\ns0,"stray\n' + "s,1,a,b\n" * lines)
+    read = read_csv_folder(spark, str(folder), CsvOptions(salvage=True))
+    assert read.extract["sellers"].isEmpty()
+    assert rows_of(read.report.where("status != 'ok'").drop("path")) == [("sellers", "malformed", 0)]
 
 
-def test_unusable_sources_are_reported_and_stop_the_load(spark, folder, tmp_path):
-    (folder / "shop_orders.csv").write_text("")
-    (folder / "shop_products.csv").write_text(header("products"))
-    (folder / "shop_sellers.csv").write_text(header("sellers") + "s1,1,a,b,\n")
-    (folder / "shop_customers.csv").write_text("id,name\n1,x\n")
+def test_unusable_files_are_reported_once_and_left_out_but_stop_a_strict_load(spark, folder, tmp_path):
+    (folder / "more_orders.csv").write_text("")
+    (folder / "more_products.csv").write_text(header("products"))
+    (folder / "more_sellers.csv").write_text(header("sellers") + "s2,1,a,b\ns3,1,a,b,\n")
+    (folder / "more_customers.csv").write_text("id,name\n1,x\n")
     (folder / "shop_order_reviews.csv").write_text(header("order_reviews") + 'r1,o1,5,,"cut\r\noff')
-    (folder / "more_categories.csv").write_text("product_category_name_english,product_category_name\ntoys,x\n")
-    patterns = {"geolocation": "absent.csv"}
-    statuses = {name: export.status for name, export in read_csv_folder(spark, str(folder), patterns).items()}
+    location, reading = str(tmp_path / "warehouse"), CsvOptions({"geolocation": "absent.csv"})
+    with pytest.raises(UnusableExtract, match="6 files are missing, empty or malformed"):
+        load_folder(spark, str(folder), location, LoadOptions(strict=True), reading)
+    warehouse = load_folder(spark, str(folder), location, reading=reading)
     faults = {"geolocation": "missing", "orders": "empty", "products": "empty"}
-    faults |= dict.fromkeys(["sellers", "customers", "order_reviews", "categories"], "malformed")
-    assert statuses == dict.fromkeys(SOURCES, "ok") | faults
-    with pytest.raises(UnusableExtract, match="customers is malformed; geolocation is missing"):
-        load_folder(spark, str(folder), str(tmp_path / "warehouse"), patterns=patterns)
+    faults |= dict.fromkeys(["sellers", "customers", "order_reviews"], "malformed")
+    left_out = warehouse.read(FILE_REPORT).where("status != 'ok'").select("source_name", "status")
+    assert rows_of(left_out) == sorted(faults.items())
+    assert [warehouse.read(name).count() for name in ("dim_sellers", "dim_geolocation", "fact_order_items")] == [1, 0, 2]
+
+
+def test_a_folder_without_any_usable_file_is_refused(spark, tmp_path):
+    with pytest.raises(UnusableExtract):
+        load_folder(spark, str(tmp_path / "mistyped"), str(tmp_path / "warehouse"))
 
 
 def test_a_pattern_for_an_unknown_source_is_refused(spark, folder):
     with pytest.raises(UnusableExtract, match="seller is not among the sources"):
-        read_csv_folder(spark, str(folder), {"seller": "x.csv"})
+        read_csv_folder(spark, str(folder), CsvOptions({"seller": "x.csv"}))
 
 
-def test_a_lenient_load_sets_single_records_aside(spark, folder, tmp_path):
-    (folder / "shop_sellers.csv").write_text(header("sellers") + 's1,1,a,b\ns2,1,a,b,extra\ns3,"open,a,b\n')
-    warehouse = load_folder(spark, str(folder), str(tmp_path / "warehouse"))
-    assert rows_of(warehouse.read("dim_sellers").select("seller_id")) == [("s1",)]
+def test_salvaging_sets_single_records_aside(spark, folder, tmp_path):
+    (folder / "shop_sellers.csv").write_text(header("sellers") + "s1,1,a\ns2,1,a,b,extra\n")
+    (folder / "more_sellers.csv").write_text(header("sellers") + 's3,1,"a\nb"\ns4,,,,\n')
+    warehouse = load_folder(spark, str(folder), str(tmp_path / "warehouse"), reading=CsvOptions(salvage=True))
+    assert rows_of(warehouse.read("dim_sellers").select("seller_id")) == [("s1",), ("s3",)]
     bad_records = warehouse.of_last_load(BAD_RECORDS).select("source_name", "record_text")
-    assert rows_of(bad_records) == [("sellers", "s2,1,a,b,extra"), ("sellers", 's3,"open,a,b')]
+    assert rows_of(bad_records) == [("sellers", "s2,1,a,b,extra"), ("sellers", "s4,,,,")]

@@ -1,9 +1,10 @@
 """Loading a relational database: an in-memory Derby inside the test's own JVM."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from starmill.operators.frames import small_table
-from starmill.schema import REAL, TEXT
+from starmill.schema import DIM_PRODUCT_NAME, DIM_SELLERS, REAL, TEXT
 from starmill.sources.database import SETTINGS_PREFIX, Database, RowCountMismatch
 from tests.support.compare import rows_of
 
@@ -48,3 +49,17 @@ def test_nothing_is_stored_if_the_count_never_comes_right(spark, rows, monkeypat
     with pytest.raises(RowCountMismatch):
         database.append("amounts", rows, COLUMNS)
     assert database.count("amounts") == 0
+
+
+def test_a_merge_changes_all_its_tables_or_none(spark):
+    def tables(*names: tuple[str, str], seller: str) -> dict:
+        sellers = small_table(spark, [(seller,)], {"seller_id": TEXT})
+        return {DIM_PRODUCT_NAME: small_table(spark, names, DIM_PRODUCT_NAME.columns), DIM_SELLERS: sellers}
+
+    database = Database.from_settings(spark)
+    database.merge(tables(("a", "old"), ("b", "old"), seller="s1"))
+    database.merge(tables(("b", "new"), seller="s1"))
+    database._execute("""ALTER TABLE dim_sellers ADD CHECK ("seller_id" <> 'barred')""")
+    with pytest.raises(Py4JJavaError):
+        database.merge(tables(("c", "lost"), seller="barred"), replace=True)
+    assert rows_of(database.read("dim_product_name")) == [("a", "old"), ("b", "new")]

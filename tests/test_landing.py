@@ -12,7 +12,7 @@ from starmill.sources.jobs import (
     quarantine_bad_records,
     read_review_files,
 )
-from starmill.sources.landing import LANDING_TABLE
+from starmill.sources.landing import LANDING_TABLE, read_typed_table
 from starmill.streaming.orders import stream_order_files
 from starmill.warehouse.files import FILE_REPORT
 from starmill.warehouse.jobs import warehouse_load_from_files
@@ -38,7 +38,7 @@ def test_extracting_reports_every_file_and_stores_typed_tables(spark, data_dir,
     assert rows_of(extract_source_files(spark, data_dir, str(tmp_path))) == file_report(files)
     for name, source in SOURCES.items():
         expected = [tuple(record.values()) for record in typed_records(files, source)]
-        assert rows_of(spark.read.parquet(str(tmp_path / name))) == expected
+        assert rows_of(read_typed_table(spark, str(tmp_path), source)) == expected
 
 
 def test_required_sources(spark, data_dir, files):
@@ -94,7 +94,7 @@ def test_loading_the_warehouse_from_files(spark, data_dir, files, tmp_path):
             line |= {"review_id": None, "order_purchase_timestamp": bought, "date_key": int(f"{bought:%Y%m%d}")}
             expected.append(tuple(line[column] for column in schema.FACT_ORDER_ITEMS.columns))
     assert rows_of(warehouse_load_from_files(spark, data_dir, str(tmp_path))) == sorted(expected)
-    assert rows_of(Warehouse(spark, str(tmp_path)).of_last_load(FILE_REPORT)) == file_report(files)
+    assert rows_of(Warehouse(spark, str(tmp_path)).of_last_load(FILE_REPORT).drop("path")) == file_report(files)
 
 
 def test_long_files_and_long_fields_are_read_whole(spark, tmp_path):
