@@ -42,6 +42,7 @@ from starmill.reports.delivery import (
 )
 from starmill.reports.freight import freight_by_distance, state_freight_flows
 from starmill.reports.orders import order_summary, payment_mix_by_month, products_bought_together
+from starmill.reports.published import quarter_revenue_by_category
 from starmill.reports.revenue import (
     category_revenue_subtotals,
     revenue_by_month_and_weekend,
@@ -172,6 +173,7 @@ JOBS_BY_TOPIC = {
         open_order_backlog,
         state_freight_flows,
         freight_by_distance,
+        quarter_revenue_by_category,
     ),
     "Streams": (
         stream_order_files,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators.dedup import keep_first
 from starmill.operators.joins import lookup
+from starmill.reports.published import quarter_revenue_by_category
 from starmill.reports.revenue import revenue_by_month_and_weekend
 
 
@@ -42,3 +43,11 @@ def test_a_report_reads_only_its_columns_and_pushes_its_filters(spark, sample_di
     assert "ReadSchema: struct<row_seq:bigint,order_id:string,order_purchase_timestamp:string>" in plan
     assert "PushedFilters: [IsNotNull(order_id), IsNotNull(order_item_id), IsNotNull(product_id)]" in plan
     assert "shipping_limit_date" not in plan and "Python" not in plan
+
+
+def test_a_report_over_the_published_fact_reads_only_its_months(spark, sample_dir, settings, capsys):
+    settings({"spark.sql.maxMetadataStringLength": 1000})
+    plan = executed_plan(quarter_revenue_by_category(spark, sample_dir), capsys)
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "fact_order_items" in line]
+    months = "2023-10-01,2023-11-01,2023-12-01,2022-10-01,2022-11-01,2022-12-01"
+    assert scans and all(re.search(rf"PartitionFilters: \[purchase_month#\d+ IN \(.*{months}\)", scan) for scan in scans)
