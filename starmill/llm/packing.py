@@ -74,7 +74,7 @@ class Packer:
     def pack(self, shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         texts, separator = shard["text"].to_pylist(), np.array([self.separator_id], "<u4")
-        ids = [np.concatenate([self.encoder.encode(text.decode(errors="replace")), separator]) for text in texts]
+        ids = [np.concatenate([of_text, separator]) for of_text in self.encoder.encode(texts)]
         sizes = [len(of_text) for of_text in ids]
         pieces = list(self._fill(sizes, Index(texts, self.corpus)))
         owners, starts, lengths = np.array(pieces).T

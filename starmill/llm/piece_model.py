@@ -9,6 +9,7 @@ import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from starmill.llm.arrays import bounds_of
+from starmill.llm.words import cut_texts
 
 # Stands for a space in a model's pieces. Here spaces stay spaces, which saves two bytes each.
 SPACE_MARK = "▁"
@@ -42,9 +43,9 @@ class PieceModel:
         surfaces = [_surface(processor, number) for number in ids]
         matching = [number for number in ids if not any(is_special(number) for is_special in special)]
         may_join = np.zeros((256, 256), bool)
-        may_join[0x80:0xC0] = True  # Bytes that continue a character.
+        may_join[:, 0x80:0xC0] = True  # Bytes that continue a character.
         for first, second in {pair for number in matching for pair in pairwise(surfaces[number])}:
-            may_join[second, first] = True
+            may_join[first, second] = True
         probe = f" {''.join(map(chr, range(1, 0xD800)))}  "
         return cls(
             content=content,
@@ -55,19 +56,12 @@ class PieceModel:
             is_unigram=_ranks_segmentations(processor),
             keeps_text=processor.normalize(probe) == f" {probe}".replace(" ", SPACE_MARK),
             adds_space=processor.normalize("a").startswith(SPACE_MARK),
-            may_join=may_join.reshape(-1),
+            may_join=may_join,
         )
 
     def words(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
         """The normalised texts, cut between any two characters that no piece joins, and the bounds of each text."""
-        texts = self._normalised([text.decode(errors="replace") for text in texts])
-        data, origins = b"".join([*texts, b" "]), bounds_of([len(text) for text in texts])
-        cuts = np.ones(len(data), bool)
-        cuts[1:] = ~self.may_join[np.ndarray(len(data) - 1, "<u2", data, strides=(1,))]
-        cuts[origins] = True
-        offsets = np.flatnonzero(cuts)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers), np.searchsorted(offsets, origins)
+        return cut_texts(self._normalised([text.decode(errors="replace") for text in texts]), self.may_join)
 
     def encode_words(self, words: pa.Array) -> pa.Array:
         """The ids that the library gives words that are already normalised."""

@@ -5,9 +5,14 @@ import os
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
+from starmill.llm.arrays import bounds_of, ranges
+from starmill.llm.words import cut_texts
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # How byte-level BPE splits text before merging.
@@ -16,6 +21,10 @@ BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 # The pattern engine of tiktoken runs out of stack on a run of about a million like characters.
 LONGEST_FOR_TIKTOKEN = 2**18
 
+# The pattern never takes a space together with a visible character before it.
+_MAY_JOIN = np.ones((256, 256), bool)
+_MAY_JOIN[ord("!") : ord("~") + 1, ord(" ")] = False
+
 
 def tokenizer_file(name: str) -> str:
     """The path of a file in the folder that the environment names."""
@@ -27,16 +36,47 @@ def tokenizer_file(name: str) -> str:
 class Encoder:
     """The ids of a text, without added tokens; the names of special tokens in a text are ordinary text.
 
-    The file is read once, where the job is submitted. A plain byte-level BPE is run by tiktoken, which gives the same
-    ids in a quarter of the time.
+    The file is read once, where the job is submitted. A plain byte-level BPE is run by tiktoken, and on distinct words
+    only, which gives the same ids several times faster.
     """
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text("utf-8")
         self._fast = _as_tiktoken(json.loads(self._definition))
         self._general = None
+        if self._fast:
+            self._token_bytes = np.zeros(self._fast.n_vocab, np.int64)
+            for token in self._fast.token_byte_values():
+                self._token_bytes[self._fast.encode_single_token(token)] = len(token)
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids of each text, as unsigned 32-bit numbers. Bytes that are no UTF-8 count as U+FFFD."""
+        texts = [text.decode(errors="replace") for text in texts]
+        if not self._fast:
+            return [self._encode_one(text) for text in texts]
+        words, bounds = cut_texts([text.encode() for text in texts], _MAY_JOIN)
+        words = words.dictionary_encode()
+        ids, starts, counts = self._encode_words(words.dictionary)
+        uses = words.indices.to_numpy()
+        return np.split(ids[ranges(starts[uses], counts[uses])], bounds_of(counts[uses])[bounds[1:-1]])
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All the words' ids, and each word's start and number among them.
+
+        Words that were cut off on both sides can be put end to end in any order, and so be encoded in one call.
+        """
+        chains = pc.match_substring_regex(words, r"(?s)\A .*[!-~]\z").to_numpy(zero_copy_only=False)
+        sizes = pc.binary_length(words).to_numpy()
+        chains = chains & (sizes <= LONGEST_FOR_TIKTOKEN)
+        chain = b"".join(words.filter(chains).to_numpy(zero_copy_only=False)).decode()
+        chained = self._fast.encode_to_numpy(chain, disallowed_special=())
+        others = [self._encode_one(word.decode()) for word in words.filter(~chains).to_pylist()]
+        ends = np.searchsorted(bounds_of(self._token_bytes[chained]), bounds_of(sizes[chains]))
+        counts = np.append(np.diff(ends), [len(ids) for ids in others]).astype(np.int64)
+        places = np.where(chains, np.cumsum(chains), chains.sum() + np.cumsum(~chains)) - 1
+        return np.concatenate([chained, *others]), bounds_of(counts)[places], counts[places]
 
-    def encode(self, text: str) -> np.ndarray:
+    def _encode_one(self, text: str) -> np.ndarray:
         if self._fast and len(text) <= LONGEST_FOR_TIKTOKEN:
             return self._fast.encode_to_numpy(text, disallowed_special=())
         if self._general is None:

@@ -73,6 +73,17 @@ def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     return hashes
 
 
+def cut_texts(texts: Sequence[bytes], may_join: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The texts, cut between any bytes ``a`` and ``b`` without ``may_join[a, b]``, and the bounds of each text."""
+    data, origins = b"".join([*texts, b" "]), bounds_of([len(text) for text in texts])
+    cuts = np.ones(len(data), bool)
+    cuts[1:] = ~may_join.T.reshape(-1)[np.ndarray(len(data) - 1, "<u2", data, strides=(1,))]
+    cuts[origins] = True
+    offsets = np.flatnonzero(cuts)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers), np.searchsorted(offsets, origins)
+
+
 def spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
     return [data[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
 

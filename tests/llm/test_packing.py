@@ -4,7 +4,7 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -87,21 +87,23 @@ def test_neighbours_are_ranked_by_bm25():
 
 
 @hypothesis_settings(deadline=None, max_examples=300, derandomize=True)
-@given(st.text() | st.text(" \n\t\x1c\x85\xa0'stdeS1.é"))
-def test_the_fast_encoder_gives_the_ids_of_the_library(encoder, library_ids, text):
-    assert encoder.encode(text).tolist() == library_ids(text)
+@given(st.lists(st.text() | st.text("  \n\t\x1c\x85\xa0'stdeS1.é"), min_size=1))
+@example(["a" + " " * 1_100_000 + "b c"])
+def test_the_fast_encoder_gives_the_ids_of_the_library(encoder, library_ids, texts):
+    assert [ids.tolist() for ids in encoder.encode([text.encode() for text in texts])] == list(map(library_ids, texts))
 
 
 def test_the_fast_encoder_agrees_on_every_character(encoder, library_ids):
     characters = [chr(code) for code in range(0x32400) if not 0xD800 <= code < 0xE000]
     for start in range(0, len(characters), 4096):
         text = "".join(f"{character}'s {character}" for character in characters[start : start + 4096])
-        assert encoder.encode(text).tolist() == library_ids(text)
+        assert encoder.encode([text.encode()])[0].tolist() == library_ids(text)
 
 
 def test_other_kinds_of_tokenizer_are_run_by_the_library():
     path, text = tokenizer_file("word_bpe_49k.json"), "Mixed  Case, and spaces"
-    assert Encoder(path).encode(text).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    [ids] = Encoder(path).encode([text.encode()])
+    assert ids.tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
 
 
 def test_null_and_repeated_ids_other_columns_and_an_empty_table(spark, path):
