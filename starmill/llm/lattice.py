@@ -1,8 +1,8 @@
 """Segmenting words with a relational lattice and a Viterbi fold, in Spark's own functions.
 
 A word's substrings are joined to the table of pieces, and the matches are its edges. The fold takes them by end, and
-for each end from the shortest to the longest. It appends an edge to ``won`` if the edge leads to a better path there
-than the last winner does. The best path is then read backwards from the winners.
+for each end from the shortest to the longest. ``won`` has for each end the edges that each led to a better path there
+than the one before. The best path is then read backwards from the last winners.
 
 What is better depends on the kind of model. For a unigram model it is the higher sum of scores. The scores of a BPE
 model are an order of merges, whose sum would give other ids than the model was trained with. There an edge wins if, at
@@ -18,22 +18,26 @@ from starmill.operators.frames import small_table
 # How far below the rarest piece a unigram model scores a character that has none.
 UNKNOWN_PENALTY = 10
 
-_NO_EDGES = "cast(array() AS array<struct<end: int, size: int, id: int, score: double>>)"
+_EDGES = "array<struct<end: int, size: int, id: int, score: double>>"
 
-_BY_SUM = """
-    concat(won, filter(
-        array(struct(e.end, e.size, e.id, e.score + coalesce(
-            try_element_at(filter(won, w -> w.end = e.end - e.size), -1).score, 0) AS score)),
-        path -> path.size = 1 OR path.score >= element_at(won, -1).score))"""
 
-_BY_MERGE_ORDER = """
-    if(e.size = 1 OR exists(array(element_at(won, -1).size), taken ->
-        element_at(filter(won, w -> w.end = e.end - taken AND (w.size = 1 OR w.score >= e.score)), -1).size
-        = e.size - taken), concat(won, array(e)), won)"""
+def _relaxed(edge: str, is_better: str) -> str:
+    """``won`` after an edge. A single character opens the next end, and a longer edge has to be better."""
+    improved = f"array_append(slice(won, 1, e.end - 1), array_append(won[e.end - 1], {edge}))"
+    return f"if(e.size = 1, array_append(won, array({edge})), if({is_better}, {improved}, won))"
+
+
+_LEADER = "element_at(won[e.end - 1], -1)"
+_SUM = "e.score + if(e.size = e.end, 0, element_at(won[e.end - e.size - 1], -1).score)"
+_LEFT_SYMBOL = f"element_at(filter(won[e.end - {_LEADER}.size - 1], w -> w.size = 1 OR w.score >= e.score), -1)"
+
+_BY_SUM = _relaxed(f"struct(e.end, e.size, e.id, {_SUM} AS score)", f"{_SUM} >= {_LEADER}.score")
+_BY_MERGE_ORDER = _relaxed("e", f"{_LEFT_SYMBOL}.size + {_LEADER}.size = e.size")
 
 _BACKTRACK = f"""
-    aggregate(reverse(won), {_NO_EDGES}, (path, w) ->
-        if(size(path) = 0 OR w.end = path[0].end - path[0].size, concat(array(w), path), path))"""
+    aggregate(reverse(won), cast(array() AS {_EDGES}), (path, winners) ->
+        if(size(path) = 0 OR winners[0].end = path[0].end - path[0].size,
+           array_prepend(path, element_at(winners, -1)), path))"""
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -55,7 +59,7 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
     )
     relax = _BY_SUM if model.is_unigram else _BY_MERGE_ORDER
-    path = f"aggregate(edges, {_NO_EDGES}, (won, e) -> {relax}, won -> {_BACKTRACK})"
+    path = f"aggregate(edges, cast(array() AS array<{_EDGES}>), (won, e) -> {relax}, won -> {_BACKTRACK})"
     ids = f"flatten(transform({path}, step -> if(step.id IS NULL, {_fallback(model)}, array(step.id))))"
     return lattices.select(*words.columns, F.expr(ids).alias("ids"))
 
