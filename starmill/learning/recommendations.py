@@ -34,7 +34,8 @@ def recommend_products(
     hubs = keep_first(lookup(owned, products, "product_id"), ["buyer"], [F.desc("popularity"), "since", "product_id"])
     sizes = owned.groupBy("buyer").agg(F.count("*").alias("owns"))
     buyers = materialize(hubs.selectExpr("buyer", "product_id AS hub").join(sizes, "buyer"), "buyers")
-    lacking = _offers(buyers, *_ranked_lists(owned, buyers, products), count).join(owned, ["buyer", "product_id"], "anti")
+    offers = _offers(buyers, *_ranked_lists(owned, buyers, products), count)
+    lacking = offers.join(owned, ["buyer", "product_id"], "anti")
     preference = [F.asc_nulls_last("hub"), "place"]
     best = top_per_group(keep_first(lacking, ["buyer", "product_id"], preference), ["buyer"], preference, count)
     return best.select(F.col("buyer").alias("customer_unique_id"), "rank_no", "product_id")

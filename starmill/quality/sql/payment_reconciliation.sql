@@ -4,7 +4,9 @@ due AS (
     FROM (SELECT order_id, unnest([price, freight_value]) AS amount FROM first_lines) GROUP BY ALL
 ),
 paid AS (
-    SELECT order_id, sum((if(abs(payment_value) <= 1e12, payment_value, 0)::TEXT::DEC(20, 2) * 100)::BIGINT)::BIGINT AS cents
+    SELECT
+        order_id,
+        sum((if(abs(payment_value) <= 1e12, payment_value, 0)::TEXT::DEC(20, 2) * 100)::BIGINT)::BIGINT AS cents
     FROM first_payments GROUP BY ALL
 )
 SELECT

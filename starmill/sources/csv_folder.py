@@ -1,8 +1,8 @@
 """Reading a folder of CSV files, any number and size of them for each source.
 
 One pass over the lines examines every file by itself: its header, its records and whether it is regular. Spark's CSV
-reader then parses the regular files. The others, typically those with free text, are put together from their lines and
-taken apart with expressions, which is slower but also uses every task.
+reader then parses the regular files. The others, typically those with free text, are taken apart with expressions:
+small ones whole, and large ones block by block, which is slower but uses every task.
 """
 
 import logging
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill.concurrency import run_together
-from starmill.operators.frames import conform, empty_table, small_table, union_labelled
+from starmill.operators.frames import conform, empty_table, small_table, union_all, union_labelled
 from starmill.operators.joins import lookup
 from starmill.schema import SOURCES, TEXT, WHOLE, Source, ddl
 from starmill.sources import csv_format, csv_lines
@@ -33,7 +33,10 @@ BAD_RECORD_COLUMNS = {"path": TEXT, "record_text": TEXT}
 # What reading needs to know of a file takes some 100 bytes.
 MAX_BROADCAST_FILES = 1_000_000
 
-_IRREGULAR = "irregular"
+MAX_WHOLE_FILE_BYTES = 2**25
+
+# What the first pass calls the files that Spark's reader cannot take.
+_SMALL_IRREGULAR, _LARGE_IRREGULAR = _IRREGULAR = ("small_irregular", "large_irregular")
 
 # The offset of a record's block among all the source's bytes, then its place there and in its line.
 _ROW_SEQ = "cast(cast(origin + block AS decimal(17)) * 1e20BD + place * 1e10BD + in_line AS decimal(38)) AS row_seq"
@@ -99,21 +102,34 @@ class _Export:
         self.report = self._read() if self._paths else small_table(spark, [(pattern, MISSING, 0)], REPORT_COLUMNS)
 
     def _read(self) -> DataFrame:
-        lines = self._lines().where("text != ''").withColumn("in_line", F.lit(0))
-        files, counts = self._examine(self._listing(), lines, are_lines=True)
-        report = files.where(F.col("status") != _IRREGULAR)
+        scan = self._spark.read.text(self._paths)
+        lines = _positioned(scan, F.col("_metadata.file_size")).where("text != ''").withColumn("in_line", F.lit(0))
+        found = self._tally(lines, is_regular=csv_format.is_regular(F.col("text")), file_size=F.col("file_size"))
+        origin = F.sum("file_size").over(Window.partitionBy(F.isnull("file_size")).orderBy("path")) - F.col("file_size")
+        # Spark's reader looks for the header in a file's first block only, and cuts overlong records short.
+        suits_spark = F.expr(f"is_regular AND header_at.block = 0 AND NOT (overlong > 0 AND {self._options.salvage})")
+        kind = F.when(F.col("file_size") <= MAX_WHOLE_FILE_BYTES, _SMALL_IRREGULAR).otherwise(_LARGE_IRREGULAR)
+        listed = _listing(scan).join(found, "file", "left").withColumn("origin", origin)
+        files, counts = self._judge(listed, F.when(~suits_spark, kind))
         if counts[OK]:
-            self._take(_of_good_files(self._parsed_by_spark(), files, counts[OK]))
-        if counts[_IRREGULAR]:
-            irregular = files.where(F.col("status") == _IRREGULAR).select("file", "path", "origin")
-            report = report.union(self._read_irregular(irregular, counts[_IRREGULAR]))
-        return conform(report, REPORT_COLUMNS)
-
-    def _read_irregular(self, files: DataFrame, count: int) -> DataFrame:
-        lines = _of_files(self._lines(separator="\n"), files.select("file"), count)
-        records = csv_lines.to_records(lines)
-        files, counts = self._examine(files, records, are_lines=False)
-        records = _of_good_files(records, files, counts[OK]).where("struct(block, place, in_line) != header_at")
+            self._take(_of_files(self._parsed_by_spark(), files, OK, counts))
+        if counts[_SMALL_IRREGULAR] or counts[_LARGE_IRREGULAR]:
+            files = files.where(~F.col("status").isin(*_IRREGULAR)).union(self._read_irregular(files, counts))
+        return conform(files, REPORT_COLUMNS)
+
+    def _read_irregular(self, files: DataFrame, counts: Mapping[str, int]) -> DataFrame:
+        parts = []
+        is_small = F.col("_metadata.file_size") <= MAX_WHOLE_FILE_BYTES
+        for status, of_size, options, split in (
+            (_SMALL_IRREGULAR, is_small, {"wholetext": True}, _records_of_whole_files),
+            (_LARGE_IRREGULAR, ~is_small, {"lineSep": "\n"}, csv_lines.to_records),
+        ):
+            if counts[status]:
+                texts = _positioned(self._spark.read.text(self._paths, **options).where(of_size))
+                parts.append(split(_of_files(texts, files, status, counts).select(texts.columns)))
+        records, listed = union_all(parts), files.where(F.col("status").isin(*_IRREGULAR))
+        files, counts = self._judge(listed.select("file", "path", "origin").join(self._tally(records), "file", "left"))
+        records = _of_files(records, files, OK, counts).where("struct(block, place, in_line) != header_at")
         if self._options.salvage:
             is_bad = self._is_overlong(F.col("text"))
             bad = lookup(records.where(is_bad), files.select("file", "path"), "file")
@@ -121,65 +137,50 @@ class _Export:
         self._take(self._split_by_expressions(records))
         return files
 
-    def _listing(self) -> DataFrame:
-        """Each ``file`` with its ``path`` and its ``origin``, the size of those before it. No content is read."""
-        files = self._spark.read.format("binaryFile").load(self._paths)
-        # A scan passes over files of no length, which only the list of inputs has.
-        paths = small_table(self._spark, zip(files.inputFiles()), {"path": TEXT})
-        paths = paths.withColumn("path", F.regexp_replace("path", r"\A(\w+):///", "$1:/"))
-        sized = paths.join(files.selectExpr("_metadata.file_path AS path", "length"), "path", "left")
-        origin = F.sum("length").over(Window.partitionBy(F.isnull("length")).orderBy("path")) - F.col("length")
-        return sized.select(F.xxhash64("path").alias("file"), "path", origin.alias("origin"))
-
-    def _lines(self, separator: str | None = None) -> DataFrame:
-        lines = self._spark.read.text(self._paths, lineSep=separator)
-        return lines.select(*csv_lines.scan_position(), F.col("value").alias("text"))
-
-    def _examine(self, files: DataFrame, records: DataFrame, are_lines: bool) -> tuple[DataFrame, dict[str, int]]:
-        """The files with their ``status``, ``record_count`` and the ``places`` of the columns; and the statuses' counts.
+    def _tally(self, records: DataFrame, **minima: Column) -> DataFrame:
+        """For each file with any text, its first record if that may be the header, some counts and the ``minima``.
 
         With possible headers in the key and only numbers in the result, Spark counts the records by hashing.
         """
         text, names = F.col("text"), list(self._source.columns)
-        unquoted = F.replace(text, F.lit('"'), F.lit(""))
-        header = F.when((F.octet_length(unquoted) == len(",".join(names))) & unquoted.contains(names[-1]), text)
-        tallies = records.groupBy("file", "block", "in_line", header.alias("header")).agg(
-            F.min("place").alias("place"),
-            F.count("*").alias("records"),
+        as_long_as_header = F.octet_length(F.replace(text, F.lit('"'), F.lit(""))) == len(",".join(names))
+        header = F.when(text.contains(names[-1]) & as_long_as_header, text).alias("header")
+        tallies = records.groupBy("file", "block", "in_line", header).agg(
+            *map(F.expr, ("min(place) AS place", "count(*) AS records", "count_if(text IS NULL) AS open_quotes")),
             F.count_if(self._is_overlong(text)).alias("overlong"),
-            F.bool_or(text.isNull()).alias("stays_open"),
-            F.bool_and(csv_format.is_regular(text) if are_lines else F.lit(True)).alias("is_regular"),
+            *(F.min(value).alias(name) for name, value in minima.items()),
         )
-        examined = tallies.groupBy("file").agg(
-            csv_format.split_fields(F.expr("min_by(header, struct(block, place, in_line))")).alias("header"),
+        return tallies.groupBy("file").agg(
+            F.expr("min_by(header, struct(block, place, in_line)) AS header"),
             F.expr("min(struct(block, place, in_line)) AS header_at"),
-            *(F.expr(f"sum({name}) AS {name}") for name in ("records", "overlong")),
-            F.expr("bool_or(stays_open) AS stays_open"),
-            F.expr("bool_and(is_regular) AS is_regular"),
+            *(F.expr(f"sum({name}) AS {name}") for name in ("records", "open_quotes", "overlong")),
+            *(F.expr(f"min({name}) AS {name}") for name in minima),
         )
-        # Spark's reader looks for the header in a file's first block only, and cuts overlong records short.
-        suits_spark = F.expr(f"is_regular AND header_at.block = 0 AND NOT (overlong > 0 AND {self._options.salvage})")
+
+    def _judge(self, tallied: DataFrame, deferred: Column | None = None) -> tuple[DataFrame, dict[str, int]]:
+        """Each file's ``status``, ``record_count`` and the ``places`` of its columns, and the number of each status."""
+        names = tuple(self._source.columns)
         right_header = F.sort_array("header").eqNullSafe(F.lit(sorted(names)))
         status = (
             F.when(F.isnull("records"), EMPTY)
-            .when(~suits_spark & are_lines, _IRREGULAR)
-            .when(~right_header | F.expr(f"stays_open OR overlong > 0 AND NOT {self._options.salvage}"), MALFORMED)
+            .when(~right_header | F.expr(f"open_quotes > 0 OR overlong > 0 AND NOT {self._options.salvage}"), MALFORMED)
             .when(F.col("records") == 1, EMPTY)
             .otherwise(OK)
         )
-        judged = files.join(examined, "file", "left").withColumn("status", status)
-        judged = judged.selectExpr(
-            *files.columns,
-            "status",
-            "header_at",
-            f"if(status = '{OK}', records - overlong - 1, 0) AS record_count",
-            f"transform(array{tuple(names)}, name -> int(array_position(header, name))) AS places",
+        judged = (
+            tallied.withColumn("header", csv_format.split_fields(F.col("header")))
+            .withColumn("status", F.coalesce(F.lit(deferred), status))
+            .selectExpr(
+                *("file", "path", "origin", "status", "header_at"),
+                f"if(status = '{OK}', records - overlong - 1, 0) AS record_count",
+                f"transform(array{names}, name -> int(array_position(header, name))) AS places",
+            )
         )
-        judged, counts = observe_counts(judged, "status", [OK, EMPTY, MALFORMED, _IRREGULAR])
-        stored = materialize(judged, "files")
-        self.files_read += counts.get[OK]
-        self.files_left_out += counts.get[EMPTY] + counts.get[MALFORMED]
-        return stored, counts.get
+        judged, observation = observe_counts(judged, "status", [OK, EMPTY, MALFORMED, *_IRREGULAR])
+        stored, counts = materialize(judged, "files"), observation.get
+        self.files_read += counts[OK]
+        self.files_left_out += counts[EMPTY] + counts[MALFORMED]
+        return stored, counts
 
     def _parsed_by_spark(self) -> DataFrame:
         records = self._spark.read.csv(self._paths, ddl(dict.fromkeys(self._fields, TEXT)), header=True, escape='"')
@@ -207,12 +208,27 @@ class _Export:
         return (F.substring_index(record, ",", width) != record) & ~csv_format.is_complete(record, width)
 
 
-def _of_good_files(records: DataFrame, files: DataFrame, count: int) -> DataFrame:
-    return _of_files(records, files.where(F.col("status") == OK).select("file", "origin", "places", "header_at"), count)
+def _listing(scan: DataFrame) -> DataFrame:
+    """Each ``file`` with its ``path``, from the list that Spark has made. A scan would pass over those of no length."""
+    paths = small_table(scan.sparkSession, zip(scan.inputFiles()), {"path": TEXT})
+    return paths.selectExpr("xxhash64(replace(path, ':///', ':/')) AS file", "path")
+
+
+def _positioned(scan: DataFrame, *others: Column) -> DataFrame:
+    return scan.select(*csv_lines.scan_position(), F.col("value").alias("text"), *others)
+
+
+def _records_of_whole_files(files: DataFrame) -> DataFrame:
+    """The same rows as ``csv_lines.to_records`` gives, without a shuffle."""
+    text = csv_format.without_byte_order_mark(F.col("text"))
+    records = F.when(csv_format.is_complete(text), csv_format.split_records(text)).otherwise(F.array(F.lit(None)))
+    split = files.select("file", "block", F.posexplode(records).alias("place", "text"))
+    return split.selectExpr("file", "block", "place", "0 AS in_line", "text")
 
 
-def _of_files(rows: DataFrame, files: DataFrame, count: int) -> DataFrame:
-    """The rows that come from one of ``count`` files, with that file's columns."""
-    if count <= MAX_BROADCAST_FILES:
+def _of_files(rows: DataFrame, files: DataFrame, status: str, counts: Mapping[str, int]) -> DataFrame:
+    """The rows that come from the files of one status, with what reading needs to know of their file."""
+    files = files.where(F.col("status") == status).select("file", "origin", "places", "header_at")
+    if counts[status] <= MAX_BROADCAST_FILES:
         return rows.join(F.broadcast(files), "file")
     return lookup(rows, files, "file", "inner")

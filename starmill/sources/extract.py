@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmill.concurrency import run_together
 from starmill.operators.frames import union_all, union_labelled
+from starmill.operators.nulls import all_known
 from starmill.schema import SOURCES, WHOLE, Columns, Source, ddl
 
 Extract = Mapping[str, DataFrame]
@@ -22,7 +23,6 @@ class Census(NamedTuple):
     rows: int = 0
     unidentified: int = 0
     """How many of the rows lack an id."""
-    checksum: int = 0
 
 
 def table_name(source: Source) -> str:
@@ -76,15 +76,12 @@ def split_loads(extract: Extract) -> Iterator[tuple[int, Extract]]:
 
 
 def census(extract: Extract, sources: Sequence[Source]) -> dict[str, Census]:
-    """What each source holds, from one pass over them all."""
+    """How many rows each source has, from one pass over the ids of them all."""
 
     def marks(source: Source) -> DataFrame:
-        lacks_id = " OR ".join(f"{column} IS NULL" for column in source.ids)
-        # A hash passes over nulls, so their places are hashed too.
-        content = ", ".join(f"{column}, isnull({column})" for column in source.columns)
-        return extract[source.name].selectExpr(f"{lacks_id} AS lacks_id", f"hash(row_seq, {content}) AS content")
+        return extract[source.name].select(all_known(source.ids).alias("has_ids"))
 
-    totals = ("count(*) AS rows", "count_if(lacks_id) AS unidentified", "sum(content) AS checksum")
+    totals = ("count(*) AS rows", "count_if(NOT has_ids) AS unidentified")
     marked = union_labelled({source.name: marks(source) for source in sources}, "name")
     found = {name: Census(*counts) for name, *counts in marked.groupBy("name").agg(*map(F.expr, totals)).collect()}
     return {source.name: found.get(source.name, Census()) for source in sources}

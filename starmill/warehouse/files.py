@@ -1,13 +1,17 @@
 """The whole way from a folder of CSV files to the published star schema."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.concurrency import run_together
 from starmill.schema import TEXT, WHOLE
 from starmill.sources.csv_folder import BAD_RECORD_COLUMNS, DEFAULT_READING, CsvOptions, read_csv_folder
 from starmill.sources.extract import Extract, UnusableExtract
 from starmill.sources.landing import LANDING_TABLE, REPORT_COLUMNS, read_landing, unpack
 from starmill.storage.filesystem import FileSystem
+from starmill.storage.parquet import read_parts, write_part
 from starmill.storage.scratch import working_folder
 from starmill.warehouse.loader import DEFAULT_LOAD, LoadOptions, Warehouse
 
@@ -41,7 +45,7 @@ def load_folder(
             _report(warehouse, FILE_REPORT, files.report())
             extract = files.extract()
         else:
-            extract = _read_own_files(warehouse, source_folder, reading, options.strict)
+            extract = _stored(spark, _read_own_files(warehouse, source_folder, reading, options.strict), parsed)
         warehouse.stage(extract, options=options)
     warehouse.finish()
     return warehouse
@@ -57,6 +61,15 @@ def _read_own_files(warehouse: Warehouse, folder: str, reading: CsvOptions, stri
     return files.extract
 
 
+def _stored(spark: SparkSession, extract: Extract, folder: str) -> Extract:
+    """A typed copy, so that the text is parsed once however many steps of the load read it."""
+
+    def copy(name: str, rows: DataFrame) -> DataFrame:
+        return read_parts(spark, [write_part(rows, f"{folder}/{name}")], dict(rows.dtypes))
+
+    return dict(zip(extract, run_together(spark, (partial(copy, *source) for source in extract.items())), strict=True))
+
+
 def _report(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
     """Record what reading found at once, so that it is there even if the load fails. A retry replaces it."""
     store, load_no = warehouse.store, warehouse.next_load

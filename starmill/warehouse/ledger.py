@@ -24,7 +24,7 @@ def missing_loads(store: TableStore, extract: Extract, tables: Sequence[str]) ->
 
 
 def record_load(store: TableStore, load_no: int, tables: Iterable[str], numbered: bool = True) -> None:
-    """Note a load in the open transaction. One that came without a number does not stand for the load of that number."""
+    """Note a load in the open transaction. One that came unnumbered does not stand for the load of its number."""
     applied, highest = (store.notes.setdefault(note, {}) for note in ("applied_loads", "highest_load"))
     for name in tables:
         highest[name] = max(load_no, highest.get(name, load_no))

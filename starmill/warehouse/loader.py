@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.concurrency import run_together
-from starmill.operators.frames import small_table, union_all
+from starmill.operators.frames import conform, small_table, union_all
 from starmill.operators.integrity import ConstraintViolation
 from starmill.operators.upsert import REJECTED
 from starmill.plans import models
 from starmill.plans.models import ModelOptions
-from starmill.schema import DIM_DATE, FACT_ORDER_ITEMS, STAR, TABLES, TEXT, WHOLE, Table
+from starmill.schema import DIM_DATE, FACT_ORDER_ITEMS, REAL, STAR, TABLES, TEXT, WHOLE, Table
 from starmill.sources.extract import Census, Extract, census, check_extract
 from starmill.storage.parquet import Part
 from starmill.storage.store import TableStore
@@ -67,7 +67,7 @@ class Pending(TypedDict):
     numbered: bool
     """Whether the load came with its number."""
     origin: str
-    """What tells the staged rows and options from any others."""
+    """The options and the number of rows read, as text."""
     unchecked: bool
     """Whether the load is strict and has yet to pass its check."""
     merged: list[str]
@@ -146,7 +146,8 @@ class Warehouse:
         sources = models.sources_of(tables, options)
         check_extract(extract, sources)
         if numbered and load_no == self.pending_load:
-            if _origin(census(extract, sources), options) != self._pending["origin"]:
+            same_origin = _origin(census(extract, sources), options) == self._pending["origin"]
+            if not (same_origin and all(self._is_staged(extract, table, options) for table in tables)):
                 raise LoadPending(f"Load {load_no} was staged with other rows or options; finish or abandon it first")
             return
         self.require_idle()
@@ -216,6 +217,14 @@ class Warehouse:
         for name, columns in {AUDIT: AUDIT_COLUMNS, QUARANTINE: FAULT_COLUMNS, VIOLATIONS: FAULT_COLUMNS}.items():
             self.store.create(name, columns)
 
+    def _is_staged(self, extract: Extract, table: Table, options: LoadOptions) -> bool:
+        """Whether staging would give the rows that the table has. Means may differ in their last digits."""
+        rows = models.clean_source(extract, table.source, options)
+        rows = conform(models.purchase_days(rows) if table is DIM_DATE else rows, table.columns)
+        values = (F.round(name, 8) if kind == REAL else F.col(name) for name, kind in table.columns.items())
+        checksum = F.sum(F.hash(*values, *map(F.isnull, table.columns)))
+        return rows.agg(checksum).first()[0] == self.read(table.staging).agg(checksum).first()[0]
+
     def _check_strictly(self) -> None:
         load_no = self.pending_load
         checks = (partial(staged_violations, self.store, TABLES[name], load_no) for name in self._pending["counts"])

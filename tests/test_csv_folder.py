@@ -25,6 +25,13 @@ def folder(tmp_path) -> Path:
     return write_exports(tmp_path / "exports")
 
 
+@pytest.fixture(params=["whole", "in blocks"])
+def either_way(request, monkeypatch) -> None:
+    """Irregular files are read as small ones, and again as large ones."""
+    if request.param == "in blocks":
+        monkeypatch.setattr(csv_folder, "MAX_WHOLE_FILE_BYTES", 0)
+
+
 def header(name: str) -> str:
     return ",".join(SOURCES[name].columns) + "\n"
 
@@ -46,7 +53,7 @@ def test_a_folder_becomes_a_warehouse(spark, folder, tmp_path):
     ]
 
 
-def test_free_text_null_tokens_and_short_records(spark, folder):
+def test_free_text_null_tokens_and_short_records(spark, folder, either_way):
     long_text = "word,\n" * 300_000
     text = f'r1,o1,5,NA,"one, ""two""\nthree\\",2023-01-01,\n\nr2,"NULL",x, NA\nr3,o3,1,"a"b,"{long_text}"\n'
     (folder / "shop_order_reviews.csv").write_text("\N{BYTE ORDER MARK}" + header("order_reviews") + text)
@@ -57,7 +64,8 @@ def test_free_text_null_tokens_and_short_records(spark, folder):
     ]
 
 
-def test_real_files_give_the_same_statuses_and_tables_as_the_landing_table(spark, awkward_dir, tmp_path):
+def test_real_files_give_the_same_statuses_and_tables_as_the_landing_table(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_folder, "MAX_WHOLE_FILE_BYTES", 300)
     for file in read_rows(awkward_dir, LANDING_TABLE):
         if file["content"] is not None:
             (tmp_path / f"{file['file_seq']:06d} {file['source_name']}.csv").write_bytes(file["content"].encode())
@@ -80,7 +88,7 @@ def test_only_loose_numbers_may_have_exponents_and_neither_kind_anything_else(sp
 
 
 @pytest.mark.parametrize("city", ["Tel", '"São\nTel"'])
-def test_a_record_that_equals_the_header_is_kept(spark, folder, city):
+def test_a_record_that_equals_the_header_is_kept(spark, folder, either_way, city):
     (folder / "shop_sellers.csv").write_text(header("sellers") * 2 + f"s1,1,{city},KE\n")
     assert [record[0] for record in records(spark, folder, "sellers")] == ["seller_id", "s1"]
 
@@ -99,7 +107,7 @@ def test_columns_go_by_each_file_s_own_header_however_many_files_there_are(spark
         pytest.param([*FIELD_DAMAGE, '"\n"', '"\n,"', '"\n""\n\n"', '"' + "a line\n" * 300 + '"'], id="irregular"),
     ],
 )
-def test_records_and_their_order_survive_splitting_at_any_line(spark, folder, settings, fields):
+def test_records_and_their_order_survive_splitting_at_any_line(spark, folder, settings, either_way, fields):
     settings({"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1})
     random, expected = Random(4), []
     (folder / "parts").mkdir()
@@ -113,7 +121,7 @@ def test_records_and_their_order_survive_splitting_at_any_line(spark, folder, se
 
 
 @pytest.mark.parametrize("lines", [1, 200_000])
-def test_an_open_quote_spoils_its_file_at_any_size(spark, folder, settings, lines):
+def test_an_open_quote_spoils_its_file_at_any_size(spark, folder, settings, either_way, lines):
     settings({"spark.sql.files.maxPartitionBytes": 100_000})
     (folder / "shop_sellers.csv").write_text(header("sellers") + 's,1,a,b\ns0,"stray\n' + "s,1,a,b\n" * lines)
     read = read_csv_folder(spark, str(folder), CsvOptions(salvage=True))
@@ -135,7 +143,8 @@ def test_unusable_files_are_reported_once_and_left_out_but_stop_a_strict_load(sp
     faults |= dict.fromkeys(["sellers", "customers", "order_reviews"], "malformed")
     left_out = warehouse.read(FILE_REPORT).where("status != 'ok'").select("source_name", "status")
     assert rows_of(left_out) == sorted(faults.items())
-    assert [warehouse.read(name).count() for name in ("dim_sellers", "dim_geolocation", "fact_order_items")] == [1, 0, 2]
+    sizes = {"dim_sellers": 1, "dim_geolocation": 0, "fact_order_items": 2}
+    assert {name: warehouse.read(name).count() for name in sizes} == sizes
 
 
 def test_a_folder_without_any_usable_file_is_refused(spark, tmp_path):

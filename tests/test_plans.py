@@ -50,4 +50,5 @@ def test_a_report_over_the_published_fact_reads_only_its_months(spark, sample_di
     plan = executed_plan(quarter_revenue_by_category(spark, sample_dir), capsys)
     scans = [line for line in plan.splitlines() if "FileScan" in line and "fact_order_items" in line]
     months = "2023-10-01,2023-11-01,2023-12-01,2022-10-01,2022-11-01,2022-12-01"
-    assert scans and all(re.search(rf"PartitionFilters: \[purchase_month#\d+ IN \(.*{months}\)", scan) for scan in scans)
+    pruned = re.compile(rf"PartitionFilters: \[purchase_month#\d+ IN \(.*{months}\)")
+    assert scans and all(map(pruned.search, scans))

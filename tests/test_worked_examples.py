@@ -107,7 +107,8 @@ def test_only_a_step_that_is_strictly_earlier_is_a_fault(run):
 
 def test_a_parent_from_any_load_satisfies_a_reference(run):
     lines = [line("late"), line("absent", load_no=3), line("absent", load_no=2)]
-    found = run(foreign_key_violations, orders=[order("late", load_no=9)], order_items=lines, products=[{"product_id": "p"}])
+    parents = {"orders": [order("late", load_no=9)], "products": [{"product_id": "p"}]}
+    found = run(foreign_key_violations, order_items=lines, **parents)
     assert rows_of(found) == [("order_items.order_id", "absent", 2, 2)]
 
 
