@@ -27,7 +27,9 @@ def fit_forest(examples: DataFrame, label: str, trees: int, depth: int) -> Fores
     """Learn the 0/1 column ``label`` from all other columns, which must be numbers and not null."""
     spark, names = examples.sparkSession, [name for name in examples.columns if name != label]
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
-    learner = RandomForestClassifier(labelCol=label, numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=1)
+    learner = RandomForestClassifier(
+        labelCol=label, numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=1
+    )
     with working_folder(spark, "forest") as folder:
         learner.fit(vectors).save(folder)
         saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()

@@ -95,8 +95,8 @@ def _with_candidates(docs: DataFrame, path: str | None) -> DataFrame:
     text, origin = (F.coalesce(column.cast("string"), F.lit("")) for column in (F.col("text"), _column_or_null(path)))
     # Splitting runs the patterns a second time, which most texts can do without.
     gaps = F.when(F.size("values") > 0, F.split("text", CANDIDATE)).otherwise(F.array("text"))
-    candidates = f"""transform(values, (value, i) -> struct(
-        value, right(gaps[i], {CONTEXT_CHARACTERS}) AS before, left(gaps[i + 1], {CONTEXT_CHARACTERS}) AS after, path))"""
+    candidates = f"""transform(values, (value, i) -> struct(value,
+        right(gaps[i], {CONTEXT_CHARACTERS}) AS before, left(gaps[i + 1], {CONTEXT_CHARACTERS}) AS after, path))"""
     return (
         docs.select(F.struct("*").alias("row"), text.alias("text"), origin.alias("path"))
         .withColumn("values", F.regexp_extract_all("text", F.lit(CANDIDATE), 0))
@@ -114,11 +114,9 @@ def _scanned(docs: DataFrame, forest: Forest, path: str | None, min_score: float
     findings = f"""zip_with(judged, {ends}, (j, stop) -> struct(
         CASE {kinds} ELSE 'generic' END AS kind, stop - length(j.value) AS start, length(j.value) AS length,
         j.score, j.is_secret))"""
-    return (
-        _with_candidates(docs, path)
-        .withColumn("judged", F.expr(judged))
-        .selectExpr("row", f"if(size(judged) > 0, array_join({parts}, ''), row.text) AS redacted", f"{findings} findings")
-    )
+    redacted = f"if(size(judged) > 0, array_join({parts}, ''), row.text)"
+    rows = _with_candidates(docs, path).withColumn("judged", F.expr(judged))
+    return rows.selectExpr("row", f"{redacted} AS redacted", f"{findings} AS findings")
 
 
 def _features(candidate: str) -> str:

@@ -111,8 +111,8 @@ def _seeds(texts: DataFrame, winnower: Winnower, work: str) -> DataFrame:
         listed = store(texts.mapInArrow(winnower.anchors, "doc_id long, version int, anchors array<long>"), brief).rows
         anchors = listed.select(*TEXT_KEY, F.posexplode("anchors").alias("number", "seed"))
         shared = store(anchors.groupBy("seed").count().where("count > 1").select("seed"), brief).rows
-        numbers = lookup(anchors, shared, "seed", "semi").groupBy(TEXT_KEY).agg(F.collect_set("number").alias("numbers"))
-        numbers = store(numbers, work).rows
+        by_text = lookup(anchors, shared, "seed", "semi").groupBy(TEXT_KEY)
+        numbers = store(by_text.agg(F.collect_set("number").alias("numbers")), work).rows
     schema = "doc_id long, version int, at int, first int, last int, seed long, before binary, after binary"
     seeds = sparse_lookup(texts, numbers, TEXT_KEY, "inner").mapInArrow(winnower.flanked, schema)
     return store(seeds.withColumns({side: F.col(side).cast("string") for side in ("before", "after")}), work).rows

@@ -2,8 +2,7 @@
 
 import pickle
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import Broadcast, cloudpickle
@@ -11,9 +10,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import lookup
+from starmill.session import changed_settings
 from starmill.storage.scratch import scratch_folder
 
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Otherwise shuffle files stay on the executors' disks until the plans behind them are garbage collected.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # A bitmap of keys has at most this many 64-bit words, however many keys there are.
 BITMAP_WORDS = 2**20
@@ -34,7 +35,7 @@ def store(rows: DataFrame, within: str | None = None, counting: str = "true") ->
     """
     spark, observation = rows.sparkSession, Observation()
     folder = f"{within}/{uuid.uuid4().hex}" if within else scratch_folder(spark, "corpus")
-    with _releasing_shuffles(spark):
+    with changed_settings(spark, RELEASE_SHUFFLES):
         rows.observe(observation, F.expr(f"count_if({counting}) AS n")).write.parquet(folder, compression="zstd")
     return Stored(spark.read.schema(rows.schema).parquet(folder), observation.get["n"])
 
@@ -82,14 +83,3 @@ class _Pickled:
 
     def __reduce__(self):
         return pickle.loads, (self.content,)
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Otherwise shuffle files stay on the executors' disks until the plans behind them are garbage collected."""
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)

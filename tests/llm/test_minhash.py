@@ -44,7 +44,8 @@ def test_components_equal_brute_force(spark, threshold):
         base = words(rng, 104)
         texts += [" ".join(base), " ".join(base[:length])]
     rng.shuffle(texts)
-    assert tuples(mark_near_copies(documents(spark, enumerate(texts)), float(threshold))) == brute_force(texts, threshold)
+    marked = mark_near_copies(documents(spark, enumerate(texts)), float(threshold))
+    assert tuples(marked) == brute_force(texts, threshold)
 
 
 def test_groups_far_larger_than_a_block_lose_no_link(spark, like_a_cluster, monkeypatch):
@@ -68,7 +69,8 @@ def test_estimates_are_corrected_for_collisions(shared):
 
 
 def test_null_and_repeated_ids_and_other_columns(spark):
-    docs = with_clashing_columns(documents(spark, [(1, "a b"), (1, "a b"), (None, "a b"), (2, "A b"), (2, "c"), (3, "c")]))
+    rows = [(1, "a b"), (1, "a b"), (None, "a b"), (2, "A b"), (2, "c"), (3, "c")]
+    docs = with_clashing_columns(documents(spark, rows))
     expected = [(1, 1, 1, True)] * 2 + [(2, 1, 1, False)] * 2 + [(3, 1, 1, False), (None, 1, None, True)]
     assert tuples(mark_near_copies(docs)) == expected
     assert tuples(drop_near_copies(docs)) == [(doc_id, "a b", *CLASHING_NAMES) for doc_id in (1, 1, None)]

@@ -108,5 +108,6 @@ def test_other_kinds_of_tokenizer_are_run_by_the_library():
 
 def test_null_and_repeated_ids_other_columns_and_an_empty_table(spark, path):
     docs = with_clashing_columns(documents(spark, [(1, "a"), (1, "a"), (None, None)]))
-    assert tuples(pack_documents(docs, path).select("doc_id", "length", "offset")) == [(1, 2, 0), (1, 2, 2), (None, 1, 4)]
+    pieces = pack_documents(docs, path).select("doc_id", "length", "offset")
+    assert tuples(pieces) == [(1, 2, 0), (1, 2, 2), (None, 1, 4)]
     assert pack_documents(documents(spark, []), path).count() == 0

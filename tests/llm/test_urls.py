@@ -1,7 +1,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from starmill.llm.digest_array import build_digest_array
 from starmill.llm.urls import index_url_rules, judge_urls
@@ -67,7 +66,7 @@ def test_colliding_digests_change_no_verdict(spark, digest_bits):
 
 
 def test_a_long_list_is_spread_over_several_files(spark):
-    array = build_digest_array(spark.range(500).select(F.expr("string(id) AS key"), F.col("id").alias("value")), 64, 3000)
+    array = build_digest_array(spark.range(500).selectExpr("string(id) AS key", "id AS value"), shard_bytes=3000)
     assert len(array.shards) > 2
     assert array.get([str(n).encode() for n in range(700)]) == {str(n).encode(): n for n in range(500)}
 
