@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starmill.llm.arrays import ranges
 from starmill.llm.tables import store
 from starmill.storage.filesystem import FileSystem
+from starmill.storage.parquet import read_parts, write_part
 from starmill.storage.scratch import scratch_folder, working_folder
 
 # The seed of Spark's ``xxhash64``.
@@ -64,8 +65,10 @@ def build_digest_array(entries: DataFrame, digest_bits: int = 64, shard_bytes: i
         if size > MAX_BYTES:
             raise ValueError(f"Entries of {size} bytes are too large to copy to every executor; split the list")
         shards = tuple(f"digests-{uuid.uuid4().hex}.arrow" for _ in range(size // shard_bytes + 1))
+        homed = hashed.withColumn("home", F.pmod("digest", F.lit(len(shards))))
+        homed = read_parts(spark, [write_part(homed, f"{work}/homes", ["home"])], dict(homed.dtypes), partitioned=True)
         for number, name in enumerate(shards):
-            shard = hashed.where(F.pmod("digest", F.lit(len(shards))) == number).toArrow()
+            shard = homed.where(F.col("home") == number).drop("home").toArrow()
             files.publish(f"{folder}/{name}", _arrow_file(shard.sort_by("digest").combine_chunks()))
             spark.sparkContext.addFile(f"{folder}/{name}")
     return DigestArray(shards, digest_bits)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starmill.llm.arrays import bounds_of, coverage
 from starmill.llm.cover_tree import CoverTree, build_tree, chord, near_balls, near_ranges, pairs_in
 from starmill.llm.linking import roots_of, smallest_reachable
-from starmill.llm.tables import Stored, store
+from starmill.llm.tables import Stored, lowest_hashes, store
 from starmill.operators.frames import small_table
 from starmill.operators.joins import lookup
 from starmill.storage.scratch import working_folder
@@ -77,8 +77,9 @@ def _classes(vectors: DataFrame, work: str) -> tuple[Stored, DataFrame]:
 
 def _traverse(classes: Stored, min_cosine: float, tree_size: int, work: str, visit: Callable, schema: str) -> DataFrame:
     """The rows that ``visit`` makes of every pair of trees that may hold a link, each tree with itself included."""
-    # With a random order, the first vectors of each length are a sample. Cells aim at three quarters of a tree.
-    sample = classes.rows.orderBy("vector_hash", "node").take(min(classes.count * 4 // (3 * tree_size) + 1, MAX_CELLS))
+    # Cells aim at three quarters of a tree.
+    n_cells = min(classes.count * 4 // (3 * tree_size) + 1, MAX_CELLS)
+    sample = lowest_hashes(classes, F.xxhash64("vector"), n_cells)
     by_length = groupby(sorted((row["vector"] for row in sample), key=len), key=len)
     centres = {length: _unit(np.array(list(vectors))) for length, vectors in by_length}
     nearest = F.arrow_udf(lambda vectors: _nearest_cells(vectors, centres), "cell long, distance double")

@@ -6,9 +6,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.tables import doc_id, text_bytes
+from starmill.llm.tables import doc_id, lowest_hashes, store, text_bytes
 from starmill.operators.frames import small_table
 from starmill.operators.joins import lookup
+from starmill.storage.scratch import working_folder
 
 
 def is_held_out() -> Column:
@@ -29,13 +30,13 @@ def labelled_sample(
     known = labels.groupBy(doc_id()).agg(F.array(*map(F.max, values)).alias("labels"))
     texts = docs.select(doc_id(), text_bytes(), F.xxhash64(text_bytes()).alias("key"))
     outlines = lookup(texts.select("doc_id", "key", F.length("text").alias("size")), known, "doc_id", "inner")
-    first = (
+    distinct = (
         outlines.where(F.array_max("labels").isNotNull() & (F.col("size") <= max_bytes))
         .groupBy("key", "size")
         .agg(F.array(*(F.max(F.col("labels")[place]) for place in range(len(names)))).alias("labels"))
-        .orderBy("key")
-        .take(max_examples)
     )
+    with working_folder(docs.sparkSession, "examples") as work:
+        first = lowest_hashes(store(distinct, work), F.col("key"), max_examples)
     totals = accumulate(row["size"] for row in first)
     fitting = [(row["key"], row["labels"]) for row, total in zip(first, totals, strict=True) if total <= max_bytes]
     chosen = small_table(docs.sparkSession, fitting, {"key": "bigint", "labels": "array<int>"})

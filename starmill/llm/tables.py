@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import lookup
@@ -40,6 +40,15 @@ def store(rows: DataFrame, within: str | None = None, counting: str = "true") ->
     return Stored(spark.read.schema(rows.schema).parquet(folder), observation.get["n"])
 
 
+def lowest_hashes(table: Stored, hashes: Column, count: int) -> list[Row]:
+    """The ``count`` rows with the lowest of some distinct 64-bit hashes: a sample that ignores the layout.
+
+    A generous cut comes first, as otherwise each of any number of tasks would send back so many rows.
+    """
+    share = (2 * count + 100) / max(table.count, 1)
+    return table.rows.where(hashes <= (share - 0.5) * 2.0**64).orderBy(hashes).take(count)
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size along with its class, which a plain broadcast would have executors import."""
     return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))
