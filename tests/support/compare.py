@@ -13,7 +13,7 @@ from starmill.statements import statement_of
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for path in Path(data_dir).glob("raw_*.parquet"):
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return database.sql(statement).to_arrow_table()
