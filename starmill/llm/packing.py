@@ -47,7 +47,9 @@ def pack_documents(
     packer = share(docs.sparkSession, Packer(Encoder(tokenizer_path), corpus, window, separator_id))
     shard = F.arrow_udf(lambda texts, chances: router.shards(texts, chances), "long")
     chance = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / 2.0**53
-    sharded = texts.withColumn("shard", shard("text", chance))
+    # Shards are equally large, so dealing them out in turn is more even than hashing them.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sharded = texts.withColumn("shard", shard("text", chance).cast("int")).repartitionById(tasks, "shard")
     return sharded.groupBy("shard").applyInArrow(lambda rows: packer.value.pack(rows), PIECE_SCHEMA)
 
 
