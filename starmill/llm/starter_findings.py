@@ -41,7 +41,9 @@ PLAIN_PATHS = ("", "forum", "src/main.py", "web")
 def starter_findings(spark: SparkSession, count: int = 6000, seed: int = 0) -> DataFrame:
     """Credentials and their usual look-alikes, in the settings in which each tends to appear."""
     maker = _Maker(seed)
-    return small_table(spark, (maker.finding(is_secret=number % 2 == 0) for number in range(count)), COLUMNS)
+    findings = (maker.finding(is_secret=number % 2 == 0) for number in range(count))
+    # A forest draws its samples by partition, so a single one gives the same forest on every cluster.
+    return small_table(spark, findings, COLUMNS).coalesce(1)
 
 
 class _Maker(random.Random):
