@@ -96,7 +96,7 @@ def test_a_record_that_equals_the_header_is_kept(spark, folder, either_way, city
 def test_columns_go_by_each_file_s_own_header_however_many_files_there_are(spark, folder, monkeypatch, like_a_cluster):
     monkeypatch.setattr(csv_folder, "MAX_BROADCAST_FILES", 1)
     text = 'seller_state,"seller_id",seller_city,seller_zip_code_prefix\r\nKE,s0,Tel,007\r\n'
-    (folder / "more_sellers.csv").write_text(text)
+    (folder / "100% São+Tel #2 sellers.csv").write_text(text)
     assert records(spark, folder, "sellers") == [("s0", "007", "Tel", "KE"), ("s1", "01037", "Fivan", "ke")]
 
 
