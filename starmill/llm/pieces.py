@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.arrays import bounds_of, run_bounds
+from starmill.llm.arrays import run_bounds
 from starmill.llm.lattice import segment_words
 from starmill.llm.piece_model import PieceModel
 from starmill.llm.tables import share, store, text_bytes
@@ -26,19 +26,21 @@ from starmill.storage.scratch import working_folder
 
 FREQUENT_WORDS = 2**18
 WORDS_PER_TASK = 20_000
-CHUNK_BYTES = 2**22
+CHUNK_BYTES = 2**21
 
 # Longer runs that no cut divides, such as a row of dashes, get the same ids from the library's own encoder.
 LATTICE_CHARACTERS = 100
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
-    """Every row with the ``ids`` of its whole text in place of the text.
+    """Every row with the ``ids`` of its whole text in place of the text, and ``round_trip``: whether they decode to it.
 
-    Null and empty texts have no ids. Rows are encoded by their text alone, so ids may be null or repeat. Other columns
-    are carried along, except one named ``ids``.
+    Null and empty texts have no ids. Rows are encoded by their text alone, so ``doc_id`` may be null or repeat. Other
+    columns are carried along, unless they have the name of a result column.
     """
-    spark, texts = docs.sparkSession, docs.select(text_bytes())
+    # Salting a text's key with its id spreads a large group of copies over all tasks.
+    spark, salt = docs.sparkSession, F.xxhash64("doc_id").alias("salt")
+    texts = docs.select(text_bytes(), salt)
     with working_folder(spark, "pieces") as work:
         lexicon = _lexicon(texts, model, work)
         frequent = lexicon.where(F.length("word") <= LATTICE_CHARACTERS)
@@ -50,12 +52,14 @@ def encode_pieces(docs: DataFrame, model: PieceModel, frequent_words: int = FREQ
         in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"].alias("rare_ids")
         rare_ids = store(lookup(rare, lexicon, "word", "inner").groupBy("key").agg(in_order)).rows
     pack = F.arrow_udf(_pack, "key binary, packed binary")
-    assemble = F.arrow_udf(lambda packed, rare: assembler.value.assemble(packed, rare), "array<int>")
+    result = "ids array<int>, round_trip boolean"
+    assemble = F.arrow_udf(lambda packed, rare: assembler.value.assemble(packed, rare), result)
     # A struct cannot be left without fields, so the place of the result is taken before the text goes.
     others = F.struct("*").withField("ids", F.lit(0)).dropFields("text").alias("row")
-    packed = docs.select(others, pack(text_bytes()).alias("text")).select("row", "text.*")
-    encoded = lookup(packed, rare_ids, "key").select("row", assemble("packed", "rare_ids").alias("ids"))
-    return encoded.select(F.col("row").withField("ids", F.col("ids")).alias("row")).select("row.*")
+    packed = docs.select(others, pack(text_bytes(), salt).alias("text")).select("row", "text.*")
+    encoded = lookup(packed, rare_ids, "key").select("row", assemble("packed", "rare_ids").alias("result"))
+    row = F.col("row").withField("ids", F.col("result.ids")).withField("round_trip", F.col("result.round_trip"))
+    return encoded.select(row.alias("row")).select("row.*")
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -84,18 +88,20 @@ class Assembler:
 
     def rare_words(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each text's key and its other words, in order."""
-        for _, texts in chunks(batches, CHUNK_BYTES):
+        for chunk, texts in chunks(batches, CHUNK_BYTES):
             words, bounds = self.model.words(texts)
             rare = np.flatnonzero(~pc.is_in(words, self.words).to_numpy(zero_copy_only=False))
             listed = pa.ListArray.from_arrays(np.searchsorted(rare, bounds), words.take(rare).cast(pa.binary()))
-            yield pa.record_batch({"key": _keys(texts), "words": listed})
+            yield pa.record_batch({"key": _keys(texts, chunk["salt"]), "words": listed})
 
     def assemble(self, packed: pa.Array, rare_ids: pa.Array) -> pa.Array:
         packed, decompressor, parts = packed.to_pylist(), zstandard.ZstdDecompressor(), []
         sizes = [zstandard.frame_content_size(frame) for frame in packed]
         for start, end in pairwise(run_bounds(np.cumsum(sizes) // CHUNK_BYTES)):
             texts = [decompressor.decompress(frame) for frame in packed[start:end]]
-            parts.append(self._ids(texts, rare_ids[start:end].flatten()))
+            ids = self._ids(texts, rare_ids[start:end].flatten())
+            restored = [decoded.encode() == text for decoded, text in zip(self.model.decode(ids), texts, strict=True)]
+            parts.append(pa.StructArray.from_arrays([ids, restored], ["ids", "round_trip"]))
         return pa.concat_arrays(parts)
 
     def _ids(self, texts: list[bytes], rare_ids: pa.Array) -> pa.Array:
@@ -136,12 +142,12 @@ def _highest_rare_count(lexicon: DataFrame, frequent_words: int) -> int:
     return next((level["count"] for level, total in zip(levels, totals, strict=True) if total > frequent_words), 0)
 
 
-def _pack(texts: pa.Array) -> pa.Array:
+def _pack(texts: pa.Array, salts: pa.Array) -> pa.Array:
     """Each text's key, and the text compressed better than a shuffle would compress it."""
     texts, compressor = texts.to_pylist(), zstandard.ZstdCompressor(level=1)
     packed = pa.array((compressor.compress(text) for text in texts), pa.binary())
-    return pa.StructArray.from_arrays([_keys(texts), packed], ["key", "packed"])
+    return pa.StructArray.from_arrays([_keys(texts, salts), packed], ["key", "packed"])
 
 
-def _keys(texts: list[bytes]) -> pa.Array:
-    return pa.array([xxhash.xxh3_128_digest(text) for text in texts], pa.binary())
+def _keys(texts: list[bytes], salts: pa.Array) -> pa.Array:
+    return pa.array(map(xxhash.xxh3_128_digest, texts, salts.view(pa.uint64()).to_pylist()), pa.binary())

@@ -9,7 +9,7 @@ from starmill.llm.examples import is_held_out
 from starmill.llm.minhash import mark_near_copies
 from starmill.llm.packing import pack_documents
 from starmill.llm.piece_model import PieceModel
-from starmill.llm.pieces import decode_pieces, encode_pieces
+from starmill.llm.pieces import encode_pieces
 from starmill.llm.quality import fit_quality, score_quality
 from starmill.llm.secret_scan import fit_secret_forest, scan_secrets
 from starmill.llm.starter_findings import starter_findings
@@ -79,10 +79,8 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to exactly its text."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL))
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.xxhash64(text_bytes()).alias("original"))
-    decoded = decode_pieces(encode_pieces(docs, model), model)
-    round_trip = (F.xxhash64(text_bytes()) == F.col("original")).alias("round_trip")
-    return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), round_trip)
+    encoded = encode_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), model)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ def model() -> PieceModel:
 def encode_and_decode(spark, model: PieceModel, texts: list[str | None]) -> tuple[list, list]:
     encoded = encode_pieces(documents(spark, enumerate(texts)), model, frequent_words=50)
     rows = decode_pieces(encoded, model).orderBy("doc_id").collect()
+    assert [row["round_trip"] for row in rows] == [row["text"] == (texts[row["doc_id"]] or "") for row in rows]
     return [row["ids"] for row in rows], [row["text"] for row in rows]
 
 
@@ -62,5 +63,5 @@ def test_odd_ids_are_decoded(spark, model):
 def test_null_and_repeated_ids_other_columns_and_an_empty_table(spark, model):
     docs = with_clashing_columns(documents(spark, [(1, "a"), (1, "a"), (1, "the"), (None, "a")]))
     expected = [(1, *CLASHING_NAMES, [264])] * 2 + [(1, *CLASHING_NAMES, [272]), (None, *CLASHING_NAMES, [264])]
-    assert tuples(encode_pieces(docs, model, frequent_words=0)) == expected
+    assert tuples(encode_pieces(docs, model, frequent_words=0).drop("round_trip")) == expected
     assert decode_pieces(encode_pieces(documents(spark, []), model), model).count() == 0
