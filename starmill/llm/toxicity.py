@@ -20,7 +20,6 @@ from starmill.llm.examples import labelled_sample
 from starmill.llm.logistic import Features, fit_logistic, predict
 from starmill.llm.tables import store, text_bytes
 from starmill.llm.words import BARE_WORDS, Words, chunks, span_hashes
-from starmill.operators.frames import small_table
 from starmill.storage.scratch import working_folder
 
 # Words that say which kind of abuse a toxic text holds, for labels that only say whether it is toxic.
