@@ -58,10 +58,10 @@ def delivery_days() -> Column:
 
 def geolocation(points: DataFrame) -> DataFrame:
     """One row per zip prefix: its number of points, their mean position, and the first known city and state."""
-    return combine_tallies(tally_points(points))
+    return _combine_tallies(_tally_points(points))
 
 
-def tally_points(points: DataFrame) -> DataFrame:
+def _tally_points(points: DataFrame) -> DataFrame:
     """Sums and counts for each spelling of a prefix's city and state.
 
     With text in the key and only numbers in the result, Spark aggregates by hashing. Picking the first city straight
@@ -80,7 +80,7 @@ def tally_points(points: DataFrame) -> DataFrame:
     )
 
 
-def combine_tallies(tallies: DataFrame) -> DataFrame:
+def _combine_tallies(tallies: DataFrame) -> DataFrame:
     prefixes = tallies.groupBy("geolocation_zip_code_prefix").agg(
         F.sum("points").alias("point_count"),
         F.try_divide(F.sum("lat_sum"), F.sum("lat_count")).alias("geolocation_lat"),

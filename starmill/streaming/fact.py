@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmill.functions.times import date_key, is_one_of_days, month_start, parse_time
 from starmill.operators.frames import conform, union_all
 from starmill.operators.joins import lookup
-from starmill.operators.upsert import INSERTED, REJECTED, UNCHANGED, UPDATED
+from starmill.operators.upsert import REJECTED, UNCHANGED, UPDATED
 from starmill.plans import cleaning
 from starmill.plans.marketplace import PURCHASED
 from starmill.schema import FACT_ORDER_ITEMS, ORDER_ITEMS, ORDERS, PURCHASE_MONTH, REAL, TEXT
