@@ -41,8 +41,9 @@ from starmill.reports.delivery import (
     review_score_by_delay,
 )
 from starmill.reports.freight import freight_by_distance, state_freight_flows
+from starmill.reports.mart import star_sales_mart
 from starmill.reports.orders import order_summary, payment_mix_by_month, products_bought_together
-from starmill.reports.published import quarter_revenue_by_category
+from starmill.reports.published import quarter_revenue_by_category, star_quarter_comparison
 from starmill.reports.revenue import (
     category_revenue_subtotals,
     revenue_by_month_and_weekend,
@@ -66,6 +67,7 @@ from starmill.warehouse.held_lines import release_quarantined_lines
 from starmill.warehouse.jobs import (
     stage_geolocation_to_database,
     stage_star_models,
+    warehouse_change_feed,
     warehouse_full_load,
     warehouse_incremental_loads,
     warehouse_load_audit,
@@ -113,6 +115,7 @@ JOBS_BY_TOPIC = {
         warehouse_load_from_files,
         warehouse_full_load,
         warehouse_incremental_loads,
+        warehouse_change_feed,
         warehouse_load_audit,
         warehouse_quarantine_reasons,
         warehouse_rerun_unchanged,
@@ -174,6 +177,8 @@ JOBS_BY_TOPIC = {
         state_freight_flows,
         freight_by_distance,
         quarter_revenue_by_category,
+        star_quarter_comparison,
+        star_sales_mart,
     ),
     "Streams": (
         stream_order_files,

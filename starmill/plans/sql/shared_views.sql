@@ -227,6 +227,10 @@ sizes_after_each_load AS (
 loaded_orders AS (
     FROM dated_orders WHERE customer_id IS NULL OR customer_id IN (SELECT customer_id FROM first_customers)
 ),
+loaded_lines AS (
+    FROM first_lines SEMI JOIN loaded_orders USING (order_id) SEMI JOIN first_products USING (product_id)
+    WHERE seller_id IS NULL OR seller_id IN (SELECT seller_id FROM first_sellers)
+),
 sizes_after_full_load(table_name, row_count) AS (
     SELECT 'dim_date', count(DISTINCT order_purchase_timestamp::DATE) FROM dated_orders
     UNION ALL SELECT 'dim_geolocation', count(*) FROM zip_prefixes
@@ -237,9 +241,7 @@ sizes_after_full_load(table_name, row_count) AS (
     UNION ALL SELECT 'dim_orders', count(*) FROM loaded_orders
     UNION ALL SELECT 'dim_orders_details', count(*) FROM first_reviews SEMI JOIN loaded_orders USING (order_id)
     UNION ALL SELECT 'dim_order_payments', count(*) FROM first_payments SEMI JOIN loaded_orders USING (order_id)
-    UNION ALL SELECT 'fact_order_items', count(*)
-    FROM first_lines SEMI JOIN loaded_orders USING (order_id) SEMI JOIN first_products USING (product_id)
-    WHERE seller_id IS NULL OR seller_id IN (SELECT seller_id FROM first_sellers)
+    UNION ALL SELECT 'fact_order_items', count(*) FROM loaded_lines
 ),
 rejections_in_full_load(table_name, reason) AS (
     SELECT 'dim_geolocation', 'null_geolocation_zip_code_prefix' FROM raw_geolocation

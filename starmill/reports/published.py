@@ -9,9 +9,10 @@ from starmill.functions.aggregates import total
 from starmill.functions.numbers import cents
 from starmill.functions.times import is_one_of_days
 from starmill.operators.joins import lookup
-from starmill.schema import DIM_DATE, DIM_PRODUCTS, FACT_ORDER_ITEMS, PURCHASE_MONTH
+from starmill.schema import DIM_CUSTOMERS, DIM_DATE, DIM_ORDERS, DIM_PRODUCTS, FACT_ORDER_ITEMS, PURCHASE_MONTH
 from starmill.sources.extract import read_extract
 from starmill.storage.scratch import scratch_folder
+from starmill.warehouse.jobs import load_history
 from starmill.warehouse.loader import Warehouse
 
 
@@ -23,10 +24,41 @@ def quarter_revenue_by_category(spark: SparkSession, data_dir: str, location: st
     return year_on_year(warehouse, last_day or date.max)
 
 
+def star_quarter_comparison(
+    spark: SparkSession, data_dir: str, location: str | None = None, year: int = 2023, quarter: int = 4
+) -> DataFrame:
+    """Load the whole history, and compare a quarter's sales by state and category with those of a year before."""
+    return compare_quarters(load_history(spark, data_dir, location), year, quarter)
+
+
+def compare_quarters(warehouse: Warehouse, year: int, quarter: int) -> DataFrame:
+    """By customer state and English category, the orders and revenue of a quarter and of the same one a year before.
+
+    An unknown state or category is a group of its own. An order counts once in each category that it has lines of.
+    """
+    months = _compared_months(year, quarter)
+    lines = warehouse.store.read(FACT_ORDER_ITEMS.name).where(is_one_of_days(PURCHASE_MONTH, months))
+    categories = warehouse.read(DIM_PRODUCTS.name).selectExpr("product_id", "product_category_name_english AS category")
+    baskets = (
+        lookup(lines, categories, "product_id")
+        .groupBy("order_id", "category", F.year(PURCHASE_MONTH).alias("year"))
+        .agg(F.sum("price").alias("revenue"))
+    )
+    # An order keeps its customer and its purchase time, which dated its lines, so all other orders stay in the scan.
+    bought, starts = "order_purchase_timestamp", (f"TIMESTAMP_NTZ '{month}'" for month in months[::3])
+    in_quarters = " OR ".join(f"{bought} >= {start} AND {bought} < {start} + INTERVAL 3 MONTHS" for start in starts)
+    orders = warehouse.store.read_as_inserted(DIM_ORDERS.name).where(in_quarters)
+    states = lookup(orders, warehouse.read(DIM_CUSTOMERS.name), "customer_id").select("order_id", "customer_state")
+    figures = []
+    for prefix, is_counted in (("", F.col("year") == year), ("prior_", F.col("year") < year)):
+        figures.append(F.count_if(is_counted).alias(f"{prefix}order_count"))
+        figures.append(total(F.when(is_counted, F.col("revenue"))).alias(f"{prefix}revenue"))
+    return lookup(baskets, states, "order_id").groupBy("customer_state", "category").agg(*figures)
+
+
 def year_on_year(warehouse: Warehouse, day: date) -> DataFrame:
     """By category, and weekends apart, the units and revenue of the quarter that holds ``day`` and of a year before."""
-    first_month = day.month - (day.month - 1) % 3
-    months = [date(day.year - back, first_month + step, 1) for back in (0, 1) for step in range(3)]
+    months = _compared_months(day.year, (day.month + 2) // 3)
     lines = warehouse.store.read(FACT_ORDER_ITEMS.name).where(is_one_of_days(PURCHASE_MONTH, months))
     # The calendar has at most some 213,000 days.
     dated = lines.join(F.broadcast(warehouse.read(DIM_DATE.name).select("date_key", "year", "is_weekend")), "date_key")
@@ -41,3 +73,10 @@ def year_on_year(warehouse: Warehouse, day: date) -> DataFrame:
     )
     quarter = F.lit(months[0].isoformat()).cast("date").alias("quarter_start")
     return lookup(sold, categories, "product_id").groupBy(quarter, "category", "is_weekend").agg(*figures)
+
+
+def _compared_months(year: int, quarter: int) -> list[date]:
+    """The first days of a quarter's months, followed by those of a year before."""
+    if quarter not in (1, 2, 3, 4):
+        raise ValueError(f"A quarter is from 1 to 4, not {quarter}")
+    return [date(year - back, 3 * quarter - 2 + step, 1) for back in (0, 1) for step in range(3)]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmill.concurrency import run_together
 from starmill.operators.frames import conform, small_table, union_all
 from starmill.operators.integrity import ConstraintViolation
-from starmill.operators.upsert import REJECTED
+from starmill.operators.upsert import INSERTED, REJECTED, UPDATED
 from starmill.plans import models
 from starmill.plans.models import ModelOptions
 from starmill.schema import DIM_DATE, FACT_ORDER_ITEMS, REAL, STAR, TABLES, TEXT, WHOLE, Table
@@ -20,6 +20,7 @@ from starmill.sources.extract import Census, Extract, census, check_extract
 from starmill.storage.parquet import Part
 from starmill.storage.store import TableStore
 from starmill.warehouse.constraints import FAULT_COLUMNS, staged_violations, unidentified_rows
+from starmill.warehouse.feed import CHANGE_FEED, feed_columns, feed_of, read_feed
 from starmill.warehouse.ledger import missing_loads, next_load_no, record_load
 from starmill.warehouse.merge import draft_of, merge_table
 from starmill.warehouse.staging import write_staging
@@ -29,6 +30,9 @@ log = logging.getLogger(__name__)
 # The tables that a warehouse keeps about its loads.
 AUDIT, QUARANTINE, VIOLATIONS = "load_audit", "quarantine", "violations"
 
+# The tables that a load changes as drafts.
+_DRAFTED = (*TABLES, *map(feed_of, STAR), QUARANTINE)
+
 # Every row that is read meets one of these fates. A folded row repeats a key of its load, or is combined with others.
 FATES = ("rows_unidentified", "rows_folded", "rows_rejected", "rows_unchanged", "rows_inserted", "rows_updated")
 AUDIT_COUNTS = ("rows_read", "rows_staged", *FATES, "row_count")
@@ -96,6 +100,11 @@ class Warehouse:
         """The rows that the last published load added to a table about loads, such as ``load_audit``."""
         return self.read(name).where(F.col("load_no") == self.last_load).drop("load_no")
 
+    def changes(self, after_load: int | None = None) -> DataFrame:
+        """One row for each key that a published load inserted or updated, optionally only those after a given load."""
+        feed = read_feed(self.store)
+        return feed if after_load is None else feed.where(F.col("load_no") > after_load)
+
     def create_views(self) -> None:
         """Make the tables, as they are published now, available to ``spark.sql`` under their names.
 
@@ -104,6 +113,7 @@ class Warehouse:
         drafts = set(map(draft_of, self.store.tables))
         for name in self.store.tables.keys() - drafts:
             self.store.read(name).createOrReplaceTempView(name)
+        self.changes().createOrReplaceTempView(CHANGE_FEED)
 
     @property
     def last_load(self) -> int | None:
@@ -161,7 +171,7 @@ class Warehouse:
 
         with self.store.transaction():
             self._create_absent_tables()
-            for name in (*TABLES, QUARANTINE):
+            for name in _DRAFTED:
                 self.store.clone(name, draft_of(name))
             staging = partial(write_staging, self.store, extract, tables, options, {DIM_DATE: models.purchase_days})
             _, read = run_together(self.store.spark, [staging, count_and_quarantine])
@@ -197,7 +207,7 @@ class Warehouse:
     def abandon(self) -> None:
         """Give up the pending load. The published tables stay as they are."""
         with self.store.transaction():
-            for name in (*TABLES, QUARANTINE):
+            for name in _DRAFTED:
                 self.store.drop(draft_of(name))
             self._clear_staging()
 
@@ -208,12 +218,14 @@ class Warehouse:
         return self.store.notes["pending"]
 
     def _create_absent_tables(self) -> None:
-        if AUDIT in self.store.tables:
+        if self.store.tables.keys() >= set(_DRAFTED):
             return
         for table in STAR:
             partitions = table.partition_columns
             self.store.create(table.name, {**table.columns, **partitions}, table.key, list(partitions))
-            self.store.create(table.staging, table.columns)
+            self.store.create(feed_of(table), feed_columns(table))
+            if table.staging not in self.store.tables:
+                self.store.create(table.staging, table.columns)
         for name, columns in {AUDIT: AUDIT_COLUMNS, QUARANTINE: FAULT_COLUMNS, VIOLATIONS: FAULT_COLUMNS}.items():
             self.store.create(name, columns)
 
@@ -256,6 +268,8 @@ class Warehouse:
 
     def _record_merge(self, table: Table, parts: dict[str, Part]) -> None:
         self.store.attach(draft_of(QUARANTINE), parts[REJECTED])
+        for outcome in (INSERTED, UPDATED):
+            self.store.attach(draft_of(feed_of(table)), parts[outcome])
         counts = self._pending["counts"][table.name]
         counts |= {f"rows_{outcome}": part.rows for outcome, part in parts.items()}
         candidates = sum(part.rows for part in parts.values())
@@ -269,7 +283,7 @@ class Warehouse:
         audit = [(load_no, name, *map(counts.get, AUDIT_COUNTS)) for name, counts in self._pending["counts"].items()]
         with self.store.transaction():
             self.store.append(AUDIT, small_table(self.store.spark, audit, AUDIT_COLUMNS).coalesce(1))
-            for name in (*TABLES, QUARANTINE):
+            for name in _DRAFTED:
                 self.store.rename(draft_of(name), name)
             record_load(self.store, load_no, self._pending["counts"], self._pending["numbered"])
             self._clear_staging()
