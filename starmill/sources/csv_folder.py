@@ -20,7 +20,7 @@ from starmill.schema import SOURCES, TEXT, WHOLE, Source, ddl
 from starmill.sources import csv_format, csv_lines
 from starmill.sources.csv_format import EMPTY, MALFORMED, MISSING, OK
 from starmill.sources.extract import Extract, UnusableExtract
-from starmill.storage.filesystem import FileSystem
+from starmill.storage.filesystem import FileSystem, literal_path
 from starmill.storage.parquet import observe_counts
 from starmill.storage.scratch import materialize
 
@@ -76,30 +76,30 @@ def read_csv_folder(spark: SparkSession, folder: str, options: CsvOptions = DEFA
     patterns = {**DEFAULT_PATTERNS, **options.patterns}
     if unknown := patterns.keys() - SOURCES.keys():
         raise UnusableExtract(f"{', '.join(sorted(unknown))} is not among the sources {', '.join(SOURCES)}")
-    steps = (partial(_Export, spark, f"{folder}/{patterns[name]}", SOURCES[name], options) for name in SOURCES)
+    steps = (partial(_matching_files, spark, f"{folder}/{patterns[name]}", SOURCES[name], options) for name in SOURCES)
     exports = dict(zip(SOURCES, run_together(spark, steps), strict=True))
     if left_out := {name: export.files_left_out for name, export in exports.items() if export.files_left_out}:
         log.warning("Missing, empty or malformed files were left out: %s", left_out)
     return CsvFolder(
-        extract={name: export.rows for name, export in exports.items()},
-        report=union_labelled({name: export.report for name, export in exports.items()}, "source_name"),
+        extract={name: export.rows.drop("file") for name, export in exports.items()},
+        report=union_labelled({name: export.report for name, export in exports.items()}, "source_name").drop("file"),
         bad_records=union_labelled({name: export.bad_records for name, export in exports.items()}, "source_name"),
         files_read=sum(export.files_read for export in exports.values()),
         files_left_out=sum(left_out.values()),
     )
 
 
-class _Export:
-    """The files of one source."""
+class SourceFiles:
+    """The files of one source. Their ``rows`` and their ``report`` name each ``file`` by the hash of its path."""
 
-    def __init__(self, spark: SparkSession, pattern: str, source: Source, options: CsvOptions):
+    def __init__(self, spark: SparkSession, paths: list[str], source: Source, options: CsvOptions = DEFAULT_READING):
         self._spark, self._source, self._options = spark, source, options
-        self._paths = FileSystem(spark, pattern).glob(pattern)
+        self._paths = list(map(literal_path, paths))
         self._fields = [f"field_{place}" for place in range(len(source.columns))]
-        self.rows = empty_table(spark, {"row_seq": "decimal(38)", **source.raw_columns})
+        self.rows = empty_table(spark, {"file": WHOLE, "row_seq": "decimal(38)", **source.raw_columns})
         self.bad_records = empty_table(spark, BAD_RECORD_COLUMNS)
-        self.files_read, self.files_left_out = 0, int(not self._paths)
-        self.report = self._read() if self._paths else small_table(spark, [(pattern, MISSING, 0)], REPORT_COLUMNS)
+        self.files_read, self.files_left_out = 0, 0
+        self.report = self._read() if self._paths else empty_table(spark, REPORT_COLUMNS)
 
     def _read(self) -> DataFrame:
         scan = self._spark.read.text(self._paths)
@@ -109,13 +109,13 @@ class _Export:
         # Spark's reader looks for the header in a file's first block only, and cuts overlong records short.
         suits_spark = F.expr(f"is_regular AND header_at.block = 0 AND NOT (overlong > 0 AND {self._options.salvage})")
         kind = F.when(F.col("file_size") <= MAX_WHOLE_FILE_BYTES, _SMALL_IRREGULAR).otherwise(_LARGE_IRREGULAR)
-        listed = _listing(scan).join(found, "file", "left").withColumn("origin", origin)
+        listed = list_files(scan).join(found, "file", "left").withColumn("origin", origin)
         files, counts = self._judge(listed, F.when(~suits_spark, kind))
         if counts[OK]:
             self._take(_of_files(self._parsed_by_spark(), files, OK, counts))
         if counts[_SMALL_IRREGULAR] or counts[_LARGE_IRREGULAR]:
             files = files.where(~F.col("status").isin(*_IRREGULAR)).union(self._read_irregular(files, counts))
-        return conform(files, REPORT_COLUMNS)
+        return conform(files, {"file": WHOLE, **REPORT_COLUMNS})
 
     def _read_irregular(self, files: DataFrame, counts: Mapping[str, int]) -> DataFrame:
         parts = []
@@ -196,9 +196,9 @@ class _Export:
         columns = self._source.raw_columns
         named = (f"elt(places[{place}], {', '.join(self._fields)}) AS {name}" for place, name in enumerate(columns))
         rows = (
-            records.selectExpr(_ROW_SEQ, *named)
+            records.selectExpr("file", _ROW_SEQ, *named)
             .withColumns({name: csv_format.null_if_token(F.col(name)) for name in columns})
-            .select("row_seq", *csv_format.typed(columns, self._options.loose_numbers))
+            .select("file", "row_seq", *csv_format.typed(columns, self._options.loose_numbers))
         )
         self.rows = self.rows.union(rows)
 
@@ -208,12 +208,27 @@ class _Export:
         return (F.substring_index(record, ",", width) != record) & ~csv_format.is_complete(record, width)
 
 
-def _listing(scan: DataFrame) -> DataFrame:
+def list_files(scan: DataFrame) -> DataFrame:
     """Each ``file`` with its ``path``, from the list that Spark has made. A scan would pass over those of no length."""
     paths = small_table(scan.sparkSession, zip(scan.inputFiles()), {"path": TEXT})
     return paths.selectExpr("xxhash64(replace(path, ':///', ':/')) AS file", "path")
 
 
+def with_files(rows: DataFrame, files: DataFrame, file_count: int) -> DataFrame:
+    """The rows whose ``file`` is one of at most ``file_count`` files, with that file's columns."""
+    if file_count <= MAX_BROADCAST_FILES:
+        return rows.join(F.broadcast(files), "file")
+    return lookup(rows, files, "file", "inner")
+
+
+def _matching_files(spark: SparkSession, pattern: str, source: Source, options: CsvOptions) -> SourceFiles:
+    paths = FileSystem(spark, pattern).glob(pattern)
+    files = SourceFiles(spark, paths, source, options)
+    if not paths:
+        files.report, files.files_left_out = small_table(spark, [(pattern, MISSING, 0)], REPORT_COLUMNS), 1
+    return files
+
+
 def _positioned(scan: DataFrame, *others: Column) -> DataFrame:
     return scan.select(*csv_lines.scan_position(), F.col("value").alias("text"), *others)
 
@@ -229,6 +244,4 @@ def _records_of_whole_files(files: DataFrame) -> DataFrame:
 def _of_files(rows: DataFrame, files: DataFrame, status: str, counts: Mapping[str, int]) -> DataFrame:
     """The rows that come from the files of one status, with what reading needs to know of their file."""
     files = files.where(F.col("status") == status).select("file", "origin", "places", "header_at")
-    if counts[status] <= MAX_BROADCAST_FILES:
-        return rows.join(F.broadcast(files), "file")
-    return lookup(rows, files, "file", "inner")
+    return with_files(rows, files, counts[status])

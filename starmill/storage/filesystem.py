@@ -1,10 +1,16 @@
 """The few file operations that jobs need, on any file system that Hadoop supports."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """The pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The file system that holds ``location``."""
 

@@ -21,7 +21,8 @@ def feed_of(table: Table) -> str:
 
 
 def feed_columns(table: Table) -> Columns:
-    return {"load_no": WHOLE, **{name: table.columns[name] for name in table.key}, "changed_columns": TEXT}
+    key = {name: table.columns[name] for name in table.key}
+    return {"load_no": WHOLE, **key, "changed_columns": TEXT, "file_seq": WHOLE}
 
 
 def changed_columns(table: Table) -> Column:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from starmill.concurrency import run_together
 from starmill.schema import TEXT, WHOLE
 from starmill.sources.csv_folder import BAD_RECORD_COLUMNS, DEFAULT_READING, CsvOptions, read_csv_folder
+from starmill.sources.csv_format import OK
+from starmill.sources.expected_files import read_expected_files
 from starmill.sources.extract import Extract, UnusableExtract
 from starmill.sources.landing import LANDING_TABLE, REPORT_COLUMNS, read_landing, unpack
 from starmill.storage.filesystem import FileSystem
@@ -51,6 +53,26 @@ def load_folder(
     return warehouse
 
 
+def load_expected_files(
+    source_folder: str, expected: DataFrame, location: str, options: LoadOptions = DEFAULT_LOAD
+) -> Warehouse:
+    """Like ``load_folder``, for the files that ``expected`` lists by ``file_seq``, ``source_name`` and ``file_name``.
+
+    The warehouse's ``file_lineage`` then tells for each whether it was read and how many rows it stored. A ``file_seq``
+    names one file for the life of the warehouse. A strict load is refused unless all files are usable.
+    """
+    warehouse = Warehouse(expected.sparkSession, location)
+    warehouse.require_idle()
+    with working_folder(expected.sparkSession, "parsed") as parsed:
+        files = read_expected_files(source_folder, expected, parsed)
+        if options.strict and (left_out := files.report.where(F.col("status") != OK).count()):
+            _report(warehouse, FILE_REPORT, files.report.withColumnRenamed("file_name", "path"))
+            raise UnusableExtract(f"{left_out} files are missing, empty or malformed; see {FILE_REPORT}")
+        warehouse.stage(files.extract, options=options, files=files.report)
+    warehouse.finish()
+    return warehouse
+
+
 def _read_own_files(warehouse: Warehouse, folder: str, reading: CsvOptions, strict: bool) -> Extract:
     files = read_csv_folder(warehouse.store.spark, folder, reading)
     _report(warehouse, FILE_REPORT, files.report)

@@ -22,6 +22,7 @@ from starmill.storage.store import TableStore
 from starmill.warehouse.constraints import FAULT_COLUMNS, staged_violations, unidentified_rows
 from starmill.warehouse.feed import CHANGE_FEED, feed_columns, feed_of, read_feed
 from starmill.warehouse.ledger import missing_loads, next_load_no, record_load
+from starmill.warehouse.lineage import STAGED_FILES, record_lineage, stage_files
 from starmill.warehouse.merge import draft_of, merge_table
 from starmill.warehouse.staging import write_staging
 
@@ -146,11 +147,18 @@ class Warehouse:
         for load_no, load, lacking in missing_loads(self.store, extract, [table.name for table in options.tables]):
             self.load(load, load_no, replace(options, tables=[TABLES[name] for name in lacking]))
 
-    def stage(self, extract: Extract, load_no: int | None = None, options: LoadOptions = DEFAULT_LOAD) -> None:
+    def stage(
+        self,
+        extract: Extract,
+        load_no: int | None = None,
+        options: LoadOptions = DEFAULT_LOAD,
+        files: DataFrame | None = None,
+    ) -> None:
         """Clean and model an extract into the staging tables, creating whatever is absent.
 
         Without a ``load_no`` the load gets the next number. A load that is already staged is not staged again, and
-        raises ``LoadPending`` if its rows or options have changed since.
+        raises ``LoadPending`` if its rows or options have changed since. Given the report on the expected ``files``
+        that the extract was read from, their lineage is published with the load.
         """
         tables, numbered = options.tables, load_no is not None
         sources = models.sources_of(tables, options)
@@ -174,7 +182,8 @@ class Warehouse:
             for name in _DRAFTED:
                 self.store.clone(name, draft_of(name))
             staging = partial(write_staging, self.store, extract, tables, options, {DIM_DATE: models.purchase_days})
-            _, read = run_together(self.store.spark, [staging, count_and_quarantine])
+            reporting = [] if files is None else [partial(stage_files, self.store, files)]
+            read, *_ = run_together(self.store.spark, [count_and_quarantine, staging, *reporting])
             counts = {
                 table.name: {
                     "rows_read": read[table.source.name].rows,
@@ -285,6 +294,8 @@ class Warehouse:
             self.store.append(AUDIT, small_table(self.store.spark, audit, AUDIT_COLUMNS).coalesce(1))
             for name in _DRAFTED:
                 self.store.rename(draft_of(name), name)
+            if self.store.row_count(STAGED_FILES):
+                record_lineage(self.store, load_no)
             record_load(self.store, load_no, self._pending["counts"], self._pending["numbered"])
             self._clear_staging()
         log.info("Load %d is published at %s", load_no, self.store.location)
@@ -292,6 +303,8 @@ class Warehouse:
     def _clear_staging(self) -> None:
         for name in self._pending["counts"]:
             self.store.truncate(TABLES[name].staging)
+        if STAGED_FILES in self.store.tables:
+            self.store.truncate(STAGED_FILES)
         del self.store.notes["pending"]
 
 

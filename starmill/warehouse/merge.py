@@ -22,6 +22,7 @@ from starmill.storage.parquet import NO_ROWS, Part
 from starmill.storage.store import TableStore
 from starmill.warehouse.constraints import fault_columns, with_reason
 from starmill.warehouse.feed import changed_columns
+from starmill.warehouse.lineage import source_file
 
 
 def draft_of(name: str) -> str:
@@ -84,4 +85,4 @@ def _write(store: TableStore, table: Table, checked: DataFrame, load_no: int) ->
     if table.updates:
         planned = retain_stored(planned, [name for name in table.columns if name not in (*table.key, *table.updates)])
     columns = (*table.columns, *table.partition_columns, *fault_columns(planned, table, load_no), "outcome")
-    return store.merge(draft_of(table.name), planned.select(*columns, changed_columns(table)))
+    return store.merge(draft_of(table.name), planned.select(*columns, changed_columns(table), source_file(planned)))

@@ -1,6 +1,7 @@
 """The storefronts' CSV dialect read one character at a time, to compare the library's expressions with."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from datetime import datetime
 
@@ -87,6 +88,34 @@ def order_table(files: list[dict]) -> list[tuple]:
     return sorted(table)
 
 
+def file_lineage(files: list[dict]) -> list[tuple]:
+    """Each file's number, source, status and records, and the rows that it gives an empty warehouse."""
+    firsts = {name: first_records(files, source) for name, source in SOURCES.items()}
+    for name, clean in {"geolocation": str, "categories": lambda text: text.strip().lower()}.items():
+        [column], firsts[name] = SOURCES[name].ids, {}
+        for record in typed_records(files, SOURCES[name]):
+            if record[column] is not None:
+                firsts[name].setdefault(clean(record[column]), record)
+
+    def has(name: str, key: str | None, optional: bool = False) -> bool:
+        return (key,) in firsts[name] or (optional and key is None)
+
+    rules = [
+        ("orders", lambda row: row["order_purchase_timestamp"] and has("customers", row["customer_id"], True)),
+        ("order_reviews", lambda row: has("orders", row["order_id"])),
+        ("order_payments", lambda row: has("orders", row["order_id"])),
+        ("order_items", lambda row: has("orders", row["order_id"]) and has("products", row["product_id"])),
+        ("order_items", lambda row: has("sellers", row["seller_id"], True)),
+    ]
+    for name, is_accepted in rules:
+        firsts[name] = {key: record for key, record in firsts[name].items() if is_accepted(record)}
+    stored = Counter(record["file_seq"] for records in firsts.values() for record in records.values())
+    return sorted(
+        (file["file_seq"], file["source_name"], status, len(records), stored[file["file_seq"]])
+        for file, (status, records) in zip(files, map(read_file, files))
+    )
+
+
 def _read_time(text: str) -> datetime | None:
     shape = re.sub("[0-9]", "0", text).replace("T", " ")
     if not ("0000-00-00 00:00:00.000000".startswith(shape) and len(shape) in (10, 16, 19, *range(21, 27))):
