@@ -24,10 +24,11 @@ def flag_known(rows: DataFrame, parent: DataFrame, key: str, flag: str, carry: S
     return lookup(rows, parent.selectExpr(key, f"true AS {flag}", *carry), key)
 
 
-def missing_parents(children: DataFrame, parents: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+def missing_parents(children: DataFrame, parents: DataFrame, on: str | Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per non-null key that no parent has, with aggregates over the children that use it.
 
     Both sides are reduced to one row per key before they meet, so either may repeat a key any number of times.
     """
-    used = children.where(all_known([key])).groupBy(key).agg(*aggregates)
-    return used.join(parents.select(key).distinct(), key, "anti")
+    keys = [on] if isinstance(on, str) else list(on)
+    used = children.where(all_known(keys)).groupBy(keys).agg(*aggregates)
+    return used.join(parents.select(keys).distinct(), keys, "anti")

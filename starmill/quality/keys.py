@@ -52,16 +52,25 @@ def review_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every id that rows point at but that no load brings, with the number of rows that depend on it."""
-    measures = (F.count("*").alias("child_rows"), F.min("load_no").alias("first_load_no"))
-    found = {}
-    for table in schema.STAR:
+    """Every id that rows point at but that no load brings, with the number of rows that depend on it.
+
+    All foreign keys are checked in one join, so no source is read again for each key that it has or is named by.
+    """
+    children, parents = {}, {}
+    for table in (table for table in schema.STAR if table.sourced_parents):
+        ids = {column: F.col(column) for column in table.sourced_parents}
+        children[table.source.name] = melt(read_source(spark, data_dir, table.source), ["load_no"], ids, "key", "id")
         for column, parent in table.sourced_parents.items():
-            children = read_source(spark, data_dir, table.source)
-            parents = read_source(spark, data_dir, parent.source).where(all_known(parent.source.ids))
-            missing = missing_parents(children, parents, column, *measures)
-            found[f"{table.source.name}.{column}"] = missing.withColumnRenamed(column, "missing_id")
-    return union_labelled(found, "foreign_key")
+            rows = read_source(spark, data_dir, parent.source).where(all_known(parent.source.ids))
+            parents[column] = rows.selectExpr(f"{column} AS id")
+    uses = ", ".join(
+        f"struct('{name}.' || key AS foreign_key, id AS missing_id, count_if(child = '{name}') AS child_rows, "
+        f"min(if(child = '{name}', load_no, NULL)) AS first_load_no)"
+        for name in children
+    )
+    sides = union_labelled(children, "child"), union_labelled(parents, "key")
+    missing = missing_parents(*sides, ["key", "id"], F.expr(f"array({uses}) AS uses"))
+    return missing.select(F.inline("uses")).where("child_rows > 0")
 
 
 def required_value_violations(spark: SparkSession, data_dir: str) -> DataFrame:
