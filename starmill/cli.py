@@ -10,16 +10,22 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.catalog import JOBS, JOBS_BY_TOPIC
+from starmill.operators.integrity import ConstraintViolation
 from starmill.plans.cleaning import Imputation
 from starmill.plans.models import Translation
+from starmill.reports.mart import publish_sales_mart
+from starmill.reports.published import compare_quarters
 from starmill.schema import STAR
 from starmill.session import MissingSetting, build_session
 from starmill.sources.csv_folder import CsvOptions
 from starmill.sources.database import Database
+from starmill.sources.expected_files import read_file_list
 from starmill.sources.extract import UnusableExtract
-from starmill.warehouse.files import load_folder
+from starmill.warehouse.files import load_expected_files, load_folder
 from starmill.warehouse.ledger import LoadOutOfOrder
-from starmill.warehouse.loader import AUDIT, LoadOptions, LoadPending, LoadRefused, NothingPending, Warehouse
+from starmill.warehouse.loader import AUDIT, LoadOptions, LoadPending, NothingPending, Warehouse
+
+REFUSALS = (UnusableExtract, ConstraintViolation, LoadPending, LoadOutOfOrder, NothingPending, MissingSetting)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -28,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("starmill").setLevel(logging.INFO)
     try:
         args.command(args)
-    except (UnusableExtract, LoadRefused, LoadPending, LoadOutOfOrder, NothingPending, MissingSetting) as refusal:
+    except REFUSALS as refusal:
         print(f"starmill: {refusal}", file=sys.stderr)
         return 1
     return 0
@@ -54,7 +60,13 @@ def load(args: argparse.Namespace) -> None:
     """Load a folder of CSV files into a warehouse."""
     options = LoadOptions(args.imputation, args.translation, args.numeric_zips, args.strict)
     reading = CsvOptions(dict(args.files), args.salvage, args.loose_numbers)
-    warehouse = load_folder(_session(args), args.folder, args.warehouse, options, reading)
+    if not args.expected:
+        warehouse = load_folder(_session(args), args.folder, args.warehouse, options, reading)
+    elif reading == CsvOptions():
+        expected = read_file_list(_session(args), args.expected)
+        warehouse = load_expected_files(args.folder, expected, args.warehouse, options)
+    else:
+        sys.exit("starmill: --expected does not go with --files, --salvage or --loose-numbers")
     _deliver(warehouse.of_last_load(AUDIT))
 
 
@@ -77,6 +89,21 @@ def sql(args: argparse.Namespace) -> None:
     _deliver(spark.sql(args.query), args.output)
 
 
+def changes(args: argparse.Namespace) -> None:
+    """List the keys that a warehouse's loads have inserted or updated."""
+    _deliver(_existing(_session(args), args.warehouse).changes(args.after), args.output)
+
+
+def mart(args: argparse.Namespace) -> None:
+    """Rebuild a warehouse's wide table of order lines, sales_mart."""
+    _deliver(publish_sales_mart(_existing(_session(args), args.warehouse)), args.output)
+
+
+def compare(args: argparse.Namespace) -> None:
+    """Compare a quarter's sales by state and category with those of a year before."""
+    _deliver(compare_quarters(_existing(_session(args), args.warehouse), args.year, args.quarter), args.output)
+
+
 def export(args: argparse.Namespace) -> None:
     """Merge the ten published tables, all at once, into the database named by the spark.starmill.jdbc.* settings."""
     spark = _session(args)
@@ -126,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     loading = add("load", load, "folder", "warehouse")
     loading.add_argument("--strict", action="store_true", help="refuse a faulty load instead of quarantining rows")
     loading.add_argument("--files", metavar="SOURCE=PATTERN", help="which files hold a source", **assignments)
+    loading.add_argument("--expected", metavar="LIST", help="a CSV file of file_seq,source_name,file_name")
     loading.add_argument("--salvage", action="store_true", help="leave out overlong records, not their whole files")
     loading.add_argument("--loose-numbers", action="store_true", help="also read 5e-2, and 1.0 as a whole number")
     loading.add_argument("--imputation", choices=get_args(Imputation), default="exact", help="of product measures")
@@ -134,6 +162,12 @@ def _parser() -> argparse.ArgumentParser:
     add("finish", finish, "warehouse")
     add("abandon", abandon, "warehouse")
     querying = add("sql", sql, "warehouse", "query")
+    following = add("changes", changes, "warehouse")
+    following.add_argument("--after", type=int, metavar="LOAD", help="the last load that the reader already has")
+    flattening = add("mart", mart, "warehouse")
+    comparing = add("compare", compare, "warehouse")
+    comparing.add_argument("year", type=int)
+    comparing.add_argument("quarter", type=int, choices=range(1, 5))
     exporting = add("export", export, "warehouse")
     exporting.add_argument("--replace", action="store_true", help="also delete rows that the warehouse does not have")
     add("list", list_jobs)
@@ -141,6 +175,6 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("job", choices=JOBS, metavar="job")
     running.add_argument("data_dir")
     running.add_argument("--location", help="where the job keeps its tables, instead of scratch space")
-    for subparser in (querying, running):
+    for subparser in (querying, following, flattening, comparing, running):
         subparser.add_argument("--output", help="a new folder for the result as Parquet, instead of showing its start")
     return parser

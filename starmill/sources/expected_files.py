@@ -7,14 +7,14 @@ DataFrame. Small files are read whole, in one scan for all sources. Large ones a
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.concurrency import run_together
 from starmill.operators.frames import conform, union_all
 from starmill.operators.integrity import require_key
 from starmill.operators.joins import lookup
-from starmill.schema import SOURCES, TEXT, WHOLE
+from starmill.schema import SOURCES, TEXT, WHOLE, ddl
 from starmill.sources import csv_folder, landing
 from starmill.sources.csv_folder import SourceFiles, list_files, with_files
 from starmill.sources.extract import Extract, UnusableExtract
@@ -39,6 +39,11 @@ class ExpectedFiles:
     """The ``REPORT_COLUMNS`` of every expected file."""
 
 
+def read_file_list(spark: SparkSession, path: str) -> DataFrame:
+    """A list of expected files from CSV. Reading fails unless the header and all records fit ``EXPECTED_COLUMNS``."""
+    return spark.read.csv(path, ddl(EXPECTED_COLUMNS), header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+
+
 def read_expected_files(folder: str, expected: DataFrame, work: str) -> ExpectedFiles:
     """Judge each expected file by itself and read the well-formed ones, keeping intermediate tables below ``work``.
 

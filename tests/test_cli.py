@@ -43,3 +43,12 @@ def test_a_refused_folder_can_be_abandoned_loaded_queried_and_exported(spark, se
     for options in ([], [], ["--replace"]):
         assert cli.main(["export", warehouse, *options]) == 0
         assert database.count("fact_order_items") == 2
+
+
+def test_a_folder_is_loaded_by_its_list_of_expected_files(tmp_path):
+    folder, warehouse, listed = write_exports(tmp_path / "exports"), str(tmp_path / "warehouse"), tmp_path / "list.csv"
+    listed.write_text("file_seq,source_name,file_name\n1,customers,shop_customers.csv\n2,orders,late.csv\n")
+    assert cli.main(["load", str(folder), warehouse, "--expected", str(listed)]) == 0
+    report = "SELECT status, record_count, rows_stored FROM file_lineage"
+    assert cli.main(["sql", warehouse, report, "--output", str(tmp_path / "report")]) == 0
+    assert {tuple(row.values()) for row in read_rows(str(tmp_path), "report")} == {("missing", 0, 0), ("ok", 2, 1)}
