@@ -12,9 +12,14 @@ from starmill.llm.forest import Forest, fit_forest
 REPLACEMENT = "[SECRET]"
 CONTEXT_CHARACTERS = 40
 
+# A private key of any length runs to its closing line or, if that was lost, to the end of its encoded lines.
+_BREAK = r"(?:\s|\\[rn])++"
+_WHOLE_KEY = r"(?:[^-]++|-(?!----))*+-----END [A-Z ]{1,40}-----"
+_CUT_OFF_KEY = rf"(?:{_BREAK}[\w-]++: [^\r\n\\]{{0,128}}+)*+(?:{_BREAK}[A-Za-z0-9+/=]{{16,}}+)++"
+
 # What may be a secret. Each pattern matches the value alone, and none looks back or retries without bound.
 CANDIDATE_PATTERNS = (
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]{0,10}-----[\s\S]{0,16384}?-----END [A-Z ]{1,40}-----",
+    rf"-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY[A-Z ]{{0,10}}-----(?:{_WHOLE_KEY}|{_CUT_OFF_KEY})",
     r"(?<![_-])eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]++",  # A web token.
     r"""(?<=[=:]\s?["'])[^\s"']{6,}+(?=["'])""",  # A quoted value.
     r"""(?<=:)[^\s"':/@]{6,}+(?=@\w)""",  # The password in a URL.
