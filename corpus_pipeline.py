@@ -5,6 +5,10 @@ return the columns that they were given. Null and empty texts, repeated rows and
 as its operator describes.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +18,11 @@ from starmill.llm.packing import pack_documents
 from starmill.llm.quality import drop_low_quality, fit_quality
 from starmill.llm.queries import PACKING_TOKENIZER, read_table, training_labels
 from starmill.llm.secret_scan import fit_secret_forest, redact_secrets
+from starmill.llm.stages import run_stages
 from starmill.llm.starter_findings import starter_findings
 from starmill.llm.tables import store
 from starmill.llm.vocabulary import tokenizer_file
+from starmill.session import build_session
 from starmill.storage.scratch import working_folder
 
 
@@ -55,11 +61,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The packed pieces of the folder's documents. Each stage's result is written to shared storage and read again."""
+def run(spark: SparkSession, sf_dir: str, location: str | None = None) -> DataFrame:
+    """The packed pieces of the folder's documents. Each stage's result is written to shared storage and read again.
+
+    Given a ``location``, the results stay there, and a run that was stopped goes on after its last finished stage.
+    """
+    if location:
+        return run_stages(spark, STAGES, sf_dir, location)
     docs = read_table(spark, sf_dir, "documents")
     *filters, last = (stage for _, stage in STAGES)
     with working_folder(spark, "pipeline") as work:
         for stage in filters:
             docs = store(stage(spark, docs, sf_dir), work).rows
         return store(last(spark, docs, sf_dir)).rows
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("location", help="where each stage's result is kept")
+    args = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("starmill").setLevel(logging.INFO)
+    run(build_session(), args.corpus, args.location)
+
+
+if __name__ == "__main__":
+    main()
