@@ -3,15 +3,13 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key filter has at most this many 64-bit words, however many keys there are, and each key sets a few bits in one.
-FILTER_WORDS = 2**22
-BITS_PER_KEY = 3
+# Keys are broadcast as 64-bit hashes, so their number bounds the size however long they are.
+MAX_BROADCAST_KEYS = 2**23
 
-# Filtering pays while the words are not too full, and if the table is large and has many times more rows.
-MAX_KEYS_PER_WORD = 16
+# Filtering pays if the table is large and has many times more rows than there are keys.
 MIN_ROWS_TO_NARROW = 1_000_000
 MIN_NARROWING_FACTOR = 10
 
@@ -53,24 +51,16 @@ class KeyFilter:
     def narrow(self, table: DataFrame, table_rows: int) -> DataFrame:
         """Drop, while scanning, table rows that cannot match, so that a small load never shuffles a whole table.
 
-        The keys are broadcast as a Bloom filter of bounded size. If they would overfill it, or little would be gained,
-        the table is returned as it is. Either way the exact join still has to follow.
+        This is a broadcast semi-join on the keys' hashes. If they are too many for that, or little would be gained, the
+        table is returned as it is. Either way the exact join still has to follow.
         """
-        most_keys = min(FILTER_WORDS * MAX_KEYS_PER_WORD, table_rows / MIN_NARROWING_FACTOR)
+        most_keys = min(MAX_BROADCAST_KEYS, table_rows / MIN_NARROWING_FACTOR)
         if table_rows < MIN_ROWS_TO_NARROW or self._count > most_keys:
             return table
-        word, bits = _filter_position(self._keys)
-        words = self._rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-        return table.join(F.broadcast(words), may_match, "semi")
+        key_hash = F.xxhash64(*self._keys)
+        wanted = self._rows.select(key_hash.alias("_wanted")).distinct()
+        return table.join(F.broadcast(wanted), key_hash == F.col("_wanted"), "semi")
 
     @cached_property
     def _count(self) -> int:
         return self._rows.count()
-
-
-def _filter_position(keys: Sequence[str]) -> tuple[Column, Column]:
-    """A key's word in the filter and its bits there. Six bits of its hash pick each bit, and the rest the word."""
-    key_hash = f"xxhash64({', '.join(keys)})"
-    bits = (f"shiftleft(1L, int(shiftright({key_hash}, {6 * number}) & 63))" for number in range(BITS_PER_KEY))
-    return F.expr(f"pmod(shiftright({key_hash}, {6 * BITS_PER_KEY}), {FILTER_WORDS})"), F.expr(" | ".join(bits))

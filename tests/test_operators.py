@@ -88,16 +88,17 @@ def test_missing_parents_allows_null_and_repeated_keys(spark):
     assert rows_of(missing_parents(children, parents, "k", F.count("*"))) == [(2, 2)]
 
 
-def test_key_filter_keeps_every_wanted_key_and_few_others(spark, monkeypatch):
-    monkeypatch.setattr(joins, "FILTER_WORDS", 128)
+def test_key_filter_keeps_just_the_wanted_keys_without_shuffling_the_table(spark, like_a_cluster, capsys):
     table, wanted = spark.range(50_000), spark.range(1000)
     narrowed = KeyFilter(wanted, ["id"]).narrow(table, table_rows=10**9)
     assert narrowed.where("id < 1000").count() == 1000
-    assert narrowed.count() < 4000
+    assert narrowed.count() == 1000
+    narrowed.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
 
 
 def test_key_filter_stands_aside_for_a_small_table_or_too_many_keys(spark, monkeypatch):
-    monkeypatch.setattr(joins, "FILTER_WORDS", 128)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 2048)
     table = spark.range(50_000)
     assert KeyFilter(spark.range(5), ["id"]).narrow(table, table_rows=50_000) is table
     assert KeyFilter(spark.range(5000), ["id"]).narrow(table, table_rows=10**9) is table
