@@ -2,8 +2,9 @@
 
 The top level is a set of cells about sampled centres. Every distinct vector goes to its nearest cell, cells are cut
 into blocks of bounded size, and each block becomes a cover tree. Pairs of cells are pruned by their covering radii, and
-each remaining pair of trees is traversed in a task of its own. The sample decides only how much is pruned, never the
-result. Vectors that fill many dimensions evenly leave little to prune, and then cost as much as comparing all blocks.
+a task traverses the remaining pairs between two groves of a few trees each, so that a tree is shuffled once for each
+grove that it meets. The sample decides only how much is pruned, never the result. Vectors that fill many dimensions
+evenly leave little to prune, and then cost as much as comparing all blocks.
 """
 
 from collections.abc import Callable, Iterator
@@ -24,6 +25,7 @@ from starmill.storage.scratch import working_folder
 
 TREE_SIZE = 4096
 TREE_BYTES = 2**24
+TREES_PER_GROVE = 4
 MAX_CELLS = 2048
 
 
@@ -98,13 +100,33 @@ def _traverse(classes: Stored, min_cosine: float, tree_size: int, work: str, vis
     )
     tiles = lookup(near, cells, "cell", "inner").selectExpr("a", "cell", "explode(sequence(0L, n - 1)) AS block")
     tiles = tiles.selectExpr("a", "struct(cell, block) AS b").where("a <= b")
-    sides = lookup(tiles.selectExpr("a", "b", "inline(array_distinct(array(a, b)))"), trees, ["cell", "block"], "inner")
+    sides = lookup(_trees_by_groves(tiles), trees, ["cell", "block"], "inner")
 
-    def visit_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches).sort_by([("cell", "ascending"), ("block", "ascending")])
-        return visit(rows, min_cosine)
+    def visit_groves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in _tiles_among(pa.Table.from_batches(batches)):
+            yield from visit(tile, min_cosine)
 
-    return sides.groupBy("a", "b").applyInArrow(visit_tile, schema)
+    return sides.groupBy("grove", "other_grove").applyInArrow(visit_groves, schema)
+
+
+def _trees_by_groves(tiles: DataFrame) -> DataFrame:
+    """For each pair of groves, the trees that its tiles ``a``-``b`` need, once each; an ``a`` lists its ``partners``.
+
+    A grove has the blocks of one number in a few consecutive cells, which bounds it however large a cell is.
+    """
+    groves = [F.expr(f"struct({side}.cell div {TREES_PER_GROVE} AS cells, {side}.block)") for side in "ab"]
+    pair = F.least(*groves).alias("grove"), F.greatest(*groves).alias("other_grove")
+    sides = tiles.select(*pair, "a", "b", F.inline(F.array_distinct(F.array("a", "b"))))
+    partners = F.expr("collect_list(if(struct(cell, block) = a, b, NULL)) AS partners")
+    return sides.groupBy("grove", "other_grove", "cell", "block").agg(partners)
+
+
+def _tiles_among(trees: pa.Table) -> Iterator[pa.Table]:
+    """The rows of each tree and each of its partners; a single row where the partner is the tree itself."""
+    names = trees.select(["cell", "block"]).to_pylist()
+    for place, partners in enumerate(trees["partners"].to_pylist()):
+        for other in map(names.index, partners):
+            yield trees.take([place] if other == place else [place, other])
 
 
 def _near_cells(cells: DataFrame, centres: dict[int, np.ndarray], min_cosine: float) -> DataFrame:

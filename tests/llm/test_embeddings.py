@@ -1,10 +1,11 @@
 import math
-from itertools import pairwise
+from collections import Counter
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 import pytest
 
-from starmill.llm import cover_tree
+from starmill.llm import cover_tree, embeddings
 from starmill.llm.cover_tree import build_tree, near_ranges
 from starmill.llm.embeddings import mark_near_vectors, near_vector_pairs
 from starmill.operators.frames import small_table
@@ -37,6 +38,15 @@ def test_links_and_components_equal_brute_force(spark, dimensions, tree_size):
     assert dict(members.collect()) == {i: i if i < 560 else (i - 560) % 3 for i in roots}
 
 
+def test_a_task_gets_each_of_its_few_trees_once_even_from_a_large_cell(spark):
+    trees = [(0, block) for block in range(10)] + [(cell, 0) for cell in range(1, 16)]
+    tiles, name = list(combinations_with_replacement(trees, 2)), "struct<cell: bigint, block: bigint>"
+    sent = embeddings._trees_by_groves(small_table(spark, tiles, {"a": name, "b": name})).collect()
+    assert sorted(((row.cell, row.block), tuple(other)) for row in sent for other in row.partners) == tiles
+    assert max(Counter((row.grove, row.other_grove) for row in sent).values()) == 2 * embeddings.TREES_PER_GROVE
+    assert len(sent) == len(trees) * len({row.grove for row in sent})
+
+
 def test_levels_are_nested_covering_and_separated():
     tree, _ = build_tree(clustered(4), 0.99)
     for level, (bounds, finer) in enumerate(pairwise(tree.levels)):
