@@ -2,19 +2,39 @@
 
 from datetime import date
 
+import numpy as np
+import pandas as pd
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.learning.training import TRAINING_END, is_before
-from starmill.operators.dedup import keep_first, top_per_group
+from starmill.operators.dedup import top_per_group
+from starmill.operators.frames import empty_table
 from starmill.operators.joins import lookup
 from starmill.operators.running import running_totals
 from starmill.plans.marketplace import PURCHASED, Marketplace
 from starmill.storage.scratch import materialize
 
-# Every buyer asks for the first places of the best sellers, so that many are broadcast instead of joined.
-BROADCAST_PLACES = 10_000
-PLACES_PER_ARRAY = 1024
+COLUMNS = {"customer_unique_id": "string", "rank_no": "int", "product_id": "string"}
+
+FACTORS = 64
+
+# How much more a purchase says than its absence (Hu, Koren and Volinsky, 2008).
+CONFIDENCE = 40
+
+# The fit's starting values depend on its blocks, so their number follows from the data and not from the cluster.
+MIN_FIT_BLOCKS = 4
+PURCHASES_PER_FIT_BLOCK = 2**19
+
+# A task scores about this many buyers against this many products at a time.
+BUYERS_PER_TILE = 2048
+PRODUCTS_PER_BLOCK = 2048
+
+# Scores are whole millionths, so that rounding noise does not decide between equally good products.
+SCORE_UNITS = 10**6
+
+_LENGTH = "sqrt(aggregate(factors, 0D, (total, x) -> total + double(x) * x)) AS length"
 
 
 def recommend_products(
@@ -22,50 +42,74 @@ def recommend_products(
 ) -> DataFrame:
     """The ``count`` best products for each buyer, among those sold before ``history_end`` that the buyer lacked.
 
-    A buyer's hub is the product that they share with the most other buyers. Every purchase links its product with its
-    buyer's hub, so all purchases count and yet the links are no more than they are. A buyer is offered the products
-    with the most links to their hub, and after those the best sellers.
+    Implicit ALS fits factors to every buyer and product from all purchases, without listing pairs of products. A
+    buyer is offered the products whose factors best match their own, and among equals the better sellers.
     """
     market = Marketplace(spark, data_dir)
     history = market.sales(market.buyer_orders.where(is_before(PURCHASED, history_end)))
-    purchases = history.groupBy(F.col("customer_unique_id").alias("buyer"), "product_id")
-    owned = materialize(purchases.agg(F.min(PURCHASED).alias("since")), "owned")
-    products = owned.groupBy("product_id").agg(F.count("*").alias("popularity"))
-    hubs = keep_first(lookup(owned, products, "product_id"), ["buyer"], [F.desc("popularity"), "since", "product_id"])
-    sizes = owned.groupBy("buyer").agg(F.count("*").alias("owns"))
-    buyers = materialize(hubs.selectExpr("buyer", "product_id AS hub").join(sizes, "buyer"), "buyers")
-    offers = _offers(buyers, *_ranked_lists(owned, buyers, products), count)
-    lacking = offers.join(owned, ["buyer", "product_id"], "anti")
-    preference = [F.asc_nulls_last("hub"), "place"]
-    best = top_per_group(keep_first(lacking, ["buyer", "product_id"], preference), ["buyer"], preference, count)
-    return best.select(F.col("buyer").alias("customer_unique_id"), "rank_no", "product_id")
-
-
-def _ranked_lists(owned: DataFrame, buyers: DataFrame, products: DataFrame) -> tuple[DataFrame, int]:
-    """The best sellers and then each hub's products, best first and numbered through; and the number of products."""
-    links = (
-        lookup(owned, buyers, "buyer", "inner")
-        .where("product_id != hub")
-        .selectExpr("stack(2, hub, product_id, product_id, hub) AS (hub, product_id)")
-        .groupBy("hub", "product_id")
-        .agg(F.count("*").alias("links"))
-    )
-    entries = lookup(links, products, "product_id", "inner").unionByName(products, allowMissingColumns=True)
-    order = ["hub", F.desc("links"), F.desc("popularity"), "product_id"]
-    lists, totals = running_totals(entries, order, {"place": F.lit(1), "products": F.isnull("hub").cast("int")})
-    return lists.select("place", "hub", "product_id"), totals["products"]
-
-
-def _offers(buyers: DataFrame, lists: DataFrame, n_products: int, count: int) -> DataFrame:
-    """The head of each buyer's two lists. One of ``count`` more products than the buyer owns is sure to be enough."""
-    extents = lists.groupBy("hub").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    wanted = (
-        lookup(buyers, extents, "hub", "inner")
-        .unionByName(buyers.selectExpr("*", "1L AS first", f"{n_products}L AS last"))
-        .selectExpr("buyer", "first", f"least(last, first + owns + {count} - 1) AS last")
-        .selectExpr("buyer", "last", f"explode(sequence(first, last, {PLACES_PER_ARRAY})) AS start")
-        .selectExpr("buyer", f"explode(sequence(start, least(last, start + {PLACES_PER_ARRAY} - 1))) AS place")
+    owned = materialize(history.select("customer_unique_id", "product_id").dropna().distinct(), "owned")
+    if owned.isEmpty():
+        return empty_table(spark, COLUMNS)
+    buyers, products = fit_factors(owned)
+    offers = _offers(buyers, products, count)
+    return top_per_group(offers, ["customer_unique_id"], [F.desc("score"), "item"], count).select(*COLUMNS)
+
+
+def fit_factors(owned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The buyers and the products with their ``factors``, given distinct ``customer_unique_id`` and ``product_id``.
+
+    A product's ``item`` is its place among the best sellers, and a buyer has the ``items`` that they own.
+    """
+    sales = owned.groupBy("product_id").agg(F.count("*").alias("popularity"))
+    amounts = {"item": F.lit(1), "purchases": F.col("popularity")}
+    products, totals = running_totals(sales, [F.desc("popularity"), "product_id"], amounts)
+    products = products.select("product_id", "item")
+    baskets = lookup(owned, products, "product_id", "inner").groupBy("customer_unique_id")
+    baskets = baskets.agg(F.sort_array(F.collect_list("item")).alias("items"))
+    buyers, _ = running_totals(baskets, ["customer_unique_id"], {"user": F.lit(1)})
+    als = ALS(rank=FACTORS, implicitPrefs=True, alpha=CONFIDENCE, seed=0)
+    als.setNumBlocks(MIN_FIT_BLOCKS + totals["purchases"] // PURCHASES_PER_FIT_BLOCK)
+    model = als.fit(buyers.selectExpr("user", "explode(items) AS item", "1F AS rating"))
+    return (
+        materialize(buyers.join(model.userFactors.toDF("user", "factors"), "user"), "buyers"),
+        materialize(products.join(model.itemFactors.toDF("item", "factors"), "item"), "products"),
     )
-    is_hot = F.col("place") <= BROADCAST_PLACES
-    hot = wanted.join(F.broadcast(lists.where(is_hot)), "place")
-    return hot.unionByName(lookup(wanted.where(~is_hot), lists, "place", "inner"))
+
+
+def _offers(buyers: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    """Scored products that are sure to include each buyer's ``count`` best.
+
+    Products are cut into blocks, the longest factors first, and every buyer meets the first block. No score exceeds
+    the product of the two lengths, so a buyer goes on only to those blocks that could still match their last offer.
+    """
+    placed, _ = running_totals(products.selectExpr("*", _LENGTH), [F.desc("length"), "item"], {"place": F.lit(1)})
+    blocks = placed.withColumn("block", F.expr(f"(place - 1) div {PRODUCTS_PER_BLOCK}"))
+    tiled = buyers.selectExpr("*", _LENGTH, f"user div {BUYERS_PER_TILE} AS tile")
+    first = materialize(_best_in_blocks(tiled.selectExpr("*", "0L AS block"), blocks, count), "offers")
+    bars = first.groupBy("customer_unique_id").agg(F.expr(f"if(count(*) = {count}, min(score), NULL) AS bar"))
+    later = blocks.where("block > 0").groupBy("block").agg(F.max("length").alias("longest"))
+    in_reach = F.expr(f"bar IS NULL OR length * longest * {SCORE_UNITS} + 1 >= bar")
+    visits = tiled.join(bars, "customer_unique_id", "left").join(F.broadcast(later), in_reach)
+    return first.union(_best_in_blocks(visits, blocks, count))
+
+
+def _best_in_blocks(visits: DataFrame, blocks: DataFrame, count: int) -> DataFrame:
+    """For each visit of a buyer to a ``block``, the ``count`` best products there that the buyer lacks."""
+
+    def best(buyers: pd.DataFrame, products: pd.DataFrame) -> pd.DataFrame:
+        products, kept = products.sort_values("item"), min(count, len(products))
+        tastes, traits = (np.stack(side["factors"].to_numpy()).astype(float) for side in (buyers, products))
+        scores, owned = np.rint(tastes @ traits.T * SCORE_UNITS), buyers["items"].explode()
+        places = pd.Index(products["item"]).get_indexer(owned.astype(np.int64))
+        scores[owned.index[places >= 0], places[places >= 0]] = -np.inf
+        columns = np.argpartition(np.arange(len(products)) - scores * len(products), kept - 1)[:, :kept].ravel()
+        rows = np.repeat(np.arange(len(buyers)), kept)
+        offers = products[["product_id", "item"]].iloc[columns]
+        offers = offers.assign(customer_unique_id=buyers["customer_unique_id"].array[rows], score=scores[rows, columns])
+        return offers[np.isfinite(offers["score"])]
+
+    asked = visits.select("tile", "block", "customer_unique_id", "items", "factors")
+    shown = asked.selectExpr("tile AS for_tile", "block AS of_block").distinct()
+    shown = shown.join(blocks, F.expr("of_block = block")).select(*shown.columns, "product_id", "item", "factors")
+    meetings = asked.groupBy("tile", "block").cogroup(shown.groupBy("for_tile", "of_block"))
+    return meetings.applyInPandas(best, "customer_unique_id string, product_id string, item long, score double")

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date
+from functools import cache
 from random import Random
 
 import numpy as np
@@ -15,7 +16,7 @@ from starmill.learning.demand import FORECAST_START, forecast_category_demand, p
 from starmill.learning.low_reviews import predict_low_reviews
 from starmill.learning.positions import delivery_hub_sites, robust_zip_centres
 from starmill.learning.product_categories import predict_product_categories
-from starmill.learning.recommendations import recommend_products
+from starmill.learning.recommendations import fit_factors, recommend_products
 from tests.support.awkward import awkward_extract
 from tests.support.compare import rows_of, stated_rows
 from tests.support.extracts import write_extract
@@ -33,6 +34,15 @@ def purchases(data_dir: str, past: bool) -> dict[str, list[str]]:
     return bought
 
 
+@cache
+def factors(spark, data_dir: str) -> list[dict[str, np.ndarray]]:
+    """The factors of each buyer and of each product, fitted to the past purchases."""
+    owned = [(buyer, product) for buyer, products in purchases(data_dir, past=True).items() for product in products]
+    keys = ["customer_unique_id", "product_id"]
+    sides = zip(keys, fit_factors(spark.createDataFrame(owned, keys)), strict=True)
+    return [{row[key]: np.array(row["factors"]) for row in side.collect()} for key, side in sides]
+
+
 def delivery_days(data_dir: str, past: bool) -> dict[str, float]:
     deliveries = stated_rows(predict_delivery_days, "actual_delivery_days", data_dir)
     return {order: days for order, is_past, days in deliveries if is_past == past}
@@ -188,25 +198,34 @@ def test_the_trend_uses_sales_of_any_age():
 def test_recommendations_agree_with_scoring_every_product(
     spark, data_dir, monkeypatch, settings, like_a_cluster, count, partitions
 ):
-    settings({"spark.sql.shuffle.partitions": partitions})
-    monkeypatch.setattr(recommendations, "BROADCAST_PLACES", 5)
-    monkeypatch.setattr(recommendations, "PLACES_PER_ARRAY", 4)
     history = purchases(data_dir, past=True)
     popularity = Counter(product for products in history.values() for product in products)
-    hubs = {buyer: max(products, key=popularity.get) for buyer, products in history.items()}
-    links = defaultdict(Counter)
-    for buyer, products in history.items():
-        for product in products:
-            links[hubs[buyer]][product] += 1
-            links[product][hubs[buyer]] += 1
+    tastes, traits = factors(spark, data_dir) if history else ({}, {})
     expected = []
     for buyer, owned in history.items():
         unowned = popularity.keys() - set(owned)
-        ranked = sorted((-links[hubs[buyer]][product], -popularity[product], product) for product in unowned)
+        scores = {product: round(tastes[buyer] @ traits[product] * recommendations.SCORE_UNITS) for product in unowned}
+        ranked = sorted((-scores[product], -popularity[product], product) for product in unowned)
         expected += [(buyer, rank, product) for rank, (*_, product) in enumerate(ranked[:count], 1)]
+    settings({"spark.sql.shuffle.partitions": partitions})
+    monkeypatch.setattr(recommendations, "BUYERS_PER_TILE", 300)
+    monkeypatch.setattr(recommendations, "PRODUCTS_PER_BLOCK", 11)
     assert rows_of(recommend_products(spark, data_dir, count=count)) == expected
 
 
+def test_products_bought_together_are_recommended_although_their_buyers_all_own_a_best_seller(spark, tmp_path):
+    baskets = [["hot", "a"], ["hot", "c"], *[["hot", "a", "b"], ["hot", "c", "d"]] * 20, *[["hot", "other"]] * 60]
+    customers, orders, lines = [], [], []
+    for number, basket in enumerate(baskets):
+        customer, order = {"customer_id": f"c{number}"}, {"order_id": f"o{number}"}
+        customers.append({**customer, "customer_unique_id": f"buyer{number}"})
+        orders.append({**customer, **order, "order_purchase_timestamp": "2017-03-01 10:00:00"})
+        lines += [{**order, "order_item_id": item, "product_id": product} for item, product in enumerate(basket, 1)]
+    extract = write_extract(tmp_path, customers=customers, orders=orders, order_items=lines)
+    best = {buyer: product for buyer, _, product in recommend_products(spark, extract, count=1).collect()}
+    assert (best["buyer0"], best["buyer1"]) == ("b", "d")
+
+
 def test_recommendations_beat_the_best_sellers(spark, large_dir):
     history, later = purchases(large_dir, past=True), purchases(large_dir, past=False)
     popularity = Counter(product for products in history.values() for product in products)
