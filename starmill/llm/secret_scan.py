@@ -12,21 +12,44 @@ from starmill.llm.forest import Forest, fit_forest
 REPLACEMENT = "[SECRET]"
 CONTEXT_CHARACTERS = 40
 
+# Words near a candidate, and parts of a path, that speak for or against it.
+SECRET_WORDS = "auth|bearer|credential|key|passphrase|passwd|password|pwd|secret|token"
+HARMLESS_WORDS = "build|checksum|commit|digest|etag|hash|id|integrity|md5|revision|sha1|sha256|uuid|version"
+EXAMPLE_WORDS = "dummy|example|fake|placeholder|sample"
+PRIVATE_PATHS = "[.]env|config|credential|deploy|secret|settings"
+HARMLESS_PATHS = "[.]lock|[.]sum|changelog|docs?/|example|fixture|readme|test"
+
 # A private key of any length runs to its closing line or, if that was lost, to the end of its encoded lines.
 _BREAK = r"(?:\s|\\[rn])++"
 _WHOLE_KEY = r"(?:[^-]++|-(?!----))*+-----END [A-Z ]{1,40}-----"
 _CUT_OFF_KEY = rf"(?:{_BREAK}[\w-]++: [^\r\n\\]{{0,128}}+)*+(?:{_BREAK}[A-Za-z0-9+/=]{{16,}}+)++"
 
+_QUOTED_VALUE = r"""[^\s"']{6,}+(?=["'])"""
+_BARE_VALUE = r"""(?![/=:])[^\s"',;&]{5,}[^\s"',;&.)]"""
+
 # What may be a secret. Each pattern matches the value alone, and none looks back or retries without bound.
 CANDIDATE_PATTERNS = (
     rf"-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY[A-Z ]{{0,10}}-----(?:{_WHOLE_KEY}|{_CUT_OFF_KEY})",
     r"(?<![_-])eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]++",  # A web token.
-    r"""(?<=[=:]\s?["'])[^\s"']{6,}+(?=["'])""",  # A quoted value.
+    rf"""(?<=[=:]\s?["']){_QUOTED_VALUE}""",
     r"""(?<=:)[^\s"':/@]{6,}+(?=@\w)""",  # The password in a URL.
-    r"""(?<=[=:]\s?)(?![/=:])[^\s"',;&]{5,}[^\s"',;&.)]""",  # A bare value.
+    rf"(?<=[=:]\s?){_BARE_VALUE}",
     r"(?<![_+/-])(?=[\w+/-]{20})(?=.[a-z_+/-]*+[A-Z\d])[\w+/-]++(?:={1,2}+(?![^\s\"',;.]))?",  # A long mixed token.
 )
-CANDIDATE = f"(?<![A-Za-z0-9])(?:{'|'.join(CANDIDATE_PATTERNS)})"
+_WORD_START = "(?<![A-Za-z0-9])"
+_CLOSE = "|".join(CANDIDATE_PATTERNS)
+
+# A value may also stand any amount of white space away from its sign or from a secret word. No pattern can look back
+# that far, so these match a lead of white space and a quote as well. Unless a word is plainly assigned to a secret
+# name, they leave it to the patterns above if those find something in it, such as the password in a URL.
+_LEAD = r"""^\s*+["']?"""
+_VALUE = f"""(?:["']{_QUOTED_VALUE}|{_BARE_VALUE})"""
+_AFTER_SECRET_WORD = "|".join(rf"(?<={word}\s)" for word in SECRET_WORDS.split("|"))
+SPACED_PATTERNS = (
+    rf"""(?=\h)(?<=(?i:{SECRET_WORDS})["']?\h?[=:]\h)\h++(?!["']?-----BEGIN ){_VALUE}""",
+    rf"(?i:(?<=[=:]\s)|{_AFTER_SECRET_WORD})\s*+(?!\S*?{_WORD_START}(?:{_CLOSE})){_VALUE}",
+)
+CANDIDATE = f"{_WORD_START}(?:{_CLOSE}|{'|'.join(SPACED_PATTERNS)})"
 
 # How the credentials of well-known issuers begin.
 ISSUER_PREFIXES = {
@@ -40,13 +63,6 @@ ISSUER_PREFIXES = {
     "api_key": "[sr]k_live_|sk-",
 }
 
-# Words near a candidate, and parts of a path, that speak for or against it.
-SECRET_WORDS = "auth|bearer|credential|key|passphrase|passwd|password|pwd|secret|token"
-HARMLESS_WORDS = "build|checksum|commit|digest|etag|hash|id|integrity|md5|revision|sha1|sha256|uuid|version"
-EXAMPLE_WORDS = "dummy|example|fake|placeholder|sample"
-PRIVATE_PATHS = "[.]env|config|credential|deploy|secret|settings"
-HARMLESS_PATHS = "[.]lock|[.]sum|changelog|docs?/|example|fixture|readme|test"
-
 # Words of which identifiers and placeholders are made.
 DICTIONARY = """
     access account admin api application auth base bearer buffer build cache change class client code config connect
@@ -99,13 +115,17 @@ def _with_candidates(docs: DataFrame, path: str | None) -> DataFrame:
     """Each ``row`` with its ``candidates`` and the ``gaps`` of text before, between and after them."""
     text, origin = (F.coalesce(column.cast("string"), F.lit("")) for column in (F.col("text"), _column_or_null(path)))
     # Splitting runs the patterns a second time, which most texts can do without.
-    gaps = F.when(F.size("values") > 0, F.split("text", CANDIDATE)).otherwise(F.array("text"))
+    between = F.when(F.size("matches") > 0, F.split("text", CANDIDATE)).otherwise(F.array("text"))
+    leads = F.transform("matches", lambda match: F.regexp_extract(match, _LEAD, 0))
+    # The name of a value may be padded out of sight, or be a candidate itself.
+    before = r"regexp_replace(concat_ws('', get(gaps, i - 1), get(values, i - 1), gaps[i]), '\\s{2,}', ' ')"
     candidates = f"""transform(values, (value, i) -> struct(value,
-        right(gaps[i], {CONTEXT_CHARACTERS}) AS before, left(gaps[i + 1], {CONTEXT_CHARACTERS}) AS after, path))"""
+        right({before}, {CONTEXT_CHARACTERS}) AS before, left(gaps[i + 1], {CONTEXT_CHARACTERS}) AS after, path))"""
     return (
         docs.select(F.struct("*").alias("row"), text.alias("text"), origin.alias("path"))
-        .withColumn("values", F.regexp_extract_all("text", F.lit(CANDIDATE), 0))
-        .withColumn("gaps", gaps)
+        .withColumn("matches", F.regexp_extract_all("text", F.lit(CANDIDATE), 0))
+        .withColumn("values", F.transform("matches", lambda match: F.regexp_replace(match, _LEAD, "")))
+        .withColumn("gaps", F.zip_with(between, leads, lambda gap, lead: F.concat_ws("", gap, lead)))
         .withColumn("candidates", F.expr(candidates))
     )
 
