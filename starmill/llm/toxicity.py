@@ -62,13 +62,12 @@ def fit_toxicity(
     folds: int = 4,
     max_examples: int = 40_000,
     max_bytes: int = 2**30,
-    max_terms: int = 1000,
 ) -> ToxicityChain:
     """Learn a chain from the 0/1 columns ``categories`` of ``labels``, in that order; null means unknown.
 
     Each entry of ``seed_words`` appends a category that has no column: an example belongs to it if it belongs to the
     first category and has one of the words. The sample is bounded by ``max_examples`` texts and ``max_bytes``, and the
-    models use the ``max_terms`` most telling terms. A category without labels has probability 0.5 everywhere.
+    models use all its telling terms. A category without labels has probability 0.5 everywhere.
     """
     seed_words = seed_words or {}
     names = [*categories, *seed_words]
@@ -79,7 +78,7 @@ def fit_toxicity(
         sample = store(sample, work).rows
         rows = sample.select("key", "labels").toArrow().sort_by("key")
         truth = np.array(rows["labels"].to_pylist(), float).reshape(-1, len(names))
-        terms = _telling_terms(sample, truth, max_terms)
+        terms = _telling_terms(sample, truth)
         features = _sample_features(sample, terms, rows["key"].to_numpy())
     return ToxicityChain(terms, dict(zip(names, _fit_chain(features, len(terms), truth, folds), strict=True)))
 
@@ -124,8 +123,8 @@ def _share(labels: np.ndarray) -> float:
     return float((np.nansum(labels) + 0.5) / (np.isfinite(labels).sum() + 1))
 
 
-def _telling_terms(sample: DataFrame, truth: np.ndarray, max_terms: int) -> np.ndarray:
-    """The terms whose texts most clearly tend to fall into some category, sorted."""
+def _telling_terms(sample: DataFrame, truth: np.ndarray) -> np.ndarray:
+    """All the terms whose texts clearly tend to fall into some category, sorted."""
 
     def evidence(place: int) -> Column:
         share = _share(truth[:, place])
@@ -137,8 +136,7 @@ def _telling_terms(sample: DataFrame, truth: np.ndarray, max_terms: int) -> np.n
     listed = sample.mapInArrow(_distinct_terms, "labels array<int>, terms array<long>")
     uses = listed.select("labels", F.explode("terms").alias("term"))
     rated = uses.groupBy("term").agg(F.array_max(F.array(*map(evidence, range(truth.shape[1])))).alias("evidence"))
-    best = rated.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").take(max_terms)
-    return np.sort(np.array([row["term"] for row in best], np.int64))
+    return np.sort(rated.where(F.col("evidence") >= MIN_EVIDENCE).select("term").toArrow()["term"].to_numpy())
 
 
 def _sample_features(sample: DataFrame, terms: np.ndarray, keys: np.ndarray) -> Features:

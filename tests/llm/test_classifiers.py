@@ -92,6 +92,16 @@ def test_a_later_category_builds_on_the_earlier_ones(spark):
         assert [round(score) for score in scores[doc_id]] == [insult, threat, insult * threat]
 
 
+def test_rare_abuse_is_caught_behind_a_wide_vocabulary_of_common_abuse(spark):
+    common = [" ".join(f"c{word}" for word in range(number % 30, 1500, 30)) for number in range(600)]
+    rare, clean = [f"r{number}" for number in range(10)], [f"w{number}" for number in range(100)]
+    texts = [*common, *rare * 12, *clean * 20]
+    docs = documents(spark, [(doc_id, f"{text} {doc_id}") for doc_id, text in enumerate(texts)])
+    labels = label_table(spark, [(doc_id, int(text not in clean)) for doc_id, text in enumerate(texts)], "toxic")
+    scored = score_toxicity(documents(spark, enumerate(rare + clean)), fit_toxicity(docs, labels))
+    assert sorted(row["text"] for row in scored.where("toxicity.toxic > 0.5").collect()) == rare
+
+
 def test_later_models_do_not_trust_what_an_earlier_one_only_memorised():
     noise = np.random.default_rng(14).integers(0, 2, 400).astype(float)
     one_feature_per_row = Features.dense(3 * np.eye(400))
