@@ -1,9 +1,9 @@
 """Packing documents into training sequences so that related documents share a window.
 
-A first pass counts BM25's statistics over the whole corpus. Documents are then dealt into shards of bounded size by the
-smallest hash of their words, so that those with many words in common tend to meet. Each shard has an inverted index.
-A seed document opens a window, and its best unused neighbours fill it. The neighbour that does not fit is cut, and its
-rest is the seed of the next window, so only the last window of a shard needs padding.
+A first pass counts BM25's statistics over the whole corpus. Documents are then lined up by several min-hashes of their
+words, so that those with many words in common tend to meet, and the line is cut into shards of bounded size. Each shard
+has an inverted index. A seed document opens a window, and its best unused neighbours fill it. The neighbour that does
+not fit is cut, and its rest is the seed of the next window, so only the last window of a shard needs padding.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,14 +14,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.arrays import bounds_of
+from starmill.llm.arrays import bounds_of, scramble
 from starmill.llm.bm25 import TERM_SLOTS, CorpusStatistics, Index, Postings
-from starmill.llm.tables import doc_id, share, text_bytes
+from starmill.llm.tables import doc_id, share, store, text_bytes
 from starmill.llm.vocabulary import Encoder
 from starmill.llm.words import BARE_WORDS, Words, chunks
+from starmill.operators.running import running_totals
+from starmill.storage.scratch import working_folder
 
 SHARD_BYTES = 2**22
-ROUTES = 2**16
+
+# A route is this many min-hashes of 16 bits and then 32 bits of the row's own hash, which spread a group of copies.
+MIN_HASHES = 6
+ROUTE = np.dtype(f"S{2 * MIN_HASHES + 4}")
 
 # What a row weighs besides its text, which bounds a shard of empty documents too.
 ROW_BYTES = 256
@@ -42,28 +47,27 @@ def pack_documents(
     """
     if window < 1:
         raise ValueError("A window needs room for an id")
-    texts = docs.select(doc_id(), text_bytes())
-    corpus, router = _count_corpus(texts, shard_bytes)
+    texts = docs.select(doc_id(), text_bytes()).withColumn("row_hash", F.xxhash64("doc_id", "text"))
+    corpus, last_routes = _count_corpus(texts, shard_bytes)
+    router = share(docs.sparkSession, Router(last_routes))
     packer = share(docs.sparkSession, Packer(Encoder(tokenizer_path), corpus, window, separator_id))
-    shard = F.arrow_udf(lambda texts, chances: router.shards(texts, chances), "long")
-    chance = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / 2.0**53
+    shard = F.arrow_udf(lambda texts, row_hashes: router.value.shards(texts, row_hashes), "long")
     # Shards are equally large, so dealing them out in turn is more even than hashing them.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sharded = texts.withColumn("shard", shard("text", chance).cast("int")).repartitionById(tasks, "shard")
+    sharded = texts.withColumn("shard", shard("text", "row_hash").cast("int")).repartitionById(tasks, "shard")
     return sharded.groupBy("shard").applyInArrow(lambda rows: packer.value.pack(rows), PIECE_SCHEMA)
 
 
 @dataclass(frozen=True)
 class Router:
-    """Lays the routes end to end by their bytes and cuts that line into shards, so a hot route spans many."""
+    """Finds the shards of documents, given the sorted routes at which the full shards end."""
 
-    route_bytes: np.ndarray
-    shard_bytes: int
+    last_routes: np.ndarray
 
-    def shards(self, texts: pa.Array, chances: pa.Array) -> pa.Array:
-        routes = np.concatenate([_routes(chunk) for _, chunk in chunks([pa.record_batch({"text": texts})])])
-        places = bounds_of(self.route_bytes)[routes] + self.route_bytes[routes] * chances.to_numpy()
-        return pa.array(places.astype(np.int64) // self.shard_bytes)
+    def shards(self, texts: pa.Array, row_hashes: pa.Array) -> pa.Array:
+        parts = chunks([pa.record_batch({"text": texts, "row_hash": row_hashes})])
+        routes = np.concatenate([_routes(of_chunk, chunk["row_hash"]) for chunk, of_chunk in parts])
+        return pa.array(np.searchsorted(self.last_routes, routes))
 
 
 @dataclass(frozen=True)
@@ -108,29 +112,40 @@ class Packer:
             neighbours = index.neighbours(document, np.flatnonzero(unused))
 
 
-def _count_corpus(texts: DataFrame, shard_bytes: int) -> tuple[CorpusStatistics, Router]:
-    sums = texts.mapInArrow(_count, "slot long, amount long").groupBy("slot").agg(F.sum("amount")).toArrow()
-    totals = np.zeros(TERM_SLOTS + ROUTES + 2, np.int64)
+def _count_corpus(texts: DataFrame, shard_bytes: int) -> tuple[CorpusStatistics, np.ndarray]:
+    """BM25's statistics, and the route of each document that fills a shard when all are taken in order of route."""
+    with working_folder(texts.sparkSession, "packing") as work:
+        counts = store(texts.mapInArrow(_count, "slot long, route binary, amount long"), work).rows
+        sums = counts.where("route IS NULL").groupBy("slot").agg(F.sum("amount")).toArrow()
+        routes = counts.where("slot IS NULL").groupBy("route").agg(F.sum("amount").alias("size"))
+        line, _ = running_totals(routes, ["route"], {"through": F.col("size")})
+    ends = line.where(f"through div {shard_bytes} > (through - size) div {shard_bytes}").select("route").toArrow()
+    totals = np.zeros(TERM_SLOTS + 2, np.int64)
     totals[sums[0].to_numpy()] = sums[1].to_numpy()
-    frequencies, route_bytes, (documents, words) = np.split(totals, [TERM_SLOTS, -2])
-    return CorpusStatistics(documents, words, frequencies), Router(route_bytes, shard_bytes)
+    frequencies, (documents, words) = np.split(totals, [TERM_SLOTS])
+    return CorpusStatistics(documents, words, frequencies), np.sort(np.array(ends["route"].to_pylist(), ROUTE))
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's documents by term, bytes by route, documents and words, as slots of one array."""
-    totals = np.zeros(TERM_SLOTS + ROUTES + 2, np.int64)
-    frequencies, route_bytes, sizes = np.split(totals, [TERM_SLOTS, -2])
-    for _, texts in chunks(batches):
+    """Each document's route and bytes; then one task's documents by term, documents and words, as slots of an array."""
+    totals = np.zeros(TERM_SLOTS + 2, np.int64)
+    frequencies, sizes = np.split(totals, [TERM_SLOTS])
+    for chunk, texts in chunks(batches):
         postings = Postings.of(texts)
         np.add.at(frequencies, postings.terms % TERM_SLOTS, 1)
-        np.add.at(route_bytes, _routes(texts), [len(text) + ROW_BYTES for text in texts])
         sizes += len(texts), postings.lengths.sum()
-    yield pa.record_batch({"slot": np.flatnonzero(totals), "amount": totals[totals > 0]})
+        routes, weights = _routes(texts, chunk["row_hash"]).tolist(), [len(text) + ROW_BYTES for text in texts]
+        yield pa.record_batch({"slot": pa.nulls(len(texts), pa.int64()), "route": routes, "amount": weights})
+    slots = np.flatnonzero(totals)
+    yield pa.record_batch({"slot": slots, "route": pa.nulls(len(slots), pa.binary()), "amount": totals[slots]})
 
 
-def _routes(texts: list[bytes]) -> np.ndarray:
-    """Two texts share a route with a chance of at least the Jaccard similarity of their words."""
+def _routes(texts: list[bytes], row_hashes: pa.Array) -> np.ndarray:
+    """Two texts share each min-hash of their routes with a chance of at least the Jaccard similarity of their words."""
     words = Words.split(texts, BARE_WORDS)
-    routes = np.zeros(len(texts), np.int64)
-    routes[words.counts > 0] = np.minimum.reduceat(words.hashes(), words.bounds[:-1][words.counts > 0]) % ROUTES
-    return routes
+    hashes, worded = words.hashes(), words.counts > 0
+    routes = np.zeros((len(texts), MIN_HASHES + 2), ">u2")
+    for place, multiplier in enumerate(scramble(np.arange(MIN_HASHES, dtype=np.uint64)) | 1):
+        routes[worded, place] = np.minimum.reduceat(hashes * multiplier, words.bounds[:-1][worded]) % 2**16
+    routes[:, -2], routes[:, -1] = np.divmod(row_hashes.to_numpy() % 2**32, 2**16)
+    return routes.view(ROUTE).ravel()

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from starmill.llm.bm25 import TERM_SLOTS, CorpusStatistics, Index, Postings
 from starmill.llm.packing import pack_documents
 from starmill.llm.vocabulary import Encoder, tokenizer_file
+from starmill.llm.words import Words
 from tests.llm.support import documents, tuples, with_clashing_columns, words
 
 
@@ -68,6 +69,15 @@ def test_windows_hold_one_topic_however_the_input_is_split(spark, path):
     assert tuples(pack_documents(docs.repartition(7), path, window=256)) == tuples(pieces)
 
 
+def test_related_texts_meet_although_one_word_has_the_smallest_hash_in_all(spark, path):
+    vocabulary = [f"w{number}" for number in range(1200)]
+    everywhere = vocabulary.pop(Words.split([" ".join(vocabulary).encode()]).hashes().argmin())
+    texts = [" ".join([everywhere, *vocabulary[number % 20 : 800 : 20], vocabulary[~number]]) for number in range(200)]
+    pieces = pack_documents(documents(spark, enumerate(texts)), path, shard_bytes=16_000).collect()
+    homes = {(piece["doc_id"] % 20, piece["sequence_id"] >> 32) for piece in pieces}
+    assert len({shard for _, shard in homes}) > 5 and len(homes) < 2 * 20
+
+
 def test_neighbours_are_ranked_by_bm25():
     rng = random.Random(9)
     split = [words(rng, rng.randint(5, 60), 120) for _ in range(60)]
