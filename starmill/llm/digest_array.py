@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from starmill.llm.arrays import ranges
 from starmill.llm.tables import store
-from starmill.storage.filesystem import FileSystem
-from starmill.storage.parquet import read_parts, write_part
+from starmill.storage.filesystem import FileSystem, literal_path
 from starmill.storage.scratch import scratch_folder, working_folder
 
 # The seed of Spark's ``xxhash64``.
@@ -29,9 +28,12 @@ MAX_BYTES = 2**34
 
 @dataclass(frozen=True)
 class DigestArray:
-    """Arrow files of ``digest``, ``key`` and ``value``, sorted by digest. The digest also picks the file."""
+    """Arrow files of ``digest``, ``key`` and ``value``, sorted by digest. The digest also picks the file.
 
-    shards: tuple[str, ...]
+    A shard without entries has no file.
+    """
+
+    shards: tuple[str | None, ...]
     digest_bits: int
 
     def get(self, keys: Sequence[bytes]) -> dict:
@@ -40,8 +42,10 @@ class DigestArray:
         digests = digests.view(np.int64) >> (64 - self.digest_bits)
         asked, homes, found = pa.array(keys, pa.binary()), digests % len(self.shards), {}
         for home in np.unique(homes):
+            if self.shards[home] is None:
+                continue
             with pa.memory_map(SparkFiles.get(self.shards[home])) as mapped:
-                shard = pa.ipc.open_file(mapped).read_all()
+                shard = pa.ipc.open_stream(mapped).read_all()
                 probes, stored = np.flatnonzero(homes == home), shard["digest"].to_numpy()
                 first, after = (np.searchsorted(stored, digests[probes], side) for side in ("left", "right"))
                 hits = shard.take(ranges(first, after - first))
@@ -64,18 +68,24 @@ def build_digest_array(entries: DataFrame, digest_bits: int = 64, shard_bytes: i
         size = hashed.selectExpr("sum(16 + length(key) + length(string(value)))").first()[0] or 0
         if size > MAX_BYTES:
             raise ValueError(f"Entries of {size} bytes are too large to copy to every executor; split the list")
-        shards = tuple(f"digests-{uuid.uuid4().hex}.arrow" for _ in range(size // shard_bytes + 1))
-        homed = hashed.withColumn("home", F.pmod("digest", F.lit(len(shards))))
-        homed = read_parts(spark, [write_part(homed, f"{work}/homes", ["home"])], dict(homed.dtypes), partitioned=True)
-        for number, name in enumerate(shards):
-            shard = homed.where(F.col("home") == number).drop("home").toArrow()
-            files.publish(f"{folder}/{name}", _arrow_file(shard.sort_by("digest").combine_chunks()))
-            spark.sparkContext.addFile(f"{folder}/{name}")
-    return DigestArray(shards, digest_bits)
-
-
-def _arrow_file(table: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_file(sink, table.schema) as writer:
+        shards = [None] * (size // shard_bytes + 1)
+        homed = hashed.withColumn("home", F.pmod("digest", F.lit(len(shards))).cast("int"))
+        homes = homed.repartitionById(len(shards), "home").groupBy("home")
+        contents = homes.applyInArrow(_sorted_shard, "home int, content binary")
+        # The text writer reaches any file system and keeps the bytes. Its line break falls after the stream's end mark.
+        contents.selectExpr("home", "string(content)").write.partitionBy("home").text(folder, compression="none")
+    for path in files.glob(f"{literal_path(folder)}/home=*/part-*"):
+        # Executors keep all their files in one folder, so the names must differ.
+        name = f"digests-{uuid.uuid4().hex}.arrows"
+        shards[int(path.split("/")[-2].removeprefix("home="))] = name
+        files.rename(path, f"{folder}/{name}")
+        spark.sparkContext.addFile(f"{folder}/{name}")
+    return DigestArray(tuple(shards), digest_bits)
+
+
+def _sorted_shard(entries: pa.Table) -> pa.Table:
+    """One row with the entries' ``home`` and, as ``content``, an Arrow stream of them in the order of their digests."""
+    table, sink = entries.drop_columns("home").sort_by("digest").combine_chunks(), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
         writer.write_table(table)
-    return sink.getvalue().to_pybytes()
+    return pa.table({"home": entries["home"][:1], "content": [sink.getvalue().to_pybytes()]})

@@ -45,6 +45,10 @@ class FileSystem:
             self._fs.delete(draft, False)
             raise FileExistsError(path)
 
+    def rename(self, path: str, new_path: str) -> None:
+        if not self._fs.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"{path} could not be renamed to {new_path}")
+
     def new_folder(self, parent: str, label: str) -> str:
         """Name a folder under ``parent`` that nobody else uses. Only such folders can be discarded."""
         folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"

@@ -71,6 +71,15 @@ def test_a_long_list_is_spread_over_several_files(spark):
     assert array.get([str(n).encode() for n in range(700)]) == {str(n).encode(): n for n in range(500)}
 
 
+def test_shards_are_written_by_tasks_and_may_be_empty(spark, monkeypatch):
+    entries = spark.range(500).selectExpr("string(id) AS key", "id AS value")
+    for way in ("toArrow", "toPandas", "toLocalIterator"):
+        monkeypatch.setattr(type(entries), way, lambda *_: pytest.fail("Entries were collected"))
+    array = build_digest_array(entries, digest_bits=1, shard_bytes=3000)
+    assert None in array.shards
+    assert array.get([str(n).encode() for n in range(700)]) == {str(n).encode(): n for n in range(500)}
+
+
 def test_empty_tables_and_other_columns(spark):
     no_rules = index_url_rules(rule_table(spark, []))
     assert judge_urls(pages(spark, []), no_rules).count() == 0
