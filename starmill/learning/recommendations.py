@@ -3,7 +3,8 @@
 from datetime import date
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from starmill.learning.training import TRAINING_END, is_before
 from starmill.operators.dedup import top_per_group
 from starmill.operators.frames import empty_table
 from starmill.operators.joins import lookup
+from starmill.operators.kernels import ITEM_SPAN, LENGTH_SLACK, NO_MERIT, best_merits
 from starmill.operators.running import running_totals
 from starmill.plans.marketplace import PURCHASED, Marketplace
-from starmill.storage.scratch import materialize
+from starmill.storage.scratch import materialize, materialize_if_any
 
 COLUMNS = {"customer_unique_id": "string", "rank_no": "int", "product_id": "string"}
 
@@ -27,14 +29,22 @@ CONFIDENCE = 40
 MIN_FIT_BLOCKS = 4
 PURCHASES_PER_FIT_BLOCK = 2**19
 
+# Each checkpoint lets the fit remove the shuffle files of its earlier iterations. It does not affect the factors.
+ITERATIONS_PER_CHECKPOINT = 2
+
 # A task scores about this many buyers against this many products at a time.
 BUYERS_PER_TILE = 2048
 PRODUCTS_PER_BLOCK = 2048
 
+# Factors are shuffled in far larger lots: a party of buyers meets a shelf of products, some 20 MB on either side.
+TILES_PER_PARTY = 32
+BLOCKS_PER_SHELF = 32
+
 # Scores are whole millionths, so that rounding noise does not decide between equally good products.
 SCORE_UNITS = 10**6
 
 _LENGTH = "sqrt(aggregate(factors, 0D, (total, x) -> total + double(x) * x)) AS length"
+_OFFER = "user long, customer_unique_id string, product_id string, merit long, is_last boolean"
 
 
 def recommend_products(
@@ -52,7 +62,7 @@ def recommend_products(
         return empty_table(spark, COLUMNS)
     buyers, products = fit_factors(owned)
     offers = _offers(buyers, products, count)
-    return top_per_group(offers, ["customer_unique_id"], [F.desc("score"), "item"], count).select(*COLUMNS)
+    return top_per_group(offers, ["customer_unique_id"], [F.desc("merit")], count).select(*COLUMNS)
 
 
 def fit_factors(owned: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -67,7 +77,7 @@ def fit_factors(owned: DataFrame) -> tuple[DataFrame, DataFrame]:
     baskets = lookup(owned, products, "product_id", "inner").groupBy("customer_unique_id")
     baskets = baskets.agg(F.sort_array(F.collect_list("item")).alias("items"))
     buyers, _ = running_totals(baskets, ["customer_unique_id"], {"user": F.lit(1)})
-    als = ALS(rank=FACTORS, implicitPrefs=True, alpha=CONFIDENCE, seed=0)
+    als = ALS(rank=FACTORS, implicitPrefs=True, alpha=CONFIDENCE, seed=0, checkpointInterval=ITERATIONS_PER_CHECKPOINT)
     als.setNumBlocks(MIN_FIT_BLOCKS + totals["purchases"] // PURCHASES_PER_FIT_BLOCK)
     model = als.fit(buyers.selectExpr("user", "explode(items) AS item", "1F AS rating"))
     return (
@@ -77,39 +87,63 @@ def fit_factors(owned: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _offers(buyers: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    """Scored products that are sure to include each buyer's ``count`` best.
+    """Products that are sure to include each buyer's ``count`` best, with a ``merit`` that orders by score and item.
 
-    Products are cut into blocks, the longest factors first, and every buyer meets the first block. No score exceeds
-    the product of the two lengths, so a buyer goes on only to those blocks that could still match their last offer.
+    Products are put on shelves, the longest factors first, and every buyer visits the first shelf. No score exceeds
+    the product of the two lengths, so a buyer goes on only to those shelves that could still beat their last offer.
     """
     placed, _ = running_totals(products.selectExpr("*", _LENGTH), [F.desc("length"), "item"], {"place": F.lit(1)})
-    blocks = placed.withColumn("block", F.expr(f"(place - 1) div {PRODUCTS_PER_BLOCK}"))
-    tiled = buyers.selectExpr("*", _LENGTH, f"user div {BUYERS_PER_TILE} AS tile")
-    first = materialize(_best_in_blocks(tiled.selectExpr("*", "0L AS block"), blocks, count), "offers")
-    bars = first.groupBy("customer_unique_id").agg(F.expr(f"if(count(*) = {count}, min(score), NULL) AS bar"))
-    later = blocks.where("block > 0").groupBy("block").agg(F.max("length").alias("longest"))
-    in_reach = F.expr(f"bar IS NULL OR length * longest * {SCORE_UNITS} + 1 >= bar")
-    visits = tiled.join(bars, "customer_unique_id", "left").join(F.broadcast(later), in_reach)
-    return first.union(_best_in_blocks(visits, blocks, count))
-
-
-def _best_in_blocks(visits: DataFrame, blocks: DataFrame, count: int) -> DataFrame:
-    """For each visit of a buyer to a ``block``, the ``count`` best products there that the buyer lacks."""
-
-    def best(buyers: pd.DataFrame, products: pd.DataFrame) -> pd.DataFrame:
-        products, kept = products.sort_values("item"), min(count, len(products))
-        tastes, traits = (np.stack(side["factors"].to_numpy()).astype(float) for side in (buyers, products))
-        scores, owned = np.rint(tastes @ traits.T * SCORE_UNITS), buyers["items"].explode()
-        places = pd.Index(products["item"]).get_indexer(owned.astype(np.int64))
-        scores[owned.index[places >= 0], places[places >= 0]] = -np.inf
-        columns = np.argpartition(np.arange(len(products)) - scores * len(products), kept - 1)[:, :kept].ravel()
-        rows = np.repeat(np.arange(len(buyers)), kept)
-        offers = products[["product_id", "item"]].iloc[columns]
-        offers = offers.assign(customer_unique_id=buyers["customer_unique_id"].array[rows], score=scores[rows, columns])
-        return offers[np.isfinite(offers["score"])]
-
-    asked = visits.select("tile", "block", "customer_unique_id", "items", "factors")
-    shown = asked.selectExpr("tile AS for_tile", "block AS of_block").distinct()
-    shown = shown.join(blocks, F.expr("of_block = block")).select(*shown.columns, "product_id", "item", "factors")
-    meetings = asked.groupBy("tile", "block").cogroup(shown.groupBy("for_tile", "of_block"))
-    return meetings.applyInPandas(best, "customer_unique_id string, product_id string, item long, score double")
+    shelf = F.expr(f"(place - 1) div {PRODUCTS_PER_BLOCK * BLOCKS_PER_SHELF}")
+    shelves = materialize(placed.withColumn("shelf", shelf), "shelves")
+    everyone = buyers.selectExpr("*", "0L AS shelf", f"{NO_MERIT}L AS bar")
+    first = materialize(_best_on_shelves(everyone, _parties(everyone), shelves, count), "offers")
+    bars = first.where("is_last").selectExpr("user", "merit AS bar")
+    waiting = buyers.selectExpr("user", _LENGTH).join(bars, "user", "left")
+    waiting = waiting.withColumn("bar", F.coalesce("bar", F.lit(NO_MERIT)))
+    later = shelves.where("shelf > 0").groupBy("shelf")
+    later = later.agg(F.max("length").alias("longest"), F.min("item").alias("best_seller"))
+    highest_score = f"bigint(rint(length * longest * {SCORE_UNITS * LENGTH_SLACK}D))"
+    in_reach = F.expr(f"{highest_score} * {ITEM_SPAN} - best_seller > bar")
+    visits = materialize_if_any(waiting.join(F.broadcast(later), in_reach).select("user", "shelf", "bar"), "visits")
+    if visits is None:
+        return first
+    return first.union(_best_on_shelves(visits.join(buyers, "user"), _parties(visits), shelves, count))
+
+
+def _parties(visits: DataFrame) -> DataFrame:
+    """Into how many ``parties`` the visitors of each ``shelf`` are split: few, but enough to use every core."""
+    cores = visits.sparkSession.sparkContext.defaultParallelism
+    tiles = F.ceil(F.count("*") / BUYERS_PER_TILE)
+    parties = F.greatest(F.ceil(tiles / TILES_PER_PARTY), F.when(F.col("shelf") == 0, F.least(tiles, F.lit(cores))))
+    return F.broadcast(visits.groupBy("shelf").agg(parties.alias("parties")))
+
+
+def _best_on_shelves(visits: DataFrame, parties: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+    """For each visit of a buyer to a ``shelf``, the ``count`` best products there that they lack and that beat ``bar``.
+
+    A shelf is copied once for each party that visits it. Of a full ``count`` of offers, the worst ``is_last``.
+    """
+    shape = (BUYERS_PER_TILE, PRODUCTS_PER_BLOCK)
+
+    def best(buyers: pa.Table, products: pa.Table) -> pa.Table:
+        products, baskets = products.sort_by("place"), buyers["items"].combine_chunks()
+        sides = (buyers["factors"], products["factors"])
+        tastes, traits = (pc.list_flatten(side).to_numpy().reshape(len(side), -1) for side in sides)
+        items, bars = products["item"].combine_chunks(), buyers["bar"].to_numpy()
+        places = pc.index_in(baskets.flatten(), items)
+        owned = (pc.list_parent_indices(baskets).filter(places.is_valid()).to_numpy(), places.drop_null().to_numpy())
+        merits = best_merits(tastes, traits, items.to_numpy(), owned, bars, count, SCORE_UNITS, shape)
+        rows, ranks = np.nonzero(merits > bars[:, None])
+        found = merits[rows, ranks]
+        offers = {name: buyers[name].take(rows) for name in ("user", "customer_unique_id")}
+        offers["product_id"] = products["product_id"].take(pc.index_in(-found % ITEM_SPAN, items))
+        return pa.table({**offers, "merit": found, "is_last": ranks == 0})
+
+    asked = visits.join(parties, "shelf").selectExpr(
+        "shelf", "pmod(xxhash64(user), parties) AS party", "user", "customer_unique_id", "items", "factors", "bar"
+    )
+    shown = shelves.join(parties, "shelf").selectExpr(
+        "shelf AS of_shelf", "explode(sequence(0L, parties - 1)) AS for_party", "place", "product_id", "item", "factors"
+    )
+    meetings = asked.groupBy("shelf", "party").cogroup(shown.groupBy("of_shelf", "for_party"))
+    return meetings.applyInArrow(best, _OFFER)

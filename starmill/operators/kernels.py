@@ -1,4 +1,4 @@
-"""The two numeric steps that run on Arrow batches inside tasks.
+"""The numeric steps that run on Arrow batches inside tasks.
 
 They travel with the tasks that use them, so executors need numpy and pandas but not this library.
 """
@@ -14,6 +14,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Enough to shrink an ellipse from the size of the globe to the precision of a double.
 MAX_CUTS = 400
 
+# A merit is ``score * ITEM_SPAN - item``: one whole number that prefers the higher score and then the lower item.
+ITEM_SPAN = 2**31
+NO_MERIT = -(2**62)
+
+# Widens a bound on a dot product by far more than rounding can add to the product itself.
+LENGTH_SLACK = 1 + 1e-9
+
 
 def local_roots(links: pd.DataFrame, seed: int) -> pd.DataFrame:
     """For each node in a batch of links ``a``-``b``, the node of lowest seeded hash that the batch connects it to."""
@@ -64,5 +71,44 @@ def weighted_medians(
     return best, lower
 
 
+def best_merits(
+    tastes: np.ndarray,
+    traits: np.ndarray,
+    items: np.ndarray,
+    excluded: tuple[np.ndarray, np.ndarray],
+    bars: np.ndarray,
+    count: int,
+    units: int,
+    shape: tuple[int, int],
+) -> np.ndarray:
+    """For each row of ``tastes``, its ``count`` highest merits among ``traits``, lowest first, none below its bar.
+
+    A score is a dot product in whole ``units``, and ``excluded`` lists the rows and columns that get none. Scores are
+    computed in pieces of the given ``shape``. A row skips those whose vectors are too short to improve on what it has,
+    so the longest traits should come first.
+    """
+    tastes, traits, (height, width) = tastes.astype(float), traits.astype(float), shape
+    reach = np.linalg.norm(tastes, axis=1) * units * LENGTH_SLACK
+    best = np.repeat(bars[:, None], count, axis=1)
+    for start in range(0, len(traits), width):
+        block, numbers = traits[start : start + width], items[start : start + width]
+        bounds = _merits(reach * np.linalg.norm(block, axis=1).max(), numbers.min())
+        hopeful = np.flatnonzero(bounds > best[:, 0])
+        owners, columns = (side[excluded[1] // width == start // width] for side in excluded)
+        for first in range(0, len(hopeful), height):
+            rows = hopeful[first : first + height]
+            products, among = tastes[rows] @ block.T, np.isin(owners, rows)
+            products[np.searchsorted(rows, owners[among]), columns[among] - start] = NO_MERIT / ITEM_SPAN / units
+            gains = _merits(products.max(axis=1) * units, numbers.min()) > best[rows, 0]
+            merits = np.hstack([best[rows[gains]], _merits(products[gains] * units, numbers)])
+            merits.partition(-count)
+            best[rows[gains]] = merits[:, -count:]
+    return best
+
+
+def _merits(scores: np.ndarray, items: np.ndarray) -> np.ndarray:
+    return np.rint(scores).astype(np.int64) * ITEM_SPAN - items
+
+
 def _ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
     return np.divide(numerator, denominator, out=np.zeros_like(numerator), where=denominator > 0)

@@ -21,6 +21,7 @@ from tests.support.awkward import awkward_extract
 from tests.support.compare import rows_of, stated_rows
 from tests.support.extracts import write_extract
 from tests.support.geometry import least_mean_distance, mean_distance
+from tests.support.traffic import shuffled_bytes
 
 BEFORE_ANY_DATA = date(2000, 1, 1)
 
@@ -213,6 +214,26 @@ def test_recommendations_agree_with_scoring_every_product(
     assert rows_of(recommend_products(spark, data_dir, count=count)) == expected
 
 
+def test_recommendations_do_not_depend_on_how_products_are_shelved(spark, sample_dir, monkeypatch):
+    on_one_shelf = rows_of(recommend_products(spark, sample_dir))
+    for name, size in {"BUYERS_PER_TILE": 200, "TILES_PER_PARTY": 3, "PRODUCTS_PER_BLOCK": 5}.items():
+        monkeypatch.setattr(recommendations, name, size)
+    monkeypatch.setattr(recommendations, "BLOCKS_PER_SHELF", 2)
+    assert rows_of(recommend_products(spark, sample_dir)) == on_one_shelf
+
+
+def test_factors_are_not_shuffled_for_every_block_that_a_buyer_has_to_score(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "PRODUCTS_PER_BLOCK", 16)
+    monkeypatch.setattr(recommendations, "BUYERS_PER_TILE", 500)
+    # Vectors of one length in random directions, so that no block can be skipped.
+    vector = "transform(sequence(1, 64), axis -> if(hash(id, axis) > 0, 0.1F, -0.1F)) AS factors"
+    buyers = spark.range(1000, 3000).selectExpr("id AS user", "string(id) AS customer_unique_id", vector)
+    buyers = buyers.selectExpr("*", "array(1L) AS items")
+    products = spark.range(1, 501).selectExpr("id AS item", "string(id) AS product_id", vector)
+    moved = shuffled_bytes(spark, lambda: recommendations._offers(buyers, products, 2).collect())
+    assert moved < 2 * 2500 * 64 * 4
+
+
 def test_products_bought_together_are_recommended_although_their_buyers_all_own_a_best_seller(spark, tmp_path):
     baskets = [["hot", "a"], ["hot", "c"], *[["hot", "a", "b"], ["hot", "c", "d"]] * 20, *[["hot", "other"]] * 60]
     customers, orders, lines = [], [], []
