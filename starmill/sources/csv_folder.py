@@ -35,6 +35,8 @@ MAX_BROADCAST_FILES = 1_000_000
 
 MAX_WHOLE_FILE_BYTES = 2**25
 
+PATHS_PER_TASK = 2**15
+
 # What the first pass calls the files that Spark's reader cannot take.
 _SMALL_IRREGULAR, _LARGE_IRREGULAR = _IRREGULAR = ("small_irregular", "large_irregular")
 
@@ -209,8 +211,15 @@ class SourceFiles:
 
 
 def list_files(scan: DataFrame) -> DataFrame:
-    """Each ``file`` with its ``path``, from the list that Spark has made. A scan would pass over those of no length."""
-    paths = small_table(scan.sparkSession, zip(scan.inputFiles()), {"path": TEXT})
+    """Each ``file`` with its ``path``, from the list that Spark has made. A scan would pass over those of no length.
+
+    The list stays in the JVM: Python's ``inputFiles`` would fetch it with a round trip for every path.
+    """
+    spark = scan.sparkSession
+    listed = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    spread = spark._jsc.sc().parallelize(listed, listed.length() // PATHS_PER_TASK + 1, as_text.clsTag())
+    paths = DataFrame(spark._jsparkSession.createDataset(spread, as_text).toDF(), spark).toDF("path")
     return paths.selectExpr("xxhash64(replace(path, ':///', ':/')) AS file", "path")
 
 

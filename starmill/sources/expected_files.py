@@ -15,6 +15,7 @@ from starmill.operators.frames import conform, union_all
 from starmill.operators.integrity import require_key
 from starmill.operators.joins import lookup
 from starmill.schema import SOURCES, TEXT, WHOLE, ddl
+from starmill.session import changed_settings
 from starmill.sources import csv_folder, landing
 from starmill.sources.csv_folder import SourceFiles, list_files, with_files
 from starmill.sources.extract import Extract, UnusableExtract
@@ -24,6 +25,10 @@ from starmill.storage.parquet import read_parts, write_split
 EXPECTED_COLUMNS = {"file_seq": WHOLE, "source_name": TEXT, "file_name": TEXT}
 REPORT_COLUMNS = {**EXPECTED_COLUMNS, "status": TEXT, "record_count": WHOLE}
 
+# Spark packs files into tasks as if each had 4 MB more than it has. A task would get only a few tiny files, and write
+# as many tiny files for later steps to read. With this, tasks and their output follow the folder's bytes.
+PACK_SMALL_FILES = {"spark.sql.files.openCostInBytes": "8k"}
+
 _SIZES = _NO_BYTES, _SMALL, _LARGE = ("no_bytes", "small", "large")
 _FILE = "xxhash64(_metadata.file_path) AS file"
 _ROW_SEQ = "struct<file_seq: bigint, place: decimal(38)>"
@@ -53,7 +58,8 @@ def read_expected_files(folder: str, expected: DataFrame, work: str) -> Expected
     spark, expected = expected.sparkSession, conform(expected, EXPECTED_COLUMNS)
     require_key(expected, ["file_seq"])
     located = _locate(folder, expected)
-    parts = write_split(located, f"{work}/listed", "size", _SIZES)
+    with changed_settings(spark, PACK_SMALL_FILES):
+        parts = write_split(located, f"{work}/listed", "size", _SIZES)
     files = {size: read_parts(spark, [parts[size]], dict(located.drop("size").dtypes)) for size in _SIZES}
 
     scan = spark.read.text(literal_path(folder), wholetext=True, recursiveFileLookup=True)
@@ -66,7 +72,9 @@ def read_expected_files(folder: str, expected: DataFrame, work: str) -> Expected
     large_paths = _paths_by_source(files[_LARGE])
     if strays := large_paths.pop(None, None):
         contents.append(_with_any_line(strays, files[_LARGE]))
-    small = landing.unpack(conform(union_all(contents, fill_missing=True), landing.LANDING_COLUMNS), f"{work}/records")
+    landed = conform(union_all(contents, fill_missing=True), landing.LANDING_COLUMNS)
+    with changed_settings(spark, PACK_SMALL_FILES):
+        small = landing.unpack(landed, f"{work}/records")
 
     row_seq = F.col("row_seq").cast(_ROW_SEQ)
     extract = {name: rows.withColumn("row_seq", row_seq) for name, rows in small.extract().items()}

@@ -6,7 +6,7 @@ from starmill.operators.frames import small_table
 from starmill.operators.integrity import ConstraintViolation
 from starmill.schema import DIM_SELLERS, SELLERS
 from starmill.sources import csv_folder
-from starmill.sources.expected_files import EXPECTED_COLUMNS
+from starmill.sources.expected_files import EXPECTED_COLUMNS, read_expected_files
 from starmill.sources.extract import UnusableExtract
 from starmill.sources.landing import LANDING_TABLE
 from starmill.warehouse import loader
@@ -65,3 +65,16 @@ def test_a_wrong_folder_a_repeated_number_and_a_strict_load_with_a_missing_file_
     with pytest.raises(UnusableExtract, match="1 files are missing"):
         load_expected_files(str(tmp_path), expected, location, LoadOptions(strict=True))
     assert rows_of(Warehouse(spark, location).read(FILE_REPORT).select("path", "status")) == [("a", "missing")]
+
+
+def test_tiny_files_are_shared_among_tasks_by_their_bytes_and_not_by_their_number(spark, tmp_path, settings):
+    settings({"spark.sql.files.minPartitionNum": 2, "spark.sql.files.openCostInBytes": "4m"})
+    folder, work, numbers = tmp_path / "drop", tmp_path / "work", range(640)
+    folder.mkdir()
+    for number in numbers:
+        (folder / f"{number}.csv").write_text(f"{','.join(SELLERS.columns)}\ns{number}")
+    expected = small_table(spark, [(number, "sellers", f"{number}.csv") for number in numbers], EXPECTED_COLUMNS)
+    files = read_expected_files(str(folder), expected, str(work))
+    assert rows_of(files.extract["sellers"].select("row_seq.file_seq", "seller_id")) == [(n, f"s{n}") for n in numbers]
+    assert 0 < len(list(work.glob("records/part=sellers/*.parquet"))) <= 3
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == "4m"
