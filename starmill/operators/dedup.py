@@ -1,11 +1,14 @@
 """De-duplication in a stated order."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmill.operators.joins import broadcast_if_few, by_key_hash
+
 Order = Sequence[Column | str]
+KeepFirst = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 ARRIVAL: Order = ("row_seq",)
 EARLIEST_LOAD: Order = ("load_no", "row_seq")
@@ -29,3 +32,16 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Order = ARRIVAL) -> DataFrame:
     """The whole first row of each key. Null keys count as one key."""
     return top_per_group(rows, keys, order, 1, "_place").drop("_place")
+
+
+def keep_first_in_place(rows: DataFrame, keys: Sequence[str], order: Order = ARRIVAL) -> DataFrame:
+    """The same rows as ``keep_first``, shuffling only the keys' hashes and the rows whose hash occurs twice or more.
+
+    The rows are read several times, so they should be stored. If too many keys repeat, all rows are shuffled.
+    """
+    counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    repeated = broadcast_if_few(counts.where("count > 1").select("key_hash"))
+    if repeated is None:
+        return keep_first(rows, keys, order)
+    firsts = keep_first(by_key_hash(rows, keys, repeated), keys, order)
+    return by_key_hash(rows, keys, repeated, "anti").unionByName(firsts)

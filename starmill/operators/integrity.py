@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from starmill.operators.joins import lookup
+from starmill.operators.joins import broadcast_if_few, lookup
 from starmill.operators.nulls import all_known
 
 
@@ -24,6 +25,18 @@ def flag_known(rows: DataFrame, parent: DataFrame, key: str, flag: str, carry: S
     return lookup(rows, parent.selectExpr(key, f"true AS {flag}", *carry), key)
 
 
+def flag_known_in_place(rows: DataFrame, parent: DataFrame, key: str, flag: str, origin: DataFrame) -> DataFrame:
+    """The same ``flag`` as ``flag_known`` adds, for rows whose keys all occur in the stored table ``origin``.
+
+    Only keys are shuffled, and those that the parent lacks are broadcast. If they are too many, the rows are joined.
+    """
+    missing = broadcast_if_few(origin.select(key).where(all_known([key])).distinct().join(parent, key, "anti"))
+    if missing is None:
+        return flag_known(rows, parent, key, flag)
+    is_known = all_known([key]) & F.isnull("_is_missing")
+    return flag_known(rows, missing, key, "_is_missing").withColumn(flag, F.when(is_known, True)).drop("_is_missing")
+
+
 def missing_parents(children: DataFrame, parents: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """One row per non-null key that no parent has, with aggregates over the children that use it.
 

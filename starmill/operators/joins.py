@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from starmill.storage.scratch import materialize
+
 # Keys are broadcast as 64-bit hashes, so their number bounds the size however long they are.
 MAX_BROADCAST_KEYS = 2**23
 
@@ -13,6 +15,13 @@ MAX_BROADCAST_KEYS = 2**23
 MIN_ROWS_TO_NARROW = 1_000_000
 MIN_NARROWING_FACTOR = 10
 
+# From this many rows on, it pays to find the few keys that need attention first, and to leave the other rows in place.
+MIN_ROWS_TO_SIFT = 100_000
+
+# A key counts with its length as text and with what a hash table adds.
+MAX_BROADCAST_BYTES = 2**27
+BYTES_PER_ENTRY = 32
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", null_safe: bool = False
@@ -38,6 +47,23 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how).drop(*renamed.values())
 
 
+def worth_sifting(row_count: int) -> bool:
+    return row_count >= MIN_ROWS_TO_SIFT
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame | None:
+    """A table of one column, computed once and marked for broadcasting; None if it turns out too large for that."""
+    observation = Observation()
+    size = F.sum(F.octet_length(keys[0].cast("string")) + BYTES_PER_ENTRY).alias("size")
+    stored = materialize(keys.hint("rebalance").observe(observation, size), "keys")
+    return F.broadcast(stored) if (observation.get["size"] or 0) <= MAX_BROADCAST_BYTES else None
+
+
+def by_key_hash(rows: DataFrame, keys: Sequence[str], hashes: DataFrame, how: str = "semi") -> DataFrame:
+    """The rows for which the ``xxhash64`` of the keys is among the ``hashes``; with ``anti``, all the others."""
+    return rows.join(hashes.toDF("_key_hash"), F.xxhash64(*keys) == F.col("_key_hash"), how)
+
+
 class KeyFilter:
     """The ``keys`` of some ``rows`` that are about to be joined to tables that may be far larger.
 

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from starmill.operators.dedup import Order, keep_first
 from starmill.operators.frames import conform
 from starmill.operators.integrity import require_key
+from starmill.operators.joins import lookup
+from starmill.schema import REAL, TEXT, TIME, WHOLE
 
 INSERTED, UPDATED, UNCHANGED, REJECTED = "inserted", "updated", "unchanged", "rejected"
 
+# The types whose text tells all their values apart.
+_DIGESTED_TYPES = {TEXT, WHOLE, REAL, TIME, "int", "boolean", "date"}
+_DIGEST_BYTES = 16
+
 
 def match_stored(incoming: DataFrame, target: DataFrame, keys: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
     """Add the struct ``stored``: the ``columns`` of the target's row with the same key, null if the key is new.
@@ -59,11 +65,34 @@ def upsert(
     return retain_stored(planned, retained).select(*target.columns).unionByName(untouched)
 
 
+def changed_key_hashes(
+    incoming: DataFrame, target: DataFrame, keys: Sequence[str], columns: Sequence[str] = ()
+) -> DataFrame:
+    """The ``xxhash64`` of the key of each incoming row that is new, or differs from the stored one in the columns."""
+    fingerprint = _fingerprint(incoming, target, [*keys, *columns]).alias("fingerprint")
+    arrived = incoming.select(fingerprint, F.xxhash64(*keys).alias("key_hash"))
+    return lookup(arrived, target.select(fingerprint), "fingerprint", "anti").select("key_hash")
+
+
 def compare_versions(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: the ``row_count`` of a table's later version, and the ``changed_rows`` added, removed or altered."""
-    old, new = (
-        rows.select(*keys, F.struct(*before.columns).alias(name)) for name, rows in (("old", before), ("new", after))
-    )
+    fingerprint = _fingerprint(before, after, [name for name in before.columns if name not in keys])
+    old, new = (rows.select(*keys, fingerprint.alias(name)) for name, rows in (("old", before), ("new", after)))
     return old.join(new, list(keys), "full").agg(
         F.count("new").alias("row_count"), F.count_if(~F.equal_null("old", "new")).alias("changed_rows")
     )
+
+
+def _fingerprint(one: DataFrame, other: DataFrame, columns: Sequence[str]) -> Column:
+    """A short stand-in for the columns, by which rows of two tables are compared without shuffling them whole.
+
+    It holds 128 bits of the SHA-256 of the plain values, each preceded by its length, and any others as they are.
+    """
+    types = dict(set(one.dtypes) & set(other.dtypes))
+    plain = [name for name in columns if types.get(name) in _DIGESTED_TYPES]
+    # Adding zero turns -0.0 into 0.0, which it equals.
+    texts = ((F.col(name) + 0.0 if types[name] == REAL else F.col(name)).cast(TEXT) for name in plain)
+    fields = (F.concat_ws(":", F.octet_length(text).cast(TEXT), text) for text in texts)
+    digest = F.unhex(F.substring(F.sha2(F.concat_ws(",", *fields), 256), 1, 2 * _DIGEST_BYTES))
+    others = [name for name in columns if name not in plain]
+    return F.struct(digest.alias("_digest"), *others) if others else digest

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from starmill import schema
 from starmill.functions.text import trim_lower
 from starmill.functions.times import date_key, day_of, is_weekend
-from starmill.operators.dedup import keep_first
+from starmill.operators.dedup import keep_first, keep_first_in_place
 from starmill.operators.frames import conform
 from starmill.operators.integrity import flag_known
-from starmill.operators.joins import lookup
+from starmill.operators.joins import lookup, worth_sifting
 from starmill.operators.nulls import all_known
 from starmill.plans import cleaning
 from starmill.schema import Source, Table
@@ -32,6 +32,9 @@ _CLEANERS = {
     schema.SELLERS: cleaning.sellers,
 }
 
+# The sources that grow with every order and lose their repeats in cleaning.
+_BULKY = (schema.CUSTOMERS, schema.ORDER_REVIEWS, schema.ORDERS)
+
 
 @dataclass(frozen=True)
 class ModelOptions:
@@ -56,12 +59,19 @@ def sources_of(tables: Iterable[Table], options: ModelOptions = DEFAULT_OPTIONS)
     return [source for source in schema.SOURCES.values() if source in needed]
 
 
-def clean_source(extract: Extract, source: Source, options: ModelOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """The cleaned rows of a source, with products translated."""
+def clean_source(
+    extract: Extract, source: Source, options: ModelOptions = DEFAULT_OPTIONS, sift: bool = False
+) -> DataFrame:
+    """The cleaned rows of a source, with products translated.
+
+    With ``sift``, a large source is searched for repeated keys at once, so that its other rows need no shuffle.
+    """
     raw = extract[source.name]
     if options.numeric_zips:
         zips = [column for column in source.columns if column.endswith("_zip_code_prefix")]
         raw = raw.withColumns({column: F.regexp_replace(column, r"\A0+(?=\d+\z)", "") for column in zips})
+    if sift and source in _BULKY and worth_sifting(raw.count()):
+        return _CLEANERS[source](raw, first=keep_first_in_place)
     if source is not schema.PRODUCTS:
         return _CLEANERS[source](raw)
     products = cleaning.products(raw, options.imputation)

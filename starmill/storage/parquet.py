@@ -21,6 +21,9 @@ class Part:
 NO_ROWS = Part("", 0)
 DROPPED = "dropped"
 
+# Ids and free text have few long repeats, so Spark's default codec, which finds nothing else, leaves them almost whole.
+DENSE_CODEC = "zstd"
+
 
 def read_parts(spark: SparkSession, parts: Iterable[Part], columns: Columns, partitioned: bool = False) -> DataFrame:
     """The rows of any number of folders. Spark finds the partitions of only one ``partitioned`` folder at a time."""
@@ -32,11 +35,11 @@ def read_parts(spark: SparkSession, parts: Iterable[Part], columns: Columns, par
     return reader.parquet(*folders, recursiveFileLookup=True)
 
 
-def write_part(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> Part:
-    """Write a new folder."""
+def write_part(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), codec: str | None = None) -> Part:
+    """Write a new folder, by default with the session's ``codec``."""
     observation = Observation()
     counted = _gathered(rows, partition_by).observe(observation, F.expr("count(*) AS written"))
-    counted.write.partitionBy(*partition_by).parquet(folder)
+    counted.write.partitionBy(*partition_by).parquet(folder, compression=codec)
     return Part(folder, observation.get["written"])
 
 
@@ -48,7 +51,12 @@ def observe_counts(rows: DataFrame, by: str, labels: Iterable[str]) -> tuple[Dat
 
 
 def write_split(
-    rows: DataFrame, folder: str, by: str, labels: Iterable[str], partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    folder: str,
+    by: str,
+    labels: Iterable[str],
+    partition_by: Sequence[str] = (),
+    codec: str | None = None,
 ) -> dict[str, Part]:
     """Send each row to the subfolder of its label in the column ``by``, computing the rows only once.
 
@@ -56,7 +64,7 @@ def write_split(
     """
     labelled = _gathered(rows, partition_by).withColumn(by, F.coalesce(by, F.lit(DROPPED)))
     counted, observation = observe_counts(labelled, by, [*labels, DROPPED])
-    counted.where(f"{by} != '{DROPPED}'").write.partitionBy(by, *partition_by).parquet(folder)
+    counted.where(f"{by} != '{DROPPED}'").write.partitionBy(by, *partition_by).parquet(folder, compression=codec)
     return {label: Part(f"{folder}/{by}={label}", count) for label, count in observation.get.items()}
 
 

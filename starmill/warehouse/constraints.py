@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.frames import union_all
-from starmill.operators.integrity import flag_known
+from starmill.operators.integrity import flag_known, flag_known_in_place
 from starmill.operators.joins import KeyFilter
 from starmill.operators.nulls import all_known
 from starmill.operators.upsert import differs_from_stored, match_stored
@@ -18,15 +18,22 @@ from starmill.storage.store import TableStore
 FAULT_COLUMNS = {"load_no": WHOLE, "table_name": TEXT, "reason": TEXT, "record": TEXT}
 
 
-def with_reason(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
+def with_reason(
+    rows: DataFrame, table: Table, parents: Mapping[str, DataFrame], origin: DataFrame | None = None
+) -> DataFrame:
     """Add ``reason``, the first of the table's constraints that a row breaks, or null.
 
     ``parents`` has for each foreign key the distinct values that exist; any further columns of theirs are added to
-    the rows. If the table has fixed columns, the rows must have been matched with the stored ones.
+    the rows. If the table has fixed columns, the rows must have been matched with the stored ones. Given the stored
+    ``origin`` of the rows, they are not shuffled for a parent that adds no columns.
     """
     reasons = [_null_reason(table.required)]
     for column, parent in parents.items():
-        rows = flag_known(rows, parent, column, f"_has_{column}", [name for name in parent.columns if name != column])
+        carried = [name for name in parent.columns if name != column]
+        if origin is None or carried:
+            rows = flag_known(rows, parent, column, f"_has_{column}", carried)
+        else:
+            rows = flag_known_in_place(rows, parent, column, f"_has_{column}", origin)
         reasons.append(F.when(F.expr(f"{column} IS NOT NULL AND _has_{column} IS NULL"), f"unknown_{column}"))
     for column in table.fixed:
         reasons.append(F.when(F.isnotnull("stored") & differs_from_stored([column]), f"changed_{column}"))

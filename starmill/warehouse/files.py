@@ -13,7 +13,7 @@ from starmill.sources.expected_files import read_expected_files
 from starmill.sources.extract import Extract, UnusableExtract
 from starmill.sources.landing import LANDING_TABLE, REPORT_COLUMNS, read_landing, unpack
 from starmill.storage.filesystem import FileSystem
-from starmill.storage.parquet import read_parts, write_part
+from starmill.storage.parquet import DENSE_CODEC, read_parts, write_part
 from starmill.storage.scratch import working_folder
 from starmill.warehouse.loader import DEFAULT_LOAD, LoadOptions, Warehouse
 
@@ -87,7 +87,7 @@ def _stored(spark: SparkSession, extract: Extract, folder: str) -> Extract:
     """A typed copy, so that the text is parsed once however many steps of the load read it."""
 
     def copy(name: str, rows: DataFrame) -> DataFrame:
-        return read_parts(spark, [write_part(rows, f"{folder}/{name}")], dict(rows.dtypes))
+        return read_parts(spark, [write_part(rows, f"{folder}/{name}", codec=DENSE_CODEC)], dict(rows.dtypes))
 
     return dict(zip(extract, run_together(spark, (partial(copy, *source) for source in extract.items())), strict=True))
 

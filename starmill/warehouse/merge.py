@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.times import date_key, is_one_of_days, month_start
-from starmill.operators.dedup import keep_first
-from starmill.operators.joins import KeyFilter
+from starmill.operators.dedup import keep_first, keep_first_in_place
+from starmill.operators.joins import MIN_NARROWING_FACTOR, KeyFilter, broadcast_if_few, by_key_hash, worth_sifting
 from starmill.operators.nulls import all_known
 from starmill.operators.upsert import (
     INSERTED,
     REJECTED,
     UNCHANGED,
     UPDATED,
+    changed_key_hashes,
     differs_from_stored,
     match_stored,
     merge_outcome,
@@ -38,26 +39,46 @@ def merge_table(store: TableStore, table: Table, load_no: int) -> dict[str, Part
     """
     if not store.row_count(table.staging):
         return dict.fromkeys([INSERTED, UPDATED, UNCHANGED, REJECTED], NO_ROWS)
-    staged = store.read(table.staging)
-    candidates = staged.where(all_known(table.key))
-    if not table.staged_once:
-        candidates = keep_first(candidates, table.key)
+    staged, size = store.read(table.staging).where(all_known(table.key)), store.row_count(table.staging)
     target = store.read(draft_of(table.name), KeyFilter(staged, table.key))
+    # A load that is too large to narrow the table by its keys is narrowed to the keys that it may change.
+    if worth_sifting(size) and 0 < store.row_count(draft_of(table.name)) < size * MIN_NARROWING_FACTOR:
+        changed = broadcast_if_few(changed_key_hashes(staged, target, table.key, _compared(table)))
+        if changed is not None:
+            rest, target = (by_key_hash(rows, table.key, changed) for rows in (staged, target))
+            parts = _merge_rows(store, table, rest, rest.count(), target, load_no)
+            written = sum(parts[outcome].rows for outcome in (INSERTED, UPDATED, REJECTED))
+            return parts | {UNCHANGED: Part("", _candidates(table, staged, size).count() - written)}
+    return _merge_rows(store, table, staged, size, target, load_no)
+
+
+def _compared(table: Table) -> list[str]:
+    """The columns in which a row must equal the stored one to be passed over for certain."""
+    return [name for name in table.columns if table.updates and name not in table.key]
+
+
+def _candidates(table: Table, staged: DataFrame, size: int) -> DataFrame:
+    if table.staged_once:
+        return staged
+    return (keep_first_in_place if worth_sifting(size) else keep_first)(staged, table.key)
+
+
+def _merge_rows(
+    store: TableStore, table: Table, staged: DataFrame, size: int, target: DataFrame, load_no: int
+) -> dict[str, Part]:
+    candidates, origin = _candidates(table, staged, size), staged if worth_sifting(size) else None
     parents = _parents(store, table, staged)
     if table is FACT_ORDER_ITEMS:
-        return _merge_lines(store, candidates, target, parents, load_no)
-    compared = [name for name in table.columns if table.updates and name not in table.key]
-    matched = match_stored(candidates, target, table.key, compared)
-    return _write(store, table, with_reason(matched, table, parents), load_no)
+        lines = with_reason(candidates.drop("order_purchase_timestamp"), table, parents, origin)
+        return _merge_lines(store, lines, target, load_no)
+    matched = match_stored(candidates, target, table.key, _compared(table))
+    return _write(store, table, with_reason(matched, table, parents, origin), load_no)
 
 
-def _merge_lines(
-    store: TableStore, lines: DataFrame, fact: DataFrame, parents: dict[str, DataFrame], load_no: int
-) -> dict[str, Part]:
+def _merge_lines(store: TableStore, lines: DataFrame, fact: DataFrame, load_no: int) -> dict[str, Part]:
     """A line is dated by its stored order, whose purchase time never changes, so only that month can hold it."""
     table, bought = FACT_ORDER_ITEMS, "order_purchase_timestamp"
-    dates = {"date_key": date_key(bought), PURCHASE_MONTH: month_start(bought)}
-    dated, months = with_reason(lines.drop(bought), table, parents).withColumns(dates), []
+    dated, months = lines.withColumns({"date_key": date_key(bought), PURCHASE_MONTH: month_start(bought)}), []
     try:
         if store.row_count(draft_of(table.name)):
             months = [month for (month,) in dated.persist().select(PURCHASE_MONTH).distinct().collect()]

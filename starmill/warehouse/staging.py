@@ -63,7 +63,7 @@ def write_staging(
         return store.append(table.staging, rows)
 
     def stage_source(table: Table) -> DataFrame:
-        return append(table, models.clean_source(extract, table.source, options))
+        return append(table, models.clean_source(extract, table.source, options, sift=True))
 
     def stage_derived(table: Table, orders: DataFrame) -> None:
         append(table, from_orders[table](orders))
