@@ -7,6 +7,16 @@ from pyspark.sql import SparkSession
 
 
 def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteBytes() for stage in _stages(spark, action))
+
+
+def moved_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """All that the action shuffles, spills and writes."""
+    stages = _stages(spark, action)
+    return sum(stage.shuffleWriteBytes() + stage.diskBytesSpilled() + stage.outputBytes() for stage in stages)
+
+
+def _stages(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -17,4 +27,4 @@ def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     # Spark soon forgets the stages that it skipped.
-    return sum(metrics.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages if tracker.getStageInfo(stage))
+    return [metrics.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
