@@ -9,7 +9,9 @@ from starmill.operators.dedup import Order, keep_first
 from starmill.operators.frames import conform
 from starmill.operators.integrity import require_key
 from starmill.operators.joins import lookup
+from starmill.operators.nulls import all_known
 from starmill.schema import REAL, TEXT, TIME, WHOLE
+from starmill.storage.scratch import materialize
 
 INSERTED, UPDATED, UNCHANGED, REJECTED = "inserted", "updated", "unchanged", "rejected"
 
@@ -17,6 +19,9 @@ INSERTED, UPDATED, UNCHANGED, REJECTED = "inserted", "updated", "unchanged", "re
 _DIGESTED_TYPES = {TEXT, WHOLE, REAL, TIME, "int", "boolean", "date"}
 _DIGEST_BYTES = 16
 
+# In summing up a table, a task shuffles at most one short row for each bucket, however many rows it reads.
+_BUCKETS = 1024
+
 
 def match_stored(incoming: DataFrame, target: DataFrame, keys: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
     """Add the struct ``stored``: the ``columns`` of the target's row with the same key, null if the key is new.
@@ -74,8 +79,35 @@ def changed_key_hashes(
     return lookup(arrived, target.select(fingerprint), "fingerprint", "anti").select("key_hash")
 
 
-def compare_versions(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row: the ``row_count`` of a table's later version, and the ``changed_rows`` added, removed or altered."""
+def compare_versions(before: DataFrame, after: DataFrame, keys: Sequence[str], unique_keys: bool = False) -> DataFrame:
+    """One row: the ``row_count`` of a table's later version, and the ``changed_rows`` added, removed or altered.
+
+    If the table is known to have ``unique_keys``, the digests of all its rows are summed at once in buckets of keys.
+    Only the buckets in which the versions disagree are then read again and joined, so the versions should be stored.
+    """
+    if not unique_keys or _digested(before, after, before.columns) != before.columns:
+        return _compare_rows(before, after, keys)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+    buckets = materialize(_compare_buckets(before, after, keys, bucket), "buckets")
+    disputed = F.broadcast(buckets.where("NOT agrees").select("_bucket"))
+    rest = (rows.join(disputed, bucket == F.col("_bucket"), "semi") for rows in (before, after))
+    counts = _compare_rows(*rest, keys).union(buckets.where("agrees").select("row_count", F.lit(0)))
+    return counts.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns))
+
+
+def _compare_buckets(before: DataFrame, after: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
+    """Each bucket's later ``row_count``, and whether it ``agrees`` in both versions. A null key matches nothing."""
+    digest = F.hex(_fingerprint(before, after, before.columns)).alias("digest")
+    marks = (bucket.alias("_bucket"), all_known(keys).alias("has_key"), digest)
+    old, new = (rows.select(*marks, F.lit(sign).alias("sign")) for sign, rows in ((-1, before), (1, after)))
+    # Taken 32 bits at a time, the digests of billions of rows can be summed without overflow.
+    words = (F.conv(F.substring("digest", at, 8), 16, 10).cast(WHOLE) for at in range(1, 2 * _DIGEST_BYTES, 8))
+    balanced = (F.sum(F.col("sign") * word) == 0 for word in (F.lit(1), *words))
+    agrees = F.least(F.every("has_key"), *balanced).alias("agrees")
+    return old.union(new).groupBy("_bucket").agg(F.count_if(F.col("sign") > 0).alias("row_count"), agrees)
+
+
+def _compare_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     fingerprint = _fingerprint(before, after, [name for name in before.columns if name not in keys])
     old, new = (rows.select(*keys, fingerprint.alias(name)) for name, rows in (("old", before), ("new", after)))
     return old.join(new, list(keys), "full").agg(
@@ -83,16 +115,23 @@ def compare_versions(before: DataFrame, after: DataFrame, keys: Sequence[str]) -
     )
 
 
+def _digested(one: DataFrame, other: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Those of the columns that have the same plain type in both tables."""
+    types = dict(set(one.dtypes) & set(other.dtypes))
+    return [name for name in columns if types.get(name) in _DIGESTED_TYPES]
+
+
 def _fingerprint(one: DataFrame, other: DataFrame, columns: Sequence[str]) -> Column:
     """A short stand-in for the columns, by which rows of two tables are compared without shuffling them whole.
 
     It holds 128 bits of the SHA-256 of the plain values, each preceded by its length, and any others as they are.
     """
-    types = dict(set(one.dtypes) & set(other.dtypes))
-    plain = [name for name in columns if types.get(name) in _DIGESTED_TYPES]
+    types, plain = dict(one.dtypes), _digested(one, other, columns)
     # Adding zero turns -0.0 into 0.0, which it equals.
     texts = ((F.col(name) + 0.0 if types[name] == REAL else F.col(name)).cast(TEXT) for name in plain)
     fields = (F.concat_ws(":", F.octet_length(text).cast(TEXT), text) for text in texts)
     digest = F.unhex(F.substring(F.sha2(F.concat_ws(",", *fields), 256), 1, 2 * _DIGEST_BYTES))
+    # Unless Spark sees that it cannot be null, a join computes every digest a second time, just to test that.
+    digest = F.coalesce(digest, F.lit(b""))
     others = [name for name in columns if name not in plain]
     return F.struct(digest.alias("_digest"), *others) if others else digest

@@ -6,9 +6,10 @@ import pytest
 
 from starmill.operators import joins
 from starmill.operators.dedup import keep_first, keep_first_in_place
+from starmill.operators.frames import small_table
 from starmill.operators.integrity import flag_known, flag_known_in_place
 from starmill.operators.upsert import compare_versions
-from starmill.schema import DIM_ORDERS, DIM_ORDERS_DETAILS, TABLES
+from starmill.schema import DIM_ORDERS, DIM_ORDERS_DETAILS, REAL, TABLES, TEXT
 from starmill.sources.extract import read_extract
 from starmill.warehouse.loader import AUDIT, QUARANTINE, LoadOptions, Warehouse
 from tests.support.compare import assert_same_table, rows_of
@@ -78,3 +79,32 @@ def test_versions_differ_by_their_values_and_not_by_their_spelling(spark):
     columns = "k long, a string, b string, x double, t timestamp_ntz, tags array<string>"
     before, after = (spark.createDataFrame([(k, *row) for k, row in enumerate(side)], columns) for side in zip(*pairs))
     assert rows_of(compare_versions(before, after, ["k"])) == [(6, 5)]
+
+
+def test_comparing_versions_shuffles_little_more_than_what_changed(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    size = 200_000
+    before = spark.range(0, size, numPartitions=2).selectExpr("md5(string(id)) AS k", "id AS v")
+    after = spark.range(1, size + 2, numPartitions=2).selectExpr("md5(string(id)) AS k", "nullif(id, 7) AS v")
+
+    def compare():
+        assert rows_of(compare_versions(before, after, ["k"], unique_keys=True)) == [(size + 1, 4)]
+
+    assert 0 < shuffled_bytes(spark, compare) < 4 * size
+
+
+@pytest.mark.parametrize(
+    "old, new, expected",
+    [
+        ([("a", 1.0), ("b", 2.0)], [("a", 2.0), ("b", 1.0)], (2, 2)),
+        ([("a", 0.0), ("b", float("nan")), ("c", None)], [("c", None), ("b", float("nan")), ("a", -0.0)], (3, 0)),
+        ([("a", 1.0), (None, 2.0)], [("a", 1.0), (None, 2.0)], (2, 2)),
+        ([("a", 1.0)], [], (0, 1)),
+        ([], [], (0, 0)),
+    ],
+)
+def test_rows_that_share_a_bucket_compare_as_they_do_one_by_one(spark, monkeypatch, old, new, expected):
+    monkeypatch.setattr("starmill.operators.upsert._BUCKETS", 1)
+    before, after = (small_table(spark, rows, {"k": TEXT, "v": REAL}) for rows in (old, new))
+    for unique_keys in (False, True):
+        assert rows_of(compare_versions(before, after, ["k"], unique_keys)) == [expected]
