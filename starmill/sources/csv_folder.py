@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill.concurrency import run_together
@@ -110,18 +110,21 @@ class SourceFiles:
         origin = F.sum("file_size").over(Window.partitionBy(F.isnull("file_size")).orderBy("path")) - F.col("file_size")
         # Spark's reader looks for the header in a file's first block only, and cuts overlong records short.
         suits_spark = F.expr(f"is_regular AND header_at.block = 0 AND NOT (overlong > 0 AND {self._options.salvage})")
-        kind = F.when(F.col("file_size") <= MAX_WHOLE_FILE_BYTES, _SMALL_IRREGULAR).otherwise(_LARGE_IRREGULAR)
+        kind = F.when(F.expr("file_size <= small_size"), _SMALL_IRREGULAR).otherwise(_LARGE_IRREGULAR)
         listed = list_files(scan).join(found, "file", "left").withColumn("origin", origin)
+        sizes = Observation()
+        listed = listed.withColumn("small_size", _small_size()).observe(sizes, F.min("small_size").alias("small"))
         files, counts = self._judge(listed, F.when(~suits_spark, kind))
         if counts[OK]:
             self._take(_of_files(self._parsed_by_spark(), files, OK, counts))
         if counts[_SMALL_IRREGULAR] or counts[_LARGE_IRREGULAR]:
-            files = files.where(~F.col("status").isin(*_IRREGULAR)).union(self._read_irregular(files, counts))
+            irregular = self._read_irregular(files, counts, sizes.get["small"])
+            files = files.where(~F.col("status").isin(*_IRREGULAR)).union(irregular)
         return conform(files, {"file": WHOLE, **REPORT_COLUMNS})
 
-    def _read_irregular(self, files: DataFrame, counts: Mapping[str, int]) -> DataFrame:
+    def _read_irregular(self, files: DataFrame, counts: Mapping[str, int], small_size: int) -> DataFrame:
         parts = []
-        is_small = F.col("_metadata.file_size") <= MAX_WHOLE_FILE_BYTES
+        is_small = F.col("_metadata.file_size") <= small_size
         for status, of_size, options, split in (
             (_SMALL_IRREGULAR, is_small, {"wholetext": True}, _records_of_whole_files),
             (_LARGE_IRREGULAR, ~is_small, {"lineSep": "\n"}, csv_lines.to_records),
@@ -150,12 +153,13 @@ class SourceFiles:
         tallies = records.groupBy("file", "block", "in_line", header).agg(
             *map(F.expr, ("min(place) AS place", "count(*) AS records", "count_if(text IS NULL) AS open_quotes")),
             F.count_if(self._is_overlong(text)).alias("overlong"),
+            F.sum(F.octet_length(text)).alias("text_size"),
             *(F.min(value).alias(name) for name, value in minima.items()),
         )
         return tallies.groupBy("file").agg(
             F.expr("min_by(header, struct(block, place, in_line)) AS header"),
             F.expr("min(struct(block, place, in_line)) AS header_at"),
-            *(F.expr(f"sum({name}) AS {name}") for name in ("records", "open_quotes", "overlong")),
+            *(F.expr(f"sum({name}) AS {name}") for name in ("records", "open_quotes", "overlong", "text_size")),
             *(F.expr(f"min({name}) AS {name}") for name in minima),
         )
 
@@ -238,6 +242,12 @@ def _matching_files(spark: SparkSession, pattern: str, source: Source, options:
     return files
 
 
+def _small_size() -> Column:
+    """The stored size up to which every file may be read whole. A compressed file has more text than its size tells."""
+    too_large = F.when(F.col("text_size") > MAX_WHOLE_FILE_BYTES, F.col("file_size"))
+    return F.least(F.min(too_large).over(Window.partitionBy(F.isnull("file_size"))) - 1, F.lit(MAX_WHOLE_FILE_BYTES))
+
+
 def _positioned(scan: DataFrame, *others: Column) -> DataFrame:
     return scan.select(*csv_lines.scan_position(), F.col("value").alias("text"), *others)
 

@@ -1,5 +1,6 @@
 """Reading and loading folders of CSV exports. The records, damaged ones included, are made up for the tests."""
 
+import gzip
 from datetime import datetime
 from pathlib import Path
 from random import Random
@@ -120,6 +121,19 @@ def test_records_and_their_order_survive_splitting_at_any_line(spark, folder, se
     assert records(spark, folder, "sellers", patterns={"sellers": "parts"}) == expected
 
 
+def test_a_compressed_file_is_read_whole_only_if_its_text_is_small(spark, tmp_path, monkeypatch):
+    limit, split_whole = 2000, csv_folder._records_of_whole_files
+    fits = f"assert_true(octet_length(text) <= {limit}) IS NULL"
+    monkeypatch.setattr(csv_folder, "MAX_WHOLE_FILE_BYTES", limit)
+    monkeypatch.setattr(csv_folder, "_records_of_whole_files", lambda files: split_whole(files.where(fits)))
+    cities, parts = ["São\nTel", "a line\n" * limit, "Fivan"], tmp_path / "sellers.csv"
+    parts.mkdir()
+    for part, city in enumerate(cities):
+        text = header("sellers") + f's{part},1,"{city}",KE\n'
+        assert (parts / f"{part}.csv.gz").write_bytes(gzip.compress(text.encode())) < limit
+    assert records(spark, tmp_path, "sellers") == [(f"s{part}", "1", city, "KE") for part, city in enumerate(cities)]
+
+
 @pytest.mark.parametrize("lines", [1, 200_000])
 def test_an_open_quote_spoils_its_file_at_any_size(spark, folder, settings, either_way, lines):
     settings({"spark.sql.files.maxPartitionBytes": 100_000})
