@@ -67,12 +67,14 @@ def by_key_hash(rows: DataFrame, keys: Sequence[str], hashes: DataFrame, how: st
 class KeyFilter:
     """The ``keys`` of some ``rows`` that are about to be joined to tables that may be far larger.
 
-    The rows are counted and read again, so they should be stored or cached.
+    The rows are read again, so they should be stored or cached. They are also counted, unless their ``size`` or an
+    upper bound of it is given.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], size: int | None = None):
         self._rows = rows
         self._keys = keys
+        self._size = size
 
     def narrow(self, table: DataFrame, table_rows: int) -> DataFrame:
         """Drop, while scanning, table rows that cannot match, so that a small load never shuffles a whole table.
@@ -89,4 +91,4 @@ class KeyFilter:
 
     @cached_property
     def _count(self) -> int:
-        return self._rows.count()
+        return self._rows.count() if self._size is None else self._size

@@ -1,14 +1,14 @@
 """Merging incoming rows into a keyed table."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmill.operators.dedup import Order, keep_first
 from starmill.operators.frames import conform
 from starmill.operators.integrity import require_key
-from starmill.operators.joins import lookup
 from starmill.operators.nulls import all_known
 from starmill.schema import REAL, TEXT, TIME, WHOLE
 from starmill.storage.scratch import materialize
@@ -23,6 +23,14 @@ _DIGEST_BYTES = 16
 _BUCKETS = 1024
 
 
+class Changes(NamedTuple):
+    """How incoming rows compare with stored ones. Those that agree in key and compared columns count as one."""
+
+    key_hashes: DataFrame
+    changed: int
+    unchanged: int
+
+
 def match_stored(incoming: DataFrame, target: DataFrame, keys: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
     """Add the struct ``stored``: the ``columns`` of the target's row with the same key, null if the key is new.
 
@@ -71,12 +79,22 @@ def upsert(
 
 
 def changed_key_hashes(
-    incoming: DataFrame, target: DataFrame, keys: Sequence[str], columns: Sequence[str] = ()
-) -> DataFrame:
-    """The ``xxhash64`` of the key of each incoming row that is new, or differs from the stored one in the columns."""
-    fingerprint = _fingerprint(incoming, target, [*keys, *columns]).alias("fingerprint")
-    arrived = incoming.select(fingerprint, F.xxhash64(*keys).alias("key_hash"))
-    return lookup(arrived, target.select(fingerprint), "fingerprint", "anti").select("key_hash")
+    incoming: DataFrame, target: DataFrame, keys: Sequence[str], columns: Sequence[str] = (), unique_keys: bool = False
+) -> Changes:
+    """The ``xxhash64`` of the key of each incoming row that is new, or differs from the stored one in the columns.
+
+    The hashes are stored at once, and the same pass counts the rows. The target holds each key at most once. Unless
+    the incoming rows have ``unique_keys`` too, their repeats are dropped on the way, so the join meets no hot key.
+    """
+    fingerprint = _fingerprint(incoming, target, [*keys, *columns])
+    arrived = incoming.select(fingerprint.alias("fingerprint"), F.xxhash64(*keys).alias("key_hash"))
+    if not unique_keys:
+        arrived = keep_first(arrived, ["fingerprint"], ["key_hash"])
+    matched = arrived.join(target.select(fingerprint.alias("stored")), F.expr("fingerprint = stored"), "left")
+    observation, counts = Observation(), ("count_if(stored IS NULL) AS changed", "count(stored) AS unchanged")
+    changed = matched.observe(observation, *map(F.expr, counts)).where("stored IS NULL")
+    key_hashes = materialize(changed.select("key_hash"), "changed")
+    return Changes(key_hashes, **observation.get)
 
 
 def compare_versions(before: DataFrame, after: DataFrame, keys: Sequence[str], unique_keys: bool = False) -> DataFrame:
@@ -87,9 +105,12 @@ def compare_versions(before: DataFrame, after: DataFrame, keys: Sequence[str], u
     """
     if not unique_keys or _digested(before, after, before.columns) != before.columns:
         return _compare_rows(before, after, keys)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
-    buckets = materialize(_compare_buckets(before, after, keys, bucket), "buckets")
-    disputed = F.broadcast(buckets.where("NOT agrees").select("_bucket"))
+    bucket, observation = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)), Observation()
+    buckets = _compare_buckets(before, after, keys, bucket)
+    buckets = materialize(buckets.observe(observation, F.expr("count_if(NOT agrees) AS disputed")), "buckets")
+    # Told that there are none, Spark leaves the second reading of both versions, and their join, out of the plan.
+    is_disputed = "NOT agrees" if observation.get["disputed"] else "false"
+    disputed = F.broadcast(buckets.where(is_disputed).select("_bucket"))
     rest = (rows.join(disputed, bucket == F.col("_bucket"), "semi") for rows in (before, after))
     counts = _compare_rows(*rest, keys).union(buckets.where("agrees").select("row_count", F.lit(0)))
     return counts.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns))

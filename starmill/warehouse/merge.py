@@ -12,6 +12,7 @@ from starmill.operators.upsert import (
     REJECTED,
     UNCHANGED,
     UPDATED,
+    Changes,
     changed_key_hashes,
     differs_from_stored,
     match_stored,
@@ -19,7 +20,8 @@ from starmill.operators.upsert import (
     retain_stored,
 )
 from starmill.schema import DIM_ORDERS, FACT_ORDER_ITEMS, PURCHASE_MONTH, Table
-from starmill.storage.parquet import NO_ROWS, Part
+from starmill.storage.parquet import DENSE_CODEC, NO_ROWS, Part, read_parts, write_part
+from starmill.storage.scratch import working_folder
 from starmill.storage.store import TableStore
 from starmill.warehouse.constraints import fault_columns, with_reason
 from starmill.warehouse.feed import changed_columns
@@ -37,18 +39,18 @@ def merge_table(store: TableStore, table: Table, load_no: int) -> dict[str, Part
     The first staged row of each key is its only candidate; rows without a key were quarantined in staging. The table's
     parents must have been merged.
     """
+    nothing = dict.fromkeys([INSERTED, UPDATED, UNCHANGED, REJECTED], NO_ROWS)
     if not store.row_count(table.staging):
-        return dict.fromkeys([INSERTED, UPDATED, UNCHANGED, REJECTED], NO_ROWS)
+        return nothing
     staged, size = store.read(table.staging).where(all_known(table.key)), store.row_count(table.staging)
-    target = store.read(draft_of(table.name), KeyFilter(staged, table.key))
+    target = store.read(draft_of(table.name), KeyFilter(staged, table.key, size))
     # A load that is too large to narrow the table by its keys is narrowed to the keys that it may change.
     if worth_sifting(size) and 0 < store.row_count(draft_of(table.name)) < size * MIN_NARROWING_FACTOR:
-        changed = broadcast_if_few(changed_key_hashes(staged, target, table.key, _compared(table)))
-        if changed is not None:
-            rest, target = (by_key_hash(rows, table.key, changed) for rows in (staged, target))
-            parts = _merge_rows(store, table, rest, rest.count(), target, load_no)
-            written = sum(parts[outcome].rows for outcome in (INSERTED, UPDATED, REJECTED))
-            return parts | {UNCHANGED: Part("", _candidates(table, staged, size).count() - written)}
+        changes = changed_key_hashes(staged, target, table.key, _compared(table), unique_keys=table.staged_once)
+        parts = _merge_changes(store, table, staged, changes, target, load_no) if changes.changed else nothing
+        written = sum(parts[outcome].rows for outcome in (INSERTED, UPDATED, REJECTED))
+        # Tables that stage a key repeatedly are compared by key alone, so every key has been counted once.
+        return parts | {UNCHANGED: Part("", changes.changed + changes.unchanged - written)}
     return _merge_rows(store, table, staged, size, target, load_no)
 
 
@@ -63,11 +65,26 @@ def _candidates(table: Table, staged: DataFrame, size: int) -> DataFrame:
     return (keep_first_in_place if worth_sifting(size) else keep_first)(staged, table.key)
 
 
+def _merge_changes(
+    store: TableStore, table: Table, staged: DataFrame, changes: Changes, target: DataFrame, load_no: int
+) -> dict[str, Part]:
+    """Merge the rows of the changed keys. If they are few they are copied out, as each check reads them again."""
+    size, hashes = store.row_count(table.staging), broadcast_if_few(changes.key_hashes)
+    if hashes is None:
+        return _merge_rows(store, table, staged, size, target, load_no)
+    rest, target = (by_key_hash(rows, table.key, hashes) for rows in (staged, target))
+    if changes.changed * MIN_NARROWING_FACTOR > size:
+        return _merge_rows(store, table, rest, size - changes.unchanged, target, load_no)
+    with working_folder(store.spark, "merge") as work:
+        copy = write_part(rest, f"{work}/{table.staging}", codec=DENSE_CODEC)
+        return _merge_rows(store, table, read_parts(store.spark, [copy], dict(rest.dtypes)), copy.rows, target, load_no)
+
+
 def _merge_rows(
     store: TableStore, table: Table, staged: DataFrame, size: int, target: DataFrame, load_no: int
 ) -> dict[str, Part]:
     candidates, origin = _candidates(table, staged, size), staged if worth_sifting(size) else None
-    parents = _parents(store, table, staged)
+    parents = _parents(store, table, staged, size)
     if table is FACT_ORDER_ITEMS:
         lines = with_reason(candidates.drop("order_purchase_timestamp"), table, parents, origin)
         return _merge_lines(store, lines, target, load_no)
@@ -88,12 +105,12 @@ def _merge_lines(store: TableStore, lines: DataFrame, fact: DataFrame, load_no:
         dated.unpersist()
 
 
-def _parents(store: TableStore, table: Table, staged: DataFrame) -> dict[str, DataFrame]:
+def _parents(store: TableStore, table: Table, staged: DataFrame, size: int) -> dict[str, DataFrame]:
     """The stored values of each foreign key. The join that checks a line's order also brings its purchase time."""
     parents = {}
     for column, parent in table.sourced_parents.items():
         carried = ["order_purchase_timestamp"] if (table, parent) == (FACT_ORDER_ITEMS, DIM_ORDERS) else []
-        stored = store.read_as_inserted(draft_of(parent.name), KeyFilter(staged, [column]))
+        stored = store.read_as_inserted(draft_of(parent.name), KeyFilter(staged, [column], size))
         parents[column] = stored.select(column, *carried)
     return parents
 

@@ -1,4 +1,4 @@
-"""Measuring how much data an action moves between tasks."""
+"""Measuring how much data an action reads, and moves between tasks."""
 
 import uuid
 from collections.abc import Callable
@@ -16,6 +16,10 @@ def moved_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteBytes() + stage.diskBytesSpilled() + stage.outputBytes() for stage in stages)
 
 
+def scanned_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    return sum(stage.inputRecords() for stage in _stages(spark, action))
+
+
 def _stages(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)

@@ -9,16 +9,18 @@ from starmill.operators.dedup import keep_first, keep_first_in_place
 from starmill.operators.frames import small_table
 from starmill.operators.integrity import flag_known, flag_known_in_place
 from starmill.operators.upsert import compare_versions
-from starmill.schema import DIM_ORDERS, DIM_ORDERS_DETAILS, REAL, TABLES, TEXT
+from starmill.schema import DIM_ORDER_PAYMENTS, DIM_ORDERS, DIM_ORDERS_DETAILS, REAL, STAR, TABLES, TEXT
 from starmill.sources.extract import read_extract
-from starmill.warehouse.loader import AUDIT, QUARANTINE, LoadOptions, Warehouse
+from starmill.warehouse.loader import AUDIT, FATES, QUARANTINE, LoadOptions, Warehouse
 from tests.support.compare import assert_same_table, rows_of
 from tests.support.extracts import write_extract
-from tests.support.traffic import shuffled_bytes
+from tests.support.traffic import scanned_rows, shuffled_bytes
 
 LONG_TEXT = "concat(sha2(string(id), 512), sha2(string(-id), 512), sha2(string(id + 0.5), 512))"
 TEXT_BYTES = 384
 
+PAID_ORDERS = LoadOptions(tables=[DIM_ORDERS, DIM_ORDER_PAYMENTS])
+
 
 def test_loading_reloading_and_comparing_do_not_shuffle_the_comments(spark, tmp_path, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
@@ -57,6 +59,44 @@ def test_sifted_loads_store_reject_and_count_the_same_rows(spark, awkward_dir, t
         assert_same_table(found, wanted)
 
 
+def test_merging_a_reload_reads_the_staged_and_the_stored_rows_twice_at_most(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_ROWS_TO_SIFT", 1000)
+    monkeypatch.setattr(joins, "MIN_ROWS_TO_NARROW", 0)
+    size, orders = 5000, [{"order_id": "o1", "order_purchase_timestamp": "2023-01-07"}]
+    payments = [{"order_id": "o1" if number else "unknown", "payment_sequential": number} for number in range(size)]
+    extract = read_extract(spark, write_extract(tmp_path / "extract", orders=orders, order_payments=payments))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.load(extract, options=PAID_ORDERS)
+    warehouse.stage(extract, options=PAID_ORDERS)
+    assert 2 * size <= scanned_rows(spark, warehouse.finish) < 4.1 * size
+
+
+@pytest.mark.parametrize("limit", [0, 2**20])
+def test_a_sifted_reload_counts_repeated_null_and_changed_keys_once(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MIN_ROWS_TO_SIFT", 10)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+
+    def fates(orders: list[dict], payments: list[dict]) -> list[tuple]:
+        folder = write_extract(tmp_path / str(warehouse.next_load), orders=orders, order_payments=payments)
+        warehouse.load(read_extract(spark, folder), options=PAID_ORDERS)
+        audit = {row.table_name: row for row in warehouse.of_last_load(AUDIT).collect()}
+        return [tuple(audit[table.name][fate] for fate in FATES) for table in PAID_ORDERS.tables]
+
+    orders = [{"order_id": f"o{number}", "order_purchase_timestamp": "2023-01-07"} for number in range(30)]
+    payments = [{"order_id": order["order_id"], "payment_sequential": 1} for order in orders]
+    late = [{"order_id": "o0", "payment_sequential": 2}, {"order_id": "unknown", "payment_sequential": 1}, {}]
+    assert fates(orders, payments) == [(0, 0, 0, 0, 30, 0)] * 2
+    assert fates(orders * 2, payments * 2) == [(0, 30, 0, 30, 0, 0)] * 2
+    shipped = {**orders[0], "order_status": "shipped"}
+    assert fates([shipped, *orders, {}], (payments + late) * 2) == [(1, 1, 0, 29, 0, 1), (2, 32, 1, 30, 1, 0)]
+    assert fates([], [{}] * 20) == [(0, 0, 0, 0, 0, 0), (20, 0, 0, 0, 0, 0)]
+
+
+def test_tables_that_stage_a_key_repeatedly_never_update_it():
+    assert not [table.name for table in STAR if table.updates and not table.staged_once]
+
+
 @pytest.mark.parametrize("limit", [0, 2**20])
 def test_repeats_and_unknown_keys_are_found_whether_or_not_they_fit_a_broadcast(spark, monkeypatch, limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
@@ -93,6 +133,15 @@ def test_comparing_versions_shuffles_little_more_than_what_changed(spark, settin
     assert 0 < shuffled_bytes(spark, compare) < 4 * size
 
 
+def test_versions_that_agree_are_not_read_again(spark, tmp_path):
+    for name in ("before", "after"):
+        spark.range(100).write.parquet(str(tmp_path / name))
+    before, after = (spark.read.parquet(str(tmp_path / name)) for name in ("before", "after"))
+    comparison = compare_versions(before, after, ["id"], unique_keys=True)
+    assert not set(comparison.inputFiles()) & {*before.inputFiles(), *after.inputFiles()}
+    assert rows_of(comparison) == [(100, 0)]
+
+
 @pytest.mark.parametrize(
     "old, new, expected",
     [
