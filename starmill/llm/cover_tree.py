@@ -16,6 +16,9 @@ SLACK = 1e-6
 
 PAIRS_PER_STEP = 2**16
 
+# Fetching and measuring one pair of vectors takes at least as long as this many pairs do in a matrix product.
+SINGLE_PAIR_COST = 32
+
 
 class Rectangles(NamedTuple):
     """Ranges of the points of two trees. Every point of a range is near to every point of the range beside it."""
@@ -38,6 +41,9 @@ class CoverTree:
     points: np.ndarray
     levels: list[np.ndarray]
 
+    def centres(self, level: int) -> np.ndarray:
+        return self.points[self.levels[level][:-1]]
+
     def radii(self, level: int) -> np.ndarray:
         """How far each node's points really are from its centre."""
         bounds = self.levels[level]
@@ -67,14 +73,17 @@ def near_balls(
     """The pairs of balls about unit vectors that come within ``reach`` of each other, a few at a time.
 
     With half the reach added to both radii ``r`` and ``s``, that is ``2 - 2 cos <= (r + s) ** 2``, which three more
-    coordinates turn into a single matrix product.
+    coordinates turn into a single matrix product. It is taken in single precision with room for the worst rounding
+    error, so no pair is missed, and some that are barely out of reach come along.
     """
     r, s = radii + reach / 2 + SLACK, other_radii + reach / 2 + SLACK
-    left = np.column_stack([centres, r, r * r / 2, np.ones(len(r))])
-    right = np.column_stack([other_centres, s, np.ones(len(s)), s * s / 2]).T.copy()
-    step = max(16 * PAIRS_PER_STEP // len(s), 1)
+    left = np.column_stack([centres, r, r * r / 2, np.ones(len(r))]).astype(np.float32)
+    right = np.column_stack([other_centres, s, np.ones(len(s)), s * s / 2]).astype(np.float32).T
+    # Together the terms of a product are no larger than 1 + (r + s) ** 2 / 2, and each adds one rounding.
+    least = np.float32(1 - len(right) * np.finfo(np.float32).eps * (1 + (r.max() + s.max()) ** 2 / 2))
+    step = max(8 * PAIRS_PER_STEP // len(s), 1)
     for start in range(0, len(r), step):
-        rows, columns = np.divmod(np.flatnonzero(left[start : start + step] @ right >= 1), len(s))
+        rows, columns = np.divmod(np.flatnonzero(left[start : start + step] @ right >= least), len(s))
         yield rows + start, columns
 
 
@@ -82,10 +91,13 @@ def near_ranges(left: CoverTree, right: CoverTree, min_cosine: float) -> Iterato
     """Every pair of a left and a right point with at least this cosine, exactly once.
 
     Both trees are descended together. A pair of nodes is dropped if their covering balls are too far apart, and is
-    accepted whole if even their furthest points are near enough.
+    accepted whole if even their furthest points are near enough. Balls that are wider than the reach can only drop
+    pairs, so the descent starts below such levels unless they drop enough.
     """
-    reach, depth = chord(min_cosine), len(left.levels)
-    radii = [(left.radii(level), right.radii(level)) for level in range(depth - 1)]
+    reach, depth, top = chord(min_cosine), len(left.levels), 0
+    while top < depth - 2 and 2.0**-top > reach and not _prunes_enough(left, right, top, reach):
+        top += 1
+    radii = {level: (left.radii(level), right.radii(level)) for level in range(top, depth - 1)}
 
     def descend(level: int, a: np.ndarray, b: np.ndarray) -> Iterator[Rectangles]:
         a_bounds, b_bounds = left.levels[level], right.levels[level]
@@ -101,9 +113,8 @@ def near_ranges(left: CoverTree, right: CoverTree, min_cosine: float) -> Iterato
         if whole.any():
             yield Rectangles(a_bounds[a[whole]], a_bounds[a[whole] + 1], b_bounds[b[whole]], b_bounds[b[whole] + 1])
 
-    a_centres, b_centres = (tree.points[tree.levels[0][:-1]] for tree in (left, right))
-    for pairs in near_balls(a_centres, radii[0][0], b_centres, radii[0][1], reach):
-        yield from descend(0, *pairs)
+    for pairs in near_balls(left.centres(top), radii[top][0], right.centres(top), radii[top][1], reach):
+        yield from descend(top, *pairs)
 
 
 def pairs_in(rectangles: Rectangles) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -125,8 +136,23 @@ def _cover(points: np.ndarray, members: np.ndarray, radius: float) -> list[np.nd
     return nodes
 
 
+def _prunes_enough(left: CoverTree, right: CoverTree, level: int, reach: float) -> bool:
+    """Whether the pairs of children that a level leaves cost less, one by one, than a matrix product of them all."""
+    a_counts, b_counts = (np.diff(_first_children(tree, level)) for tree in (left, right))
+    all_pairs = a_counts.sum() * b_counts.sum()
+    # With so few children to a node, finding out would cost more than the level can save.
+    if all_pairs <= 2 * len(a_counts) * len(b_counts):
+        return False
+    near = near_balls(left.centres(level), left.radii(level), right.centres(level), right.radii(level), reach)
+    return SINGLE_PAIR_COST * sum(a_counts[a] @ b_counts[b] for a, b in near) < all_pairs
+
+
+def _first_children(tree: CoverTree, level: int) -> np.ndarray:
+    return np.searchsorted(tree.levels[level + 1], tree.levels[level])
+
+
 def _children(tree: CoverTree, level: int, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    firsts = np.searchsorted(tree.levels[level + 1], tree.levels[level])
+    firsts = _first_children(tree, level)
     return firsts[nodes], firsts[nodes + 1]
 
 

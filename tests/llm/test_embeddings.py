@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from starmill.llm import cover_tree, embeddings
-from starmill.llm.cover_tree import build_tree, near_ranges
+from starmill.llm.cover_tree import build_tree, near_ranges, pairs_in
 from starmill.llm.embeddings import mark_near_vectors, near_vector_pairs
 from starmill.operators.frames import small_table
 from tests.llm.support import components, tuples, with_clashing_columns
@@ -63,6 +63,29 @@ def test_most_pairs_are_decided_by_bounds_alone(monkeypatch):
     assert sum(measured) < len(tree.points) ** 2 / 4
 
 
+@pytest.mark.parametrize(("dimensions", "shared"), [(32, 0), (64, 0), (128, 1.5)])
+def test_unrelated_vectors_in_many_dimensions_are_not_measured_one_by_one(monkeypatch, dimensions, shared):
+    points = np.random.default_rng(dimensions).normal(shared, size=(2000, dimensions))
+    tree, _ = build_tree(points / np.linalg.norm(points, axis=1, keepdims=True), 0.95)
+    cosines, measured = cover_tree._cosines, []
+    monkeypatch.setattr(cover_tree, "_cosines", lambda *sides: measured.append(len(sides[1])) or cosines(*sides))
+    assert sum(len(a) for found in near_ranges(tree, tree, 0.95) for a, _ in pairs_in(found)) == len(points)
+    assert sum(measured) < 5 * len(points)
+
+
+@pytest.mark.parametrize("dimensions", [2, 64, 1536])
+@pytest.mark.parametrize("min_cosine", [-0.5, 0.3, 0.95, 0.999999])
+def test_pairs_closer_to_the_threshold_than_single_precision_are_decided_exactly(dimensions, min_cosine):
+    planes = np.linalg.qr(np.random.default_rng(dimensions).normal(size=(100, dimensions, 2))).Q
+    angles = np.arccos(min_cosine + np.tile([1e-12, -1e-12], 50))[:, None]
+    points = planes[..., 0]
+    partners = np.cos(angles) * points + np.sin(angles) * planes[..., 1]
+    (left, _), (right, _) = build_tree(points, min_cosine), build_tree(partners, min_cosine)
+    steps = (step for rectangles in near_ranges(left, right, min_cosine) for step in pairs_in(rectangles))
+    found = sorted(pair for step in steps for pair in np.column_stack(step).tolist())
+    assert found == np.argwhere(left.points @ right.points.T >= min_cosine).tolist()
+
+
 def test_odd_vectors_ids_and_other_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, 0.0]), (3, [1e-320, 0.0]), (None, [1.0, 0.0])]
