@@ -35,6 +35,9 @@ _CLEANERS = {
 # The sources that grow with every order and lose their repeats in cleaning.
 _BULKY = (schema.CUSTOMERS, schema.ORDER_REVIEWS, schema.ORDERS)
 
+# The sources whose cleaning accounts for every row that has its ids, with the raw rows that a cleaned one stands for.
+RAW_ROWS_PER_CLEANED = {schema.GEOLOCATION: "point_count", schema.ORDER_ITEMS: "1", schema.ORDER_PAYMENTS: "1"}
+
 
 @dataclass(frozen=True)
 class ModelOptions:
@@ -60,17 +63,17 @@ def sources_of(tables: Iterable[Table], options: ModelOptions = DEFAULT_OPTIONS)
 
 
 def clean_source(
-    extract: Extract, source: Source, options: ModelOptions = DEFAULT_OPTIONS, sift: bool = False
+    extract: Extract, source: Source, options: ModelOptions = DEFAULT_OPTIONS, size: int | None = None
 ) -> DataFrame:
     """The cleaned rows of a source, with products translated.
 
-    With ``sift``, a large source is searched for repeated keys at once, so that its other rows need no shuffle.
+    Given its ``size``, a large source is searched for repeated keys at once, so that its other rows need no shuffle.
     """
     raw = extract[source.name]
     if options.numeric_zips:
         zips = [column for column in source.columns if column.endswith("_zip_code_prefix")]
         raw = raw.withColumns({column: F.regexp_replace(column, r"\A0+(?=\d+\z)", "") for column in zips})
-    if sift and source in _BULKY and worth_sifting(raw.count()):
+    if size is not None and source in _BULKY and worth_sifting(size):
         return _CLEANERS[source](raw, first=keep_first_in_place)
     if source is not schema.PRODUCTS:
         return _CLEANERS[source](raw)

@@ -17,7 +17,7 @@ from starmill.plans import models
 from starmill.plans.models import ModelOptions
 from starmill.schema import DIM_DATE, FACT_ORDER_ITEMS, REAL, STAR, TABLES, TEXT, WHOLE, Table
 from starmill.sources.extract import Census, Extract, census, check_extract
-from starmill.storage.parquet import Part
+from starmill.storage.parquet import Part, observe_counts
 from starmill.storage.store import TableStore
 from starmill.warehouse.constraints import FAULT_COLUMNS, staged_violations, unidentified_rows
 from starmill.warehouse.feed import CHANGE_FEED, feed_columns, feed_of, read_feed
@@ -170,20 +170,13 @@ class Warehouse:
             return
         self.require_idle()
         load_no = load_no if numbered else self.next_load
-
-        def count_and_quarantine() -> dict[str, Census]:
-            found = census(extract, sources)
-            if affected := [table for table in tables if found[table.source.name].unidentified]:
-                self.store.append(draft_of(QUARANTINE), unidentified_rows(extract, affected, load_no))
-            return found
-
         with self.store.transaction():
             self._create_absent_tables()
             for name in _DRAFTED:
                 self.store.clone(name, draft_of(name))
-            staging = partial(write_staging, self.store, extract, tables, options, {DIM_DATE: models.purchase_days})
+            staging = partial(self._stage_sources, extract, load_no, options)
             reporting = [] if files is None else [partial(stage_files, self.store, files)]
-            read, *_ = run_together(self.store.spark, [count_and_quarantine, staging, *reporting])
+            read, *_ = run_together(self.store.spark, [staging, *reporting])
             counts = {
                 table.name: {
                     "rows_read": read[table.source.name].rows,
@@ -238,6 +231,31 @@ class Warehouse:
         for name, columns in {AUDIT: AUDIT_COLUMNS, QUARANTINE: FAULT_COLUMNS, VIOLATIONS: FAULT_COLUMNS}.items():
             self.store.create(name, columns)
 
+    def _stage_sources(self, extract: Extract, load_no: int, options: LoadOptions) -> dict[str, Census]:
+        """Fill the staging tables, quarantine the rows that lack an id, and return the census of every source.
+
+        A source needs no pass of its own for that if its staged and its quarantined rows add up to it.
+        """
+        tables, sources = options.tables, models.sources_of(options.tables, options)
+        counted_first = [source for source in sources if source not in models.RAW_ROWS_PER_CLEANED]
+        found = census(extract, counted_first) if counted_first else {}
+        sizes = {name: counts.rows for name, counts in found.items()}
+        sound = {name for name, counts in found.items() if not counts.unidentified}
+        suspects = [table for table in tables if table.source.name not in sound]
+
+        def quarantine() -> dict[str, int]:
+            if not suspects:
+                return {}
+            rows, observation = observe_counts(unidentified_rows(extract, suspects, load_no), "table_name", TABLES)
+            self.store.append(draft_of(QUARANTINE), rows)
+            return observation.get
+
+        staging = partial(write_staging, self.store, extract, tables, options, {DIM_DATE: models.purchase_days}, sizes)
+        identified, unidentified = run_together(self.store.spark, [staging, quarantine])
+        for table, rows in identified.items():
+            found[table.source.name] = Census(rows + unidentified[table.name], unidentified[table.name])
+        return {source.name: found[source.name] for source in sources}
+
     def _is_staged(self, extract: Extract, table: Table, options: LoadOptions) -> bool:
         """Whether staging would give the rows that the table has. Means may differ in their last digits."""
         rows = models.clean_source(extract, table.source, options)

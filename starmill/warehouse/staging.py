@@ -3,10 +3,12 @@
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starmill.concurrency import run_together
 from starmill.operators.frames import count_rows, small_table
+from starmill.operators.nulls import all_known
 from starmill.plans import models
 from starmill.plans.models import DEFAULT_OPTIONS, ModelOptions
 from starmill.schema import DIM_DATE, DIM_ORDERS, FACT_ORDER_ITEMS, ORDER_ITEMS, ORDERS, STAR, TEXT, WHOLE, Table
@@ -35,9 +37,9 @@ def stage_models(
         FACT_ORDER_ITEMS: partial(models.fact_rows, models.clean_source(extract, ORDER_ITEMS, options)),
     }
     rows_before = {table: store.row_count(table.staging) for table in STAR}
+    rows_read = count_rows(extract)
     with store.transaction():
-        staging = partial(write_staging, store, extract, STAR, options, from_orders)
-        _, rows_read = run_together(spark, [staging, partial(count_rows, extract)])
+        write_staging(store, extract, STAR, options, from_orders, rows_read)
         added = {table: store.row_count(table.staging) - rows_before[table] for table in STAR}
         counts = [(store.version + 1, table.staging, rows_read[table.source.name], added[table]) for table in STAR]
         store.create(STAGING_AUDIT, STAGING_AUDIT_COLUMNS)
@@ -50,12 +52,17 @@ def write_staging(
     tables: Sequence[Table],
     options: ModelOptions,
     from_orders: Mapping[Table, Callable[[DataFrame], DataFrame]],
-) -> None:
+    sizes: Mapping[str, int],
+) -> dict[Table, int]:
     """Append to the tables' staging tables side by side.
 
     A table takes the cleaned rows of its source, unless ``from_orders`` models it from the cleaned orders. Those are
     staged first and read back, so that they are cleaned only once.
+
+    ``sizes`` has the number of rows of each source. One that can be counted from its cleaned rows may be left out; the
+    result then tells for its table how many raw rows had their ids.
     """
+    observations: dict[Table, Observation] = {}
 
     def append(table: Table, rows: DataFrame) -> DataFrame:
         bookkeeping = {name: kind for name, kind in rows.dtypes if name in BOOKKEEPING}
@@ -63,7 +70,14 @@ def write_staging(
         return store.append(table.staging, rows)
 
     def stage_source(table: Table) -> DataFrame:
-        return append(table, models.clean_source(extract, table.source, options, sift=True))
+        source = table.source
+        rows = models.clean_source(extract, source, options, sizes.get(source.name))
+        if source.name not in sizes:
+            # Observed before a shuffle, rows would be counted again whenever a lost task is repeated.
+            identified = F.when(all_known(source.ids), F.expr(models.RAW_ROWS_PER_CLEANED[source]))
+            observations[table] = Observation()
+            rows = rows.observe(observations[table], F.sum(identified).alias("identified"))
+        return append(table, rows)
 
     def stage_derived(table: Table, orders: DataFrame) -> None:
         append(table, from_orders[table](orders))
@@ -77,3 +91,4 @@ def write_staging(
     if len(independent) < len(tables):
         steps.insert(0, stage_orders_and_derived)
     run_together(store.spark, steps)
+    return {table: observation.get["identified"] or 0 for table, observation in observations.items()}
